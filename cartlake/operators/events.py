@@ -96,8 +96,8 @@ def lean_events(raw: DataFrame, through: str | None = None) -> DataFrame:
     return enrich_lean(_latest_versions(raw, LEAN_VALIDATION, through))
 
 
-def lean_versions(raw: DataFrame, through: str | None = None) -> tuple[DataFrame, list[Column]]:
-    """All valid rows in lean form, and the order in which `lean_events` picks the greatest.
+def lean_versions(raw: DataFrame, through: str | None = None) -> tuple[DataFrame, list[str]]:
+    """All valid rows in lean form, and the columns by which `lean_events` decides equal times.
 
     Ties are decided by raw values, so those that normalising changes are kept in `as_sent`.
     """
@@ -107,7 +107,7 @@ def lean_versions(raw: DataFrame, through: str | None = None) -> tuple[DataFrame
     if changed:
         valid = valid.withColumn("as_sent", F.struct(*changed))
     as_sent = [f"as_sent.{name}" if name in changed else name for name in fields[1:]]
-    return enrich_lean(valid), [F.col(name) for name in ("event_timestamp", LOAD_TIME, *as_sent)]
+    return enrich_lean(valid), [LOAD_TIME, *as_sent]
 
 
 def enrich_lean(valid: DataFrame) -> DataFrame:

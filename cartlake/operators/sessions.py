@@ -1,5 +1,7 @@
 """Silver sessions: one row per visit, for each edition of the Silver events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def wide_sessions(events: DataFrame) -> DataFrame:
     """
     attributes = ("country", "membership_level", "device_type", "browser", "session_duration_sec")
     first = F.min(F.struct("event_timestamp", "event_id", *attributes))
-    sessions = summarise(
+    sessions = _per_session(
         events,
         WIDE_SESSION_KEY,
         country=first["country"],
@@ -87,7 +89,7 @@ def wide_sessions(events: DataFrame) -> DataFrame:
 def batch_sessions(events: DataFrame) -> DataFrame:
     """Visits of the older tracker's export, the base of its customer segments."""
     first = F.min(F.struct("event_timestamp", "action", "device_type", "browser"))
-    sessions = summarise(
+    sessions = _per_session(
         events,
         SESSION_KEY,
         device=first["device_type"],
@@ -114,6 +116,11 @@ def batch_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def _per_session(events: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
+    """Finding a first event makes Spark sort, which is fastest with the most varied id leading."""
+    return summarise(events, reversed(key), **measures).select(*key, *measures)
+
+
 def _span() -> dict[str, Column]:
     return {"session_start": F.min("event_timestamp"), "session_end": F.max("event_timestamp")}
 

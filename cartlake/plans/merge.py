@@ -1,171 +1,84 @@
-"""Bringing deliveries of late, repeated and corrected events into lean Silver.
+"""Merging new versions of events into a table that holds one row per `event_id`.
 
-*Appending* keeps the first version of each event. *Merging* ends as a full reload of everything
-delivered so far would. Stored events are looked up by id alone, and only the days that lose a row
-are rewritten.
+A correction may move an event to any other day. So a first pass over nothing but ids and times
+finds the days at stake, and a second rewrites those that change, in a single job.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import as_utc
-from cartlake.marts.hourly import BY_EVENT_MONTH, HOUR_KEY, lean_hourly_metrics
-from cartlake.operators.events import LOAD_TIME, lean_events, lean_versions
-from cartlake.operators.sessions import SESSION_KEY, lean_sessions
+from cartlake.functions.measures import summarise
+from cartlake.functions.times import calendar
 from cartlake.operators.top import greatest_per_key
-from cartlake.sources import files
-from cartlake.sources.lake import Lake
-from cartlake.sources.table import Table, join_keys
-from cartlake.sources.workspace import snapshots
+from cartlake.sources.local import no_rows
+from cartlake.sources.table import Table
 
 EVENT_KEY = ["event_id"]
 
 
 @dataclass(frozen=True)
-class Summary:
-    """A stored aggregate of the events whose rows each depend only on the events of one key."""
+class _Stakes:
+    """The partitions that hold an incoming id, that get a new version, and that lose an old one."""
 
-    table: Table
-    key: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
-
-
-def session_summary(lake: Lake) -> Summary:
-    """The lean Silver sessions."""
-    return Summary(lake.silver_sessions, SESSION_KEY, lean_sessions)
-
-
-def hourly_summary(lake: Lake) -> Summary:
-    """The lean hourly mart."""
-    return Summary(lake.gold("hourly_metrics", BY_EVENT_MONTH), HOUR_KEY, lean_hourly_metrics)
-
-
-def deliveries(raw: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
-    """Cut raw rows into deliveries numbered from 1, each loaded before the next cutoff."""
-    loaded = F.col(LOAD_TIME)
-    for number, cutoff in enumerate(cutoffs, start=1):
-        yield number, raw.where(loaded < as_utc(cutoff))
-        raw = raw.where(loaded >= as_utc(cutoff))
-    yield len(cutoffs) + 1, raw
-
-
-def append_load(events: Table, raw: DataFrame, number: int) -> None:
-    """Append the events of one load that Silver lacks, under its `load_no`. None is changed."""
-    events.append_missing(lean_events(raw).withColumn("load_no", F.lit(number)), EVENT_KEY)
-
-
-def append_pending_loads(lake: Lake, loads: Sequence[DataFrame]) -> None:
-    """Append those of the loads, numbered from 1, that are not recorded as done.
-
-    Loads may overlap. One that stopped between storing and recording is simply appended again.
-    """
-    record = f"{lake.state}/last_load.txt"
-    done = int(files.read_line(lake.spark, record) or 0)
-    for number, raw in enumerate(loads[done:], start=done + 1):
-        append_load(lake.silver_events, raw, number)
-        files.write_line(lake.spark, record, str(number))
-
-
-def merge_history(
-    events: Table,
-    raw: DataFrame,
-    cutoffs: Sequence[datetime],
-    summaries: Sequence[Summary] = (),
-    through: str | None = None,
-) -> DataFrame:
-    """Merge raw events one delivery after another, and return the table as read back."""
-    for number, delivery in deliveries(raw, cutoffs):
-        stored = merge_delivery(events, delivery, number, summaries, through)
-    return stored
-
-
-def merge_delivery(
-    events: Table,
-    raw: DataFrame,
-    number: int,
-    summaries: Sequence[Summary] = (),
-    through: str | None = None,
-) -> DataFrame:
-    """Merge one delivery of raw events, and return the table as read back.
-
-    Each stored event records the `first_delivery` that held it and the `winning_delivery` that
-    held its current version. With `through`, only the event fields up to that one are kept.
-    """
-    versions, precedence = lean_versions(raw, through)
-    numbered = versions.withColumns(
-        {"first_delivery": F.lit(number), "winning_delivery": F.lit(number)}
-    )
-    merge_events(events, numbered, precedence, summaries, inherited=["first_delivery"])
-    return events.read(numbered.schema)
+    contested: frozenset[str] = frozenset()
+    gaining: frozenset[str] = frozenset()
+    losing: frozenset[str] = frozenset()
 
 
 def merge_events(
     events: Table,
     versions: DataFrame,
-    precedence: Sequence[Column | str],
-    summaries: Sequence[Summary] = (),
-    inherited: Sequence[str] = (),
+    tie_breaks: Sequence[Column | str],
+    annotate: Callable[[DataFrame, DataFrame], DataFrame] = lambda winners, _: winners,
 ) -> None:
-    """Insert new events and replace stored ones that a version beats. Repeating it is harmless.
+    """Insert new events and replace the stored ones that a version beats. A repeat is harmless.
 
     Args:
-        events: The stored events, one row per `event_id`.
-        versions: Incoming rows with the same columns, any number per `event_id`.
-        precedence: Columns to compare; the greatest version wins and the stored one wins a tie.
-        summaries: Aggregates to keep in step. One that is not stored yet is built in full.
-        inherited: Columns in which a replacement keeps the value of the row that it replaces.
+        events: The stored events, partitioned by calendar fields of `event_timestamp`.
+        versions: Incoming rows with the same columns, any number per id. They are read twice.
+        tie_breaks: The latest event time wins, and then the greatest values in these columns.
+        annotate: Completes the winners, given the stored rows that they competed with.
     """
-    missing = [summary for summary in summaries if not summary.table.exists()]
-    if events.exists():
-        present = [summary for summary in summaries if summary not in missing]
-        _merge_into_stored(events, versions, precedence, present, inherited)
-    else:
-        events.append(greatest_per_key(versions, EVENT_KEY, precedence))
-    for summary in missing:
-        summary.table.replace(summary.build(events.read(versions.schema)))
-
-
-def _merge_into_stored(
-    events: Table,
-    versions: DataFrame,
-    precedence: Sequence[Column | str],
-    summaries: Sequence[Summary],
-    inherited: Sequence[str],
-) -> None:
     stored = events.read(versions.schema)
-    ids = versions.select(*EVENT_KEY).distinct()
-    days = events.partitions_of(stored.join(ids, EVENT_KEY, "left_semi"))
-    rank = F.struct(*precedence)
-    rivals = stored.where(events.in_partitions(days)).select(
-        *EVENT_KEY, rank.alias("old_rank"), F.struct(*_remembered(events, summaries, inherited)).alias("old")
+    stakes = _stakes(events, stored, versions) if events.exists() else _Stakes()
+
+    def merged_with(rivals: DataFrame) -> DataFrame:
+        order = ["event_timestamp", *tie_breaks]
+        return annotate(greatest_per_key(versions.unionByName(rivals), EVENT_KEY, order), rivals)
+
+    if not stakes.contested:
+        events.append(merged_with(no_rows(events.spark, versions.schema)))
+    elif stakes.gaining:
+        rivals = stored.where(events.in_partitions(stakes.contested | stakes.gaining))
+        events.rewrite(merged_with(rivals), stakes.gaining, stakes.losing)
+
+
+def _stakes(events: Table, stored: DataFrame, versions: DataFrame) -> _Stakes:
+    """Compare event times. A version that ties with the stored one is expected to replace it."""
+    arrivals = summarise(versions, EVENT_KEY, new_time=F.max("event_timestamp"))
+    matches = stored.join(arrivals, EVENT_KEY)
+    outdated = F.col("new_time") < F.col("event_timestamp")
+
+    def vote(time: str, gained: Column, lost: Column) -> Column:
+        return F.struct(F.col(time).alias("time"), gained.alias("gained"), lost.alias("lost"))
+
+    uncontested = F.lit(None).cast("boolean")
+    offered = [vote("new_time", F.lit(1), uncontested)]
+    decided = [
+        vote("new_time", -outdated.cast("int"), uncontested),
+        vote("event_timestamp", F.lit(0), ~outdated),
+    ]
+    votes = arrivals.select(F.inline(F.array(offered))).union(
+        matches.select(F.inline(F.array(decided)))
+    )
+    dated = votes.withColumns(calendar("time", events.partition_by))
+    totals = summarise(dated, events.partition_by, gained=F.sum("gained"), lost=F.bool_or("lost"))
+    days = totals.select(events.partition(), "gained", "lost").collect()
+    return _Stakes(
+        contested=frozenset(day for day, _, lost in days if lost is not None),
+        gaining=frozenset(day for day, gained, _ in days if gained > 0),
+        losing=frozenset(day for day, _, lost in days if lost),
     )
-    contest = greatest_per_key(versions, EVENT_KEY, precedence).join(rivals, EVENT_KEY, "left")
-    wins = F.isnull("old_rank") | (rank > F.col("old_rank"))
-
-    with snapshots(events.spark) as snapshot:
-        changes = snapshot(contest.where(wins).drop("old_rank"))
-        kept = {name: F.coalesce(f"old.{name}", name) for name in inherited}
-        winners = changes.withColumns(kept).select(*versions.columns)
-        losers = changes.where(F.isnotnull("old")).select(*EVENT_KEY, "old.*")
-
-        # Summaries go first: once the events are merged, a rerun could no longer see what changed.
-        merged = stored.join(losers, EVENT_KEY, "left_anti").unionByName(winners)
-        affected = losers.unionByName(winners.select(*losers.columns))
-        for summary in summaries:
-            touched = affected.select(*summary.key).distinct()
-            scope = merged
-            if "event_date" in summary.key:
-                scope = merged.where(events.in_partitions(events.partitions_of(affected)))
-            rows = summary.build(join_keys(scope, touched, summary.key, "left_semi"))
-            summary.table.merge(snapshot(rows), summary.key, touched)
-        events.merge(winners, EVENT_KEY, touched=losers, within=days)
-
-
-def _remembered(events: Table, summaries: Sequence[Summary], inherited: Sequence[str]) -> list[str]:
-    """The columns of a replaced row that are still needed afterwards."""
-    keys = [name for summary in summaries for name in summary.key]
-    return list(dict.fromkeys([*events.partition_by, *keys, *inherited]))

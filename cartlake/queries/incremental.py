@@ -1,12 +1,13 @@
 """Partial loads of Silver, and tables that are kept right delivery by delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.plans import bronze, merge
+from cartlake.marts.hourly import BY_EVENT_MONTH
+from cartlake.plans import bronze, deliveries
 from cartlake.plans.periods import INCREMENTAL_LOAD, LoadSettings
 from cartlake.plans.silver import LEAN, WIDE, SilverLoad
 from cartlake.queries.defaults import DELIVERY_CUTOFFS, LOADED_THROUGH, NOW
@@ -60,8 +61,9 @@ def upsert_events(
 ) -> DataFrame:
     """Merge the raw events into lean Silver in order of arrival, ending as a full reload would."""
     events = Lake.at(spark, lake_root).silver_events
-    stored = merge.merge_history(events, raw_table(spark, source_dir, "user_events"), cutoffs)
-    return stored.select(*LEAN_DIGEST, "first_delivery", "winning_delivery")
+    for number, raw in deliveries.by_load_time(raw_table(spark, source_dir, "user_events"), cutoffs):
+        merged = deliveries.merge_delivery(events, raw, number)
+    return merged.events.select(*LEAN_DIGEST, "first_delivery", "winning_delivery")
 
 
 def merge_sessions(
@@ -71,8 +73,10 @@ def merge_sessions(
     cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """Keep the lean sessions right while visits span deliveries or receive late events."""
-    summary = merge.session_summary(lake := Lake.at(spark, lake_root))
-    return _kept_current(lake, raw_table(spark, source_dir, "user_events"), cutoffs, summary)
+    lake = Lake.at(spark, lake_root)
+    for merged in _indexed(lake, raw_table(spark, source_dir, "user_events"), cutoffs):
+        sessions = deliveries.refresh_sessions(lake.silver_sessions, merged)
+    return sessions
 
 
 def refresh_hourly_metrics(
@@ -82,8 +86,10 @@ def refresh_hourly_metrics(
     cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """Refresh the hours of the lean hourly mart that each delivery affects, and keep the rest."""
-    summary = merge.hourly_summary(lake := Lake.at(spark, lake_root))
-    return _kept_current(lake, raw_table(spark, source_dir, "user_events"), cutoffs, summary)
+    lake = Lake.at(spark, lake_root)
+    for merged in _indexed(lake, raw_table(spark, source_dir, "user_events"), cutoffs):
+        hours = deliveries.refresh_hours(lake.gold("hourly_metrics", BY_EVENT_MONTH), merged)
+    return hours
 
 
 def _loaded(load: SilverLoad, columns: Sequence[str]) -> DataFrame:
@@ -92,10 +98,10 @@ def _loaded(load: SilverLoad, columns: Sequence[str]) -> DataFrame:
     return load.events().select(*columns, progress.alias("saved_progress"))
 
 
-def _kept_current(
-    lake: Lake, raw: DataFrame, cutoffs: Sequence[datetime], summary: merge.Summary
-) -> DataFrame:
-    """Sessions and hours depend only on each event's ids and time, so only those are stored."""
+def _indexed(
+    lake: Lake, raw: DataFrame, cutoffs: Sequence[datetime]
+) -> Iterator[deliveries.MergedDelivery]:
+    """Sessions and hours depend only on each event's ids and time, so only those are merged."""
     index = lake.silver("event_index", lake.silver_events.partition_by)
-    events = merge.merge_history(index, raw, cutoffs, [summary], through="user_id")
-    return summary.table.read(summary.build(events).schema)
+    for number, delivery in deliveries.by_load_time(raw, cutoffs):
+        yield deliveries.merge_delivery(index, delivery, number, through="user_id")

@@ -1,16 +1,15 @@
 """A Parquet table and the ways in which jobs write to it."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence, Set
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
-from operator import and_
+from itertools import accumulate, product
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.workspace import snapshots
@@ -101,34 +100,45 @@ class Table:
         dealt = placed.join(F.broadcast(lookup), "_partition").select(*rows.columns, task)
         self._write(dealt.repartitionById(starts[-1], "_task").drop("_task"), mode)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert the rows in place of stored ones with the same key, computing them only once."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
+        """Make `rows` the only stored rows of their keys. Doing it again changes nothing.
+
+        Args:
+            rows: The new rows. They are computed once, and may be derived from this table.
+            key: The columns that identify a row. Nulls are equal.
+            cleared: All keys to clear, each once, if some of them get no new row.
+        """
         if not any(copy.exists() for copy in self.copies()):
             self.append(rows)
             return
         with snapshots(self.spark) as snapshot:
-            self.merge(snapshot(rows), key)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        touched: DataFrame | None = None,
-        within: Collection[str] | None = None,
-    ) -> None:
-        """Make `rows` the only stored rows of their keys. Merging them again changes nothing.
+            rows = snapshot(rows)
+            cleared = rows.select(*key).distinct() if cleared is None else cleared
+            for copy in self.copies():
+                copy._upsert(rows, key, cleared)
 
-        Only partitions that lose a row are rewritten; the others are appended to or left alone.
+    def rewrite(self, rows: DataFrame, gaining: Set[str], losing: Set[str]) -> None:
+        """Replace the named partitions with the rows that fall in them, and touch no others.
 
         Args:
-            rows: The new rows. They are read more than once, so pass a snapshot if they are
-                costly or derived from this table.
-            key: The columns that identify a row. Nulls are equal.
-            touched: All keys to clear, each once, if some have no new row.
-            within: The only partitions that can hold the keys, if the caller knows them.
+            rows: The new content, usually derived from this table.
+            gaining: Partitions that are known to get a row.
+            losing: Partitions that lose a row, and so may end up empty.
         """
-        touched = rows.select(*key).distinct() if touched is None else touched
-        self._change(rows, lambda copy, new: copy._merge(new, key, touched, within))
+        emptied = losing - gaining
+        if emptied:
+            emptied -= self.partitions_of(rows.where(self.in_partitions(emptied)))
+        content = rows.where(self.in_partitions(gaining | losing))
+        if not emptied:
+            self.replace_partitions(content)
+            return
+        # Spark swaps only the partitions that get rows, so the others are given an empty file.
+        with snapshots(self.spark) as snapshot:
+            content = snapshot(content)
+            blank = no_rows(self.spark, rows.drop(*self.partition_by).schema)
+            for copy, name in product(self.copies(), emptied):
+                blank.write.mode("overwrite").parquet(f"{copy.path}/{name}")
+            self.replace_partitions(content)
 
     def partition(self) -> Column:
         """A row's partition, named by its folder, such as `year=2025/month=1`."""
@@ -138,49 +148,24 @@ class Table:
         ]
         return F.concat_ws("/", *levels)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in. The calendar bounds their number."""
-        return [name for (name,) in rows.select(self.partition()).distinct().collect()]
+        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
     def in_partitions(self, names: Collection[str]) -> Column:
         """A filter that reads only the named partitions."""
         return self.partition().isin(list(names))
 
-    def _merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        touched: DataFrame,
-        within: Collection[str] | None,
-    ) -> None:
+    def _upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame) -> None:
         stored = self.read(rows.schema)
-        if within is None and set(self.partition_by) <= set(key):
-            within = self.partitions_of(touched)
-        if within is not None:
-            stored = stored.where(self.in_partitions(within))
-
-        marked = join_keys(stored, touched, key, "left")
-        fate = F.when(F.col("_listed"), "stale").otherwise("kept")
-        fates = marked.select(self.partition(), fate).union(
-            rows.select(self.partition(), F.lit("new"))
-        )
-        holding: dict[str, set[str]] = {"stale": set(), "kept": set(), "new": set()}
-        for name, kind in fates.distinct().collect():
-            holding[kind].add(name)
-        emptied = holding["stale"] - holding["kept"] - holding["new"]
-        rewritten = holding["stale"] - emptied
-        extended = holding["new"] - rewritten
-
-        # Removals come first: a run that stops halfway leaves rows missing, never doubled, and
-        # the rerun adds them.
-        for name in emptied:
-            blank = no_rows(self.spark, rows.drop(*self.partition_by).schema)
-            blank.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        if rewritten:
-            content = join_keys(stored, touched, key, "left_anti").unionByName(rows)
-            self.replace_partitions(content.where(self.in_partitions(rewritten)))
-        if extended:
-            self.append(rows.where(self.in_partitions(extended)))
+        key_fixes_partition = bool(self.partition_by) and set(self.partition_by) <= set(key)
+        stale = cleared if key_fixes_partition else join_keys(stored, cleared, key, "left_semi")
+        gaining, losing = side_by_side(self.spark, self.partitions_of, [rows, stale])
+        if losing:
+            kept = join_keys(stored, cleared, key, "left_anti")
+            self.rewrite(kept.unionByName(rows), gaining, losing)
+        elif gaining:
+            self.append(rows)
 
     def _change(self, rows: DataFrame, change: Callable[["Table", DataFrame], None]) -> None:
         """Apply a change to each copy by itself, so that a rerun repairs one that fell behind."""
@@ -211,13 +196,9 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
-def join_keys(rows: DataFrame, listed: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join rows to the key columns of another frame, with nulls equal.
-
-    A left join adds `_listed`, which is true for the rows that found their key.
-    """
-    keys = listed.select(
-        *(F.col(name).alias(f"_listed_{name}") for name in key), F.lit(True).alias("_listed")
-    )
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_listed_{name}")) for name in key))
-    return rows.join(keys, same, how)
+def join_keys(
+    rows: DataFrame, listed: DataFrame, key: Sequence[str], how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
+    """The rows whose key is, or is not, among those of another frame. Nulls are equal."""
+    keys = listed.select(*(F.col(name).alias(f"_listed_{name}") for name in key))
+    return rows.join(keys, [F.equal_null(name, f"_listed_{name}") for name in key], how)

@@ -41,9 +41,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[None]:
-    """Cache the rows during a block. Their lineage stays, so lost parts are computed again."""
+    """Cache the rows during a block. Their lineage stays, so lost parts are computed again.
+
+    They are computed up front, so that Spark knows their size when it plans joins with them.
+    """
     if worthwhile:
-        rows.persist()
+        rows.persist().count()
     try:
         yield
     finally:

@@ -27,8 +27,8 @@ ARCHIVE_ROTATE_SECONDS = 120
 ARCHIVE_RECORDS_PER_FILE = 500
 BAD_MESSAGES = "event_messages"
 
-# Of the messages for one event, the one that is greatest in these columns wins.
-MESSAGE_PRECEDENCE = ("event_timestamp", "received_at", *MESSAGE_ID)
+# Of the messages for one event and time, the one that is greatest in these columns wins.
+MESSAGE_TIE_BREAKS = ("received_at", *MESSAGE_ID)
 
 
 def bronze_events(messages: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def refine_events(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch, table.exists()):
-            merge_events(table, batch, MESSAGE_PRECEDENCE)
+            merge_events(table, batch, MESSAGE_TIE_BREAKS)
 
     streams.start("silver_events", versions.writeStream.foreachBatch(upsert), trigger_seconds)
     return Output(table, versions.schema)
