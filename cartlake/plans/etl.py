@@ -103,7 +103,7 @@ class Export:
 
     event_files: str
     catalog: DataFrame
-    profiles: DataFrame
+    profiles: DataFrame | None = None
     orders: DataFrame | None = None
     event_schema: StructType = field(default_factory=lambda: SESSION_EVENT)
 
@@ -124,7 +124,7 @@ def run_batch(
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
     if "bronze" in stages:
         if export is None:
-            raise ValueError("The bronze stage needs an export to load")
+            raise ValueError("The bronze stage needs exported events and a catalog")
         with _timed("bronze"):
             _load_export(lake, export)
     load = SilverLoad(lake, lake.bronze_events.read(bronze.EXPORTED_EVENT), BATCH)
@@ -151,8 +151,9 @@ def _load_export(lake: Lake, export: Export) -> None:
     loads = [
         lambda: bronze.load_event_files(lake.bronze_events, export.event_files, export.event_schema),
         lambda: bronze.load_dimension(lake.bronze_products, export.catalog),
-        lambda: bronze.load_dimension(lake.bronze_users, export.profiles),
     ]
+    if export.profiles is not None:
+        loads.append(lambda: bronze.load_dimension(lake.bronze_users, export.profiles))
     if export.orders is not None:
         loads.append(lambda: bronze.load_orders(lake.bronze_orders, export.orders))
     side_by_side(lake.spark, lambda load: load(), loads)

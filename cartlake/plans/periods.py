@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 
 MODES = ("incremental", "full", "today", "last_hours")
 DEFAULT_PROGRESS = date(2024, 1, 1)
+ONE_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,11 @@ class Period:
         """Whole UTC days, both ends included."""
         return cls(datetime.combine(first, time.min, timezone.utc), last)
 
+    @classmethod
+    def after(cls, day: date) -> "Period":
+        """All later days. None follows the calendar's last, which wrong clocks like to state."""
+        return cls.days(day + ONE_DAY) if day < date.max else cls.days(day, day - ONE_DAY)
+
     def of(self, events: DataFrame) -> DataFrame:
         """The events in the period. Of a table partitioned by day, only those days are read."""
         event_time = time_of(events, "event_timestamp")
@@ -71,8 +77,8 @@ class LoadSettings:
     def resolve(self, progress: date | None) -> tuple[str, Period]:
         """The mode that applies and its period. An unknown mode means a full load."""
         if self.mode == "incremental":
-            first = (progress or DEFAULT_PROGRESS) + timedelta(days=1 - self.lookback_days)
-            return self.mode, Period.days(first)
+            loaded = (progress or DEFAULT_PROGRESS) - timedelta(days=self.lookback_days)
+            return self.mode, Period.after(loaded)
         if self.mode == "today":
             return self.mode, Period.days(self.today(), self.today())
         if self.mode == "last_hours":

@@ -4,3 +4,16 @@ Each is a function of `(spark, source_dir)` that returns a DataFrame. Those that
 a `lake_root`, and without one use a new folder under `spark.checkpoint.dir`. The `*_sql` module
 beside each group states the same results in DuckDB SQL, for cross-checks.
 """
+
+GROUPS = (
+    "bronze",
+    "silver",
+    "incremental",
+    "marts",
+    "etl",
+    "streams",
+    "orders",
+    "behaviour",
+    "quality",
+    "models",
+)

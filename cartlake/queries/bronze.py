@@ -4,21 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.analytics.quality import compare_copies
 from cartlake.plans import bronze
-from cartlake.schemas import SESSION_EVENT
 from cartlake.session import side_by_side
 from cartlake.sources.formats import FORMATS, read_files, write_files
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_table
 
 
-def load_events(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Export the older tracker's events as JSON lines, and load them with lineage and dates."""
-    lake = Lake.at(spark, lake_root)
-    export = lake.export_path("session_events")
-    write_files(raw_table(spark, source_dir, "session_events").select(*SESSION_EVENT.names), export, "json")
-    return bronze.load_event_files(lake.bronze_events, export)
-
-
 def load_products(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace the product dimension with the current catalog."""
     catalog = raw_table(spark, source_dir, "product_catalog")

@@ -1,6 +1,6 @@
 """The end-to-end jobs, each returning an audit of what it has stored."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 from posixpath import basename
 
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.plans import bronze, etl
 from cartlake.plans.audit import LEAN_DATASETS, WIDE_DATASETS, audit
 from cartlake.plans.periods import LoadSettings
-from cartlake.plans.silver import WIDE, SilverLoad
-from cartlake.queries.defaults import NOW, TODAY, YEAR_END
-from cartlake.sources.formats import write_files
+from cartlake.queries.defaults import NOW
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_table, raw_topic
 
@@ -46,34 +44,6 @@ def wide(
     return reduce(DataFrame.union, map(counts, lake.roots))
 
 
-def full_reload(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None, as_of: date = YEAR_END
-) -> DataFrame:
-    """Export the older tracker's events as JSON lines, and reload all layers from the export."""
-    lake = Lake.mirrored_at(spark, lake_root)
-    export = etl.Export(
-        event_files=lake.export_path("session_events"),
-        event_schema=bronze.EXPORTED_EVENT,
-        catalog=raw_table(spark, source_dir, "product_catalog"),
-        profiles=raw_table(spark, source_dir, "user_profiles"),
-    )
-    write_files(raw_table(spark, source_dir, "session_events"), export.event_files, "json")
-    return etl.run_batch(lake, export, as_of, best_is_four=False)
-
-
-def gold_from_fallback_root(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None, today: date = TODAY
-) -> DataFrame:
-    """Load wide events under the secondary root only, and rebuild Gold from what can be found."""
-    lake = Lake.mirrored_at(spark, lake_root)
-    secondary = Lake(spark, lake.roots[1])
-    SilverLoad(secondary, raw_table(spark, source_dir, "user_events"), WIDE).store_events()
-    root, marts = etl.rebuild_wide_gold(lake, today, best_is_four=False)
-    return audit(lake, {("gold", name): None for name in marts}).select(
-        F.col("dataset").alias("mart"), F.lit(basename(root)).alias("source_root"), "row_count"
-    )
-
-
 def _catch_up(lake: Lake, bronze_format: str) -> DataFrame:
     found_new_days = True
     while found_new_days:

@@ -1,18 +1,12 @@
 """The audits of the end-to-end jobs in DuckDB SQL, counted straight from the Silver events."""
 
-from cartlake.queries.marts_sql import USER_SEGMENTS
-from cartlake.queries.silver_sql import (
-    BATCH_EVENTS,
-    WIDE_EVENTS,
-    lean_events_where,
-    wide_events_where,
-)
+from cartlake.queries.silver_sql import lean_events_where, wide_events_where
 from cartlake.queries.streams_sql import DECODED_EVENTS
 
 _AFTER_DEFAULT_PROGRESS = "t::DATE > DATE '2024-01-01'"
 
 
-def _dataset(layer: str, name: str, key: str, rows: str = "silver") -> str:
+def audit_row(layer: str, name: str, key: str, rows: str = "silver") -> str:
     """The audit row of a dataset that has one row per distinct key."""
     return f"""
     SELECT '{layer}' AS layer, '{name}' AS dataset, count(*) AS row_count,
@@ -21,11 +15,11 @@ def _dataset(layer: str, name: str, key: str, rows: str = "silver") -> str:
     """
 
 
-_EVENTS = _dataset("silver", "events", "event_id")
-_SESSIONS = _dataset("silver", "sessions", "user_id, session_id")
-_HOURS = _dataset("gold", "hourly_metrics", "event_date, event_hour")
-_WITH_PRODUCT = "silver WHERE product_id IS NOT NULL"
-_PRODUCTS = _dataset("gold", "product_analytics", "product_id, product_name, category", _WITH_PRODUCT)
+_EVENTS = audit_row("silver", "events", "event_id")
+SESSIONS = audit_row("silver", "sessions", "user_id, session_id")
+HOURS = audit_row("gold", "hourly_metrics", "event_date, event_hour")
+WITH_PRODUCT = "silver WHERE product_id IS NOT NULL"
+_PRODUCTS = audit_row("gold", "product_analytics", "product_id, product_name, category", WITH_PRODUCT)
 _SESSION_STARTS = """
 (SELECT min(event_date) OVER (PARTITION BY user_id, session_id) AS started FROM silver)
 """
@@ -35,16 +29,16 @@ _FIRST_EVENTS = """(
     ) = 1
 )"""
 _LEAN_DATASETS = f"""
-{_EVENTS} UNION ALL {_SESSIONS} UNION ALL {_HOURS} UNION ALL {_PRODUCTS}
-UNION ALL {_dataset('gold', 'user_activity', 'user_id')}
-UNION ALL {_dataset('gold', 'session_analytics', 'year(started), month(started)', _SESSION_STARTS)}
+{_EVENTS} UNION ALL {SESSIONS} UNION ALL {HOURS} UNION ALL {_PRODUCTS}
+UNION ALL {audit_row('gold', 'user_activity', 'user_id')}
+UNION ALL {audit_row('gold', 'session_analytics', 'year(started), month(started)', _SESSION_STARTS)}
 """
-_WIDE_EVENT_MARTS = f"""
-{_HOURS} UNION ALL {_PRODUCTS}
-UNION ALL {_dataset('gold', 'user_activity', 'user_id, username, country, membership_level')}
-UNION ALL {_dataset('gold', 'geo_analytics', 'country')}
-UNION ALL {_dataset('gold', 'device_analytics', 'device_type, browser')}
-UNION ALL {_dataset('gold', 'conversion_funnel', 'event_date')}
+WIDE_EVENT_MARTS = f"""
+{HOURS} UNION ALL {_PRODUCTS}
+UNION ALL {audit_row('gold', 'user_activity', 'user_id, username, country, membership_level')}
+UNION ALL {audit_row('gold', 'geo_analytics', 'country')}
+UNION ALL {audit_row('gold', 'device_analytics', 'device_type, browser')}
+UNION ALL {audit_row('gold', 'conversion_funnel', 'event_date')}
 """
 _ARCHIVED_EVENTS = f"SELECT *, NULL::TIMESTAMP AS ingestion_timestamp FROM ({DECODED_EVENTS})"
 
@@ -60,26 +54,9 @@ WIDE_AUDIT = f"""
 WITH silver AS ({wide_events_where(_AFTER_DEFAULT_PROGRESS)})
 SELECT unnest(['primary', 'secondary']) AS root, layer, dataset, row_count
 FROM (
-    {_EVENTS} UNION ALL {_WIDE_EVENT_MARTS}
-    UNION ALL {_dataset('silver', 'sessions', 'user_id, username, session_id')}
+    {_EVENTS} UNION ALL {WIDE_EVENT_MARTS}
+    UNION ALL {audit_row('silver', 'sessions', 'user_id, username, session_id')}
     UNION ALL
-    {_dataset('gold', 'session_analytics', 'event_date, country, device_type', _FIRST_EVENTS)}
+    {audit_row('gold', 'session_analytics', 'event_date, country, device_type', _FIRST_EVENTS)}
 )
 """
-
-FULL_RELOAD_AUDIT = f"""
-WITH silver AS ({BATCH_EVENTS})
-{_SESSIONS} UNION ALL {_HOURS}
-UNION ALL {_dataset('gold', 'product_analytics', 'product_id, category', _WITH_PRODUCT)}
-UNION ALL SELECT 'bronze', 'events', count(*), count(*) FROM session_events
-UNION ALL SELECT 'bronze', 'products', count(*), NULL FROM product_catalog
-UNION ALL SELECT 'bronze', 'users', count(*), NULL FROM user_profiles
-UNION ALL SELECT 'silver', 'events', count(*), count(*) FROM silver
-UNION ALL SELECT 'gold', 'user_segments', count(*), coalesce(sum(total_events), 0)::BIGINT
-    FROM ({USER_SEGMENTS})
-"""
-
-FALLBACK_MARTS = f"""
-WITH silver AS ({WIDE_EVENTS})
-SELECT dataset AS mart, 'secondary' AS source_root, row_count FROM ({_WIDE_EVENT_MARTS})
-"""

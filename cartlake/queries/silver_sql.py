@@ -4,8 +4,6 @@ from cartlake.queries.sql_fragments import (
     actions,
     greatest_first,
     instant,
-    json_objects,
-    json_texts,
     label,
     place,
     ratio,
@@ -21,7 +19,7 @@ HAS_KEYS = "user_id IS NOT NULL AND session_id IS NOT NULL AND action IS NOT NUL
 IS_VALID = f"event_id IS NOT NULL AND {HAS_KEYS} AND t IS NOT NULL"
 IS_PLAUSIBLE = "year(t) BETWEEN 2020 AND 2030"
 
-_LABELS = ", ".join(f"{label(name)} AS {name}" for name in ("action", "device", "browser"))
+LABELS = ", ".join(f"{label(name)} AS {name}" for name in ("action", "device", "browser"))
 _PRECEDENCE = greatest_first(["t", "ingestion_timestamp", *USER_EVENT.names])
 _MINUTES = ratio(seconds_between("min(event_timestamp)", "max(event_timestamp)"), "60")
 
@@ -29,7 +27,7 @@ _MINUTES = ratio(seconds_between("min(event_timestamp)", "max(event_timestamp)")
 def lean_events_where(condition: str, timed: str = TIMED_EVENTS) -> str:
     """Lean events from the raw rows that meet a condition, in which `t` is the event time."""
     return f"""
-    SELECT * EXCLUDE (t) REPLACE (t AS event_timestamp, {_LABELS}, {place('country')} AS country),
+    SELECT * EXCLUDE (t) REPLACE (t AS event_timestamp, {LABELS}, {place('country')} AS country),
         t::DATE AS event_date, hour(t)::INT AS event_hour, month(t)::INT AS event_month,
         year(t)::INT AS event_year, {year_month_day('t')}
     FROM (
@@ -79,7 +77,7 @@ LEAN_EVENTS = lean_events_where("true")
 WIDE_EVENTS = wide_events_where("true")
 
 BATCH_EVENTS = f"""
-SELECT * EXCLUDE (t) REPLACE (t AS event_timestamp, {_LABELS}),
+SELECT * EXCLUDE (t) REPLACE (t AS event_timestamp, {LABELS}),
     t::DATE AS event_date, hour(t)::INT AS event_hour, (dayofweek(t) + 1)::INT AS event_dayofweek,
     dayname(t) AS event_dayname, week(t)::INT AS event_weekofyear, quarter(t)::INT AS event_quarter,
     isodow(t) >= 6 AS is_weekend,
@@ -164,20 +162,6 @@ SELECT user_id, session_id,
 FROM ({BATCH_EVENTS}) GROUP BY user_id, session_id
 """
 
-CLEAN_LANDED_EVENTS = f"""
-SELECT DISTINCT * EXCLUDE (t, amount, seconds) REPLACE (
-    t AS event_timestamp, {_LABELS}, {label('page_url')} AS page_url, {place('country')} AS country,
-    CASE WHEN isfinite(amount) THEN amount END AS price,
-    CASE WHEN seconds = floor(seconds) THEN try_cast(seconds AS INT) END AS session_duration_sec
-)
-FROM (
-    SELECT *, {instant('event_timestamp')} AS t, try_cast(price AS DOUBLE) AS amount,
-        try_cast(session_duration_sec AS DOUBLE) AS seconds
-    FROM (SELECT {json_texts(*USER_EVENT.names)} FROM ({json_objects('event_messages')}))
-)
-WHERE {IS_VALID} AND {IS_PLAUSIBLE}
-"""
-
 REJECTED_EVENTS = f"""
 SELECT event_id, user_id, session_id, action, event_timestamp, ingestion_timestamp,
     CASE WHEN event_id IS NULL THEN 'missing_event_id'

@@ -1,11 +1,12 @@
 """Creating a Spark session and sharing it between jobs."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -21,6 +22,22 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run generates several hundred classes, and a stream needs its own again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+SINGLE_MACHINE = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for each checksum file and each rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
@@ -33,6 +50,19 @@ def create_session(
     return use_utc(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session that runs on this machine alone, for development and tests."""
+    cores = cores or os.cpu_count()
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return create_session(settings={**SINGLE_MACHINE, **sizing, **(settings or {})})
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, the zone of every date, hour and partition in the lake."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -62,10 +62,18 @@ class Streams:
         drain: Process what the topics hold now and end, instead of following them.
         state_partitions: The parallelism of stateful steps, which a checkpoint fixes for good.
             Defaults to `spark.sql.shuffle.partitions` if that is set, else to the number of cores.
+        trigger_seconds: The time between batches for all streams, in place of each one's own.
     """
 
-    def __init__(self, lake: Lake, drain: bool = False, state_partitions: int | None = None) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        drain: bool = False,
+        state_partitions: int | None = None,
+        trigger_seconds: float | None = None,
+    ) -> None:
         self.lake, self.spark, self.drain = lake, lake.spark, drain
+        self._trigger_seconds = trigger_seconds
         self._state_partitions = (
             state_partitions
             or self.spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -97,7 +105,8 @@ class Streams:
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+            seconds = self._trigger_seconds or trigger_seconds
+            writer = writer.trigger(processingTime=f"{seconds} seconds")
         settings = {
             "spark.sql.shuffle.partitions": str(self._state_partitions),
             # A batch without input matters only where it can close windows.

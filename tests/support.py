@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import json
 import math
 import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.schemas import MESSAGE
 from cartlake.sources.raw import RAW_SCHEMAS
+from cartlake.sources.topics import ArchivedTopic
 
 TOPICS = ("event_messages", "order_messages", "metric_messages")
 SCHEMAS = {**RAW_SCHEMAS, **dict.fromkeys(TOPICS, MESSAGE)}
@@ -35,13 +39,13 @@ def naive(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def event(event_id: str | None, time: str | None, loaded: str = "2024-12-20", **fields) -> dict:
+def event(event_id: str | None, at: str | None, loaded: str = "2024-12-20", **fields) -> dict:
     """A raw user event that is valid unless the arguments say otherwise."""
     return {
         "event_id": event_id,
         "session_id": "s1",
         "user_id": "u1",
-        "event_timestamp": time,
+        "event_timestamp": at,
         "action": "page_view",
         "session_duration_sec": 60,
         "ingestion_timestamp": utc(loaded),
@@ -49,9 +53,9 @@ def event(event_id: str | None, time: str | None, loaded: str = "2024-12-20", **
     }
 
 
-def payload(event_id: str | None, time: str | None, **fields) -> str:
+def payload(event_id: str | None, at: str | None, **fields) -> str:
     """The JSON text of `event`."""
-    body = event(event_id, time, **fields)
+    body = event(event_id, at, **fields)
     del body["ingestion_timestamp"]
     return json.dumps(body)
 
@@ -80,11 +84,12 @@ def frame(spark: SparkSession, rows: Sequence[Mapping], table: str = "user_event
     return spark.createDataFrame(arrow_table(rows, SCHEMAS[table]), SCHEMAS[table])
 
 
-def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write a folder of raw tables, with zoneless timestamps. Those not given are empty."""
+def write_tables(folder: Path, base: str | None = None, **tables: Sequence[Mapping]) -> str:
+    """Write a folder of all raw tables: the rows given for each, after those in folder `base`."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        table = arrow_table(tables.get(name, []), schema)
+        earlier = pq.read_table(f"{base}/{name}.parquet").to_pylist() if base else []
+        table = arrow_table([*earlier, *tables.get(name, [])], schema)
         zoneless = [
             field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
             for field in table.schema
@@ -93,6 +98,23 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A topic folder to which a test sends messages, one file per call."""
+
+    def __init__(self, folder: Path) -> None:
+        folder.mkdir()
+        self.folder, self.topic = folder, ArchivedTopic(str(folder))
+        self._sent, self._opened = 0, time.time() - 3600
+
+    def send(self, *values: str | None, received: str = "2024-12-31T12:00") -> Path:
+        path = self.folder / f"from-{self._sent}.parquet"
+        pq.write_table(arrow_table(messages(values, self._sent, received), MESSAGE), path)
+        self._sent += len(values)
+        # A file stream takes files in order of their modification time.
+        os.utime(path, (self._opened, self._opened + self._sent))
+        return path
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of the raw tables in a folder."""
     with duckdb.connect() as connection:
@@ -136,6 +158,13 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in found if not any(part[0] in "_." for part in path.parts)}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
