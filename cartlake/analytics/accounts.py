@@ -20,9 +20,8 @@ def linked_accounts(events: DataFrame, max_users_per_address: int = 20) -> DataF
     usage = cut_lineage(known.select("user_id", "ip_address").distinct())
 
     # One user beyond the maximum proves a gateway, so its other users need not be shuffled.
-    leading = top_per_key(
-        usage.where(F.col("ip_address") != ""), ["ip_address"], ["user_id"], max_users_per_address + 1
-    )
+    addressed = usage.where(F.col("ip_address") != "")
+    leading = top_per_key(addressed, ["ip_address"], ["user_id"], max_users_per_address + 1)
     links = (
         summarise(leading, ["ip_address"], users=F.collect_list("user_id"))
         .where(F.size("users") <= max_users_per_address)

@@ -70,7 +70,7 @@ def order_problems(orders: DataFrame, catalog: DataFrame, profiles: DataFrame) -
         items, lambda line: line["price"].isNull() | (F.coalesce(line["quantity"], F.lit(0)) < 1)
     )
     lines_total = F.aggregate(
-        items, F.lit(0.0), lambda so_far, line: so_far + millionths(line["price"]) * line["quantity"]
+        items, F.lit(0.0), lambda added, line: added + millionths(line["price"]) * line["quantity"]
     )
     difference = F.abs(millionths("total_amount") - lines_total)
     own_problems = _names_of(

@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from importlib import import_module
 
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.functions.times import BY_DAY, as_utc
 from cartlake.plans import bronze, compaction, etl
 from cartlake.plans.audit import BATCH_DATASETS, LEAN_DATASETS, WIDE_DATASETS, audit
+from cartlake.plans.gold import LEAN_MARTS, WIDE_MARTS
 from cartlake.plans.periods import MODES, LoadSettings
 from cartlake.queries import GROUPS
-from cartlake.session import create_session, use_utc
+from cartlake.session import create_session, prepare
 from cartlake.sources.formats import FORMATS, write_files
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_topic
@@ -29,6 +31,7 @@ log = logging.getLogger(__name__)
 Parser, Arguments = argparse.ArgumentParser, argparse.Namespace
 
 AUDITS = {"lean": LEAN_DATASETS, "wide": WIDE_DATASETS, "batch": BATCH_DATASETS}
+MARTS = {"lean": LEAN_MARTS, "wide": WIDE_MARTS}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -37,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
     spark = spark or create_session(f"cartlake {args.command}", dict(args.conf))
-    args.run(use_utc(spark), args)
+    args.run(prepare(spark), args)
 
 
 def build_parser() -> Parser:
@@ -47,7 +50,7 @@ def build_parser() -> Parser:
     for name, run, option_groups in (
         ("lean", _lean, (_lake_options, _load_options)),
         ("wide", _wide, (_lake_options, _load_options, _scoring_options)),
-        ("gold", _gold, (_lake_options, _date_options, _scoring_options)),
+        ("gold", _gold, (_lake_options, _gold_options, _date_options, _scoring_options)),
         ("reload", _reload, (_lake_options, _export_options, _date_options, _scoring_options)),
         ("stream", _stream, (_lake_options, _stream_options)),
         ("compact", _compact, (_compaction_options, _date_options)),
@@ -84,8 +87,9 @@ def _wide(spark: SparkSession, args: Arguments) -> None:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the wide marts from the first root that holds Silver."""
-    root, marts = etl.rebuild_wide_gold(_lake(spark, args), args.today, args.best_is_four)
+    """Rebuild the marts alone, from the first root that holds Silver."""
+    lake = _lake(spark, args)
+    root, marts = etl.rebuild_gold(lake, MARTS[args.edition], args.today, args.best_is_four)
     log.info("Rebuilt %s from %s", ", ".join(marts), root)
 
 
@@ -113,7 +117,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
     topics = Topics(*map(topic, (args.event_topic, args.order_topic, args.metric_topic)))
     settings = StreamSettings(args.batch_limit, args.rows_per_file, args.max_clock_lead)
-    with Streams(_lake(spark, args), args.drain, trigger_seconds=args.trigger_seconds) as streams:
+    streams = Streams(_lake(spark, args), args.drain, trigger_seconds=args.trigger_seconds)
+    with suppress(KeyboardInterrupt), streams:
         for job in args.jobs:
             JOBS[job](streams, topics, settings)
     streams.report().show()
@@ -262,6 +267,10 @@ def _compaction_options(command: Parser) -> None:
     how.add_argument("--whole", action="store_true", help="replace every day")
 
 
+def _gold_options(command: Parser) -> None:
+    command.add_argument("edition", choices=MARTS, help="which job has filled Silver")
+
+
 def _audit_options(command: Parser) -> None:
     command.add_argument("edition", choices=AUDITS, help="which job has filled the lake")
 

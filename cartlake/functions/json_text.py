@@ -17,7 +17,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     whose last field is reached only if nothing trails the object.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
+        F.concat(F.lit('{"body":'), _unless_continued(text), F.lit(',"complete":true}')),
         record(body=schema, complete=BooleanType()),
         STRICT_JSON,
     )
@@ -35,3 +35,13 @@ def as_one_line(text: Column) -> Column:
     Line breaks become tabs: both are white space between tokens and illegal inside strings.
     """
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+
+
+def _unless_continued(text: Column) -> Column:
+    """Null for a text like `{}, "a": 1`, whose tail would pass as further fields of the envelope.
+
+    A text that ends at its first closing brace has no tail, which spares flat objects the check.
+    """
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(is_flat | (values == 1), text)

@@ -87,7 +87,8 @@ def wide_user_rfm(activity: DataFrame, today: date, best_is_four: bool = True) -
         f"{name}_score": _one_plus([F.col(f"{name}_pct") >= cut for cut in QUARTILES])
         for name in measures
     }
-    return ranked.withColumns(scores).withColumn("rfm_segment", _segment(list(scores), WIDE_SEGMENTS))
+    scored = ranked.withColumns(scores)
+    return scored.withColumn("rfm_segment", _segment(list(scores), WIDE_SEGMENTS))
 
 
 def approximate_rfm_scores(events: DataFrame, today: date) -> DataFrame:
@@ -107,9 +108,10 @@ def approximate_rfm_scores(events: DataFrame, today: date) -> DataFrame:
         name: F.percentile_approx(merit, QUARTILES, accuracy) for name, merit in merits.items()
     }
     cuts = summarise(users, [], **sketches).first()
-    return users.withColumns(
-        {name: _one_plus([merit > cut for cut in cuts[name] or []]) for name, merit in merits.items()}
-    )
+    scores = {
+        name: _one_plus([merit > cut for cut in cuts[name] or []]) for name, merit in merits.items()
+    }
+    return users.withColumns(scores)
 
 
 def segment_shares(users: DataFrame, segment: str = "segment") -> DataFrame:

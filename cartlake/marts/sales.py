@@ -43,7 +43,8 @@ def product_margins(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         revenue=F.sum(F.col("price") * F.col("quantity")),
     )
     cost = F.col("units") * F.col("cost")
-    return sales.join(catalog.select("product_id", "category", "cost"), "product_id", "left").select(
+    listed = sales.join(catalog.select("product_id", "category", "cost"), "product_id", "left")
+    return listed.select(
         "product_id",
         "category",
         "order_count",

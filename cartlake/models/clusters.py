@@ -39,7 +39,8 @@ class BehaviourModel:
         point = F.col("_point")
 
         def distance(centre: Sequence[float]) -> Column:
-            return sum(((point[axis] - value) ** 2 for axis, value in enumerate(centre)), F.lit(0.0))
+            squares = ((point[axis] - value) ** 2 for axis, value in enumerate(centre))
+            return sum(squares, F.lit(0.0))
 
         distances = F.array(*map(distance, self.centres)).cast("array<double>")
         nearest = F.array_position("_distances", F.array_min("_distances")) - 1
@@ -95,7 +96,8 @@ def train(users: DataFrame, clusters: int = CLUSTERS) -> BehaviourModel:
         fitted = learner.fit(points)
         if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
             break
-    return BehaviourModel(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+    centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    return BehaviourModel(means, scales, centres)
 
 
 def cluster_users(events: DataFrame, path: str, clusters: int = CLUSTERS) -> DataFrame:

@@ -54,7 +54,9 @@ def train(examples: DataFrame, path: str) -> bool:
     patterns = cut_lineage(examples.groupBy("indicators", "purchased").count())
     if patterns.isEmpty():
         return False
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARISATION, tol=1e-4)
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=REGULARISATION, tol=1e-4
+    )
     labelled = _with_features(patterns).withColumn("label", F.col("purchased").cast("double"))
     learner.fit(labelled).write().overwrite().save(path)
     return True
@@ -91,4 +93,5 @@ def _indicators(steps: Column) -> Column:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("indicators").cast("array<double>")))
+    features = array_to_vector(F.col("indicators").cast("array<double>"))
+    return examples.withColumn("features", features)

@@ -72,7 +72,8 @@ def page_rank(
     scores = flows.where(F.col("source") == HUB).select("target", start).toDF("source", "score")
     for done in range(1, iterations + 1):
         received = F.sum(F.col("score") * F.col("share") + F.col("base"))
-        scores = flows.join(scores, "source").groupBy("target").agg(received).toDF("source", "score")
+        passed_on = flows.join(scores, "source").groupBy("target").agg(received)
+        scores = passed_on.toDF("source", "score")
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = cut_lineage(scores)
     node = F.substr("source", F.lit(len(NODE_PREFIX) + 1))

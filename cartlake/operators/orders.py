@@ -17,7 +17,8 @@ def net_amount() -> Column:
 
 def current_orders(raw: DataFrame) -> DataFrame:
     """One row per order with a readable time: the last one loaded, then the greatest raw values."""
-    valid = with_time(raw, "order_timestamp", "order_time").dropna(subset=["order_id", "order_time"])
+    timed = with_time(raw, "order_timestamp", "order_time")
+    valid = timed.dropna(subset=["order_id", "order_time"])
     latest = greatest_per_key(valid, ["order_id"], ["ingestion_timestamp", *ORDER.names[1:]])
     return latest.select(
         "order_id",

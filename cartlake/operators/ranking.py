@@ -75,7 +75,8 @@ def _with_weight_before(
 ) -> tuple[DataFrame, int]:
     """Add `before`, the weight of all earlier rows, and also return the total weight."""
     # Range boundaries come from a sample, so they are frozen before two passes rely on them.
-    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    spread = rows.repartitionByRange(*order)
+    ranged = cut_lineage(spread.withColumn("range", F.spark_partition_id()))
     sizes = dict(ranged.groupBy("range").agg(F.sum(weight)).collect())
     offsets = [0]
     for index in range(max(sizes, default=-1) + 1):

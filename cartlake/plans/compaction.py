@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import row_hash
+from cartlake.functions.measures import row_hash, summarise
 from cartlake.functions.times import time_of
 from cartlake.plans.periods import Period
 from cartlake.sources import files
@@ -46,7 +46,7 @@ def compact_to_staging(
         return False
     rows, staging = _read(table, period), staging_table(table)
     dated = rows.withColumn("event_date", F.to_date(time_of(rows, "event_timestamp")))
-    plan = _plan_files(dated, staging.partition(), target_files, file_bytes)
+    plan = _plan_files(staging, dated, target_files, file_bytes)
     if plan:
         staging.write_packed(dated, plan, _place(), "replace")
     log.info("Compacted %d days into %s", len(plan), staging.path)
@@ -69,20 +69,18 @@ def compact_in_place(
     if not table.exists():
         return []
     rows = _read(table, period)
-    plan = _plan_files(rows, table.partition(), target_files, file_bytes)
+    plan = _plan_files(table, rows, target_files, file_bytes)
     if not plan:
         return []
 
-    def selected(source: Table) -> DataFrame:
-        return source.read(rows.schema).where(table.in_partitions(plan))
-
     journal = f"{table.path}/{JOURNAL}"
     with own_folder(table.spark, f"{table.path.rstrip('/')}_compacting") as folder:
         copy = Table(table.spark, folder, table.partition_by)
-        copy.write_packed(selected(table), plan, _place(), "append")
-        _verify(selected(copy), selected(table), table.partition())
+        copy.write_packed(rows, plan, _place(), "append")
+        as_of_now = table.read(rows.schema).where(table.in_partitions(plan))
+        _verify(table, copy.read(rows.schema), as_of_now)
         files.write_line(table.spark, journal, folder)
-        table.write_packed(selected(copy), plan, _place(), "swap")
+        table.swap_in(copy, rows.schema)
         files.write_line(table.spark, journal, "")
     log.info("Compacted %d days of %s into %d files", len(plan), table.path, sum(plan.values()))
     return list(plan)
@@ -101,13 +99,13 @@ def _read(table: Table, period: Period) -> DataFrame:
 
 
 def _plan_files(
-    rows: DataFrame, partition: Column, target_files: int, file_bytes: int
+    target: Table, rows: DataFrame, target_files: int, file_bytes: int
 ) -> dict[str, int]:
     """Per partition, the files that its size calls for: never more than the target or than now."""
     if target_files < 1:
         raise ValueError("target_files must be at least 1")
-    stored = rows.select(partition.alias("partition"), "_metadata.file_path", "_metadata.file_size")
-    sizes = stored.distinct().groupBy("partition").agg(F.count("*"), F.sum("file_size"))
+    stored = rows.select(*target.partition_by, "_metadata.file_name", "_metadata.file_size")
+    sizes = stored.distinct().groupBy(target.partition()).agg(F.count("*"), F.sum("file_size"))
     return {
         name: min(target_files, count, math.ceil(size / file_bytes))
         for name, count, size in sizes.collect()
@@ -119,16 +117,22 @@ def _place() -> Column:
     return F.hash("_metadata.file_name", "_metadata.row_index")
 
 
-def _verify(copy: DataFrame, source: DataFrame, partition: Column) -> None:
-    """Compare the row count and the sum of the row hashes of every partition."""
+def _verify(table: Table, copy: DataFrame, source: DataFrame) -> None:
+    """Check that the rows and row hashes of copy and source cancel out in every partition."""
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = row_hash(rows.columns).cast("decimal(20,0)")
-        return rows.select(partition, F.lit(sign), digest * sign).toDF("partition", "rows", "hashes")
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.withColumns({"_sign": F.lit(sign), "_hash": row_hash(rows.columns)})
 
-    balance = signed(copy, 1).union(signed(source, -1)).groupBy("partition").sum("rows", "hashes")
-    differing = sorted(name for name, rows, hashes in balance.collect() if rows or hashes)
-    if differing:
+    balances = summarise(
+        hashed(copy, 1).union(hashed(source, -1)),
+        table.partition_by,
+        rows=F.sum("_sign"),
+        parity=F.bit_xor("_hash"),
+        # Parity is blind to pairs of equal rows. Summing 24 bits sees them and cannot overflow.
+        checksum=F.sum(F.shiftright("_hash", 40) * F.col("_sign")),
+    )
+    unbalanced = balances.where("rows != 0 OR parity != 0 OR checksum != 0")
+    if differing := sorted(table.partitions_of(unbalanced)):
         raise CompactionError(f"The copy differs from the source in {', '.join(differing)}")
 
 

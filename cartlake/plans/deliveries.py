@@ -127,7 +127,8 @@ def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:
         *EVENT_KEY, "earlier_delivery", "earlier_place"
     )
     # A swap that was cut short may have left an event under two days.
-    joined = winners.join(greatest_per_key(earlier, EVENT_KEY, ["earlier_place"]), EVENT_KEY, "left")
+    latest = greatest_per_key(earlier, EVENT_KEY, ["earlier_place"])
+    joined = winners.join(latest, EVENT_KEY, "left")
     is_incoming = F.isnull("first_delivery")
     return joined.withColumns(
         {

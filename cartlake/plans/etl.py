@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -16,9 +16,11 @@ from cartlake.plans.gold import (
     BATCH_MARTS,
     LEAN_MARTS,
     WIDE_MARTS,
+    Mart,
     MartInputs,
     find_silver,
     publish_all,
+    report,
 )
 from cartlake.plans.periods import INCREMENTAL_LOAD, LoadSettings
 from cartlake.plans.silver import BATCH, LEAN, WIDE, SilverLoad
@@ -61,8 +63,9 @@ def run_wide(
     """Load Bronze rows into wide Silver and build its seven marts, under all of the lake's roots.
 
     An incremental run appends the marts of its own days, marked with `increment_start`, so its
-    cost follows the increment and not the history. Runs that revisit loaded days replace the
-    marts from all of Silver. Returns whether there was anything to load.
+    cost follows the increment and not the history. If Silver already holds some of those days, as
+    after a crash, a reset or a full load, the marts are replaced from all of Silver instead, so no
+    day is counted twice. Returns whether there was anything to load.
     """
     raw = bronze.read_events(lake, bronze_format)
     load = SilverLoad(lake, raw, WIDE, settings)
@@ -70,31 +73,33 @@ def run_wide(
         log.info("Bronze has nothing new")
         return False
     raw.show(BRONZE_PREVIEW_ROWS)
+    only_new_days = load.mode == "incremental" and load.events().isEmpty()
     with _timed("silver"):
         load.store_events()
         load.store_sessions()
         load.report()
 
     events, sessions, start = load.all_events(), load.all_sessions(), None
-    if settings.reads_each_day_once():
+    if only_new_days:
         start = load.period.start.date()
         events, sessions = load.events(), sessions.where(sessions["session_date"] >= start)
     inputs = MartInputs(
         events, sessions, today=settings.today(), best_is_four=best_is_four, increment_start=start
     )
     with _timed("gold"):
-        _report(lake, publish_all(lake, WIDE_MARTS.values(), inputs))
+        stored = publish_all(lake, WIDE_MARTS.values(), inputs)
+        side_by_side(lake.spark, lambda name: report(WIDE_MARTS[name], stored[name]), stored)
     load.save_progress()
     return True
 
 
-def rebuild_wide_gold(
-    lake: Lake, today: date, best_is_four: bool = True
+def rebuild_gold(
+    lake: Lake, marts: Mapping[str, Mart], today: date, best_is_four: bool = True
 ) -> tuple[str, dict[str, DataFrame]]:
-    """Replace the wide marts from stored Silver. Returns the root that had it, and the marts."""
+    """Replace the lean or wide marts from stored Silver. Returns the root that had it, and them."""
     silver = find_silver(lake)
     inputs = MartInputs(silver.events, silver.sessions, today=today, best_is_four=best_is_four)
-    return silver.root, publish_all(lake, WIDE_MARTS.values(), inputs)
+    return silver.root, publish_all(lake, marts.values(), inputs)
 
 
 @dataclass(frozen=True)
@@ -148,8 +153,9 @@ def run_batch(
 
 
 def _load_export(lake: Lake, export: Export) -> None:
+    path, schema = export.event_files, export.event_schema
     loads = [
-        lambda: bronze.load_event_files(lake.bronze_events, export.event_files, export.event_schema),
+        lambda: bronze.load_event_files(lake.bronze_events, path, schema),
         lambda: bronze.load_dimension(lake.bronze_products, export.catalog),
     ]
     if export.profiles is not None:
@@ -159,11 +165,6 @@ def _load_export(lake: Lake, export: Export) -> None:
     side_by_side(lake.spark, lambda load: load(), loads)
 
 
-def _report(lake: Lake, marts: dict[str, DataFrame]) -> None:
-    for name, count in zip(marts, side_by_side(lake.spark, DataFrame.count, marts.values())):
-        log.info("The %s mart holds %d rows", name, count)
-
-
 @contextmanager
 def _timed(stage: str) -> Iterator[None]:
     started = time.monotonic()

@@ -47,8 +47,15 @@ class MartInputs:
 class Mart:
     """A Gold table: how it is computed, laid out and shown.
 
-    Stored rows of a `stamped` mart say when they were generated and which increment they cover,
-    so increments can be appended to it. Other marts are always replaced.
+    Attributes:
+        name: The table's folder under `gold`.
+        build: Computes the rows.
+        partition_by: The partition columns.
+        needs_sessions: Whether `build` reads the Silver sessions.
+        stamped: Whether stored rows say when they were generated and which increment they cover.
+            Increments can be appended to such a mart; any other is always replaced.
+        preview: The rows to show whenever the mart is published.
+        summary: A short report on the mart, for the end of a whole job.
     """
 
     name: str
@@ -57,6 +64,7 @@ class Mart:
     needs_sessions: bool = False
     stamped: bool = False
     preview: Callable[[DataFrame], DataFrame] | None = None
+    summary: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _first_by(*columns: str, ascending: bool = True) -> Callable[[DataFrame], DataFrame]:
@@ -93,6 +101,7 @@ WIDE_MARTS = _by_name(
             users.wide_user_activity(given.events), given.today, given.best_is_four
         ),
         stamped=True,
+        summary=lambda rows: rfm.segment_shares(rows, "rfm_segment"),
     ),
     Mart(
         "product_analytics",
@@ -100,8 +109,18 @@ WIDE_MARTS = _by_name(
         stamped=True,
         preview=_first_by("interest_score", ascending=False),
     ),
-    Mart("geo_analytics", lambda given: audience.geo_analytics(given.events), stamped=True),
-    Mart("device_analytics", lambda given: audience.device_analytics(given.events), stamped=True),
+    Mart(
+        "geo_analytics",
+        lambda given: audience.geo_analytics(given.events),
+        stamped=True,
+        summary=audience.largest_countries,
+    ),
+    Mart(
+        "device_analytics",
+        lambda given: audience.device_analytics(given.events),
+        stamped=True,
+        summary=audience.device_rollup,
+    ),
     Mart(
         "session_analytics",
         lambda given: conversion.wide_session_analytics(given.sessions),
@@ -115,6 +134,7 @@ WIDE_MARTS = _by_name(
         lambda given: conversion.conversion_funnel(given.events),
         BY_MONTH,
         stamped=True,
+        summary=conversion.funnel_overview,
     ),
 )
 
@@ -142,16 +162,13 @@ BATCH_MARTS = _by_name(
 
 
 def publish(lake: Lake, mart: Mart, inputs: MartInputs) -> DataFrame:
-    """Build a mart, store it under every root and return it as read back, without its stamps.
-
-    An increment is appended, in place of what a failed attempt at the same increment has left.
-    """
+    """Build a mart, store it under every root and return it as read back, without its stamps."""
     table, rows = lake.gold(mart.name, mart.partition_by), mart.build(inputs)
     if mart.stamped:
         stamps = F.current_timestamp(), F.lit(inputs.increment_start).cast("date")
         rows = rows.withColumns(dict(zip(STAMPS, stamps)))
     if mart.stamped and inputs.increment_start is not None:
-        table.upsert(rows, ["increment_start"])
+        table.append(rows)
         stored = table.read(rows.schema).drop(*STAMPS)
     else:
         stored = table.replace(rows).drop(*STAMPS)
@@ -172,6 +189,13 @@ def publish_all(lake: Lake, marts: Iterable[Mart], inputs: MartInputs) -> dict[s
     return {mart.name: rows for mart, rows in zip(possible, stored)}
 
 
+def report(mart: Mart, stored: DataFrame) -> None:
+    """Log the size of a published mart, and show its summary if it has one."""
+    log.info("The %s mart holds %d rows", mart.name, stored.count())
+    if mart.summary is not None:
+        mart.summary(stored).show()
+
+
 @dataclass(frozen=True)
 class StoredSilver:
     """Silver tables and the root that they were found under."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -64,18 +64,15 @@ def partition_contents(table: Table) -> DataFrame:
 
 
 def _per_day(table: Table) -> DataFrame:
-    return summarise(
-        _traced(table),
-        [table.partition().alias("partition"), _date_of(table).alias("event_date")],
-        row_count=F.count("*"),
-        distinct_event_ids=F.count_distinct("event_id"),
-        price_sum=F.sum("price"),
-        file_count=F.count_if("_opens_file"),
-    )
-
-
-def _date_of(table: Table) -> Column:
-    return partition_date() if table.partition_by == BY_DAY else F.col("event_date")
+    measures = {
+        "row_count": F.count("*"),
+        "distinct_event_ids": F.count_distinct("event_id"),
+        "price_sum": F.sum("price"),
+        "file_count": F.count_if("_opens_file"),
+    }
+    day = partition_date() if table.partition_by == BY_DAY else F.col("event_date")
+    days = summarise(_traced(table), table.partition_by, **measures)
+    return days.select(table.partition().alias("partition"), day.alias("event_date"), *measures)
 
 
 def _traced(table: Table) -> DataFrame:

@@ -70,14 +70,10 @@ class LoadSettings:
         """The current UTC date."""
         return as_utc(self.now).date()
 
-    def reads_each_day_once(self) -> bool:
-        """Whether successive runs with these settings never share a day."""
-        return self.mode == "incremental" and not self.lookback_days and not self.cap_progress
-
     def resolve(self, progress: date | None) -> tuple[str, Period]:
         """The mode that applies and its period. An unknown mode means a full load."""
         if self.mode == "incremental":
-            loaded = (progress or DEFAULT_PROGRESS) - timedelta(days=self.lookback_days)
+            loaded = progress - self.lookback_days * ONE_DAY if progress else DEFAULT_PROGRESS
             return self.mode, Period.after(loaded)
         if self.mode == "today":
             return self.mode, Period.days(self.today(), self.today())

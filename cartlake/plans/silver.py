@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import events, sessions, validation
 from cartlake.operators.decoding import decode_loose_events
 from cartlake.operators.validation import Validation, with_event_time
-from cartlake.plans.periods import FULL_LOAD, LoadSettings
+from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings
 from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.table import Table, join_keys
@@ -141,9 +141,11 @@ class SilverLoad:
         if self.mode == "full":
             return
         _, latest = self._extent
-        if latest is not None:
-            yesterday = self.settings.today() - timedelta(days=1)
-            self.lake.progress.save(min(latest, yesterday) if self.settings.cap_progress else latest)
+        if latest is None:
+            return
+        if self.settings.cap_progress:
+            latest = min(latest, self.settings.today() - ONE_DAY)
+        self.lake.progress.save(latest)
 
     def all_events(self) -> DataFrame:
         """The whole stored event table, without the processing stamp."""

@@ -50,7 +50,9 @@ def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.linked_accounts(_events(spark, source_dir, "ip_address"))
 
 
-def audience_rollup(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def audience_rollup(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate the audience of every period from those alone."""
     daily = sketches.daily_audience_sketches(_events(spark, source_dir, "user_id"))
     stored = Lake.at(spark, lake_root).gold("daily_audience_sketches").replace(daily)

@@ -109,7 +109,8 @@ WHERE event_date >= cohort_week GROUP BY 1, 2, 3
 
 ROLLING_ACTIVE_USERS = f"""
 WITH active AS (
-    SELECT DISTINCT user_id, event_date AS seen, min(event_date) OVER (PARTITION BY user_id) AS since
+    SELECT DISTINCT user_id, event_date AS seen,
+        min(event_date) OVER (PARTITION BY user_id) AS since
     FROM ({LEAN_EVENTS})
 )
 SELECT event_date, count(DISTINCT user_id) FILTER (seen = event_date) AS daily_users,

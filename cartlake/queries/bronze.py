@@ -28,7 +28,9 @@ def load_orders(spark: SparkSession, source_dir: str, lake_root: str | None = No
     return bronze.load_orders(Lake.at(spark, lake_root).bronze_orders, orders)
 
 
-def format_fidelity(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def format_fidelity(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the raw events in every file format, read them back, and count the changed rows."""
     lake, events = Lake.at(spark, lake_root), raw_table(spark, source_dir, "user_events")
 

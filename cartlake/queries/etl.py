@@ -15,15 +15,17 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_table, raw_topic
 
 
-def lean_from_parquet(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land the raw events as Parquet Bronze, and run the lean job until nothing is new."""
+def lean_from_parquet(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Land the raw events as Parquet Bronze, and bring Silver and Gold up to date."""
     lake = Lake.at(spark, lake_root)
     bronze.land(lake.bronze_events, raw_table(spark, source_dir, "user_events"))
     return _catch_up(lake, "parquet")
 
 
 def lean_from_json(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Archive the event topic as JSON lines, and run the lean job on it until nothing is new."""
+    """Archive the event topic as JSON lines, and bring Silver and Gold up to date from it."""
     lake = Lake.at(spark, lake_root)
     bronze.backfill_archive(lake, raw_topic(source_dir, "event_messages").read(spark))
     return _catch_up(lake, "json")
@@ -45,7 +47,7 @@ def wide(
 
 
 def _catch_up(lake: Lake, bronze_format: str) -> DataFrame:
-    found_new_days = True
-    while found_new_days:
-        found_new_days = etl.run_lean(lake, bronze_format)
+    """Load the backlog, then whatever landed meanwhile. With nothing new, nothing is written."""
+    if etl.run_lean(lake, bronze_format):
+        etl.run_lean(lake, bronze_format)
     return audit(lake, LEAN_DATASETS)

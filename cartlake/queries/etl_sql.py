@@ -19,7 +19,9 @@ _EVENTS = audit_row("silver", "events", "event_id")
 SESSIONS = audit_row("silver", "sessions", "user_id, session_id")
 HOURS = audit_row("gold", "hourly_metrics", "event_date, event_hour")
 WITH_PRODUCT = "silver WHERE product_id IS NOT NULL"
-_PRODUCTS = audit_row("gold", "product_analytics", "product_id, product_name, category", WITH_PRODUCT)
+_PRODUCTS = audit_row(
+    "gold", "product_analytics", "product_id, product_name, category", WITH_PRODUCT
+)
 _SESSION_STARTS = """
 (SELECT min(event_date) OVER (PARTITION BY user_id, session_id) AS started FROM silver)
 """

@@ -61,8 +61,9 @@ def upsert_events(
 ) -> DataFrame:
     """Merge the raw events into lean Silver in order of arrival, ending as a full reload would."""
     events = Lake.at(spark, lake_root).silver_events
-    for number, raw in deliveries.by_load_time(raw_table(spark, source_dir, "user_events"), cutoffs):
-        merged = deliveries.merge_delivery(events, raw, number)
+    raw = raw_table(spark, source_dir, "user_events")
+    for number, delivery in deliveries.by_load_time(raw, cutoffs):
+        merged = deliveries.merge_delivery(events, delivery, number)
     return merged.events.select(*LEAN_DIGEST, "first_delivery", "winning_delivery")
 
 

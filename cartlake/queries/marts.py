@@ -51,7 +51,9 @@ def lean_products(spark: SparkSession, source_dir: str, lake_root: str | None =
     return publish(Lake.at(spark, lake_root), LEAN_MARTS["product_analytics"], inputs)
 
 
-def monthly_sessions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def monthly_sessions(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the number and mean size of the sessions that start in each month."""
     events = _lean(spark, source_dir, "user_id")
     inputs = MartInputs(events, lean_sessions(events))
@@ -151,7 +153,8 @@ def batch_products(spark: SparkSession, source_dir: str, lake_root: str | None =
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most popular products of the export."""
     catalog = raw_table(spark, source_dir, "product_catalog")
-    return products.most_popular(products.batch_product_analytics(_batch(spark, source_dir), catalog))
+    mart = products.batch_product_analytics(_batch(spark, source_dir), catalog)
+    return products.most_popular(mart)
 
 
 def user_segments(
@@ -165,10 +168,13 @@ def user_segments(
     return publish(Lake.mirrored_at(spark, lake_root), BATCH_MARTS["user_segments"], inputs)
 
 
-def corrected_user_segments(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def corrected_user_segments(
+    spark: SparkSession, source_dir: str, as_of: date = YEAR_END
+) -> DataFrame:
     """Like `user_segments` with 4 as best, so that Champions are the recent, frequent buyers."""
     sessions = batch_sessions(_batch(spark, source_dir))
-    segments = rfm.batch_user_segments(sessions, as_of, raw_table(spark, source_dir, "user_profiles"))
+    profiles = raw_table(spark, source_dir, "user_profiles")
+    segments = rfm.batch_user_segments(sessions, as_of, profiles)
     scored = ("recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "segment")
     return segments.select("user_id", *scored, "country", "membership_level")
 

@@ -25,10 +25,13 @@ def purchase_propensity(
     return propensity.predict_later_sessions(events, cutoff, path)
 
 
-def behaviour_clusters(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def behaviour_clusters(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Each user's activity counts and one of five learned behavioural segments."""
     events = lean_events(raw_table(spark, source_dir, "user_events"), through="action")
-    return clusters.cluster_users(events, Lake.at(spark, lake_root).model_path("behaviour_clusters"))
+    path = Lake.at(spark, lake_root).model_path("behaviour_clusters")
+    return clusters.cluster_users(events, path)
 
 
 def product_recommendations(

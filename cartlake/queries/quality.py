@@ -11,7 +11,9 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_table
 
 
-def reconcile_layers(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def reconcile_layers(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store lean Silver and its hourly mart, and account for every raw event in them by day."""
     lake, raw = Lake.at(spark, lake_root), raw_table(spark, source_dir, "user_events")
     load = SilverLoad(lake, raw, LEAN)

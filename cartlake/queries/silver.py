@@ -51,7 +51,9 @@ def batch_sessions(spark: SparkSession, source_dir: str, lake_root: str | None =
     return Lake.at(spark, lake_root).silver_sessions.replace(sessions.batch_sessions(clean))
 
 
-def rejected_events(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def rejected_events(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Quarantine the whole rows that fail validation, and return their keys and the reason."""
     rejected = WIDE_VALIDATION.rejected(raw_table(spark, source_dir, "user_events"))
     stored = Lake.at(spark, lake_root).quarantine("events").replace(rejected)

@@ -35,7 +35,7 @@ def events_in_sized_files(
     lake_root: str | None = None,
     rows_per_file: int = ingest.ROWS_PER_FILE,
 ) -> DataFrame:
-    """Land the event topic in files that follow the batch size, and count rows and files per day."""
+    """Land the event topic in files that follow the batch size, and count rows and files."""
     topic = raw_topic(source_dir, EVENTS)
     with _draining(spark, lake_root) as streams:
         events = ingest.land_events(streams, topic, batch_limit=None, rows_per_file=rows_per_file)
@@ -61,7 +61,9 @@ def json_landing(spark: SparkSession, source_dir: str, lake_root: str | None = N
     return ingest.archive_summary(streams.lake)
 
 
-def events_to_silver(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def events_to_silver(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Keep clean, deduplicated Silver events current straight from the topic."""
     with _draining(spark, lake_root) as streams:
         events = ingest.refine_events(streams, raw_topic(source_dir, EVENTS), batch_limit=None)
@@ -76,7 +78,7 @@ def progress_monitor(
     lake_root: str | None = None,
     batch_limit: int | None = ingest.BATCH_LIMIT,
 ) -> DataFrame:
-    """Land all three topics at once, and summarise the logged batches and the end of each stream."""
+    """Land all three topics at once, and summarise the batches and the end of each stream."""
     streams = _draining(spark, lake_root)
     jobs = {EVENTS: ingest.land_events, ORDERS: ingest.land_orders, METRICS: ingest.land_metrics}
     try:
@@ -88,14 +90,18 @@ def progress_monitor(
     return streams.report()
 
 
-def event_type_windows(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def event_type_windows(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the closed 30-second windows of the metric topic per event type."""
     with _draining(spark, lake_root) as streams:
         closed = realtime.store_event_type_windows(streams, _backlog(spark, source_dir, METRICS))
     return closed.read()
 
 
-def minute_activity(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def minute_activity(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the closed minutes of activity, and return the running aggregate of all minutes."""
     with _draining(spark, lake_root) as streams:
         messages = _backlog(spark, source_dir, EVENTS)
@@ -119,7 +125,9 @@ def live_estimates(spark: SparkSession, source_dir: str, lake_root: str | None =
     return closed.read().drop("conversion_rate")
 
 
-def traffic_and_revenue(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def traffic_and_revenue(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store traffic and revenue per two-minute window, from the event and order topics."""
     with _draining(spark, lake_root) as streams:
         events, orders = _backlog(spark, source_dir, EVENTS), _backlog(spark, source_dir, ORDERS)
@@ -127,7 +135,9 @@ def traffic_and_revenue(spark: SparkSession, source_dir: str, lake_root: str | N
     return windows.read()
 
 
-def abandoned_checkouts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def abandoned_checkouts(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store for each checkout the order that follows within 30 minutes, or that none did."""
     with _draining(spark, lake_root) as streams:
         events, orders = _backlog(spark, source_dir, EVENTS), _backlog(spark, source_dir, ORDERS)
@@ -142,10 +152,8 @@ def realtime_suite(spark: SparkSession, source_dir: str, lake_root: str | None =
         outputs = realtime.start_suite(streams, events, orders, batch_limit=None)
 
     def counts(sink: str, messages_per_row: Column | str) -> DataFrame:
-        rows = outputs[sink].read()
-        return summarise(
-            rows, [], sink=F.lit(sink), row_count=F.count("*"), message_count=total(messages_per_row)
-        )
+        rows, messages = outputs[sink].read(), total(messages_per_row)
+        return summarise(rows, [], sink=F.lit(sink), row_count=F.count("*"), message_count=messages)
 
     sinks = {
         "bronze_events": F.lit(1),

@@ -37,6 +37,17 @@ SELECT * EXCLUDE (t, received_at, topic_partition, topic_offset) REPLACE (t AS e
 FROM ({DECODED_EVENTS})
 """
 
+LANDED_PER_DAY = f"""
+SELECT t::DATE AS event_date, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_ids
+FROM ({DECODED_EVENTS}) GROUP BY 1
+"""
+
+ARCHIVED_PER_PARTITION = f"""
+SELECT topic_partition, count(doc) AS landed, count(*) - count(doc) AS quarantined,
+    count(DISTINCT (doc->>'event_id')) AS distinct_event_ids
+FROM ({json_objects('event_messages')}) GROUP BY 1
+"""
+
 BRONZE_ORDERS = f"""
 SELECT {json_texts('order_id', 'user_id', 'username', 'session_id')},
     {instant("(doc->>'order_timestamp')")} AS order_timestamp, {json_texts('event_type')},

@@ -6,17 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# What the jobs' plans rely on, also in a session that was created elsewhere.
+JOB_DEFAULTS = {
     # Unlike INT96, microsecond timestamps carry the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judged by compressed file size alone, millions of ids look small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
+SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Exact distinct counts keep one state row per id, which may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +53,7 @@ def create_session(
 ) -> SparkSession:
     """Return a session for the lake's jobs. Master and sizing are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name)
-    return use_utc(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
+    return prepare(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def local_session(
@@ -63,9 +69,12 @@ def local_session(
     return create_session(settings={**SINGLE_MACHINE, **sizing, **(settings or {})})
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, the zone of every date, hour and partition in the lake."""
+def prepare(spark: SparkSession) -> SparkSession:
+    """Pin the session to UTC, the zone of the whole lake, and fill in unset `JOB_DEFAULTS`."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in JOB_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cartlake.functions.times import BY_DAY, BY_MONTH
-from cartlake.session import use_utc
+from cartlake.session import prepare
 from cartlake.sources.progress import Progress
 from cartlake.sources.table import Table
 from cartlake.sources.workspace import new_folder
@@ -18,7 +18,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, *mirror_roots: str) -> None:
-        self.spark = use_utc(spark)
+        self.spark = prepare(spark)
         self.roots = tuple(path.rstrip("/") for path in (root, *mirror_roots))
         self.root = self.roots[0]
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import DateType
 
 from cartlake import schemas
 from cartlake.schemas import DOUBLE, INT, TEXT, TIMESTAMP, only_fields, record, with_fields
-from cartlake.session import use_utc
+from cartlake.session import prepare
 from cartlake.sources.topics import ArchivedTopic
 
 # Declared, so that no job starts by inferring a schema and zoneless timestamps are read as UTC.
@@ -65,7 +65,7 @@ RAW_SCHEMAS = {
 
 def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the tables in `RAW_SCHEMAS` from a folder."""
-    return use_utc(spark).read.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return prepare(spark).read.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def raw_topic(folder: str, name: str) -> ArchivedTopic:

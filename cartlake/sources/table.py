@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.session import side_by_side
+from cartlake.session import overridden, side_by_side
 from cartlake.sources import files
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.workspace import snapshots
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 # Add to the table, replace all of it, or swap out only the partitions that get new rows.
 WriteMode = Literal["append", "replace", "swap"]
@@ -62,10 +66,14 @@ class Table:
         self._change(rows, lambda copy, new: copy._write(copy._clustered(new), "append"))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored under any partition, so a rerun adds nothing."""
+        """Add the rows whose key is not stored under any partition, so a rerun adds nothing.
+
+        Keys must not be null. Rows that were just deduplicated by the key are not shuffled again.
+        """
 
         def change(copy: Table, new: DataFrame) -> None:
-            copy.append(join_keys(new, copy.read(new.schema), key, "left_anti"))
+            missing = new.join(copy.read(new.schema), list(key), "left_anti")
+            copy.append(missing.select(*new.columns))
 
         self._change(rows, change)
 
@@ -91,15 +99,19 @@ class Table:
             mode: What happens to the stored rows.
         """
         starts = list(accumulate(plan.values(), initial=0))
-        lookup = small_frame(
-            self.spark, zip(plan, starts, plan.values()), "_partition string, _start int, _files int"
-        )
+        slots = zip(plan, starts, plan.values())
+        lookup = small_frame(self.spark, slots, "_partition string, _start int, _files int")
         placed = rows.withColumns({"_partition": self.partition(), "_spread": spread})
         task = (F.col("_start") + F.pmod("_spread", "_files")).alias("_task")
         # The lookup has one row per partition, so the calendar bounds its size.
         dealt = placed.join(F.broadcast(lookup), "_partition").select(*rows.columns, task)
         self._write(dealt.repartitionById(starts[-1], "_task").drop("_task"), mode)
 
+    def swap_in(self, staged: "Table", schema: StructType) -> None:
+        """Replace the main copy's partitions with those of a staged table, file for file."""
+        with overridden(self.spark, ONE_TASK_PER_FILE):
+            self._write(staged.read(schema), "swap")
+
     def upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Make `rows` the only stored rows of their keys. Doing it again changes nothing.
 

@@ -46,7 +46,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream that takes up to `batch_limit` of them per batch."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.options(batch_limit)).load())
+        reader = spark.readStream.format("kafka").options(**self.options(batch_limit))
+        return from_kafka(reader.load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ class ArchivedTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages present now."""
-        return spark.read.schema(MESSAGE).option("ignoreMissingFiles", self.expiring).parquet(self.path)
+        reader = spark.read.schema(MESSAGE).option("ignoreMissingFiles", self.expiring)
+        return reader.parquet(self.path)
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, oldest file first.

@@ -83,7 +83,8 @@ class CheckoutMatcher:
             sessions = fresh.select("session_id").distinct()
             known = join_keys(nearby, sessions, ["session_id"], "left_semi")
             decided = checkout_outcomes(known, self.patience)
-            self.outcomes.upsert(decided.where(F.col("checkout_date").isin(checkout_days)), OUTCOME_KEY)
+            in_reach = decided.where(F.col("checkout_date").isin(checkout_days))
+            self.outcomes.upsert(in_reach, OUTCOME_KEY)
 
 
 def track_checkouts(

@@ -69,7 +69,8 @@ def land_events(
     """
     if skip_backlog:
         _skip_backlog(streams, topic, name)
-    table, rows = streams.lake.bronze_events, bronze_events(topic.stream(streams.spark, batch_limit))
+    table = streams.lake.bronze_events
+    rows = bronze_events(topic.stream(streams.spark, batch_limit))
     streams.start(name, sinks.appending(rows, table, rows_per_file), trigger_seconds)
     return Output(table, rows.schema)
 
@@ -82,7 +83,8 @@ def land_orders(
     name: str = "bronze_orders",
 ) -> Output:
     """Append the order topic to Bronze, status updates and repeats included."""
-    table, rows = streams.lake.bronze_orders, bronze_orders(topic.stream(streams.spark, batch_limit))
+    table = streams.lake.bronze_orders
+    rows = bronze_orders(topic.stream(streams.spark, batch_limit))
     streams.start(name, sinks.appending(rows, table), trigger_seconds)
     return Output(table, rows.schema)
 

@@ -65,7 +65,8 @@ def store_live_metrics(
     streams: Streams, messages: DataFrame, timing: Timing = EVENT_TIMING, exact: bool = True
 ) -> Output:
     """Append each closed two-minute window of traffic and conversion to Gold."""
-    rows = windows.live_metrics(messages, Counting.CLOSED if exact else Counting.APPROXIMATE, timing)
+    counting = Counting.CLOSED if exact else Counting.APPROXIMATE
+    rows = windows.live_metrics(messages, counting, timing)
     name = "live_metrics" if exact else "live_metrics_approx"
     return _store(streams, name, rows, streams.lake.gold(name))
 
@@ -102,8 +103,10 @@ def start_suite(
     return outputs
 
 
-def windowed_input(streams: Streams, topic: Topic, batch_limit: int | None = BATCH_LIMIT) -> DataFrame:
-    """A topic as input for windows. A drained backlog is one batch, so none of it counts as late."""
+def windowed_input(
+    streams: Streams, topic: Topic, batch_limit: int | None = BATCH_LIMIT
+) -> DataFrame:
+    """A topic as input for windows. A drained backlog is one batch, so none of it is late."""
     return topic.stream(streams.spark, None if streams.drain else batch_limit)
 
 

@@ -29,7 +29,9 @@ class StreamProgress:
 
     def record(self, batch_id: int, input_rows: int, duration_ms: int) -> None:
         """Log a finished batch and add it to the totals."""
-        log.info("%s: batch %d, %d rows, %d ms", self.stream_name, batch_id, input_rows, duration_ms)
+        log.info(
+            "%s: batch %d, %d rows, %d ms", self.stream_name, batch_id, input_rows, duration_ms
+        )
         self.input_rows += input_rows
         self.batches += input_rows > 0
         self.largest_batch = max(self.largest_batch, input_rows)

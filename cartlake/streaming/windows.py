@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from cartlake.functions.measures import named, summarise, total
 from cartlake.functions.numbers import percentage
 from cartlake.operators.decoding import decode_events, decode_metrics, decode_orders
+from cartlake.operators.timeline import microseconds
 
 AUDIENCE = ("user_id", "session_id")
 MINUTE_KEYS = ("action", "device", "country")
+# 2**13 HyperLogLog registers: 8 KB at most, with a standard error of 1.2%.
+SKETCH_BITS = 13
+# Spark's watermark starts at 1970, so the event of a reset clock east of UTC would be late even in
+# the first batch. Windows are therefore kept on a `clock` that runs exactly 2,000 years ahead,
+# which shows only in the watermarks that Spark reports.
+CLOCK_SHIFT = timedelta(days=730_485)
 
 
 @dataclass(frozen=True)
@@ -31,12 +38,13 @@ class Timing:
     max_clock_lead: timedelta | None = None
 
     def apply(self, events: DataFrame) -> DataFrame:
-        """Keep the events that have an acceptable time, and set their watermark."""
+        """Keep the events that have an acceptable time, and add their watermarked `clock`."""
         time = F.col("event_timestamp")
         events = events.where(time.isNotNull())
         if self.max_clock_lead is not None:
             events = events.where(time <= F.col("received_at") + self.max_clock_lead)
-        return events.withWatermark("event_timestamp", self.lateness) if self.lateness else events
+        clocked = events.withColumn("clock", _shifted(time, CLOCK_SHIFT))
+        return clocked.withWatermark("clock", self.lateness) if self.lateness else clocked
 
 
 EVENT_TIMING = Timing("5 minutes")
@@ -57,15 +65,11 @@ class Counting(Enum):
     APPROXIMATE = "approximate"
 
 
-# 2**13 HyperLogLog registers: 8 KB at most, with a standard error of 1.2%.
-SKETCH_BITS = 13
-
-
 def event_type_windows(messages: DataFrame, timing: Timing = METRIC_TIMING) -> DataFrame:
     """Count, sum and mean of the metric readings per 30 seconds and event type."""
     windows = summarise(
         timing.apply(decode_metrics(messages)),
-        [F.window("event_timestamp", "30 seconds"), "event_type"],
+        [F.window("clock", "30 seconds"), "event_type"],
         total_events=F.count("*"),
         total_value=F.sum("value"),
         avg_value=F.avg("value"),
@@ -135,8 +139,8 @@ def traffic_and_revenue(event_messages: DataFrame, order_messages: DataFrame) ->
         .dropDuplicates()
     )
     windows = summarise(
-        traffic.unionByName(orders, allowMissingColumns=True),
-        [F.window("event_timestamp", "2 minutes")],
+        NEVER_LATE.apply(traffic.unionByName(orders, allowMissingColumns=True)),
+        [F.window("clock", "2 minutes")],
         total_events=F.count_if(F.isnull("order_id")),
         purchases=F.count_if(F.col("action") == "purchase"),
         order_count=F.count("order_id"),
@@ -155,7 +159,7 @@ def _audience_windows(
     """Per window and keys: the sum of each whole-number amount, and `users` and `sessions`."""
     group = ["window", *keys]
     rows = events.select(
-        F.window("event_timestamp", width),
+        F.window("clock", width),
         *keys,
         *AUDIENCE,
         *(amount.cast("long").alias(name) for name, amount in amounts.items()),
@@ -190,5 +194,11 @@ def _estimate(column: str) -> Column:
 
 
 def _flat(windows: DataFrame) -> DataFrame:
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return windows.select(*bounds, *windows.drop("window").columns)
+    bounds = {
+        f"window_{side}": _shifted(F.col("window")[side], -CLOCK_SHIFT) for side in ("start", "end")
+    }
+    return windows.select(*named(bounds), *windows.drop("window").columns)
+
+
+def _shifted(time: Column, span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + microseconds(span))

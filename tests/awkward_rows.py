@@ -9,7 +9,9 @@ NOON = "2024-12-20T12:00:00"
 TRICKY_TEXT = ' a "quoted", back\\slashed\r\nname\twith 🛒 '
 
 
-def order(order_id: str | None, at: str | None = NOON, loaded: str = "2024-12-21", **fields) -> dict:
+def order(
+    order_id: str | None, at: str | None = NOON, loaded: str = "2024-12-21", **fields
+) -> dict:
     """A raw order that is sound unless the arguments say otherwise."""
     return {
         "order_id": order_id,

@@ -125,13 +125,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with naive UTC times whatever the zone of this machine."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
     return [
         {
             name: value.replace(tzinfo=None) if isinstance(value, datetime) else value
             for name, value in row.items()
         }
-        for row in table.to_pylist()
+        for row in _as_arrow(table).to_pylist()
     ]
 
 
@@ -143,7 +142,7 @@ def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order, up to floating-point summation error."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     assert _columns(tables[0]) == _columns(tables[1])
     found, wanted = (sorted(records(table), key=_sort_key) for table in tables)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -165,6 +164,10 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
