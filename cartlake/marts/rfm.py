@@ -5,8 +5,10 @@ what they say. Without it the scores run in the direction that established repor
 the longest absent users score highest on recency.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,26 +21,26 @@ from cartlake.sources.workspace import cut_lineage
 QUARTILES = (0.25, 0.5, 0.75)
 QUANTILE_ERROR = 0.001
 
-# Segment names: high on all three scores; then frequent and infrequent users with high, middling
-# and low recency scores.
-BATCH_SEGMENTS = (
-    "Champions",
-    "Loyal Customers",
-    "New Customers",
-    "Potential Loyalists",
-    "Needs Attention",
-    "At Risk",
-    "Lost",
-)
-WIDE_SEGMENTS = (
-    "Champions 🏆",
-    "Loyal 💎",
-    "New 🌱",
-    "Potential ⭐",
-    "Needs Attention ⚠️",
-    "At Risk 🔴",
-    "Lost 💀",
-)
+# Segment names, each with the least recency, frequency and monetary score that it asks for. A user
+# is in the first segment whose scores they reach.
+BATCH_SEGMENTS = {
+    "Champions": (3, 3, 3),
+    "Loyal Customers": (3, 2, 1),
+    "New Customers": (3, 1, 1),
+    "Potential Loyalists": (2, 2, 1),
+    "Needs Attention": (2, 1, 1),
+    "At Risk": (1, 2, 1),
+    "Lost": (1, 1, 1),
+}
+WIDE_SEGMENTS = {
+    "Champions 🏆": (3, 3, 3),
+    "Loyal 💎": (3, 2, 1),
+    "New 🌱": (3, 1, 1),
+    "Potential ⭐": (2, 2, 1),
+    "Needs Attention ⚠️": (2, 1, 1),
+    "At Risk 🔴": (1, 2, 1),
+    "Lost 💀": (1, 1, 1),
+}
 
 
 def batch_user_segments(
@@ -134,8 +136,8 @@ def _one_plus(conditions: Sequence[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(1))
 
 
-def _segment(scores: Sequence[str], names: Sequence[str]) -> Column:
-    recency, frequency, _ = (F.col(name) for name in scores)
-    recency_band = F.greatest(3 - recency, F.lit(0))
-    ordinary = 1 + 2 * recency_band + (frequency < 2).cast("int")
-    return F.lit(list(names))[F.when(F.least(*scores) >= 3, 0).otherwise(ordinary)]
+def _segment(scores: Sequence[str], segments: Mapping[str, Sequence[int]]) -> Column:
+    def reached(floors: Sequence[int]) -> Column:
+        return reduce(and_, (F.col(score) >= floor for score, floor in zip(scores, floors)))
+
+    return F.coalesce(*(F.when(reached(floors), name) for name, floors in segments.items()))

@@ -9,15 +9,15 @@ from cartlake.functions.numbers import exact_mean, exact_sum, percentage, ratio
 WIDE_USER_KEY = ("user_id", "username", "country", "membership_level")
 
 
-def lean_user_activity(events: DataFrame) -> DataFrame:
+def lean_user_activity(sessions: DataFrame) -> DataFrame:
     """Sessions, events and time span per user. `active_days` is a span, so 0 for a single day."""
     users = summarise(
-        events,
+        sessions,
         ["user_id"],
-        sessions=F.count_distinct("session_id"),
-        events=F.count("*"),
-        first_seen=F.min("event_timestamp"),
-        last_seen=F.max("event_timestamp"),
+        sessions=F.count("*"),
+        events=F.sum("total_events"),
+        first_seen=F.min("session_start"),
+        last_seen=F.max("session_end"),
     )
     return users.withColumn("active_days", F.datediff("last_seen", "first_seen"))
 

@@ -30,9 +30,9 @@ BATCH_ENGAGEMENT = {
 }
 
 
-def lean_sessions(events: DataFrame) -> DataFrame:
-    """Start, end and size of each visit. A visit is never split at midnight or at a gap."""
-    sessions = summarise(events, SESSION_KEY, **_span(), total_events=F.count("*"))
+def lean_sessions(events: DataFrame, **measures: Column) -> DataFrame:
+    """Start, end, size and any further measures of each visit. Midnight and gaps split none."""
+    sessions = summarise(events, SESSION_KEY, **_span(), total_events=F.count("*"), **measures)
     return sessions.withColumns(calendar("session_start", BY_MONTH))
 
 

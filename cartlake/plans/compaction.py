@@ -104,8 +104,8 @@ def _plan_files(
     """Per partition, the files that its size calls for: never more than the target or than now."""
     if target_files < 1:
         raise ValueError("target_files must be at least 1")
-    stored = rows.select(*target.partition_by, "_metadata.file_name", "_metadata.file_size")
-    sizes = stored.distinct().groupBy(target.partition()).agg(F.count("*"), F.sum("file_size"))
+    first_rows = rows.where(F.col("_metadata.row_index") == 0)
+    sizes = first_rows.groupBy(target.partition()).agg(F.count("*"), F.sum("_metadata.file_size"))
     return {
         name: min(target_files, count, math.ceil(size / file_bytes))
         for name, count, size in sizes.collect()

@@ -80,23 +80,33 @@ def merge_delivery(
         }
     )
     # Only stored rows have a first delivery yet, so they win over their exact copies.
-    merge_events(events, incoming, [*tie_breaks, "first_delivery"], _with_history)
+    in_changed_days = merge_events(events, incoming, [*tie_breaks, "first_delivery"], _with_history)
 
     stored = events.read(incoming.schema)
     both = F.posexplode(F.array_compact(F.array(_whereabouts(), "replaced")))
-    delivered = stored.where(F.col("winning_delivery") == number).select(both.alias("age", "place"))
-    changes = delivered.select("place.*", (F.col("age") == 0).alias("is_current"))
+    delivered = stored.where(in_changed_days & (F.col("winning_delivery") == number))
+    places = delivered.select(both.alias("age", "place"))
+    changes = places.select("place.*", (F.col("age") == 0).alias("is_current"))
     return MergedDelivery(stored, changes)
 
 
 def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
-    """Insert, update or drop the lean sessions that a delivery touched, and return the table."""
-    sessions = lean_sessions(merged.events)
+    """Insert, update or drop the lean sessions that a delivery touched, and return the table.
+
+    Stored sessions list their `event_dates`, so only the days of the touched ones are read again,
+    even where a wrong clock has stretched a session over decades.
+    """
+    everything, key = _dated_sessions(merged.events), list(SESSION_KEY)
     if not table.exists():
-        return table.replace(sessions)
-    touched = merged.changes.select(*SESSION_KEY).distinct()
-    table.upsert(sessions.join(touched, list(SESSION_KEY), "left_semi"), SESSION_KEY, touched)
-    return table.read(sessions.schema)
+        return table.replace(everything).drop("event_dates")
+    touched = merged.changes.select(*key).distinct()
+    continued = table.read(everything.schema).join(touched, key, "left_semi")
+    known_days = continued.select(F.explode("event_dates"))
+    changed_days = merged.changes.select(F.to_date("event_timestamp"))
+    days = [day for (day,) in known_days.union(changed_days).distinct().collect()]
+    nearby = _dated_sessions(merged.events.where(partition_date().isin(days)))
+    table.upsert(nearby.join(touched, key, "left_semi"), key, touched)
+    return table.read(everything.schema).drop("event_dates")
 
 
 def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
@@ -121,6 +131,11 @@ def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
     return table.read(hours.schema)
 
 
+def _dated_sessions(events: DataFrame) -> DataFrame:
+    """The calendar bounds a session's set of dates, however many events it has."""
+    return lean_sessions(events, event_dates=F.collect_set("event_date"))
+
+
 def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:
     """Let each incoming winner inherit the first delivery of the stored row that it replaces."""
     earlier = rivals.select(*EVENT_KEY, "first_delivery", _whereabouts()).toDF(

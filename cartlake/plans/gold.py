@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import BY_MONTH, as_utc
 from cartlake.marts import audience, conversion, hourly, products, rfm, users
 from cartlake.marts.hourly import BY_EVENT_MONTH
+from cartlake.operators.sessions import lean_sessions
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
 
@@ -71,13 +72,19 @@ def _first_by(*columns: str, ascending: bool = True) -> Callable[[DataFrame], Da
     return lambda rows: rows.orderBy(*columns, ascending=ascending).limit(PREVIEW_ROWS)
 
 
+def _lean_user_activity(given: MartInputs) -> DataFrame:
+    """Stored sessions spare this mart a pass over the events, but it can do without them."""
+    sessions = lean_sessions(given.events) if given.sessions is None else given.sessions
+    return users.lean_user_activity(sessions)
+
+
 def _by_name(*marts: Mart) -> dict[str, Mart]:
     return {mart.name: mart for mart in marts}
 
 
 LEAN_MARTS = _by_name(
     Mart("hourly_metrics", lambda given: hourly.lean_hourly_metrics(given.events), BY_EVENT_MONTH),
-    Mart("user_activity", lambda given: users.lean_user_activity(given.events)),
+    Mart("user_activity", _lean_user_activity),
     Mart("product_analytics", lambda given: products.lean_product_analytics(given.events)),
     Mart(
         "session_analytics",

@@ -4,6 +4,7 @@ A correction may move an event to any other day. So a first pass over nothing bu
 finds the days at stake, and a second rewrites those that change, in a single job.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,9 +24,9 @@ EVENT_KEY = ["event_id"]
 class _Stakes:
     """The partitions that hold an incoming id, that get a new version, and that lose an old one."""
 
-    contested: frozenset[str] = frozenset()
-    gaining: frozenset[str] = frozenset()
-    losing: frozenset[str] = frozenset()
+    contested: frozenset[str]
+    gaining: frozenset[str]
+    losing: frozenset[str]
 
 
 def merge_events(
@@ -33,7 +34,7 @@ def merge_events(
     versions: DataFrame,
     tie_breaks: Sequence[Column | str],
     annotate: Callable[[DataFrame, DataFrame], DataFrame] = lambda winners, _: winners,
-) -> None:
+) -> Column:
     """Insert new events and replace the stored ones that a version beats. A repeat is harmless.
 
     Args:
@@ -41,44 +42,54 @@ def merge_events(
         versions: Incoming rows with the same columns, any number per id. They are read twice.
         tie_breaks: The latest event time wins, and then the greatest values in these columns.
         annotate: Completes the winners, given the stored rows that they competed with.
+
+    Returns:
+        A filter for the partitions in which the incoming winners now lie.
     """
     stored = events.read(versions.schema)
-    stakes = _stakes(events, stored, versions) if events.exists() else _Stakes()
+    no_rivals = no_rows(events.spark, versions.schema)
 
     def merged_with(rivals: DataFrame) -> DataFrame:
         order = ["event_timestamp", *tie_breaks]
         return annotate(greatest_per_key(versions.unionByName(rivals), EVENT_KEY, order), rivals)
 
+    if not events.exists():
+        events.append(merged_with(no_rivals))
+        return F.lit(True)
+    stakes = _stakes(events, stored, versions)
     if not stakes.contested:
-        events.append(merged_with(no_rows(events.spark, versions.schema)))
+        events.append(merged_with(no_rivals))
     elif stakes.gaining:
         rivals = stored.where(events.in_partitions(stakes.contested | stakes.gaining))
         events.rewrite(merged_with(rivals), stakes.gaining, stakes.losing)
+    return events.in_partitions(stakes.gaining)
 
 
 def _stakes(events: Table, stored: DataFrame, versions: DataFrame) -> _Stakes:
-    """Compare event times. A version that ties with the stored one is expected to replace it."""
+    """Compare event times. A version that ties with the stored one is expected to replace it.
+
+    A day gains a row if it is offered more ids than turn out to be outdated. Counting these needs
+    only an inner join, so Spark can spare the stored ids their shuffle when few have arrived.
+    """
     arrivals = summarise(versions, EVENT_KEY, new_time=F.max("event_timestamp"))
     matches = stored.join(arrivals, EVENT_KEY)
     outdated = F.col("new_time") < F.col("event_timestamp")
 
-    def vote(time: str, gained: Column, lost: Column) -> Column:
-        return F.struct(F.col(time).alias("time"), gained.alias("gained"), lost.alias("lost"))
-
-    uncontested = F.lit(None).cast("boolean")
-    offered = [vote("new_time", F.lit(1), uncontested)]
-    decided = [
-        vote("new_time", -outdated.cast("int"), uncontested),
-        vote("event_timestamp", F.lit(0), ~outdated),
-    ]
-    votes = arrivals.select(F.inline(F.array(offered))).union(
-        matches.select(F.inline(F.array(decided)))
-    )
-    dated = votes.withColumns(calendar("time", events.partition_by))
-    totals = summarise(dated, events.partition_by, gained=F.sum("gained"), lost=F.bool_or("lost"))
-    days = totals.select(events.partition(), "gained", "lost").collect()
+    def fate(name: str, time: str) -> Column:
+        return F.struct(F.lit(name).alias("fate"), F.col(time).alias("time"))
+
+    stored_wins = F.array(fate("kept", "event_timestamp"), fate("outdated", "new_time"))
+    arrival_wins = F.array(fate("replaced", "event_timestamp"))
+    offers = arrivals.select(F.inline(F.array(fate("offered", "new_time"))))
+    verdicts = matches.select(F.inline(F.when(outdated, stored_wins).otherwise(arrival_wins)))
+    dated = offers.union(verdicts).withColumns(calendar("time", events.partition_by))
+    totals = dated.groupBy("fate", *events.partition_by).count()
+
+    tally: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    for name, day, count in totals.select("fate", events.partition(), "count").collect():
+        tally[name][day] = count
     return _Stakes(
-        contested=frozenset(day for day, _, lost in days if lost is not None),
-        gaining=frozenset(day for day, gained, _ in days if gained > 0),
-        losing=frozenset(day for day, _, lost in days if lost),
+        contested=frozenset(tally["kept"] + tally["replaced"]),
+        gaining=frozenset(tally["offered"] - tally["outdated"]),
+        losing=frozenset(tally["replaced"]),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import events, sessions, validation
 from cartlake.operators.decoding import decode_loose_events
 from cartlake.operators.validation import Validation, with_event_time
-from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings
+from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings, Period
 from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.table import Table, join_keys
@@ -126,15 +126,13 @@ class SilverLoad:
 
     def store_sessions(self) -> None:
         """Append new sessions, and recompute those that continue from an earlier load."""
-        table, key = self.lake.silver_sessions, self.edition.session_key
+        table = self.lake.silver_sessions
         if self.mode == "full":
             table.replace(self.edition.sessions(self.all_events()))
         elif not any(copy.exists() for copy in table.copies()):
             table.append(self.edition.sessions(self.all_events()))
         else:
-            touched = self.events().select(*key).distinct()
-            history = join_keys(self.all_events(), touched, key, "left_semi")
-            table.upsert(self.edition.sessions(history), key)
+            table.upsert(self._touched_sessions(), self.edition.session_key)
 
     def save_progress(self) -> None:
         """Record the greatest loaded date. A full load leaves progress alone."""
@@ -184,6 +182,16 @@ class SilverLoad:
         log.info("Loaded Silver in %s mode: %s", self.mode, statistics)
         return statistics
 
+    def _touched_sessions(self) -> DataFrame:
+        """The whole sessions of this run's events. No day before the oldest one's start is read."""
+        key = self.edition.session_key
+        touched = self.events().select(*key).distinct()
+        continued = join_keys(self.all_sessions(), touched, key, "left_semi")
+        oldest_start = F.least(F.min("session_start"), F.lit(self.period.start))
+        (first_day,) = continued.agg(F.to_date(oldest_start)).first()
+        recent = self.edition.sessions(Period.days(first_day).of(self.all_events()))
+        return join_keys(recent, touched, key, "left_semi")
+
     @cached_property
     def _extent(self) -> tuple[int, date | None]:
         return tuple(self.events().agg(F.count("*"), F.max("event_date")).first())

@@ -24,12 +24,26 @@ def load_new_days(
     source_dir: str,
     lake_root: str | None = None,
     loaded_through: date = LOADED_THROUGH,
+    settings: LoadSettings = INCREMENTAL_LOAD,
 ) -> DataFrame:
     """Land the raw events in Bronze, and append the days after `loaded_through` to lean Silver."""
     lake = Lake.at(spark, lake_root)
     landed = bronze.land(lake.bronze_events, raw_table(spark, source_dir, "user_events"))
     lake.progress.save(loaded_through)
-    return _loaded(SilverLoad(lake, landed, LEAN, INCREMENTAL_LOAD), LEAN_DIGEST)
+    return _loaded(SilverLoad(lake, landed, LEAN, settings), LEAN_DIGEST)
+
+
+def load_with_lookback(
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    loaded_through: date = LOADED_THROUGH,
+    now: datetime = NOW,
+    lookback_days: int = 3,
+) -> DataFrame:
+    """Like `load_new_days`, but rereading recent days and saving only ended days as progress."""
+    settings = LoadSettings("incremental", now, lookback_days=lookback_days, cap_progress=True)
+    return load_new_days(spark, source_dir, lake_root, loaded_through, settings)
 
 
 def load_today(

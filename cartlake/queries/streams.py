@@ -1,5 +1,6 @@
 """The streaming jobs, run over archived topics until these are drained."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_topic
 from cartlake.streaming import checkouts, ingest, realtime
 from cartlake.streaming.supervisor import Streams
+from cartlake.streaming.windows import EVENT_TIMING, Timing
 
 EVENTS, ORDERS, METRICS = "event_messages", "order_messages", "metric_messages"
 
@@ -117,6 +119,19 @@ def live_metrics(spark: SparkSession, source_dir: str, lake_root: str | None = N
     return closed.read()
 
 
+def guarded_live_metrics(
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    max_clock_lead: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Like `live_metrics`, ignoring the clocks that run ahead and would close open windows."""
+    timing = Timing(EVENT_TIMING.lateness, max_clock_lead)
+    with _draining(spark, lake_root) as streams:
+        closed = realtime.store_live_metrics(streams, _backlog(spark, source_dir, EVENTS), timing)
+    return closed.read()
+
+
 def live_estimates(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Like `live_metrics`, with an estimated audience whose state does not grow with the users."""
     with _draining(spark, lake_root) as streams:

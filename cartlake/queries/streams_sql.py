@@ -101,6 +101,16 @@ def metric_windows(readings: str) -> str:
     """
 
 
+def _live_windows(events: str) -> str:
+    return f"""
+    SELECT {_window('2 MINUTES')}, count(*) AS total_events,
+        count(DISTINCT user_id) AS active_users, count(DISTINCT session_id) AS active_sessions,
+        {actions('add_to_cart')} AS cart_adds, {actions('purchase')} AS purchases,
+        {percent('purchases', 'active_sessions')} AS conversion_rate
+    FROM ({events}) WHERE t IS NOT NULL GROUP BY 1, 2
+    """
+
+
 ALL_METRIC_WINDOWS = metric_windows(DECODED_METRICS)
 
 CLOSED_METRIC_WINDOWS = closed(ALL_METRIC_WINDOWS, DECODED_METRICS, "1 MINUTE")
@@ -114,21 +124,17 @@ FROM ({DECODED_EVENTS}) WHERE t IS NOT NULL GROUP BY 1, 2, 3, 4, 5
 
 CLOSED_MINUTE_ACTIVITY = closed(MINUTE_ACTIVITY, DECODED_EVENTS, "5 MINUTES")
 
-_ALL_LIVE_METRICS = f"""
-SELECT {_window('2 MINUTES')}, count(*) AS total_events,
-    count(DISTINCT user_id) AS active_users, count(DISTINCT session_id) AS active_sessions,
-    {actions('add_to_cart')} AS cart_adds, {actions('purchase')} AS purchases,
-    {percent('purchases', 'active_sessions')} AS conversion_rate
-FROM ({DECODED_EVENTS}) WHERE t IS NOT NULL GROUP BY 1, 2
-"""
+LIVE_METRICS = closed(_live_windows(DECODED_EVENTS), DECODED_EVENTS, "5 MINUTES")
+
+_TRUSTED_EVENTS = f"SELECT * FROM ({DECODED_EVENTS}) WHERE t <= received_at + INTERVAL 1 HOUR"
 
-LIVE_METRICS = closed(_ALL_LIVE_METRICS, DECODED_EVENTS, "5 MINUTES")
+GUARDED_LIVE_METRICS = closed(_live_windows(_TRUSTED_EVENTS), _TRUSTED_EVENTS, "5 MINUTES")
 
 TRAFFIC_AND_REVENUE = f"""
 SELECT window_start, window_end,
     coalesce(total_events, 0) AS total_events, coalesce(purchases, 0) AS purchases,
     coalesce(order_count, 0) AS order_count, coalesce(net_revenue, 0) AS net_revenue
-FROM ({_ALL_LIVE_METRICS})
+FROM ({_live_windows(DECODED_EVENTS)})
 FULL JOIN (
     SELECT {_window('2 MINUTES')}, count(*) AS order_count, sum(net_amount) AS net_revenue
     FROM (SELECT DISTINCT order_id, order_timestamp AS t, net_amount FROM ({BRONZE_ORDERS}))

@@ -102,7 +102,8 @@ class Streams:
         self, name: str, writer: DataStreamWriter, trigger_seconds: float, mode: str = "append"
     ) -> StreamingQuery:
         """Start a stream in the given output mode. The trigger does not apply while draining."""
-        writer = writer.queryName(name).outputMode(mode)
+        # Names must be unique within a session, which may serve several lakes.
+        writer = writer.queryName(f"{name} in {self.lake.root}").outputMode(mode)
         writer = writer.option("checkpointLocation", self.checkpoint(name))
         if self.drain:
             writer = writer.trigger(availableNow=True)

@@ -157,6 +157,12 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in found if not any(part[0] in "_." for part in path.parts)}
 
 
+def make_unreadable(folder: str) -> None:
+    """Overwrite a folder's data files with made-up junk, so that any job that opens one fails."""
+    for name in data_files(folder):
+        Path(folder, name).write_text("not a Parquet file")
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

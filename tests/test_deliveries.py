@@ -4,7 +4,7 @@ from cartlake.marts.hourly import BY_EVENT_MONTH, lean_hourly_metrics
 from cartlake.operators.events import lean_events
 from cartlake.operators.sessions import lean_sessions
 from cartlake.plans import deliveries
-from tests.support import assert_same, data_files, event, frame, tuples, utc
+from tests.support import assert_same, data_files, event, frame, make_unreadable, tuples, utc
 
 CUTOFFS = [utc("2024-12-01"), utc("2024-12-16")]
 RAW = [
@@ -53,6 +53,16 @@ def test_a_delivery_merged_again_finds_the_same_changes_and_spares_other_days(sp
     assert data_files(quiet_day) == untouched
 
 
+def test_sessions_are_refreshed_from_their_own_days_alone(spark, lake):
+    stretched = [event("reset clock", "1970-01-01"), event("middle", "2024-10-01"), RAW[0], RAW[2]]
+    first = deliveries.merge_delivery(lake.silver_events, frame(spark, stretched), 1)
+    deliveries.refresh_sessions(lake.silver_sessions, first)
+    second = deliveries.merge_delivery(lake.silver_events, frame(spark, [RAW[4]]), 2)
+    make_unreadable(f"{lake.silver_events.path}/year=2024/month=9")
+    sessions = deliveries.refresh_sessions(lake.silver_sessions, second)
+    assert tuples(sessions, "session_id", "total_events") == [("quiet", 1), ("s1", 4)]
+
+
 def test_appending_keeps_the_first_version_and_a_rerun_adds_nothing(spark, lake):
     first, second = frame(spark, RAW[:3]), frame(spark, RAW[2:5])
     deliveries.append_pending_loads(lake, [first])

@@ -14,7 +14,7 @@ from cartlake.plans.periods import Period
 from cartlake.queries import behaviour, marts, orders, quality
 from cartlake.session import overridden
 from cartlake.sources.raw import raw_table, raw_topic
-from tests.support import data_files, event, frame, physical_plan
+from tests.support import assert_same, data_files, event, frame, physical_plan
 
 
 @pytest.mark.parametrize("build", [lean_events, wide_events, batch_events])
@@ -62,6 +62,15 @@ def test_no_plan_has_a_single_task_a_cross_join_or_python(spark, shop, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
+@pytest.mark.parametrize("query", [marts.segment_distribution, behaviour.linked_accounts])
+def test_no_result_depends_on_blocks_that_an_executor_holds(spark, shop, query):
+    result = query(spark, shop)
+    before = result.toArrow()
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_same(result.select("*"), before)
+
+
 def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lake):
     day = F.when(F.col("id") % 1000 == 0, 2).otherwise(1)
     rows = spark.range(100_000, numPartitions=4).withColumns({"day": day, "id": F.xxhash64("id")})

@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     silver.batch_sessions: silver_sql.BATCH_SESSIONS,
     silver.rejected_events: silver_sql.REJECTED_EVENTS,
     incremental.load_new_days: incremental_sql.NEW_DAYS,
+    incremental.load_with_lookback: incremental_sql.DAYS_WITH_LOOKBACK,
     incremental.load_today: incremental_sql.TODAYS_EVENTS,
     incremental.load_last_hours: incremental_sql.LAST_HOURS_EVENTS,
     incremental.upsert_events: incremental_sql.UPSERTED_EVENTS,
@@ -70,6 +71,7 @@ STATED_IN_SQL = {
     streams.event_type_windows: streams_sql.CLOSED_METRIC_WINDOWS,
     streams.minute_activity: streams_sql.MINUTE_ACTIVITY,
     streams.live_metrics: streams_sql.LIVE_METRICS,
+    streams.guarded_live_metrics: streams_sql.GUARDED_LIVE_METRICS,
     streams.events_to_silver: streams_sql.SILVER_EVENTS,
     streams.traffic_and_revenue: streams_sql.TRAFFIC_AND_REVENUE,
     streams.abandoned_checkouts: streams_sql.CHECKOUT_OUTCOMES,

@@ -8,7 +8,16 @@ import pytest
 from cartlake.plans.periods import INCREMENTAL_LOAD, LoadSettings, Period
 from cartlake.plans.silver import LEAN, WIDE, SilverLoad, clean_json_files
 from cartlake.queries.silver import run_statistics
-from tests.support import assert_same, event, frame, payload, tuples, utc, write_tables
+from tests.support import (
+    assert_same,
+    event,
+    frame,
+    make_unreadable,
+    payload,
+    tuples,
+    utc,
+    write_tables,
+)
 
 NOW = utc("2025-01-02T21:00")
 HISTORY = [
@@ -63,6 +72,16 @@ def test_a_run_that_stopped_halfway_is_simply_repeated(spark, mirrored_lake):
         assert_same(sessions.read(), LEAN.sessions(LEAN.events(bronze)))
 
 
+def test_continued_sessions_are_completed_without_reading_older_days(spark, lake):
+    first = [event("old", "2024-06-01", session_id="closed"), event("a", "2024-12-30")]
+    SilverLoad(lake, frame(spark, first), WIDE, INCREMENTAL_LOAD).run()
+    load = SilverLoad(lake, frame(spark, [event("b", "2025-01-01")]), WIDE, INCREMENTAL_LOAD)
+    load.store_events()
+    make_unreadable(f"{lake.silver_events.path}/year=2024/month=6")
+    load.store_sessions()
+    assert tuples(load.all_sessions(), "session_id", "total_events") == [("closed", 1), ("s1", 2)]
+
+
 def test_capped_progress_and_a_lookback_survive_wrong_clocks_and_late_events(spark, lake):
     settings = LoadSettings("incremental", NOW, lookback_days=2, cap_progress=True)
     SilverLoad(lake, frame(spark, HISTORY), LEAN, settings).run(with_sessions=False)
