@@ -104,7 +104,9 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
         tables = map(table, (args.catalog, args.profiles, args.orders))
         export = etl.Export(args.events, *tables)
     stages = [stage for stage in etl.STAGES if getattr(args, stage)]
-    etl.run_batch(_lake(spark, args), export, args.today, stages, args.best_is_four).show()
+    counts = etl.run_batch(_lake(spark, args), export, args.today, stages, args.best_is_four)
+    if args.audit:
+        counts.show()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -232,7 +234,7 @@ def _export_options(command: Parser) -> None:
     add("--catalog", help="the product catalog, as Parquet")
     add("--profiles", help="the user profiles, as Parquet (optional)")
     add("--orders", help="the exported orders, as Parquet (optional)")
-    for stage in etl.STAGES:
+    for stage in (*etl.STAGES, "audit"):
         add(f"--{stage}", action=argparse.BooleanOptionalAction, default=True, help="default: run")
 
 

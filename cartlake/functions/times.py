@@ -64,6 +64,11 @@ def partition_date() -> Column:
     return F.make_date(*BY_DAY)
 
 
+def day_number(time: Column | str) -> Column:
+    """Days since 1970. Wrong clocks state dates that Python's cannot hold or count on from."""
+    return F.unix_date(F.to_date(time))
+
+
 def as_utc(moment: datetime | None = None) -> datetime:
     """The moment in UTC. A naive one is taken as UTC, and none means now."""
     if moment is None:

@@ -4,14 +4,14 @@
 delivered so far would, and tells which sessions and hours have to be refreshed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import as_utc, calendar, partition_date
+from cartlake.functions.times import as_utc, calendar, day_number, partition_date
 from cartlake.marts.hourly import lean_hourly_metrics
 from cartlake.operators.events import LOAD_TIME, lean_events, lean_versions
 from cartlake.operators.sessions import SESSION_KEY, lean_sessions
@@ -36,6 +36,10 @@ class MergedDelivery:
     events: DataFrame
     changes: DataFrame
 
+    def events_on(self, days: Collection[int]) -> DataFrame:
+        """The stored events of the days with these numbers. No other day is read."""
+        return self.events.where(day_number(partition_date()).isin(list(days)))
+
 
 def by_load_time(raw: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
     """Cut raw rows into deliveries numbered from 1, each loaded before the next cutoff."""
@@ -93,20 +97,20 @@ def merge_delivery(
 def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
     """Insert, update or drop the lean sessions that a delivery touched, and return the table.
 
-    Stored sessions list their `event_dates`, so only the days of the touched ones are read again,
+    Stored sessions list their `event_days`, so only the days of the touched ones are read again,
     even where a wrong clock has stretched a session over decades.
     """
     everything, key = _dated_sessions(merged.events), list(SESSION_KEY)
     if not table.exists():
-        return table.replace(everything).drop("event_dates")
+        return table.replace(everything).drop("event_days")
     touched = merged.changes.select(*key).distinct()
     continued = table.read(everything.schema).join(touched, key, "left_semi")
-    known_days = continued.select(F.explode("event_dates"))
-    changed_days = merged.changes.select(F.to_date("event_timestamp"))
+    known_days = continued.select(F.explode("event_days"))
+    changed_days = merged.changes.select(day_number("event_timestamp"))
     days = [day for (day,) in known_days.union(changed_days).distinct().collect()]
-    nearby = _dated_sessions(merged.events.where(partition_date().isin(days)))
+    nearby = _dated_sessions(merged.events_on(days))
     table.upsert(nearby.join(touched, key, "left_semi"), key, touched)
-    return table.read(everything.schema).drop("event_dates")
+    return table.read(everything.schema).drop("event_days")
 
 
 def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
@@ -118,11 +122,11 @@ def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
         return table.replace(lean_hourly_metrics(merged.events))
     fields = calendar("event_timestamp", ("event_date", *table.partition_by))
     dated = merged.changes.withColumns(fields).select(*fields, "is_current").distinct()
-    touched = dated.select("event_date", table.partition(), "is_current").collect()
+    touched = dated.select(day_number("event_date"), table.partition(), "is_current").collect()
     days = {day for day, _, _ in touched}
-    hours = lean_hourly_metrics(merged.events.where(partition_date().isin(days)))
+    hours = lean_hourly_metrics(merged.events_on(days))
     if days:
-        kept = table.read(hours.schema).where(~F.col("event_date").isin(days))
+        kept = table.read(hours.schema).where(~day_number("event_date").isin(days))
         table.rewrite(
             kept.unionByName(hours),
             gaining={month for _, month, is_current in touched if is_current},
@@ -132,8 +136,8 @@ def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
 
 
 def _dated_sessions(events: DataFrame) -> DataFrame:
-    """The calendar bounds a session's set of dates, however many events it has."""
-    return lean_sessions(events, event_dates=F.collect_set("event_date"))
+    """The calendar bounds a session's set of days, however many events it has."""
+    return lean_sessions(events, event_days=F.collect_set(day_number("event_timestamp")))
 
 
 def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:

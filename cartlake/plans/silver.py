@@ -10,10 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import day_number, partition_date
 from cartlake.operators import events, sessions, validation
 from cartlake.operators.decoding import decode_loose_events
 from cartlake.operators.validation import Validation, with_event_time
-from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings, Period
+from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings
 from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.table import Table, join_keys
@@ -188,13 +189,15 @@ class SilverLoad:
         touched = self.events().select(*key).distinct()
         continued = join_keys(self.all_sessions(), touched, key, "left_semi")
         oldest_start = F.least(F.min("session_start"), F.lit(self.period.start))
-        (first_day,) = continued.agg(F.to_date(oldest_start)).first()
-        recent = self.edition.sessions(Period.days(first_day).of(self.all_events()))
-        return join_keys(recent, touched, key, "left_semi")
+        (first_day,) = continued.agg(day_number(oldest_start)).first()
+        recent = self.all_events().where(day_number(partition_date()) >= first_day)
+        return join_keys(self.edition.sessions(recent), touched, key, "left_semi")
 
     @cached_property
     def _extent(self) -> tuple[int, date | None]:
-        return tuple(self.events().agg(F.count("*"), F.max("event_date")).first())
+        """The number of stored events in the period and their last date, at most `date.max`."""
+        latest = F.max(F.least("event_date", F.lit(date.max)))
+        return tuple(self.events().agg(F.count("*"), latest).first())
 
 
 def clean_json_files(path: str, target: Table) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import lower_label
+from cartlake.functions.times import day_number
 from cartlake.operators.decoding import decode_events, decode_orders
 from cartlake.operators.timeline import as_of_join
 from cartlake.sources.local import no_rows
@@ -71,19 +72,20 @@ class CheckoutMatcher:
     def __call__(self, batch: DataFrame, _: int) -> None:
         with snapshots(self.signals.spark) as snapshot:
             fresh = snapshot(batch)
-            days = {day for (day,) in fresh.select("signal_date").distinct().collect()}
+            days = {day for (day,) in fresh.select(day_number("signal_date")).distinct().collect()}
             if not days:
                 return
             self.signals.append(fresh)
 
-            reach = [timedelta(days=offset) for offset in range(self.patience.days + 2)]
+            reach = range(self.patience.days + 2)
             checkout_days = {day - offset for day in days for offset in reach}
             order_days = {day + offset for day in checkout_days for offset in reach}
-            nearby = self.signals.read(fresh.schema).where(F.col("signal_date").isin(order_days))
+            logged = self.signals.read(fresh.schema)
+            nearby = logged.where(day_number("signal_date").isin(order_days))
             sessions = fresh.select("session_id").distinct()
             known = join_keys(nearby, sessions, ["session_id"], "left_semi")
             decided = checkout_outcomes(known, self.patience)
-            in_reach = decided.where(F.col("checkout_date").isin(checkout_days))
+            in_reach = decided.where(day_number("checkout_date").isin(checkout_days))
             self.outcomes.upsert(in_reach, OUTCOME_KEY)
 
 

@@ -56,6 +56,8 @@ _TIMES = (
     "2030-12-31T23:59:59",
     "1970-01-01T00:00:00",
     "1970-01-01T00:00:00.5+03:00",
+    "1582-10-10",
+    "0001-01-01T00:00:00",
     "2024-02-30T10:00:00",
     "2024-12-20T24:00:00",
     "2024-12-20T10:15",
@@ -115,6 +117,7 @@ _EVENT_MESSAGES = (
     payload("text", NOON, product_name=TRICKY_TEXT),
     json.dumps(json.loads(payload("spread", NOON)), indent=2),
     *[payload("checkout", NOON, action=" Checkout_Start")] * 2,
+    *(payload("unset clock", at, action="checkout_start") for at in ("0001-01-01", "9999-12-31")),
 )
 _ORDER_MESSAGES = (
     *_NOT_OBJECTS,

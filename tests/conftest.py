@@ -11,13 +11,15 @@ from cartlake.sources.lake import Lake
 from tests.awkward_rows import AWKWARD_TABLES
 from tests.support import Feed, sample_dir, write_tables
 
+# No plan here runs long enough to repay the JVM's optimising compiler or a large heap.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # No plan here runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": SHORT_LIVED_JVM,
     }
     session = local_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

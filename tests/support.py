@@ -136,7 +136,7 @@ def records(table: DataFrame | pa.Table) -> list[dict]:
 
 def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
-    rows = (tuple(row[name] for name in columns or row) for row in records(table))
+    rows = (tuple(row.values()) for row in records(table.select([*columns]) if columns else table))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 

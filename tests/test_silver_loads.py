@@ -92,6 +92,14 @@ def test_capped_progress_and_a_lookback_survive_wrong_clocks_and_late_events(spa
     assert tuples(lake.silver_events.read(), "event_id") == expected
 
 
+def test_clocks_beyond_either_end_of_the_calendar_stop_no_load(spark, lake):
+    ends = [event("first", "0001-01-01T00:00:00+01:00"), event("last", "9999-12-31T23:59:59-05:00")]
+    SilverLoad(lake, frame(spark, ends[:1]), LEAN).run()
+    load = SilverLoad(lake, frame(spark, ends), LEAN, INCREMENTAL_LOAD).run()
+    assert lake.progress.read() == date.max
+    assert tuples(load.all_sessions(), "year", "total_events") == [(0, 2)]
+
+
 def test_refreshing_today_replaces_that_day_only(spark, lake):
     SilverLoad(lake, frame(spark, HISTORY[1:3]), WIDE).store_events()
     corrected = frame(spark, [event("this morning", "2025-01-02T09:00:00")])
