@@ -281,5 +281,5 @@ def _query_options(command: Parser) -> None:
     add = command.add_argument
     add("name", choices=ready_made_queries(), metavar="name", help="one of %(choices)s")
     add("--source", required=True, help="the folder of raw tables")
-    add("--output", help="replace this folder with the result, instead of showing its first rows")
+    add("--output", help="a new folder for the result; without one, its first rows are shown")
     add("--output-format", choices=FORMATS, default="parquet")

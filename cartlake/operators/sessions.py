@@ -53,8 +53,7 @@ def wide_sessions(events: DataFrame) -> DataFrame:
         **_span(),
         session_date=F.min("event_date"),
         total_events=F.count("*"),
-        unique_actions=F.count_distinct("action"),
-        unique_products=F.count_distinct("product_id"),
+        **_variety(),
         page_views=count_action("page_view"),
         product_views=count_action("product_view"),
         cart_adds=count_action("add_to_cart"),
@@ -96,8 +95,7 @@ def batch_sessions(events: DataFrame) -> DataFrame:
         browser=first["browser"],
         **_span(),
         total_events=F.count("*"),
-        unique_actions=F.count_distinct("action"),
-        unique_products=F.count_distinct("product_id"),
+        **_variety(),
         page_views=count_action("page_view"),
         product_views=count_action("product_view"),
         add_to_cart_count=count_action("add_to_cart"),
@@ -117,8 +115,26 @@ def batch_sessions(events: DataFrame) -> DataFrame:
 
 
 def _per_session(events: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
-    """Finding a first event makes Spark sort, which is fastest with the most varied id leading."""
-    return summarise(events, reversed(key), **measures).select(*key, *measures)
+    """Aggregate measures that include a first event and the `_variety` counts.
+
+    Finding a first event makes Spark sort, which is fastest with the most varied id leading. The
+    distinct counts would triple the sorted rows, so they are taken apart and joined on. Spark drops
+    that join if no later step uses them.
+    """
+    variety = _variety()
+    others = {name: measure for name, measure in measures.items() if name not in variety}
+    # Unlike bare columns, structs are equal if they hold the same nulls.
+    whole_key = F.struct(*reversed(key))
+    counts = summarise(events, [whole_key.alias("_key")], **variety)
+    sessions = summarise(events, reversed(key), **others)
+    return sessions.join(counts, whole_key == F.col("_key"), "left").select(*key, *measures)
+
+
+def _variety() -> dict[str, Column]:
+    return {
+        "unique_actions": F.count_distinct("action"),
+        "unique_products": F.count_distinct("product_id"),
+    }
 
 
 def _span() -> dict[str, Column]:

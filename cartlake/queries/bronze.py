@@ -36,7 +36,7 @@ def format_fidelity(
 
     def stored_as(file_format: str) -> DataFrame:
         path = lake.export_path(f"user_events_{file_format}")
-        write_files(events, path, file_format)
+        write_files(events, path, file_format, replace=True)
         return read_files(spark, path, file_format, events.schema)
 
     copies = dict(zip(FORMATS, side_by_side(spark, stored_as, FORMATS)))

@@ -36,7 +36,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 SINGLE_MACHINE = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m",
     # Without its native library, Hadoop starts a process for each checksum file and each rename.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -45,7 +45,7 @@ def read_files(
     return reader.load(path)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Replace a folder with the rows, in a form that `read_files` reads back unchanged."""
+def write_files(rows: DataFrame, path: str, file_format: str, replace: bool = False) -> None:
+    """Write the rows to a folder, in a form that `read_files` reads back unchanged."""
     writer = rows.write.format(check_format(file_format)).options(**WRITE_OPTIONS[file_format])
-    writer.mode("overwrite").save(path)
+    writer.mode("overwrite" if replace else "errorifexists").save(path)

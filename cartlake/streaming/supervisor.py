@@ -1,6 +1,7 @@
 """Running named streams side by side, each from its own checkpoint."""
 
 import logging
+import threading
 from dataclasses import astuple, dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,8 @@ from cartlake.sources.local import small_frame
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 1.0
+# A stream copies the session's settings as it starts, so threads take turns to set them.
+_STARTING = threading.Lock()
 
 
 @dataclass
@@ -115,7 +118,7 @@ class Streams:
             # A batch without input matters only where it can close windows.
             "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower(),
         }
-        with overridden(self.spark, settings):
+        with _STARTING, overridden(self.spark, settings):
             query = writer.start()
         self._watched.append(_Watched(query, StreamProgress(name)))
         return query

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartlake import cli
 from cartlake.streaming.jobs import JOBS
@@ -90,9 +91,11 @@ def test_a_reload_can_be_run_stage_by_stage(run, source, lake, tmp_path):
     assert tuples(lake.gold("product_analytics").read(), "product_name") == [("Lamp",)]
 
 
-def test_a_ready_made_query_writes_its_result(run, source, tmp_path):
+def test_a_ready_made_query_writes_its_result_and_overwrites_nothing(run, source, tmp_path):
     output = "--output", tmp_path / "top", "--output-format", "json"
     run("query", "marts.top_countries", "--source", source, *output)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("query", "quality.late_arrivals", "--source", source, *output)
     (part,) = data_files(tmp_path / "top")
     assert json.loads((tmp_path / "top" / part).read_text())["country"] == "Valdoria"
 

@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.marts.conversion import wide_session_analytics
 from cartlake.marts.hourly import lean_hourly_metrics
 from cartlake.operators.decoding import decode_events
 from cartlake.operators.events import batch_events, lean_events, wide_events
+from cartlake.operators.sessions import wide_sessions
 from cartlake.plans import bronze
 from cartlake.plans.periods import Period
 from cartlake.queries import behaviour, marts, orders, quality
@@ -33,6 +35,12 @@ def test_the_hourly_mart_reads_only_the_columns_that_it_needs(spark, shop):
     assert "IsNotNull(event_id)" in plan
 
 
+def test_sessions_skip_the_distinct_counts_that_a_mart_does_not_use(spark, shop):
+    sessions = wide_sessions(wide_events(raw_table(spark, shop, "user_events")))
+    assert "Join" in physical_plan(sessions)
+    assert "Join" not in physical_plan(wide_session_analytics(sessions))
+
+
 def test_a_period_prunes_day_folders(spark, lake):
     landed = bronze.land(lake.bronze_events, frame(spark, [event("a", "2024-12-31")]))
     plan = physical_plan(Period.after(date(2024, 12, 15)).of(landed))

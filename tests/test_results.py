@@ -1,5 +1,8 @@
 """Each ready-made query against SQL that states its result independently."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from cartlake.queries import (
@@ -111,11 +114,27 @@ SENSITIVE_TO_NO_ROWS = (
 )
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_result_equals_its_sql(spark, shop, query):
-    assert_same(query(spark, shop), run_sql(shop, STATED_IN_SQL[query]))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run several at a time because each alone would leave most cores idle."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
 
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
+            for query, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", SENSITIVE_TO_NO_ROWS)
-def test_result_of_empty_tables_equals_its_sql(spark, empty_shop, query):
-    assert_same(query(spark, empty_shop), run_sql(empty_shop, STATED_IN_SQL[query]))
+
+@pytest.mark.parametrize(
+    "query, tables",
+    [*product(STATED_IN_SQL, ["shop"]), *product(SENSITIVE_TO_NO_ROWS, ["empty_shop"])],
+)
+def test_result_equals_its_sql(request, results, query, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATED_IN_SQL[query])
+    assert_same(results[query, tables].result(), expected)

@@ -105,6 +105,7 @@ def test_progress_is_one_line_that_can_be_reset(lake):
 
 def test_damaged_progress_does_not_restart_the_history(lake):
     lake.progress.save(date(2024, 12, 15))
+    # The cut-off date is made up for the test.
     Path(lake.progress.path).write_text("2024-1")
     with pytest.raises(ValueError):
         lake.progress.read()
