@@ -20,6 +20,7 @@ from cartlake.plans.merge import EVENT_KEY, merge_events
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
 from cartlake.sources.table import Table
+from cartlake.sources.workspace import snapshots
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,13 @@ def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
     everything, key = _dated_sessions(merged.events), list(SESSION_KEY)
     if not table.exists():
         return table.replace(everything).drop("event_days")
-    touched = merged.changes.select(*key).distinct()
-    continued = table.read(everything.schema).join(touched, key, "left_semi")
-    known_days = continued.select(F.explode("event_days"))
-    changed_days = merged.changes.select(day_number("event_timestamp"))
-    days = [day for (day,) in known_days.union(changed_days).distinct().collect()]
-    nearby = _dated_sessions(merged.events_on(days))
-    table.upsert(nearby.join(touched, key, "left_semi"), key, touched)
+    changed_day = day_number("event_timestamp").alias("changed_day")
+    with snapshots(table.spark) as snapshot:
+        touched = snapshot(merged.changes.select(*key, changed_day).distinct())
+        continued = table.read(everything.schema).join(touched, key, "left_semi")
+        days = continued.select(F.explode("event_days")).union(touched.select("changed_day"))
+        nearby = _dated_sessions(merged.events_on([day for (day,) in days.distinct().collect()]))
+        table.upsert(nearby.join(touched, key, "left_semi"), key, touched)
     return table.read(everything.schema).drop("event_days")
 
 

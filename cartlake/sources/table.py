@@ -118,7 +118,7 @@ class Table:
         Args:
             rows: The new rows. They are computed once, and may be derived from this table.
             key: The columns that identify a row. Nulls are equal.
-            cleared: All keys to clear, each once, if some of them get no new row.
+            cleared: All keys to clear, if some of them get no new row.
         """
         if not any(copy.exists() for copy in self.copies()):
             self.append(rows)

@@ -39,20 +39,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[None]:
-    """Cache the rows during a block. Their lineage stays, so lost parts are computed again.
-
-    They are computed up front, so that Spark knows their size when it plans joins with them.
-    """
-    if worthwhile:
-        rows.persist().count()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a uniquely named folder, and remove it once the block has ended without an error."""

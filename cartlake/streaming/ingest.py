@@ -15,7 +15,7 @@ from cartlake.schemas import INT, MESSAGE, TEXT, record
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import MESSAGE_ID, Topic
-from cartlake.sources.workspace import cached
+from cartlake.sources.workspace import snapshots
 from cartlake.streaming import sinks
 from cartlake.streaming.sinks import Output
 from cartlake.streaming.supervisor import Streams
@@ -178,8 +178,9 @@ def refine_events(
     versions = silver_versions(topic.stream(streams.spark, batch_limit))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with cached(batch, table.exists()):
-            merge_events(table, batch, MESSAGE_TIE_BREAKS)
+        # A batch that meets stored rows is read twice, but should be fetched and decoded once.
+        with snapshots(streams.spark) as snapshot:
+            merge_events(table, snapshot(batch) if table.exists() else batch, MESSAGE_TIE_BREAKS)
 
     streams.start("silver_events", versions.writeStream.foreachBatch(upsert), trigger_seconds)
     return Output(table, versions.schema)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.sources.table import Table
 from cartlake.sources.topics import MESSAGE_ID
-from cartlake.sources.workspace import cached
+from cartlake.sources.workspace import snapshots
 
 CONSOLE_ROWS = 10
 
@@ -48,8 +48,13 @@ class MessageAppender:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         check_stored = self._may_be_replay and self._table.exists()
-        with cached(rows, check_stored or self._rows_per_file is not None):
-            self._append(self._not_stored(rows, batch_id) if check_stored else rows, rows)
+        if check_stored or self._rows_per_file:
+            # Either takes a second pass, which must not fetch and decode the messages again.
+            with snapshots(self._table.spark) as snapshot:
+                rows = snapshot(rows)
+                self._append(self._not_stored(rows, batch_id) if check_stored else rows, rows)
+        else:
+            self._table.append(rows)
         self._may_be_replay = False
 
     def _not_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -1,7 +1,10 @@
 """Running named streams side by side, each from its own checkpoint."""
 
 import logging
+import signal
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -15,6 +18,7 @@ from cartlake.sources.local import small_frame
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 1.0
+STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 # A stream copies the session's settings as it starts, so threads take turns to set them.
 _STARTING = threading.Lock()
 
@@ -124,17 +128,16 @@ class Streams:
         return query
 
     def wait(self) -> None:
-        """Log batches until all streams have ended or one has failed, then stop the rest."""
-        try:
-            while (running := self._running()) and not self.errors():
-                try:
-                    running[0].awaitTermination(POLL_SECONDS)
-                except StreamingQueryException:
-                    break
-                for stream in self._watched:
-                    stream.log_new_batches()
-        finally:
-            self.stop()
+        """Log batches until all streams have ended or one has failed, then stop the rest.
+
+        Raises:
+            KeyboardInterrupt: One of the `STOP_SIGNALS` came, and all streams have been stopped.
+        """
+        with _deferred_interrupt() as interrupted:
+            try:
+                self._watch(interrupted)
+            finally:
+                self.stop()
 
     def stop(self) -> None:
         """Stop every stream and log its last batches."""
@@ -156,5 +159,29 @@ class Streams:
             "total_duration_ms long, status string",
         )
 
+    def _watch(self, interrupted: threading.Event) -> None:
+        while (running := self._running()) and not self.errors() and not interrupted.is_set():
+            try:
+                running[0].awaitTermination(POLL_SECONDS)
+            except StreamingQueryException:
+                return
+            for stream in self._watched:
+                stream.log_new_batches()
+
     def _running(self) -> list[StreamingQuery]:
         return [stream.query for stream in self._watched if stream.query.isActive]
+
+
+@contextmanager
+def _deferred_interrupt() -> Iterator[threading.Event]:
+    """Only note a stop signal during a block. PySpark's handler would fail the running batches."""
+    interrupted = threading.Event()
+    handled = STOP_SIGNALS if threading.current_thread() is threading.main_thread() else ()
+    before = {number: signal.signal(number, lambda *_: interrupted.set()) for number in handled}
+    try:
+        yield interrupted
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler or signal.SIG_DFL)
+    if interrupted.is_set():
+        raise KeyboardInterrupt

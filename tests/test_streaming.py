@@ -2,6 +2,8 @@
 
 import json
 import logging
+import signal
+import threading
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from cartlake.queries import streams as drained
 from cartlake.queries import streams_sql
 from cartlake.sources.topics import ArchivedTopic
 from cartlake.streaming import checkouts, ingest, realtime
-from cartlake.streaming.supervisor import Streams
+from cartlake.streaming.supervisor import STOP_SIGNALS, Streams
 from cartlake.streaming.windows import Timing
 from tests.awkward_rows import order_payload, reading
 from tests.support import TOPICS, assert_same, data_files, naive, payload, run_sql, tuples
@@ -85,13 +87,23 @@ def test_one_failing_stream_stops_the_others(spark, lake, feed):
     assert not spark.streams.active
 
 
-def test_an_interrupt_stops_all_streams(spark, lake, feed):
+def test_an_interrupt_while_starting_stops_all_streams(spark, lake, feed):
     with pytest.raises(KeyboardInterrupt), Streams(lake) as streams:
         streams.start("idle", feed.topic.stream(spark).writeStream.format("noop"), 1)
         raise KeyboardInterrupt
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("number", STOP_SIGNALS)
+def test_a_signal_while_waiting_stops_the_streams_cleanly(spark, lake, feed, number):
+    handler = signal.getsignal(number)
+    with pytest.raises(KeyboardInterrupt), Streams(lake) as streams:
+        streams.start("idle", feed.topic.stream(spark).writeStream.format("noop"), 1)
+        threading.Timer(1.5, signal.raise_signal, [number]).start()
+    assert tuples(streams.report(), "status") == [("stopped",)]
+    assert signal.getsignal(number) == handler
+
+
 def test_the_archive_keeps_objects_whole_and_quarantines_the_rest(lake, feed):
     # The corrupt messages are made up for the test.
     objects = [{"event_id": f"e{number}", "extra": ["é\n", 1.5]} for number in range(6)]
