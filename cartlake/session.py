@@ -37,6 +37,8 @@ SESSION_DEFAULTS = {
 }
 SINGLE_MACHINE = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m",
+    # By default each sort and aggregation claims up to 64 MB at once, however few its rows.
+    "spark.buffer.pageSize": "2m",
     # Without its native library, Hadoop starts a process for each checksum file and each rename.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (

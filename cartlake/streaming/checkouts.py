@@ -71,7 +71,7 @@ class CheckoutMatcher:
 
     def __call__(self, batch: DataFrame, _: int) -> None:
         with snapshots(self.signals.spark) as snapshot:
-            fresh = snapshot(batch)
+            fresh = snapshot(batch.distinct())
             days = {day for (day,) in fresh.select(day_number("signal_date")).distinct().collect()}
             if not days:
                 return

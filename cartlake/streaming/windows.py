@@ -12,11 +12,14 @@ from cartlake.functions.measures import named, summarise, total
 from cartlake.functions.numbers import percentage
 from cartlake.operators.decoding import decode_events, decode_metrics, decode_orders
 from cartlake.operators.timeline import microseconds
+from cartlake.sources.topics import MESSAGE_ID
 
 AUDIENCE = ("user_id", "session_id")
 MINUTE_KEYS = ("action", "device", "country")
 # 2**13 HyperLogLog registers: 8 KB at most, with a standard error of 1.2%.
 SKETCH_BITS = 13
+# The copies of one row are spread over this many keys.
+SALTS = 1024
 # Spark's watermark starts at 1970, so the event of a reset clock east of UTC would be late even in
 # the first batch. Windows are therefore kept on a `clock` that runs exactly 2,000 years ahead,
 # which shows only in the watermarks that Spark reports.
@@ -134,9 +137,9 @@ def traffic_and_revenue(event_messages: DataFrame, order_messages: DataFrame) ->
     traffic = decode_events(event_messages, "action").select("event_timestamp", "action")
     orders = (
         decode_orders(order_messages, "order_id")
-        .select(F.col("order_timestamp").alias("event_timestamp"), "order_id", "net_amount")
+        .withColumnRenamed("order_timestamp", "event_timestamp")
         .dropna(subset=["event_timestamp", "order_id"])
-        .dropDuplicates()
+        .transform(_first_sightings, ["event_timestamp", "order_id", "net_amount"])
     )
     windows = summarise(
         NEVER_LATE.apply(traffic.unionByName(orders, allowMissingColumns=True)),
@@ -162,6 +165,7 @@ def _audience_windows(
         F.window("clock", width),
         *keys,
         *AUDIENCE,
+        *MESSAGE_ID,
         *(amount.cast("long").alias(name) for name, amount in amounts.items()),
     )
     sums = {name: total(name) for name in amounts}
@@ -170,14 +174,14 @@ def _audience_windows(
             rows, group, **sums, users=_estimate("user_id"), sessions=_estimate("session_id")
         )
 
-    members = rows.select(*group, *amounts, F.posexplode(F.array(*AUDIENCE)).alias("role", "id"))
+    members = rows.select("*", F.posexplode(F.array(*AUDIENCE)).alias("role", "id"))
     is_user, member = F.col("role") == 0, [*group, "role", "id"]
     if counting is Counting.CLOSED:
         once = {name: F.sum(F.when(is_user, F.col(name))) for name in amounts}
         counted = members.groupBy(*member).agg(*named(once))
     else:
-        first_seen = members.select(*member).dropDuplicates()
-        counted = first_seen.unionByName(rows.drop(*AUDIENCE), allowMissingColumns=True)
+        first_seen = _first_sightings(members, member)
+        counted = first_seen.unionByName(rows.select(*group, *amounts), allowMissingColumns=True)
     return summarise(
         counted,
         group,
@@ -187,6 +191,15 @@ def _audience_windows(
     )
 
 
+def _first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once, in the batch in which it first occurs.
+
+    A stream deduplicates only after its shuffle, so a flood of copies is first thinned out by salt.
+    """
+    salt = F.pmod(F.hash(*MESSAGE_ID), F.lit(SALTS)).alias("salt")
+    return rows.select(*columns, salt).dropDuplicates().drop("salt").dropDuplicates()
+
+
 def _estimate(column: str) -> Column:
     # Ids are hashed first, because the sketch would skip an empty text.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))
