@@ -16,6 +16,7 @@ from cartlake.plans.periods import Period
 from cartlake.queries import behaviour, marts, orders, quality
 from cartlake.session import overridden
 from cartlake.sources.raw import raw_table, raw_topic
+from cartlake.streaming import windows
 from tests.support import assert_same, data_files, event, frame, physical_plan
 
 
@@ -52,6 +53,13 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, shop):
     assert physical_plan(events.dropna()).count("from_json(") == 1
 
 
+def test_a_stream_spreads_copies_by_salt_before_they_meet(spark, shop):
+    messages = raw_topic(shop, "event_messages").stream(spark)
+    running = windows.minute_activity(messages, windows.Counting.RUNNING)
+    for stream in (running, windows.traffic_and_revenue(messages, messages)):
+        assert re.search(r"hashpartitioning\(.*salt", physical_plan(stream))
+
+
 @pytest.mark.parametrize(
     "query",
     [
