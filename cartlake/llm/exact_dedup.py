@@ -102,7 +102,7 @@ def _with_leaders(documents: DataFrame) -> DataFrame:
     groups = documents.groupBy(*GROUP).agg(
         F.max(F.struct(*DOCUMENT_KEY)).alias("leader"), F.count("*").alias("group_size")
     )
-    return documents.join(groups, GROUP)
+    return documents.join(materialize(groups), GROUP)
 
 
 def _leads() -> Column:

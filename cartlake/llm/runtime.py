@@ -42,6 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and go on from a Parquet copy on shared storage.
 
     The copy outlives any executor, so the shuffle files that led to it are freed at once.
+    Store an aggregate before joining it back to its rows: only then can Spark split a hot key.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows"

@@ -55,7 +55,7 @@ def find_near_copies(
     links = materialize(link_fingerprints(distinct, max_distance, bucket_limit))
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    smallest = materialize(linked.groupBy("component").agg(F.min("first_id").alias("smallest_id")))
     reached = linked.join(smallest, "component").select("fingerprint", "smallest_id")
     labels = distinct.join(reached, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")
