@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.runtime import DOCUMENT_KEY, keyed_bytes, materialize, prepare_workers, variant
+from cartlake.llm.runtime import DOCUMENT_KEY, keyed_bytes, materialize, prepare_workers, rows_of
 
 # The largest safe prime below 2^62: powers of 256 do not repeat within any real text.
 MODULUS = 2**62 - 10565
@@ -53,9 +53,7 @@ def find_exact_copies(
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all their columns; a repeated row once."""
-    kept = find_exact_copies(docs).where("kept").select(*DOCUMENT_KEY)
-    rows = docs.select("doc_id", variant().alias("variant"), F.struct("*").alias("row"))
-    return rows.join(kept, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")
+    return rows_of(docs, find_exact_copies(docs).where("kept"))
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:

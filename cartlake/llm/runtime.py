@@ -73,6 +73,12 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     )
 
 
+def rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row of the documents for each `DOCUMENT_KEY` that is listed."""
+    rows = docs.select("doc_id", variant().alias("variant"), F.struct("*").alias("row"))
+    return rows.join(keys, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from cartlake.llm.batching import whole_groups
 from cartlake.llm.gray_index import GrayIndex
-from cartlake.llm.runtime import DOCUMENT_KEY, keyed_bytes, materialize, prepare_workers, variant
+from cartlake.llm.runtime import DOCUMENT_KEY, keyed_bytes, materialize, prepare_workers, rows_of
 from cartlake.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -69,9 +69,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each component of `find_near_copies`, that of its smallest id, with all columns."""
     groups = find_near_copies(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(*DOCUMENT_KEY)
-    rows = docs.select("doc_id", variant().alias("variant"), F.struct("*").alias("row"))
-    return rows.join(kept, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")
+    return rows_of(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 
 
 def simhash(content: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
