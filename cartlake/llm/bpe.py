@@ -33,7 +33,9 @@ def encode_documents(
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model.value)
-        groups = by_size(texts.to_pylist(), CHARS_PER_STEP, lambda text: min(len(text), chunk_chars))
+        groups = by_size(
+            texts.to_pylist(), CHARS_PER_STEP, lambda text: min(len(text), chunk_chars)
+        )
         ids = [own for group in groups for own in _stream(encoder, group, chunk_chars)]
         return pa.ListArray.from_arrays(offsets_of([len(own) for own in ids]), np.concatenate(ids))
 

@@ -2,6 +2,7 @@
 
 import heapq
 import json
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -28,15 +29,16 @@ class MergeList:
         byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES}
         byte_of |= {chr(256 + index): byte for index, byte in enumerate(unprintable)}
 
-        self.special = {added["content"].encode(): added["id"] for added in settings["added_tokens"]}
-        spellings = {token: spelling for spelling, token in self.special.items()}
+        self.special = {one["content"].encode(): one["id"] for one in settings["added_tokens"]}
+        spelled = {token: spelling for spelling, token in self.special.items()}
         for spelling, token in ids.items():
-            spellings[token] = spellings.get(token) or bytes(map(byte_of.get, spelling))
-        self.spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 1)])
-        self.sizes = np.array([len(spelling) for spelling in self.spellings.to_pylist()])
+            spelled[token] = spelled.get(token) or bytes(map(byte_of.get, spelling))
+        spellings = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+        self.spellings, self.sizes = pa.array(spellings), np.array([*map(len, spellings)])
         self.byte_tokens = np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)])
 
-        pairs = (pair.split() if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+        listed = settings["model"]["merges"]
+        pairs = (pair.split() if isinstance(pair, str) else pair for pair in listed)
         self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         lefts, rights, products = np.array(self.merges, np.int64).reshape(-1, 3).T
         self.products = products.astype(np.int32)
@@ -66,7 +68,7 @@ class MergeList:
         return longest
 
     def apply(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        """The tokens of each piece, of one or more bytes: always the earliest merge, leftmost first."""
+        """The tokens of each non-empty piece: always the earliest merge, and the leftmost first."""
         bounds = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1)
         data = np.frombuffer(pieces.buffers()[2], np.uint8, bounds[-1])
         starts, lengths = bounds[:-1], np.diff(bounds)
@@ -78,9 +80,19 @@ class MergeList:
         for piece in np.flatnonzero(lengths > LONGEST_SHORT_PIECE):
             tokens = self._merge_long(self.byte_tokens[data[starts[piece] : bounds[piece + 1]]])
             slots[starts[piece] : starts[piece] + len(tokens)], counts[piece] = tokens, len(tokens)
+        for members, tokens in self._merge_short(data, starts, lengths):
+            slots[starts[members] + np.arange(len(tokens))[:, None]] = tokens
+            counts[members] = len(tokens)
+        return pa.ListArray.from_arrays(offsets_of(counts), slots[slots >= 0])
+
+    def _merge_short(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield short pieces as they are finished, with their tokens as the columns of a matrix.
 
-        # Short pieces with equally many tokens are the columns of one matrix. One merge in each
-        # takes a row off it, and the pieces that began with that many bytes then join in.
+        All pieces with equally many tokens are merged at once. That takes a row off their matrix,
+        and the pieces that begin with so many bytes then join in.
+        """
         longest = int(lengths.max(initial=0, where=lengths <= LONGEST_SHORT_PIECE))
         members = np.empty(0, np.intp)
         tokens = ranks = np.empty((longest, 0), np.int32)
@@ -95,18 +107,16 @@ class MergeList:
             ranks = np.hstack([ranks, first_ranks])
 
             best = (ranks << PLACE_BITS | places).min(0)
-            done = best >> PLACE_BITS == NO_MERGE
-            slots[starts[members[done]] + places] = tokens.compress(done, 1)
-            counts[members[done]] = height
-            members = members[~done]
-            tokens, ranks = self._merge(tokens.compress(~done, 1), ranks.compress(~done, 1), best[~done])
-        return pa.ListArray.from_arrays(offsets_of(counts), slots[slots >= 0])
+            going = best >> PLACE_BITS != NO_MERGE
+            yield members[~going], tokens.compress(~going, 1)
+            members, best = members[going], best[going]
+            tokens, ranks = self._merge(tokens.compress(going, 1), ranks.compress(going, 1), best)
 
     def _merge(
         self, tokens: np.ndarray, ranks: np.ndarray, best: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Carry out the best merge of each column, and rank the two pairs that it makes."""
-        at, columns, last = best & LONGEST_SHORT_PIECE - 1, np.arange(len(best)), len(tokens) - 2
+        at, columns, last = best & (LONGEST_SHORT_PIECE - 1), np.arange(len(best)), len(tokens) - 2
         moves_up = np.arange(last + 1, dtype=np.int32)[:, None] >= at
         tokens, ranks = (rows[:-1] + moves_up * np.diff(rows, axis=0) for rows in (tokens, ranks))
         tokens[at, columns] = self.products.take(best >> PLACE_BITS)

@@ -17,7 +17,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cartlake.llm.batching import joined, offsets_of
 from cartlake.llm.bpe_merges import MergeList
 
-# Pieces are the matches of 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+# Pieces are the matches of this pattern, found here by comparing the kinds of neighbours:
+# 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 UNSEEN, LETTER, NUMBER, OTHER, SPACE = range(5)
 # Whether a piece starts at a character depends on it and the next one.
@@ -58,7 +59,7 @@ class Encoder:
         return emitted, [data[since:until] for since, until in zip(token_bounds[after_last], ends)]
 
     def _piece_bounds(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-        """Where pieces start, and lastly the end. No piece crosses a text's or special token's edge."""
+        """Where pieces start, and lastly the end. Texts and special tokens cut them off."""
         specials = [match.span() for match in self._search(self._special, data, text_bounds)]
         edges = np.union1d(text_bounds, np.array(specials, np.int64))
         opens = np.zeros(len(data) + 1, bool)

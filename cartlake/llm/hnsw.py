@@ -40,14 +40,15 @@ class Graph:
         while shapes[-1][0] > degree:
             shapes.append((-(-shapes[-1][0] // degree), degree))
         bounds = offsets_of([nodes * slots for nodes, slots in shapes])
-        self.neighbours = np.full(bounds[-1], NOBODY, np.int32) if neighbours is None else neighbours
+        is_new = neighbours is None
+        self.neighbours = np.full(bounds[-1], NOBODY, np.int32) if is_new else neighbours
         flat_layers = np.split(self.neighbours, bounds[1:-1])
         self._layers = [flat.reshape(shape) for flat, shape in zip(flat_layers, shapes)]
 
-        inserted = 1 if neighbours is None else len(points)
-        while inserted < len(points):
-            wave = min(int(inserted * GROWTH_PER_WAVE) or 1, SEARCHES_AT_ONCE, len(points) - inserted)
-            self._insert(np.arange(inserted, inserted + wave), build_beam)
+        inserted = 1
+        while is_new and inserted < len(points):
+            wave = min(int(inserted * GROWTH_PER_WAVE) or 1, SEARCHES_AT_ONCE)
+            self._insert(np.arange(inserted, min(inserted + wave, len(points))), build_beam)
             inserted += wave
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -55,7 +56,8 @@ class Graph:
         targets = self._rescaled(queries)
         found = np.zeros((len(targets), 1), np.intp)
         for layer in reversed(self._layers):
-            found = self._search_layer(layer, targets, found, beam if layer is self._layers[0] else 1)
+            width = beam if layer is self._layers[0] else 1
+            found = self._search_layer(layer, targets, found, width)
         return found
 
     def _rescaled(self, points: np.ndarray) -> np.ndarray:
@@ -66,7 +68,8 @@ class Graph:
         found = np.zeros((len(nodes), 1), np.intp)
         for layer in reversed(self._layers):
             members = nodes[nodes < len(layer)]
-            found = self._search_layer(layer, self._points[nodes], found, beam if len(members) else 1)
+            width = beam if len(members) else 1
+            found = self._search_layer(layer, self._points[nodes], found, width)
             if len(members):
                 chosen = self._diverse(members, found[: len(members)], self._degree)
                 layer[members, : chosen.shape[1]] = chosen
@@ -121,7 +124,9 @@ class Graph:
         by_host = chosen[rows, columns].argsort(kind="stable")
         hosts, guests = chosen[rows, columns][by_host], newcomers[rows][by_host]
         slots = layer.shape[1]
-        turns, seats = np.divmod(np.arange(len(hosts)) - np.searchsorted(hosts, hosts), self._degree)
+        # A popular node takes its guests in turns, which keeps the lists short.
+        queue_places = np.arange(len(hosts)) - np.searchsorted(hosts, hosts)
+        turns, seats = np.divmod(queue_places, self._degree)
         for turn in range(turns.max() + 1):
             now = turns == turn
             nodes, node_of_guest = np.unique(hosts[now], return_inverse=True)
@@ -129,7 +134,7 @@ class Graph:
             lists[node_of_guest, slots + seats[now]] = guests[now]
             lists = np.sort(lists)[:, ::-1]
             overfull = np.flatnonzero(lists[:, slots] != NOBODY)
-            for some in np.split(overfull, range(SEARCHES_AT_ONCE, len(overfull), SEARCHES_AT_ONCE)):
+            for some in np.array_split(overfull, 1 + len(overfull) // SEARCHES_AT_ONCE):
                 lists[some, :slots] = self._diverse(nodes[some], lists[some], slots)
             layer[nodes] = lists[:, :slots]
 

@@ -51,7 +51,7 @@ def build_index(
         return pa.table(
             {name: rows[name][:1] for name in ("dimensions", "shard", "shards")}
             | {"degree": pa.array([degree], pa.int32())}
-            | {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()}
+            | {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
         )
 
     dealt, total = _deal(vectors, shard_rows, "shard")

@@ -11,7 +11,8 @@ fitted on every text's advantage under the pair that has not seen it; scoring av
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,7 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance, from 0 to 1, that a text is good. Null and empty texts score as usual ones."""
+        """The chance, from 0 to 1, that a text is good. An empty one counts as ordinary."""
         content = utf8(text)
         advantage = _advantage(
             _bytes_saved(self.pairs, content), F.length(content), self.usual_advantage
@@ -90,7 +91,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 800
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The `doc_id` and `score` of every row, from its whole text and nothing else.
 
-    Equal texts tie. Null and repeated ids pass through, and no rows give no rows.
+    Null and empty texts show no sign of junk, and score like an average good one. Equal texts tie.
+    Null and repeated ids pass through, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
     return docs.select("doc_id", model.score().alias("score"))
@@ -145,8 +147,8 @@ def _bytes_saved(pairs: Sequence[Dictionaries], content: Column) -> Column:
         def of(text: bytes) -> int:
             return sum(
                 len(bad.compress(chunk)) - len(good.compress(chunk))
+                for chunk in iter(partial(BytesIO(text).read, CHUNK_BYTES), b"")
                 for good, bad in compressors
-                for chunk in (text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES))
             )
 
         return pa.array(map(of, texts.to_pylist()), pa.int64())

@@ -38,8 +38,8 @@ def stored_token_ids(spark: SparkSession, sf_dir: str, store: str | None = None)
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was kept from the model."""
     scores = quality.score_quality(_table(spark, sf_dir, "documents"), quality_model(spark, sf_dir))
-    predicted = (F.col("score") >= quality.DEFAULT_THRESHOLD).cast("int")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= quality.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

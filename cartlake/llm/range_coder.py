@@ -51,7 +51,7 @@ class _Model:
         self.bits = self.order0_bits + WEIGHT_BITS
         self.counts = np.ones(n_symbols, np.int64)
         self.order1, self.order2 = _Guesses(n_symbols), _Guesses(1 << ORDER2_BITS)
-        # Per situation, how often neither guess, only the first, only the second or both were right.
+        # Per situation, how often no guess, the first alone, the second alone or both were right.
         self.outcomes = np.tile([8, 1, 1, 0], SITUATIONS)
         self.last = self.before_last = np.zeros(lanes, np.uint32)
         self.steps, self.recent_symbols, self.recent_outcomes = 0, [], []
@@ -60,8 +60,9 @@ class _Model:
     def predict(self) -> None:
         one, two = self.order1, self.order2
         one.look_up(self.last)
-        two.look_up((self.before_last * 0x2545F491 + self.last) * 0x9E3779B1 >> 32 - ORDER2_BITS)
-        self.situation = (one.trust << 3 | two.trust << 1 | (one.guess == two.guess)).astype(np.intp)
+        two.look_up((self.before_last * 0x2545F491 + self.last) * 0x9E3779B1 >> (32 - ORDER2_BITS))
+        agree = one.guess == two.guess
+        self.situation = (one.trust << 3 | two.trust << 1 | agree).astype(np.intp)
         weights = self.weights.take(self.situation)
         weight1, weight2 = weights >> 16, weights & 0xFFFF
         self.weight0 = (1 << WEIGHT_BITS) - weight1 - weight2
@@ -108,7 +109,7 @@ class _Model:
         self.owners = None
         outcomes = self.outcomes.reshape(SITUATIONS, 4)
         shares = outcomes * ((1 << WEIGHT_BITS) - 1) // outcomes.sum(1, keepdims=True)
-        self.weights = (shares[:, 1] << 16 | shares[:, 2] + shares[:, 3]).astype(np.int32)
+        self.weights = (shares[:, 1] << 16 | (shares[:, 2] + shares[:, 3])).astype(np.int32)
 
 
 def _tally(steps: list[np.ndarray], values: int) -> np.ndarray:
@@ -152,7 +153,9 @@ def encode(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]
     return words.reshape(lanes, room)[np.arange(room) < lengths[:, None]], lengths
 
 
-def _advance(low: np.ndarray, gain: np.ndarray, words: np.ndarray, cursor: np.ndarray) -> np.ndarray:
+def _advance(
+    low: np.ndarray, gain: np.ndarray, words: np.ndarray, cursor: np.ndarray
+) -> np.ndarray:
     """Add to `low`, and carry any overflow into the words that are already written."""
     raised = low + gain
     carrying = cursor[raised < low]

@@ -67,7 +67,7 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each component of `find_near_copies`, that of its smallest id, with all columns."""
+    """Of each component of `find_near_copies`, the row with the smallest id, once and whole."""
     groups = find_near_copies(docs, shingle_words, max_distance)
     return rows_of(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 

@@ -1,14 +1,13 @@
 """The block format of token stores. A block holds whole documents and is decoded by itself.
 
-All numbers are little-endian.
-
-| Part | Content |
-| --- | --- |
-| seal | `CTB1`, and the CRC-32 of all that follows |
-| header | counts of documents and of different ids, size of the directory, CRC-32 of the ids |
-| directory | deflated int64: steps between document ids, document lengths, steps between the
-  different ids, words per lane |
-| words | the uint32 output of the range coder, which codes each id's rank among the different ids |
+Its parts follow each other in this order, and all numbers are little-endian.
+
+- The seal: `CTB1`, and the CRC-32 of all that follows.
+- The header: the counts of documents and of different ids, the size of the directory, and the
+  CRC-32 of the ids.
+- The directory, as deflated int64: the steps between document ids, the documents' lengths, the
+  steps between the different ids, and the words per lane.
+- The uint32 words of the range coder, which codes each id's rank among the different ids.
 """
 
 import struct

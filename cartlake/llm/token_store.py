@@ -50,12 +50,11 @@ def write_token_store(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_cache(model.value).encode
         documents = (
             (doc_id, ids + ending)
             for batch in batches
-            for doc_id, ids in zip(
-                batch["doc_id"].to_pylist(), word_cache(model.value).encode(batch["text"]).to_pylist()
-            )
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist())
         )
         written = 0
         for members in by_size(documents, block_ids * ID_TYPE.itemsize, lambda pair: len(pair[1])):
@@ -78,8 +77,9 @@ def write_token_store(
         F.col("doc_id").cast("long"), valid_text().alias("text")
     )
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    blocks = ordered.mapInArrow(pack_shard, BLOCKS)
     with overridden(spark, FREE_SHUFFLE_FILES):
-        ordered.mapInArrow(pack_shard, BLOCKS).write.options(**FILE_OPTIONS).parquet(f"{path}/blocks")
+        blocks.write.options(**FILE_OPTIONS).parquet(f"{path}/blocks")
 
     sizes = sorted(_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())
     starts = zip((shard for shard, _ in sizes), offsets_of([size for _, size in sizes]).tolist())

@@ -28,7 +28,8 @@ def is_valid(kind: str, found: str) -> bool:
 
 
 def findings(spark, texts: list[str], **settings) -> list[list[tuple]]:
-    rows = records(find_personal_data(documents(spark, enumerate(texts)), **settings).sort("doc_id"))
+    docs = documents(spark, enumerate(texts))
+    rows = records(find_personal_data(docs, **settings).sort("doc_id"))
     return [
         [(span["kind"], text[span["start"] : span["end"]], span["score"]) for span in row["spans"]]
         for text, row in zip(texts, rows)
@@ -37,8 +38,8 @@ def findings(spark, texts: list[str], **settings) -> list[list[tuple]]:
 
 def test_the_report_equals_plain_matching_of_each_kind(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(", "😀", "0", "25", "256", "1.2.3", " order "]
-    parts += ["4111 1111 1111 1111", "555 0100 123", "٣"]
+    parts = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(", "😀", "0", "25", "256", "1.2.3"]
+    parts += ["4111 1111 1111 1111", "555 0100 123", "٣", " order "]
     jumbles = ["".join(draw.choices(parts, k=12)) for _ in range(3000)]
     texts = [*ODD_TEXTS, *sample_texts(), *jumbles]
     for doc_id, *counts, digest, listed in tuples(
@@ -58,7 +59,8 @@ def test_the_report_equals_plain_matching_of_each_kind(spark, tmp_path):
 
 def test_checksums_confirm_or_reject(spark):
     card, iban = "4111-1111-1111-1111", "GB82 WEST 1234 5698 7654 32"
-    texts = [card, card[:-1] + "2", f"{iban} NOW", iban.replace("82", "83"), "2001:db8::1", "1200:30:15"]
+    texts = [card, card[:-1] + "2", f"{iban} NOW", iban.replace("82", "83")]
+    texts += ["2001:db8::1", "1200:30:15"]
     assert findings(spark, texts) == [
         [("card", card, 0.75)],
         [],
@@ -90,7 +92,8 @@ def test_nearby_words_adjust_the_score(spark):
 
 
 def test_huge_runs_take_linear_time_and_the_end_of_a_text_is_reached(spark):
-    runs = ["a" * 500_000, "1" * 500_000, "0" * 9000 + "9999.1.1.1", "1 " * 200_000, prose(0, 90_000)]
+    runs = ["a" * 500_000, "1" * 500_000, "0" * 9000 + "9999.1.1.1", "1 " * 200_000]
+    runs.append(prose(0, 90_000))
     for spans in findings(spark, [f"{run}, x@y.z 1.2.3.4" for run in runs]):
         assert [text for _, text, _ in spans] == ["x@y.z", "1.2.3.4"]
 

@@ -73,4 +73,4 @@ def test_the_filter_keeps_good_rows_with_all_their_columns(spark, model):
 def test_without_both_classes_all_texts_score_alike(spark, labels, expected):
     docs = documents(spark, enumerate([prose(0, 50), junk(1, 50), None]))
     flat = fit_quality_model(docs, small_frame(spark, labels, LABELS))
-    assert [score for _, score in tuples(score_quality(docs, flat))] == [pytest.approx(expected)] * 3
+    assert tuples(score_quality(docs, flat), "score") == [(pytest.approx(expected),)] * 3

@@ -51,7 +51,7 @@ def test_a_damaged_block_is_refused():
     stored = pack(Block(np.array([-5, 2**62]), np.array([2, 1]), np.array([7, 1, 1])))
     assert unpack(stored).doc_ids.tolist() == [-5, 2**62]
     # The damage is made up for the test.
-    flipped = [stored[:at] + bytes([stored[at] ^ 1]) + stored[at + 1 :] for at in range(len(stored))]
+    flipped = [stored[:at] + bytes([byte ^ 1]) + stored[at + 1 :] for at, byte in enumerate(stored)]
     for damaged in [*flipped, stored[:-1], b""]:
         with pytest.raises(DamagedBlock):
             unpack(damaged)
