@@ -66,8 +66,8 @@ def nearest_neighbours(
 
     Returns `query_id`, `rank` from 1, `vec_id` and `distance`, which is Euclidean and computed in
     double precision on the original vectors. Ties go to the smaller `vec_id`. A wider `beam` raises
-    recall. Rows that repeat an id count once, at their least distance. With fewer than `k` other
-    rows all of them are returned, and none if the index or the queries are empty.
+    recall. A repeated id is found once, at its least distance, and asks once, with its least
+    vector. With fewer than `k` other rows all are returned, and none if either input is empty.
     """
     prepare_workers(index.sparkSession)
 
@@ -78,7 +78,7 @@ def nearest_neighbours(
 
     dealt, n_blocks = _deal(queries, block_rows, "block")
     blocks = dealt.groupBy("dimensions", "block", "blocks").agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+        F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries")
     )
     blocks = materialize(blocks)
     visit, tasks = ["dimensions", "shard", "block"], _tasks_for(n_blocks * index.count())
@@ -88,9 +88,8 @@ def nearest_neighbours(
         search, "query_id long, vec_id long, distance double"
     )
 
-    merged = answers.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "distance")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -144,10 +143,12 @@ def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.Reco
         distances = np.sqrt(np.square(points[nodes] - query).sum(1)).repeat(contenders[nodes])
         found = ids[spread(id_bounds[nodes], contenders[nodes])]
         order = np.lexsort((found, distances))
+        order = order[np.sort(np.unique(found[order], return_index=True)[1])]
         order = order[found[order] != query_id][:k]
         return np.full(len(order), query_id), found[order], distances[order]
 
     block = visit["queries"].values
+    block = block.take(np.unique(block.field("vec_id"), return_index=True)[1])
     for start in range(0, len(block), SEARCHES_AT_ONCE):
         query_ids, embeddings = block[start : start + SEARCHES_AT_ONCE].flatten()
         queries = _matrix(embeddings)
