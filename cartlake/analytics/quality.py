@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import fingerprint, named, summarise, total
-from cartlake.functions.numbers import millionths
 from cartlake.operators.sessions import SESSION_KEY
 from cartlake.operators.validation import LEAN_VALIDATION, with_event_time
 
@@ -69,10 +68,16 @@ def order_problems(orders: DataFrame, catalog: DataFrame, profiles: DataFrame) -
     bad_line = F.exists(
         items, lambda line: line["price"].isNull() | (F.coalesce(line["quantity"], F.lit(0)) < 1)
     )
-    lines_total = F.aggregate(
-        items, F.lit(0.0), lambda added, line: added + millionths(line["price"]) * line["quantity"]
+    # Twenty-seven digits leave room for any quantity, so no product is ever rounded.
+    exact = "decimal(27, 12)"
+    unexplained = F.aggregate(
+        items,
+        F.col("total_amount").try_cast(exact),
+        lambda rest, line: F.try_subtract(
+            rest, line["price"].try_cast(exact) * line["quantity"]
+        ).try_cast(exact),
     )
-    difference = F.abs(millionths("total_amount") - lines_total)
+    is_off = F.coalesce(F.abs(unexplained) > TOTAL_TOLERANCE, F.isnotnull("total_amount"))
     own_problems = _names_of(
         no_lines=~has_lines,
         missing_amount=F.isnull("net_amount"),
@@ -80,7 +85,7 @@ def order_problems(orders: DataFrame, catalog: DataFrame, profiles: DataFrame) -
         unknown_user=F.isnull("known_user"),
         count_mismatch=has_lines & ~F.col("items_count").eqNullSafe(F.size(items)),
         bad_line=bad_line,
-        total_mismatch=has_lines & ~bad_line & (difference > millionths(F.lit(TOTAL_TOLERANCE))),
+        total_mismatch=has_lines & ~bad_line & is_off,
     )
     users = profiles.select("user_id", F.lit(True).alias("known_user"))
     products = catalog.select("product_id", F.lit(True).alias("known_product"))

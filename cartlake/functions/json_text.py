@@ -1,12 +1,16 @@
 """Strict, non-failing reading of JSON objects held in text columns."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from cartlake.schemas import TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -16,8 +20,9 @@ def parse_object(text: Column, schema: StructType) -> Column:
     the first closing brace and ignores what follows, so the text is parsed inside an envelope
     whose last field is reached only if nothing trails the object.
     """
+    body = _quote_numbers(_unless_continued(text), schema)
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), _unless_continued(text), F.lit(',"complete":true}')),
+        F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}')),
         record(body=schema, complete=BooleanType()),
         STRICT_JSON,
     )
@@ -26,7 +31,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object. Never null."""
-    return parse_object(text, record(any_field=TEXT)).isNotNull()
+    return parse_object(text, record(any_field=BooleanType())).isNotNull()
 
 
 def as_one_line(text: Column) -> Column:
@@ -37,6 +42,21 @@ def as_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
 
 
+def _quote_numbers(text: Column, schema: StructType) -> Column:
+    """Quote the numbers in text fields, which Spark would otherwise respell: `1.50` as `1.5`."""
+    names = "|".join(map(re.escape, _text_fields(schema)))
+    bare_number = rf':(?=\s*-?\d)(?<="(?:{names})"\s{{0,8}}:)(\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    return F.regexp_replace(text, bare_number, ':$1"$2"') if names else text
+
+
+def _text_fields(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _text_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from [field.name] if field.dataType == TEXT else _text_fields(field.dataType)
+
+
 def _unless_continued(text: Column) -> Column:
     """Null for a text like `{}, "a": 1`, whose tail would pass as further fields of the envelope.
 

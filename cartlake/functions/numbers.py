@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MILLION = 1e6
+MONEY = "decimal(38, 18)"
 DECIMAL_TEXT = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
@@ -29,32 +29,39 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return ratio(_double(part) * 100, whole)
 
 
-def millionths(amount: Column | str) -> Column:
-    """An amount counted in millionths, so that it adds up as a decimal would.
+def exact_sum(amount: Column | str, decimals: int = 18) -> Column:
+    """Aggregate: the sum of decimal amounts, exact until it is rounded and made a double.
 
-    Amounts of up to six decimals become whole numbers, whose sum is exact in any order up to
-    nine billion units. Finer amounts and larger sums keep ordinary floating-point precision,
-    where a decimal type would cut digits or overflow.
+    Amounts or sums from 10^20 on overflow any decimal type. They are added as doubles instead,
+    which at that size could not show a cent anyway.
     """
-    amount = _double(amount)
-    scaled = amount * MILLION
-    whole = F.rint(scaled)
-    return F.when(whole / MILLION == amount, whole).otherwise(scaled)
-
-
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum of decimal amounts, free of accumulated binary error."""
-    return F.sum(millionths(amount)) / MILLION
+    rounded = F.round(_decimal_sum(amount), decimals)
+    return F.coalesce(rounded.cast("double"), F.sum(_double(amount)))
 
 
 def exact_mean(amount: Column | str) -> Column:
     """Aggregate: the mean of the non-null decimal amounts, to two decimals."""
-    return ratio(F.sum(millionths(amount)), F.count(amount) * MILLION)
+    return _quotient(_decimal_sum(amount), F.sum(_double(amount)), F.count(amount))
 
 
 def amount_per(amount: Column | str, count: Column | str) -> Column:
     """A decimal amount divided by a count, to two decimals; null for a zero count."""
-    return ratio(millionths(amount), _double(count) * MILLION)
+    return _quotient(_decimal(amount), _double(amount), count)
+
+
+def _decimal(amount: Column | str) -> Column:
+    """An amount as the decimal that it is written as, to 18 places; null from 10^20 on."""
+    return _double(amount).try_cast(MONEY)
+
+
+def _decimal_sum(amount: Column | str) -> Column:
+    """Aggregate: null if an amount or the sum overflows."""
+    return F.when(F.max(F.abs(_double(amount))) < 1e20, F.try_sum(_decimal(amount)))
+
+
+def _quotient(exact: Column, overflowing: Column, count: Column | str) -> Column:
+    rounded = F.round(F.try_divide(exact, count), 2)
+    return F.coalesce(rounded.cast("double"), ratio(overflowing, count))
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:

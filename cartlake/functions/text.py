@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONGEST_FOLDER_NAME = 64
+
 
 def lower_label(text: Column | str) -> Column:
     """`' Add_To_Cart '` becomes `'add_to_cart'`."""
@@ -12,3 +14,15 @@ def lower_label(text: Column | str) -> Column:
 def place_name(text: Column | str) -> Column:
     """`' nORTH eSTAVIA'` becomes `'North Estavia'`."""
     return F.initcap(F.trim(text))
+
+
+def folder_name(text: Column) -> Column:
+    """A short ASCII name that only this text has, for use as a partition value.
+
+    It is the URL encoding, so `page_view` stays as it is. Where a file system or Spark would refuse
+    that or take it for null, its beginning is followed by a hash of the whole text.
+    """
+    encoded = F.url_encode(text)
+    fits = F.length(encoded).between(1, LONGEST_FOLDER_NAME) & ~encoded.startswith("__")
+    hashed = F.concat(F.substring(encoded, 1, 24), F.lit("~"), F.sha2(text, 256))
+    return F.when(fits, encoded).otherwise(hashed)

@@ -70,6 +70,31 @@ def test_amounts_add_up_as_decimals(spark):
     assert tuple(totals.first()) == (3.015, 1.01)
 
 
+def test_large_totals_are_exact_to_the_cent(spark):
+    prices = spark.range(3_000_000).withColumn("price", F.lit(199999.99))
+    totals = prices.agg(numbers.exact_sum("price", 2), numbers.exact_mean("price"))
+    assert tuple(totals.first()) == (599999970000.0, 199999.99)
+
+
+@pytest.mark.parametrize("price", [9e19, 1e300])
+def test_totals_beyond_any_decimal_are_still_added(spark, price):
+    prices = small_frame(spark, [(price,), (price,)], "price double")
+    totals = prices.agg(numbers.exact_sum("price"), numbers.exact_mean("price"))
+    assert tuple(totals.first()) == (2 * price, price)
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(applied):
+    schema = record(price=DOUBLE, name=TEXT)
+    expected = {
+        '{"name": 1.50, "price": 1.50}': {"price": 1.5, "name": "1.50"},
+        '{"name" :\n12345678.5}': {"price": None, "name": "12345678.5"},
+        '{"name":-0}': {"price": None, "name": "-0"},
+        '{"name": "\\"name\\": 1e3,"}': {"price": None, "name": '"name": 1e3,'},
+        '{"name": 01.5}': None,
+    }
+    assert applied(lambda value: json_text.parse_object(value, schema), expected) == expected
+
+
 def test_numbers_are_rescued_from_text(applied):
     decimals = {"19.5": 19.5, " -1e2 ": -100.0, "n/a": None, "NaN": None, "1e999": None, "1f": None}
     assert applied(numbers.number_from_text, decimals) == decimals
