@@ -10,33 +10,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import count_action, summarise
+from cartlake.functions.text import lower_label
 from cartlake.operators.graph import page_rank
 from cartlake.operators.sessions import SESSION_KEY
 from cartlake.operators.timeline import microseconds, time_slice, with_previous
 from cartlake.sources.workspace import cut_lineage
 
+# The steps of one session are spread over this many join keys.
+SALTS = 1024
+
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per start date, the sessions that pass view, cart, checkout and purchase in that order.
 
     A session passes all four steps exactly if its first cart add since its first view is no later
-    than its last checkout up to its last purchase. Those two bounds are found per time slice and
-    handed back to each slice, so a huge session is joined in many pieces.
+    than its last checkout up to its last purchase. Those two bounds are handed to each salt of
+    a session, so a huge session is joined in many pieces, even if it all happens at once.
     """
     time = F.col("event_timestamp")
-    events = events.select(*SESSION_KEY, "action", time, time_slice(time).alias("slice"))
-    sliced_key = [*SESSION_KEY, "slice"]
+    is_middle = F.col("action").isin("add_to_cart", "checkout_start")
+    salt = F.when(is_middle, F.pmod(F.xxhash64("event_id"), F.lit(SALTS))).otherwise(0)
+    events = events.select(*SESSION_KEY, "action", time, salt.alias("salt"))
+    salted_key = [*SESSION_KEY, "salt"]
     session = Window.partitionBy(*SESSION_KEY)
     bounds = summarise(
         events,
-        sliced_key,
+        salted_key,
         first_event=F.min(time),
         first_view=F.min(F.min(_time_of("product_view"))).over(session),
         last_purchase=F.max(F.max(_time_of("purchase"))).over(session),
     )
-    middle_steps = events.where(F.col("action").isin("add_to_cart", "checkout_start"))
     sessions = summarise(
-        bounds.join(middle_steps, sliced_key, "left"),
+        bounds.join(events.where(is_middle), salted_key, "left"),
         SESSION_KEY,
         session_date=F.to_date(F.min("first_event")),
         viewed=F.min("first_view"),
@@ -124,5 +129,44 @@ def navigation_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     return products.join(scores, "node").withColumnRenamed("node", "product_id")
 
 
+def page_flow(events: DataFrame) -> DataFrame:
+    """Per start date, how often sessions move from one page to another, and what share that is.
+
+    A session enters from null and exits to null. Pages are compared without their query string,
+    outer spaces and case, and staying on a page is no move.
+    """
+    page = lower_label(F.substring_index("page_url", "?", 1)).alias("to_page")
+    views = events.select(*SESSION_KEY, "event_timestamp", "event_id", page).where("to_page != ''")
+    steps = with_previous(
+        views, "to_page", "from_page", key=SESSION_KEY, time="event_timestamp", tie_break="event_id"
+    )
+    way = ["from_page", "to_page"]
+    taken = summarise(
+        steps,
+        [*SESSION_KEY, *way],
+        moves=F.count("*"),
+        first=F.min("event_timestamp"),
+        last=F.max(F.struct("event_timestamp", "event_id", "to_page")),
+    )
+    taken = cut_lineage(taken)
+    # Both sides of the joins below are stored, which lets Spark split a hot key among many tasks.
+    sessions = summarise(
+        taken, SESSION_KEY, session_date=F.to_date(F.min("first")), exit=F.max("last")["to_page"]
+    )
+    sessions = cut_lineage(sessions)
+    exits = sessions.selectExpr("session_date", "exit AS from_page", "1 AS moves")
+    moves = taken.where(~F.equal_null(*way)).join(sessions, list(SESSION_KEY))
+    flows = summarise(
+        moves.unionByName(exits, allowMissingColumns=True),
+        [F.struct("session_date", "from_page").alias("origin"), "to_page"],
+        moves=F.sum("moves"),
+        sessions=F.count("*"),
+    )
+    flows = cut_lineage(flows)
+    leaving = cut_lineage(summarise(flows, ["origin"], leaving=F.sum("moves")))
+    share = (F.col("moves") / F.col("leaving")).alias("share")
+    return flows.join(leaving, "origin").select("origin.*", "to_page", "moves", "sessions", share)
+
+
 def _time_of(*actions: str) -> Column:
     return F.when(F.col("action").isin(*actions), F.col("event_timestamp"))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.measures import category_counts, count_device_types, summarise
 from cartlake.functions.numbers import exact_mean, exact_sum, percentage, ratio
+from cartlake.operators.timeline import Running, with_earlier
 
 WIDE_USER_KEY = ("user_id", "username", "country", "membership_level")
+VERSIONED = ("country", "membership_level")
 
 
 def lean_user_activity(sessions: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def wide_user_activity(events: DataFrame) -> DataFrame:
         **category_counts(),
         product_interactions=F.count_if("has_product"),
         unique_products_viewed=F.count_distinct("product_id"),
-        total_price_exposure=F.round(exact_sum("price"), 2),
+        total_price_exposure=exact_sum("price", decimals=2),
         avg_price_viewed=exact_mean("price"),
         max_price_viewed=F.max("price"),
         device_diversity=count_device_types(),
@@ -50,3 +52,47 @@ def wide_user_activity(events: DataFrame) -> DataFrame:
             "mobile_ratio": percentage("mobile_events", "total_events"),
         }
     )
+
+
+def attribute_history(events: DataFrame) -> DataFrame:
+    """The versions of each user's country and membership level, as a slowly changing dimension.
+
+    An attribute keeps its last non-null value; within an instant, the greatest `event_id` is last.
+    A version lasts from `valid_from` until just before `valid_to`; the current one has none.
+    """
+    user, time = ["user_id"], "event_timestamp"
+    stated = {
+        name: F.max(F.when(F.isnotnull(name), F.struct(time, "event_id", name)))
+        for name in VERSIONED
+    }
+    instants = with_earlier(
+        summarise(events, [*user, time], events=F.count("*"), **stated),
+        user,
+        [time],
+        events_before=Running.sum(F.col("events")),
+        **{f"earlier_{name}": Running.max(F.col(name)) for name in VERSIONED},
+    )
+    before = F.struct(*(F.col(f"earlier_{name}")[name].alias(name) for name in VERSIONED))
+    state = F.struct(*(F.coalesce(name, f"earlier_{name}")[name].alias(name) for name in VERSIONED))
+    starts = instants.where((F.col("events_before") == 0) | (state != before))
+
+    # Each start closes the version before it, and one more row per user closes the last.
+    ends = summarise(events, user, events_before=F.count("*"))
+    borders = starts.select(*user, "events_before", time, state.alias("state")).unionByName(
+        ends, allowMissingColumns=True
+    )
+    closing = with_earlier(
+        borders,
+        user,
+        ["events_before"],
+        version_no=Running.sum(F.lit(1)),
+        version=Running.max(F.struct("events_before", time, "state")),
+    )
+    return closing.dropna(subset="version").select(
+        *user,
+        "version_no",
+        "version.state.*",
+        F.col("version")[time].alias("valid_from"),
+        F.col(time).alias("valid_to"),
+        (F.col("events_before") - F.col("version.events_before")).alias("total_events"),
+    )

@@ -1,17 +1,42 @@
 """Looking along a key's timeline when one key, such as a guest account, may be huge.
 
-A window over the key alone would sort all its rows in one task. Here each key is cut into short
-time slices that are handled independently. What a slice must know about the earlier ones comes
-from a summary of one row per slice, whose length depends on the time span and not the traffic.
+A window over the key alone would sort all its rows in one task. Here all rows are cut into sorted
+ranges of equal size, so even a burst within one instant is spread out. What a range must know
+about the earlier ones comes from a summary of one row per key and range.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE = timedelta(minutes=5)
+from cartlake.functions.measures import named, summarise
+from cartlake.sources.workspace import cut_lineage
+
+
+class Running(NamedTuple):
+    """An aggregate of some values, and how its results over two stretches combine."""
+
+    values: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+    @classmethod
+    def max(cls, values: Column) -> "Running":
+        """The greatest value, null if there is none."""
+        return cls(values, F.max, F.greatest)
+
+    @classmethod
+    def min(cls, values: Column) -> "Running":
+        """The least value, null if there is none."""
+        return cls(values, F.min, F.least)
+
+    @classmethod
+    def sum(cls, values: Column) -> "Running":
+        """The sum, 0 if there is nothing to add."""
+        return cls(values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def microseconds(span: timedelta) -> int:
@@ -19,12 +44,40 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def time_slice(time: Column | str, width: timedelta = SLICE) -> Column:
+def time_slice(time: Column | str, width: timedelta) -> Column:
     """The number of the slice that a time falls in."""
     micros, step = F.unix_micros(time), microseconds(width)
     return ((micros - F.pmod(micros, F.lit(step))) / step).cast("long")
 
 
+def with_earlier(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], /, **measures: Running
+) -> DataFrame:
+    """Add each measure over the earlier rows of the same key.
+
+    Keys must not be null. Rows that tie in `order` stay in one task, so it should leave few ties.
+    """
+    # Range boundaries come from a sample, so they are frozen before two passes rely on them.
+    spread = rows.repartitionByRange(*key, *order)
+    ranged = cut_lineage(spread.withColumn("_range", F.spark_partition_id()))
+    piece = [*key, "_range"]
+
+    totals, before_piece, within_piece, combined = {}, {}, {}, {}
+    for name, (values, aggregate, combine) in measures.items():
+        totals[name] = aggregate(values)
+        before_piece[f"_far_{name}"] = aggregate(name).over(_earlier(key, ["_range"]))
+        within_piece[f"_near_{name}"] = aggregate(values).over(_earlier(piece, order))
+        combined[name] = combine(F.col(f"_near_{name}"), F.col(f"_far_{name}"))
+    continues = F.lag("_range").over(Window.partitionBy(*key).orderBy("_range")).isNotNull()
+    carried = (
+        summarise(ranged, piece, **totals)
+        .select(*piece, *named(before_piece), continues.alias("_continues"))
+        .where("_continues")
+    )
+    joined = ranged.withColumns(within_piece).join(carried, piece, "left")
+    return joined.select(*rows.columns, *named(combined))
+
+
 def with_previous(
     rows: DataFrame, value: str, name: str, *, key: Sequence[str], time: str, tie_break: str
 ) -> DataFrame:
@@ -32,11 +85,9 @@ def with_previous(
 
     Keys and times must not be null, and `tie_break` must be unique within them.
     """
-    marked = rows.withColumns(
-        {"_mark": F.struct(time, tie_break, value), "_slice": time_slice(time)}
-    )
-    found = _with_nearest_mark(marked, F.max, key, [time, tie_break])
-    return found.select(*rows.columns, F.col("_nearest")[value].alias(name))
+    latest = Running.max(F.struct(time, tie_break, F.col(value).alias("_value")))
+    found = with_earlier(rows, key, [time, tie_break], _latest=latest)
+    return found.select(*rows.columns, F.col("_latest._value").alias(name))
 
 
 def as_of_join(
@@ -56,41 +107,23 @@ def as_of_join(
     nulls. The two sides are merged along the timeline, so no pairs are ever formed.
     """
     payload = [name for name in candidates.columns if name != key]
-    direction = -1 if forward else 1
 
     def placed(rows: DataFrame, time: str) -> DataFrame:
-        clock = F.unix_micros(time) * direction
-        return rows.withColumns({"_clock": clock, "_slice": time_slice(time) * direction})
+        clock = F.unix_micros(time) * (-1 if forward else 1)
+        return rows.withColumns({"_clock": clock, "_tie_break": F.xxhash64(*rows.columns)})
 
-    marks = placed(candidates.dropna(subset=[key, candidate_time]), candidate_time).select(
-        key, "_clock", "_slice", F.struct((-F.col("_clock")).alias("_age"), *payload).alias("_mark")
+    mark = F.struct((-F.col("_clock")).alias("_age"), *payload).alias("_mark")
+    marks = placed(candidates.dropna(subset=[key, candidate_time]), candidate_time)
+    merged = placed(probes, probe_time).unionByName(
+        marks.select(key, "_clock", "_tie_break", mark), allowMissingColumns=True
     )
-    merged = placed(probes, probe_time).unionByName(marks, allowMissingColumns=True)
     is_probe = F.isnull("_mark")
-    found = _with_nearest_mark(merged, F.min, [key], ["_clock", is_probe]).where(is_probe)
+    order = ["_clock", is_probe, "_tie_break"]
+    found = with_earlier(merged, [key], order, _nearest=Running.min(F.col("_mark"))).where(is_probe)
     in_reach = F.col("_clock") + F.col("_nearest._age") <= microseconds(within)
     match = F.when(in_reach, F.col("_nearest"))
     return found.select(*probes.columns, *(match[name].alias(name) for name in payload))
 
 
-def _with_nearest_mark(
-    rows: DataFrame,
-    nearest: Callable[[str], Column],
-    key: Sequence[str],
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add `_nearest`: of the `_mark`s on earlier rows of the key, the one `nearest` picks."""
-    sliced_key = [*key, "_slice"]
-    carried = (
-        rows.groupBy(*sliced_key)
-        .agg(nearest("_mark").alias("_mark"))
-        .select(*sliced_key, nearest("_mark").over(_earlier(key, ["_slice"])).alias("_carried"))
-        .dropna(subset="_carried")
-    )
-    local = rows.withColumn("_local", nearest("_mark").over(_earlier(sliced_key, order)))
-    joined = local.join(carried, sliced_key, "left")
-    return joined.withColumn("_nearest", F.coalesce("_local", "_carried"))
-
-
 def _earlier(key: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

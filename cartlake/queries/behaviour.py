@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.analytics import accounts, journeys, retention, sketches
 from cartlake.marts.rfm import approximate_rfm_scores
+from cartlake.marts.users import attribute_history
 from cartlake.operators.events import lean_events, wide_events
 from cartlake.queries.defaults import TODAY
 from cartlake.sources.lake import Lake
@@ -34,6 +35,17 @@ def navigation_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.navigation_rank(wide_events(raw_table(spark, source_dir, "user_events")))
 
 
+def page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, where visits begin, how they move from page to page, and where they end."""
+    return journeys.page_flow(_events(spark, source_dir, "page_url"))
+
+
+def user_history(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store which country and membership level each user had at any time."""
+    versions = attribute_history(_events(spark, source_dir, "membership_level"))
+    return Lake.at(spark, lake_root).gold("user_attribute_history").replace(versions)
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly activity and buying of users by the week in which they registered."""
     profiles = raw_table(spark, source_dir, "user_profiles")

@@ -1,7 +1,7 @@
 """The exact behavioural analyses in DuckDB SQL, each written the plain and slow way."""
 
 from cartlake.queries.silver_sql import LEAN_EVENTS, WIDE_EVENTS
-from cartlake.queries.sql_fragments import actions
+from cartlake.queries.sql_fragments import actions, label
 
 
 def _step_after(previous: str, action: str) -> str:
@@ -137,3 +137,49 @@ reach AS (
 )
 SELECT user_id, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY 1
 """
+
+PAGE_FLOW = f"""
+WITH views AS (
+    SELECT user_id, session_id, page, min(event_date) OVER visit AS session_date,
+        lag(page) OVER visit AS earlier, lead(page) OVER visit AS later
+    FROM (SELECT *, {label("split_part(page_url, '?', 1)")} AS page FROM ({LEAN_EVENTS}))
+    WHERE page != ''
+    WINDOW visit AS (PARTITION BY user_id, session_id ORDER BY event_timestamp, event_id)
+)
+SELECT session_date, from_page, to_page, count(*) AS moves,
+    count(DISTINCT (user_id, session_id)) AS sessions,
+    count(*) / sum(count(*)) OVER (PARTITION BY session_date, from_page) AS share
+FROM (
+    SELECT *, earlier AS from_page, page AS to_page FROM views WHERE page IS DISTINCT FROM earlier
+    UNION ALL SELECT *, page, NULL FROM views WHERE later IS NULL
+)
+GROUP BY 1, 2, 3
+"""
+
+USER_HISTORY = f"""
+WITH known AS (
+    SELECT user_id, event_timestamp, count(*) OVER instant AS events, [
+        last_value(country IGNORE NULLS) OVER life,
+        last_value(membership_level IGNORE NULLS) OVER life
+    ] AS state
+    FROM ({LEAN_EVENTS})
+    WINDOW life AS (PARTITION BY user_id ORDER BY event_timestamp, event_id),
+        instant AS (PARTITION BY user_id, event_timestamp)
+    QUALIFY event_id = max(event_id) OVER instant
+),
+marked AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (
+        PARTITION BY user_id ORDER BY event_timestamp
+    ) AS opens FROM known
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (
+        PARTITION BY user_id ORDER BY event_timestamp
+    ) AS version_no FROM marked
+)
+SELECT user_id, version_no, state[1] AS country, state[2] AS membership_level,
+    min(event_timestamp) AS valid_from,
+    lead(min(event_timestamp)) OVER (PARTITION BY user_id ORDER BY version_no) AS valid_to,
+    sum(events)::BIGINT AS total_events
+FROM numbered GROUP BY 1, 2, 3, 4
+"""

@@ -108,12 +108,12 @@ def test_positions_run_through_a_group_that_spans_tasks(spark, many_tasks, draw)
 
 
 def moments(draw, count, keys):
-    """Rows of key, time and number. Times often tie and often fall on the edge of a slice."""
+    """Rows of key, time and number. Times often tie."""
     start, step = utc("1969-12-31T22:00"), timedelta(seconds=150)
     return [(draw.choice(keys), start + step * draw.randrange(99), n) for n in range(count)]
 
 
-def test_the_previous_value_is_found_across_time_slices(spark, draw):
+def test_the_previous_value_is_found_across_ranges(spark, many_tasks, draw):
     rows = small_frame(spark, moments(draw, 300, "aaaaaab"), "key string, at timestamp, id int")
     rows = rows.withColumn("value", F.nullif(F.col("id") % 5, F.lit(0)))
     plain = F.lag("value").over(Window.partitionBy("key").orderBy("at", "id"))
@@ -121,8 +121,20 @@ def test_the_previous_value_is_found_across_time_slices(spark, draw):
     assert_same(found, rows.withColumn("before", plain))
 
 
+def test_a_burst_on_one_key_within_one_instant_is_spread_over_many_tasks(spark, many_tasks):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(30_000).withColumns({"key": key, "at": F.lit(utc("2025-01-01"))})
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = timeline.with_previous(rows, "id", "before", key=["key"], time="at", tie_break="id")
+        placed = found.withColumn("task", F.spark_partition_id()).toArrow()
+    tasks = Counter(task for key, task in tuples(placed, "key", "task") if key == -1)
+    assert len(tasks) >= 4 and max(tasks.values()) < 6000
+    plain = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
+    assert_same(placed.drop_columns("task"), rows.withColumn("before", plain))
+
+
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_equals_trying_every_candidate(spark, draw, forward):
+def test_as_of_join_equals_trying_every_candidate(spark, many_tasks, draw, forward):
     probes, candidates = (moments(draw, count, ["a", "a", "b", None]) for count in (200, 60))
     reach, sign = timedelta(minutes=15), 1 if forward else -1
 
