@@ -24,6 +24,8 @@ Normalisers = Mapping[str, Callable[[str], Column]]
 
 GUEST_ACCOUNT = "USER_0000000"
 LOAD_TIME = "ingestion_timestamp"
+PROCESSING_TIME = "processing_timestamp"
+INCREMENT = "increment_no"
 BUSINESS_HOURS = (9, 17)
 WEEKEND_DAYS = (1, 7)
 

@@ -19,6 +19,7 @@ from cartlake.operators.top import greatest_per_key
 from cartlake.plans.merge import EVENT_KEY, merge_events
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
+from cartlake.sources.summaries import days_holding
 from cartlake.sources.table import Table
 from cartlake.sources.workspace import snapshots
 
@@ -53,7 +54,8 @@ def by_load_time(raw: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[
 
 def append_load(events: Table, raw: DataFrame, number: int) -> None:
     """Append the events of one load that Silver lacks, under its `load_no`. None is changed."""
-    events.append_missing(lean_events(raw).withColumn("load_no", F.lit(number)), EVENT_KEY)
+    numbered = lean_events(raw).withColumn("load_no", F.lit(number))
+    events.append_missing(numbered, EVENT_KEY, days_holding)
 
 
 def append_pending_loads(lake: Lake, loads: Sequence[DataFrame]) -> None:
@@ -84,8 +86,7 @@ def merge_delivery(
             "replaced": F.when(F.lit(False), _whereabouts()),
         }
     )
-    # Only stored rows have a first delivery yet, so they win over their exact copies.
-    in_changed_days = merge_events(events, incoming, [*tie_breaks, "first_delivery"], _with_history)
+    in_changed_days = merge_events(events, incoming, tie_breaks, _with_history)
 
     stored = events.read(incoming.schema)
     both = F.posexplode(F.array_compact(F.array(_whereabouts(), "replaced")))
@@ -102,6 +103,7 @@ def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
     even where a wrong clock has stretched a session over decades.
     """
     everything, key = _dated_sessions(merged.events), list(SESSION_KEY)
+    table.recover()
     if not table.exists():
         return table.replace(everything).drop("event_days")
     changed_day = day_number("event_timestamp").alias("changed_day")
@@ -109,8 +111,8 @@ def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
         touched = snapshot(merged.changes.select(*key, changed_day).distinct())
         continued = table.read(everything.schema).join(touched, key, "left_semi")
         days = continued.select(F.explode("event_days")).union(touched.select("changed_day"))
-        nearby = _dated_sessions(merged.events_on([day for (day,) in days.distinct().collect()]))
-        table.upsert(nearby.join(touched, key, "left_semi"), key, touched)
+        nearby = merged.events_on([day for (day,) in days.distinct().collect()])
+        table.upsert(_dated_sessions(nearby.join(touched, key, "left_semi")), key, touched)
     return table.read(everything.schema).drop("event_days")
 
 
@@ -119,20 +121,15 @@ def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
 
     Distinct counts cannot be added up, so those days are read again. No other day is.
     """
+    table.recover()
     if not table.exists():
         return table.replace(lean_hourly_metrics(merged.events))
     fields = calendar("event_timestamp", ("event_date", *table.partition_by))
-    dated = merged.changes.withColumns(fields).select(*fields, "is_current").distinct()
-    touched = dated.select(day_number("event_date"), table.partition(), "is_current").collect()
-    days = {day for day, _, _ in touched}
-    hours = lean_hourly_metrics(merged.events_on(days))
-    if days:
-        kept = table.read(hours.schema).where(~day_number("event_date").isin(days))
-        table.rewrite(
-            kept.unionByName(hours),
-            gaining={month for _, month, is_current in touched if is_current},
-            losing={month for _, month, is_current in touched if not is_current},
-        )
+    with snapshots(table.spark) as snapshot:
+        touched = snapshot(merged.changes.withColumns(fields).select(*fields).distinct())
+        days = [day for (day,) in touched.select(day_number("event_date")).collect()]
+        hours = lean_hourly_metrics(merged.events_on(days))
+        table.upsert(hours, list(fields), touched)
     return table.read(hours.schema)
 
 
@@ -146,7 +143,7 @@ def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:
     earlier = rivals.select(*EVENT_KEY, "first_delivery", _whereabouts()).toDF(
         *EVENT_KEY, "earlier_delivery", "earlier_place"
     )
-    # A swap that was cut short may have left an event under two days.
+    # A merge that was cut short may have left an event under two days.
     latest = greatest_per_key(earlier, EVENT_KEY, ["earlier_place"])
     joined = winners.join(latest, EVENT_KEY, "left")
     is_incoming = F.isnull("first_delivery")

@@ -1,95 +1,89 @@
 """Merging new versions of events into a table that holds one row per `event_id`.
 
-A correction may move an event to any other day. So a first pass over nothing but ids and times
-finds the days at stake, and a second rewrites those that change, in a single job.
+A correction may move an event to any other day, so the id index is asked for the days at stake.
+Only the stored rows of arriving ids are ranked. A day is rewritten only if it loses a row, and
+its other rows are then copied without a shuffle.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import summarise
-from cartlake.functions.times import calendar
+from cartlake.operators.events import INCREMENT, LOAD_TIME, PROCESSING_TIME
 from cartlake.operators.top import greatest_per_key
 from cartlake.sources.local import no_rows
-from cartlake.sources.table import Table
+from cartlake.sources.summaries import days_holding
+from cartlake.sources.table import Table, join_keys
+from cartlake.sources.topics import MESSAGE_ID
+from cartlake.sources.workspace import snapshots
 
 EVENT_KEY = ["event_id"]
+# Columns that say how a row came to be stored. Writers of one edition may differ in them.
+BOOKKEEPING = {LOAD_TIME, PROCESSING_TIME, INCREMENT, "received_at", *MESSAGE_ID}
 
-
-@dataclass(frozen=True)
-class _Stakes:
-    """The partitions that hold an incoming id, that get a new version, and that lose an old one."""
-
-    contested: frozenset[str]
-    gaining: frozenset[str]
-    losing: frozenset[str]
+Annotate = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_events(
     events: Table,
     versions: DataFrame,
     tie_breaks: Sequence[Column | str],
-    annotate: Callable[[DataFrame, DataFrame], DataFrame] = lambda winners, _: winners,
+    annotate: Annotate = lambda winners, _: winners,
 ) -> Column:
-    """Insert new events and replace the stored ones that a version beats. A repeat is harmless.
+    """Insert new events and replace the stored ones that a version beats. A repeat writes nothing.
 
     Args:
         events: The stored events, partitioned by calendar fields of `event_timestamp`.
-        versions: Incoming rows with the same columns, any number per id. They are read twice.
-        tie_breaks: The latest event time wins, and then the greatest values in these columns.
-        annotate: Completes the winners, given the stored rows that they competed with.
+        versions: Incoming rows of the same edition, any number per id. They are computed once.
+        tie_breaks: The latest event time wins, then the greatest values in these columns, and
+            then the stored row.
+        annotate: Completes the incoming winners, given the stored rows that they replace.
 
     Returns:
-        A filter for the partitions in which the incoming winners now lie.
+        A filter for the partitions in which the incoming ids now lie.
     """
-    stored = events.read(versions.schema)
-    no_rivals = no_rows(events.spark, versions.schema)
-
-    def merged_with(rivals: DataFrame) -> DataFrame:
-        order = ["event_timestamp", *tie_breaks]
-        return annotate(greatest_per_key(versions.unionByName(rivals), EVENT_KEY, order), rivals)
-
-    if not events.exists():
-        events.append(merged_with(no_rivals))
+    order = ["event_timestamp", *tie_breaks]
+    arrivals = greatest_per_key(versions, EVENT_KEY, order)
+    events.recover()
+    if not any(copy.exists() for copy in events.copies()):
+        events.append(annotate(arrivals, no_rows(events.spark, versions.schema)))
         return F.lit(True)
-    stakes = _stakes(events, stored, versions)
-    if not stakes.contested:
-        events.append(merged_with(no_rivals))
-    elif stakes.gaining:
-        rivals = stored.where(events.in_partitions(stakes.contested | stakes.gaining))
-        events.rewrite(merged_with(rivals), stakes.gaining, stakes.losing)
-    return events.in_partitions(stakes.gaining)
-
-
-def _stakes(events: Table, stored: DataFrame, versions: DataFrame) -> _Stakes:
-    """Compare event times. A version that ties with the stored one is expected to replace it.
-
-    A day gains a row if it is offered more ids than turn out to be outdated. Counting these needs
-    only an inner join, so Spark can spare the stored ids their shuffle when few have arrived.
-    """
-    arrivals = summarise(versions, EVENT_KEY, new_time=F.max("event_timestamp"))
-    matches = stored.join(arrivals, EVENT_KEY)
-    outdated = F.col("new_time") < F.col("event_timestamp")
-
-    def fate(name: str, time: str) -> Column:
-        return F.struct(F.lit(name).alias("fate"), F.col(time).alias("time"))
-
-    stored_wins = F.array(fate("kept", "event_timestamp"), fate("outdated", "new_time"))
-    arrival_wins = F.array(fate("replaced", "event_timestamp"))
-    offers = arrivals.select(F.inline(F.array(fate("offered", "new_time"))))
-    verdicts = matches.select(F.inline(F.when(outdated, stored_wins).otherwise(arrival_wins)))
-    dated = offers.union(verdicts).withColumns(calendar("time", events.partition_by))
-    totals = dated.groupBy("fate", *events.partition_by).count()
-
-    tally: defaultdict[str, Counter[str]] = defaultdict(Counter)
-    for name, day, count in totals.select("fate", events.partition(), "count").collect():
-        tally[name][day] = count
-    return _Stakes(
-        contested=frozenset(tally["kept"] + tally["replaced"]),
-        gaining=frozenset(tally["offered"] - tally["outdated"]),
-        losing=frozenset(tally["replaced"]),
+    require_same_edition(events, versions.columns)
+    with snapshots(events.spark) as snapshot:
+        arrivals = snapshot(arrivals)
+        for copy in events.copies():
+            homes = _settle(copy, snapshot(contest(copy, arrivals, order)), annotate)
+    return events.in_partitions(homes)
+
+
+def require_same_edition(events: Table, columns: Iterable[str]) -> None:
+    """Refuse to mix rows with these columns into a table that was built by other rules."""
+    if events.exists() and (differing := (set(events.read().columns) ^ set(columns)) - BOOKKEEPING):
+        names = ", ".join(sorted(differing))
+        raise ValueError(f"{events.path} holds another edition, which differs in: {names}")
+
+
+def contest(events: Table, arrivals: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The arrivals and the stored rows of their ids, marked `is_stored` and `wins`."""
+    days = events.in_partitions(days_holding(events, arrivals, "event_id"))
+    rivals = events.read(arrivals.schema).where(days).join(arrivals, EVENT_KEY, "left_semi")
+    both = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
+        rivals.withColumn("is_stored", F.lit(True))
     )
+    best_first = Window.partitionBy(*EVENT_KEY).orderBy(*map(F.desc, [*order, "is_stored"]))
+    return both.withColumn("wins", F.row_number().over(best_first) == 1)
+
+
+def _settle(events: Table, ranked: DataFrame, annotate: Annotate) -> set[str]:
+    """Store the outcome of a contest, and return the partitions of all its winners."""
+    fates = ranked.select(events.partition(), "is_stored", "wins").distinct().collect()
+    winners = ranked.where("wins AND NOT is_stored").drop("is_stored", "wins")
+    beaten = ranked.where("is_stored AND NOT wins")
+    if any(is_stored != wins for _, is_stored, wins in fates):
+        events.edit(
+            {day for day, is_stored, wins in fates if is_stored and not wins},
+            lambda rows: join_keys(rows, beaten, [*EVENT_KEY, *events.partition_by], "left_anti"),
+            annotate(winners, beaten),
+        )
+    return {day for day, _, wins in fates if wins}

@@ -25,6 +25,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     )
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def read_line(spark: SparkSession, path: str) -> str:
     """The content of a one-line file without outer white space; empty if there is no file."""
     system, location = resolve(spark, path)

@@ -32,6 +32,7 @@ class Lake:
         self.json_archive = f"{self.root}/bronze/json_archive"
         self.state = f"{self.root}/state"
         self.checkpoints = f"{self.state}/checkpoints"
+        self.segments = f"{self.state}/segments"
         self.progress = Progress(spark, f"{self.state}/last_processed_date.txt")
 
     @classmethod

@@ -1,20 +1,22 @@
 """A Parquet table and the ways in which jobs write to it."""
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence, Set
 from dataclasses import dataclass
-from itertools import accumulate, product
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.session import overridden, side_by_side
+from cartlake.session import overridden, prepare
 from cartlake.sources import files
 from cartlake.sources.local import no_rows, small_frame
-from cartlake.sources.workspace import snapshots
+from cartlake.sources.workspace import own_folder, snapshots
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STAGED_SUFFIX = "_staged"
 ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -58,6 +60,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as read back."""
+        self.recover()
         self._write_first_and_copy(rows, "replace")
         return self.read(rows.schema)
 
@@ -65,26 +68,26 @@ class Table:
         """Add the rows."""
         self._change(rows, lambda copy, new: copy._write(copy._clustered(new), "append"))
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_missing(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        locate: Callable[["Table", DataFrame, str], Set[str]] | None = None,
+    ) -> None:
         """Add the rows whose key is not stored under any partition, so a rerun adds nothing.
 
-        Keys must not be null. Rows that were just deduplicated by the key are not shuffled again.
+        Keys must not be null. Stored keys are first narrowed to the arriving ones, so they need no
+        shuffle if few arrive. `locate` names the partitions worth reading for the first key column.
         """
 
         def change(copy: Table, new: DataFrame) -> None:
-            missing = new.join(copy.read(new.schema), list(key), "left_anti")
-            copy.append(missing.select(*new.columns))
-
-        self._change(rows, change)
+            stored = copy.read(new.schema)
+            if locate is not None:
+                stored = stored.where(copy.in_partitions(locate(copy, new, key[0])))
+            known = stored.select(*key).join(new, list(key), "left_semi")
+            copy.append(new.join(known, list(key), "left_anti").select(*new.columns))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and leave all others alone."""
-        if self.partition_by:
-            self._change(rows, lambda copy, new: copy._write(copy._clustered(new), "swap"))
-            return
-        # Spark clears an unpartitioned folder before it has read the rows, which may lie in it.
-        with snapshots(self.spark) as snapshot:
-            self.replace(snapshot(rows))
+        self._change(rows, change, rereads=True)
 
     def write_packed(
         self, rows: DataFrame, plan: Mapping[str, int], spread: Column, mode: WriteMode
@@ -103,14 +106,14 @@ class Table:
         lookup = small_frame(self.spark, slots, "_partition string, _start int, _files int")
         placed = rows.withColumns({"_partition": self.partition(), "_spread": spread})
         task = (F.col("_start") + F.pmod("_spread", "_files")).alias("_task")
-        # The lookup has one row per partition, so the calendar bounds its size.
-        dealt = placed.join(F.broadcast(lookup), "_partition").select(*rows.columns, task)
+        dealt = placed.join(lookup, "_partition").select(*rows.columns, task)
         self._write(dealt.repartitionById(starts[-1], "_task").drop("_task"), mode)
 
     def swap_in(self, staged: "Table", schema: StructType) -> None:
         """Replace the main copy's partitions with those of a staged table, file for file."""
-        with overridden(self.spark, ONE_TASK_PER_FILE):
-            self._write(staged.read(schema), "swap")
+        apart = prepare(self.spark.newSession())
+        with overridden(apart, ONE_TASK_PER_FILE):
+            self._write(Table(apart, staged.path).read(schema), "swap")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Make `rows` the only stored rows of their keys. Doing it again changes nothing.
@@ -120,6 +123,7 @@ class Table:
             key: The columns that identify a row. Nulls are equal.
             cleared: All keys to clear, if some of them get no new row.
         """
+        self.recover()
         if not any(copy.exists() for copy in self.copies()):
             self.append(rows)
             return
@@ -129,28 +133,55 @@ class Table:
             for copy in self.copies():
                 copy._upsert(rows, key, cleared)
 
-    def rewrite(self, rows: DataFrame, gaining: Set[str], losing: Set[str]) -> None:
-        """Replace the named partitions with the rows that fall in them, and touch no others.
+    def edit(
+        self,
+        losing: Set[str],
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+    ) -> None:
+        """Take rows out of some partitions of the main copy, and add rows to any.
+
+        Partitions that only gain rows are appended to. The others are staged in full, with all
+        their stored columns and without a shuffle, and then swapped in under a journal.
 
         Args:
-            rows: The new content, usually derived from this table.
-            gaining: Partitions that are known to get a row.
-            losing: Partitions that lose a row, and so may end up empty.
+            losing: The partitions that may lose a row.
+            keep: Picks the rows that stay from those stored in these partitions.
+            added: New rows. They are read twice, and must not be derived from this table.
         """
-        emptied = losing - gaining
-        if emptied:
-            emptied -= self.partitions_of(rows.where(self.in_partitions(emptied)))
-        content = rows.where(self.in_partitions(gaining | losing))
-        if not emptied:
-            self.replace_partitions(content)
+        main = self.copies()[0]
+        main.recover()
+        losing = {name for name in losing if files.holds_data(self.spark, f"{self.path}/{name}")}
+        if added is not None:
+            main.append(added.where(~self.in_partitions(losing)))
+        if not losing:
             return
-        # Spark swaps only the partitions that get rows, so the others are given an empty file.
-        with snapshots(self.spark) as snapshot:
-            content = snapshot(content)
-            blank = no_rows(self.spark, rows.drop(*self.partition_by).schema)
-            for copy, name in product(self.copies(), emptied):
-                blank.write.mode("overwrite").parquet(f"{copy.path}/{name}")
-            self.replace_partitions(content)
+        content = keep(self._with_all_columns(losing))
+        if added is not None:
+            joining = self._clustered(added.where(self.in_partitions(losing)))
+            content = content.unionByName(joining, allowMissingColumns=True)
+        with own_folder(self.spark, self.path + STAGED_SUFFIX) as folder:
+            Table(self.spark, folder, self.partition_by)._write(content, "append")
+            swap = [folder, sorted(losing), content.schema.jsonValue()]
+            files.write_line(self.spark, self._journal(), json.dumps(swap))
+            main.recover()
+
+    def recover(self) -> None:
+        """Complete any swap that `edit` has begun. All other changes do this first."""
+        for copy in self.copies():
+            if not (swap := files.read_line(self.spark, copy._journal())):
+                continue
+            folder, partitions, fields = json.loads(swap)
+            if not files.exists(self.spark, folder):
+                raise FileNotFoundError(f"{copy.path} cannot be recovered without {folder}")
+            content = Table(self.spark, folder).read(StructType.fromJson(fields))
+            copy._write(content, "swap" if self.partition_by else "replace")
+            # Spark swaps only the partitions that get rows, so the others are given an empty file.
+            blank = no_rows(self.spark, content.drop(*self.partition_by).schema)
+            for name in partitions:
+                if not files.exists(self.spark, f"{folder}/{name}"):
+                    blank.write.mode("overwrite").parquet(f"{copy.path}/{name}")
+            files.write_line(self.spark, copy._journal(), "")
 
     def partition(self) -> Column:
         """A row's partition, named by its folder, such as `year=2025/month=1`."""
@@ -168,23 +199,35 @@ class Table:
         """A filter that reads only the named partitions."""
         return self.partition().isin(list(names))
 
-    def _upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame) -> None:
-        stored = self.read(rows.schema)
-        key_fixes_partition = bool(self.partition_by) and set(self.partition_by) <= set(key)
-        stale = cleared if key_fixes_partition else join_keys(stored, cleared, key, "left_semi")
-        gaining, losing = side_by_side(self.spark, self.partitions_of, [rows, stale])
-        if losing:
-            kept = join_keys(stored, cleared, key, "left_anti")
-            self.rewrite(kept.unionByName(rows), gaining, losing)
-        elif gaining:
-            self.append(rows)
+    def _journal(self) -> str:
+        """Beside the table, whose own folder may be gone in the middle of a swap."""
+        parent, separator, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{separator}_{name}.journal"
 
-    def _change(self, rows: DataFrame, change: Callable[["Table", DataFrame], None]) -> None:
+    def _with_all_columns(self, partitions: Set[str]) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in partitions))
+        # From the null partition alone, Spark infers a type that it cannot write.
+        untyped = [name for name, kind in rows.dtypes if kind == "void"]
+        return rows.withColumns({name: F.col(name).cast("string") for name in untyped})
+
+    def _upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame) -> None:
+        stale = cleared
+        if not (self.partition_by and set(self.partition_by) <= set(key)):
+            stale = join_keys(self.read(rows.schema), cleared, key, "left_semi")
+        self.edit(
+            self.partitions_of(stale), lambda old: join_keys(old, cleared, key, "left_anti"), rows
+        )
+
+    def _change(
+        self, rows: DataFrame, change: Callable[["Table", DataFrame], None], rereads: bool = False
+    ) -> None:
         """Apply a change to each copy by itself, so that a rerun repairs one that fell behind."""
+        self.recover()
         copies = self.copies()
         if not any(copy.exists() for copy in copies):
             self._write_first_and_copy(rows, "append")
-        elif not self.mirrors:
+        elif not (self.mirrors or rereads):
             change(self, rows)
         else:
             with snapshots(self.spark) as snapshot:

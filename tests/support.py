@@ -6,13 +6,14 @@ import json
 import math
 import os
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -163,6 +164,21 @@ def make_unreadable(folder: str) -> None:
         Path(folder, name).write_text("not a Parquet file")
 
 
+@contextlib.contextmanager
+def stopping_at(owner: object, step: str, when=lambda *_: True) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, just before a step would run."""
+    original = getattr(owner, step)
+
+    def stop(*arguments):
+        if when(*arguments):
+            raise InterruptedError
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -1,10 +1,23 @@
 """Tables kept delivery by delivery equal a full reload at every step."""
 
+import re
+
 from cartlake.marts.hourly import BY_EVENT_MONTH, lean_hourly_metrics
 from cartlake.operators.events import lean_events
 from cartlake.operators.sessions import lean_sessions
-from cartlake.plans import deliveries
-from tests.support import assert_same, data_files, event, frame, make_unreadable, tuples, utc
+from cartlake.plans import deliveries, merge
+from cartlake.sources.table import STAGED_SUFFIX, Table
+from tests.support import (
+    assert_same,
+    data_files,
+    event,
+    frame,
+    make_unreadable,
+    physical_plan,
+    stopping_at,
+    tuples,
+    utc,
+)
 
 CUTOFFS = [utc("2024-12-01"), utc("2024-12-16")]
 RAW = [
@@ -46,13 +59,45 @@ def test_a_delivery_merged_again_finds_the_same_changes_and_spares_other_days(sp
     untouched = data_files(quiet_day)
     once = deliveries.merge_delivery(events, frame(spark, RAW[3:5]), 2)
     stored, changes = once.events.toArrow(), once.changes.toArrow()
+    written = data_files(events.path)
     again = deliveries.merge_delivery(events, frame(spark, RAW[3:5]), 2)
+    assert data_files(events.path) == written
     assert_same(again.events, stored)
     assert_same(again.changes, changes)
     assert ("emptied", False) in tuples(changes, "session_id", "is_current")
     assert data_files(quiet_day) == untouched
 
 
+def test_only_contested_ids_are_ranked_and_the_rest_is_copied_unshuffled(spark, lake, monkeypatch):
+    events, write, staged_plans = lake.silver_events, Table._write, []
+    events.append(lean_events(frame(spark, [event(f"e{n}", "2024-12-01") for n in range(50)])))
+    correction = lean_events(frame(spark, [event("e7", "2024-12-01T10:00:00")]))
+    ranked = merge.contest(events, correction, ["event_timestamp"])
+    assert tuples(ranked, "event_id", "is_stored", "wins") == [("e7", 0, 1), ("e7", 1, 0)]
+
+    def watch(table, rows, mode):
+        if STAGED_SUFFIX in table.path:
+            staged_plans.append(physical_plan(rows))
+        write(table, rows, mode)
+
+    monkeypatch.setattr(Table, "_write", watch)
+    merge.merge_events(events, correction, [])
+    (plan,) = staged_plans
+    assert not re.search("Window|ENSURE_REQUIREMENTS", plan)
+    assert events.count() == 50
+
+
+def test_a_merge_that_stops_before_its_swap_is_completed_by_the_next(spark, lake):
+    events, second = lake.silver_events, frame(spark, RAW[3:5])
+    deliveries.merge_delivery(events, frame(spark, RAW[:3]), 1)
+    with stopping_at(Table, "_write", lambda table, rows, mode: STAGED_SUFFIX in table.path):
+        deliveries.merge_delivery(events, second, 2)
+    merged = deliveries.merge_delivery(events, second, 2)
+    moved = merged.events.where("event_id = 'moved'")
+    assert tuples(moved, "month", "first_delivery", "winning_delivery") == [(12, 1, 2)]
+    assert ("emptied", False) in tuples(merged.changes, "session_id", "is_current")
+
+
 def test_sessions_are_refreshed_from_their_own_days_alone(spark, lake):
     stretched = [event("reset clock", "1970-01-01"), event("middle", "2024-10-01"), RAW[0], RAW[2]]
     first = deliveries.merge_delivery(lake.silver_events, frame(spark, stretched), 1)

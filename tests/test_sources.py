@@ -1,5 +1,6 @@
 """Tables, files, topics, job state and the shared folder."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from cartlake.sources.local import small_frame
 from cartlake.sources.table import Table
 from cartlake.sources.topics import KafkaTopic, from_kafka
 from tests.awkward_rows import TRICKY_TEXT
-from tests.support import assert_same, data_files, event, frame, naive, tuples, utc
+from tests.support import assert_same, data_files, event, frame, naive, stopping_at, tuples, utc
 
 
 @pytest.fixture
@@ -62,6 +63,22 @@ def test_upsert_moves_rows_and_spares_other_partitions(table, rows):
     assert data_files(f"{table.path}/day=9") == untouched
 
 
+def test_a_swap_that_was_cut_short_is_completed_before_the_next_change(table, rows):
+    table.replace(rows(("a", 1, 1), ("bystander", 1, 1), ("b", 1, 2)))
+    with stopping_at(Table, "_write", lambda table, rows, mode: mode == "swap"):
+        table.upsert(rows(("a", 2, 1), ("b", 2, 1)), ["key"])
+    shutil.rmtree(table.path)
+    table.append(rows(("c", 1, 1)))
+    assert tuples(table.read()) == [("a", 2, 1), ("b", 2, 1), ("bystander", 1, 1), ("c", 1, 1)]
+
+
+def test_a_rewritten_partition_keeps_columns_that_the_writer_does_not_know(table, rows):
+    table.replace(rows(("a", 1, 1)))
+    table.append(rows(("b", 1, 1)).withColumn("note", F.lit("kept")))
+    table.upsert(rows(("a", 2, 1)), ["key"])
+    assert tuples(table.read(), "key", "value", "note") == [("a", 2, None), ("b", 1, "kept")]
+
+
 def test_upsert_of_an_unpartitioned_table_keeps_the_other_rows(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "flat"))
     table.replace(rows(("a", 1, 1), ("b", 1, 1)))
