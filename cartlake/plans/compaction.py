@@ -2,14 +2,18 @@
 
 import logging
 import math
+from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.functions.measures import row_hash, summarise
 from cartlake.functions.times import time_of
 from cartlake.plans.periods import Period
+from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.table import Table
 from cartlake.sources.workspace import own_folder
@@ -20,12 +24,13 @@ TARGET_FILES = 16
 WHOLE_TABLE_TARGET_FILES = 8
 FILE_BYTES = 128 * 1024 * 1024
 STAGING_SUFFIX = "_compacted_tmp"
+COPY_SUFFIX = "_compacting"
 # Names the verified copy while it is being swapped in, and is blank at all other times.
 JOURNAL = "_compaction"
 
 
 class CompactionError(RuntimeError):
-    """The table cannot be compacted safely. It has been left as it was."""
+    """The table cannot be compacted safely. No row has been lost."""
 
 
 def recent_days(today: date, days_back: int = 1) -> Period:
@@ -39,7 +44,10 @@ def staging_table(table: Table) -> Table:
 
 
 def compact_to_staging(
-    table: Table, period: Period, target_files: int = TARGET_FILES, file_bytes: int = FILE_BYTES
+    table: Table,
+    period: Period,
+    target_files: int | None = TARGET_FILES,
+    file_bytes: int = FILE_BYTES,
 ) -> bool:
     """Copy a period into the staging table for review. Returns whether it had any rows."""
     if not table.exists():
@@ -54,18 +62,22 @@ def compact_to_staging(
 
 
 def compact_in_place(
-    table: Table, period: Period, target_files: int = TARGET_FILES, file_bytes: int = FILE_BYTES
+    table: Table,
+    period: Period,
+    target_files: int | None = TARGET_FILES,
+    file_bytes: int = FILE_BYTES,
 ) -> list[str]:
     """Rewrite the days of a period at their own place, and return their partitions.
 
-    The old files stay until a complete copy has been checked against them. If the job stops while
-    days are being swapped, the next run first restores any missing rows from that copy. Pause
-    other writers meanwhile: rows that arrive before the check make it fail, and later ones could
-    be overwritten.
+    A day gets a file and a task per `file_bytes`, but at most `target_files` unless that is `None`.
+    The old files stay until a complete copy has been checked against them, and that copy until the
+    swapped days have been checked too. If the job stops in between, the next run first restores any
+    missing rows. Pause other writers meanwhile: rows that arrive before the first check make it
+    fail, and later ones could be overwritten.
     """
     if files.exists(table.spark, f"{table.path}/_spark_metadata"):
         raise CompactionError(f"{table.path} belongs to a file sink, whose log lists the old files")
-    _recover(table)
+    recover(table)
     if not table.exists():
         return []
     rows = _read(table, period)
@@ -74,19 +86,21 @@ def compact_in_place(
         return []
 
     journal = f"{table.path}/{JOURNAL}"
-    with own_folder(table.spark, f"{table.path.rstrip('/')}_compacting") as folder:
+    with own_folder(table.spark, table.path.rstrip("/") + COPY_SUFFIX) as folder:
         copy = Table(table.spark, folder, table.partition_by)
         copy.write_packed(rows, plan, _place(), "append")
-        as_of_now = table.read(rows.schema).where(table.in_partitions(plan))
-        _verify(table, copy.read(rows.schema), as_of_now)
+        checksums = partial(_checksums, schema=rows.schema, partitions=plan)
+        expected, copied = side_by_side(table.spark, checksums, [table, copy])
+        _verify(copied, expected)
         files.write_line(table.spark, journal, folder)
         table.swap_in(copy, rows.schema)
+        _verify(checksums(table), expected)
         files.write_line(table.spark, journal, "")
     log.info("Compacted %d days of %s into %d files", len(plan), table.path, sum(plan.values()))
     return list(plan)
 
 
-def compact_whole(table: Table, target_files: int = WHOLE_TABLE_TARGET_FILES) -> list[str]:
+def compact_whole(table: Table, target_files: int | None = WHOLE_TABLE_TARGET_FILES) -> list[str]:
     """Rewrite every day in place, and also the rows without a readable time."""
     return compact_in_place(table, Period(), target_files)
 
@@ -99,15 +113,15 @@ def _read(table: Table, period: Period) -> DataFrame:
 
 
 def _plan_files(
-    target: Table, rows: DataFrame, target_files: int, file_bytes: int
+    target: Table, rows: DataFrame, target_files: int | None, file_bytes: int
 ) -> dict[str, int]:
     """Per partition, the files that its size calls for: never more than the target or than now."""
-    if target_files < 1:
+    if target_files is not None and target_files < 1:
         raise ValueError("target_files must be at least 1")
     first_rows = rows.where(F.col("_metadata.row_index") == 0)
     sizes = first_rows.groupBy(target.partition()).agg(F.count("*"), F.sum("_metadata.file_size"))
     return {
-        name: min(target_files, count, math.ceil(size / file_bytes))
+        name: min(target_files or count, count, math.ceil(size / file_bytes))
         for name, count, size in sizes.collect()
     }
 
@@ -117,27 +131,24 @@ def _place() -> Column:
     return F.hash("_metadata.file_name", "_metadata.row_index")
 
 
-def _verify(table: Table, copy: DataFrame, source: DataFrame) -> None:
-    """Check that the rows and row hashes of copy and source cancel out in every partition."""
+def _checksums(table: Table, schema: StructType, partitions: Collection[str]) -> set[Row]:
+    """Per partition, the number of rows and two checksums of them."""
+    hashed = row_hash(schema.names)
+    rows = table.read(schema).where(table.in_partitions(partitions)).withColumn("_hash", hashed)
+    # Parity is blind to pairs of equal rows. Summing 24 bits sees them and cannot overflow.
+    sums = F.struct(F.count("*"), F.bit_xor("_hash"), F.sum(F.shiftright("_hash", 40)))
+    checked = summarise(rows, table.partition_by, sums=sums)
+    return set(checked.select(table.partition(), "sums").collect())
 
-    def hashed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.withColumns({"_sign": F.lit(sign), "_hash": row_hash(rows.columns)})
 
-    balances = summarise(
-        hashed(copy, 1).union(hashed(source, -1)),
-        table.partition_by,
-        rows=F.sum("_sign"),
-        parity=F.bit_xor("_hash"),
-        # Parity is blind to pairs of equal rows. Summing 24 bits sees them and cannot overflow.
-        checksum=F.sum(F.shiftright("_hash", 40) * F.col("_sign")),
-    )
-    unbalanced = balances.where("rows != 0 OR parity != 0 OR checksum != 0")
-    if differing := sorted(table.partitions_of(unbalanced)):
+def _verify(found: set[Row], expected: set[Row]) -> None:
+    if differing := sorted({partition for partition, _ in found ^ expected}):
         raise CompactionError(f"The copy differs from the source in {', '.join(differing)}")
 
 
-def _recover(table: Table) -> None:
+def recover(table: Table) -> None:
     """Put back the rows that an interrupted swap lost. Rows that arrived since are kept."""
+    table.recover()
     journal = f"{table.path}/{JOURNAL}"
     folder = files.read_line(table.spark, journal)
     if folder:

@@ -59,6 +59,23 @@ def test_a_large_day_gets_as_many_files_as_the_target_allows(table):
     assert len(data_files(f"{table.path}/{NEW_YEAR}")) == 2
 
 
+def test_without_a_target_only_the_size_decides(table):
+    compaction.compact_in_place(table, RECENT, target_files=None, file_bytes=1)
+    assert len(data_files(f"{table.path}/year=2025") | data_files(f"{table.path}/year=2031")) > 4
+
+
+def test_a_swap_that_damages_rows_is_noticed_and_repaired(table, monkeypatch):
+    def swap_in_part(self, staged, schema):
+        self._write(staged.read(schema).where("event_id != 'e1'"), "swap")
+
+    rows = table.read().toArrow()
+    with monkeypatch.context() as patch, pytest.raises(compaction.CompactionError):
+        patch.setattr(Table, "swap_in", swap_in_part)
+        compaction.compact_in_place(table, RECENT)
+    compaction.recover(table)
+    assert_same(table.read(), rows)
+
+
 def test_compacting_the_whole_table_twice_keeps_its_rows(table):
     rows = table.read().toArrow()
     for _ in range(2):
