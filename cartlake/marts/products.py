@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.measures import count_action, summarise
 from cartlake.functions.numbers import percentage, weighted_sum
+from cartlake.functions.times import BY_DAY
 from cartlake.operators.top import top
 
 # A product as it was shown, so a renamed product has several rows.
@@ -26,6 +27,28 @@ def lean_product_analytics(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_product_audience(events: DataFrame) -> DataFrame:
+    """Per day, product and user, all that `lean_product_analytics` needs to know of the events."""
+    return summarise(
+        events.dropna(subset="product_id"),
+        (*SHOWN_PRODUCT, "user_id", *BY_DAY),
+        interactions=F.count("*"),
+        prices=F.count("price"),
+        price_sum=F.sum("price"),
+    )
+
+
+def lean_products_from_days(audience: DataFrame) -> DataFrame:
+    """`lean_product_analytics`, from the `daily_product_audience` instead of the events."""
+    return summarise(
+        audience,
+        SHOWN_PRODUCT,
+        interactions=F.sum("interactions"),
+        unique_users=F.count_distinct("user_id"),
+        avg_price=F.try_divide(F.sum("price_sum"), F.sum("prices")),
+    )
+
+
 def wide_product_analytics(events: DataFrame) -> DataFrame:
     """Funnel counts, prices, rates and an interest score per product."""
     products = summarise(

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import total
-from cartlake.schemas import DOUBLE, LONG, record
+from cartlake.functions.measures import summarise, total
+from cartlake.schemas import DOUBLE, LONG, TEXT, record
 from cartlake.sources.lake import Lake
 from cartlake.sources.table import Table
 
@@ -41,27 +41,65 @@ BATCH_DATASETS: Datasets = {
     ("gold", "product_analytics"): "total_interactions",
     ("gold", "user_segments"): "total_events",
 }
+BRONZE_EVENTS: Datasets = {("bronze", "events"): "1"}
+BRONZE_ORDERS: Datasets = {("bronze", "orders"): None}
+
+# Further things to count: per dataset, an SQL aggregate over its rows.
+Measure = Mapping[str, str]
+
+LEAN_USERS: Measure = {
+    **dict.fromkeys(("events", "orders", "sessions", "user_activity"), "count(DISTINCT user_id)"),
+    **dict.fromkeys(("hourly_metrics", "product_analytics"), "sum(unique_users)"),
+}
+WIDE_PURCHASES: Measure = {
+    **{dataset: "sum(purchases)" for _, dataset in WIDE_DATASETS},
+    **dict.fromkeys(("hourly_metrics", "user_activity"), "sum(purchase_events)"),
+    "events": "count_if(action = 'purchase')",
+    "session_analytics": "sum(total_purchases)",
+}
+WIDE_SESSIONS: Measure = {
+    **{dataset: "sum(total_sessions)" for _, dataset in WIDE_DATASETS},
+    **dict.fromkeys(("events", "sessions"), "count(DISTINCT session_id)"),
+    **dict.fromkeys(("hourly_metrics", "product_analytics"), "sum(unique_sessions)"),
+    "conversion_funnel": "sum(sessions)",
+}
+_COUNTS = (
+    "events total_events interactions total_interactions unique_users sessions total_sessions"
+    " unique_sessions purchases total_purchases purchase_events"
+)
 _COUNTED_COLUMNS = record(
-    total_events=LONG,
-    events=LONG,
-    interactions=LONG,
-    total_interactions=LONG,
-    sessions=LONG,
+    **dict.fromkeys(_COUNTS.split(), LONG),
+    **dict.fromkeys(("user_id", "session_id", "action"), TEXT),
     avg_events_per_session=DOUBLE,
 )
 
 
-def audit(lake: Lake, datasets: Datasets, root: str | None = None) -> DataFrame:
-    """`layer`, `dataset`, `row_count` and `event_count` as stored under one of the lake's roots."""
+def audit(
+    lake: Lake, datasets: Datasets, root: str | None = None, **measures: Measure
+) -> DataFrame:
+    """`layer`, `dataset`, `row_count` and `event_count` as stored under one of the lake's roots.
+
+    Each further measure adds a column, which is null for the datasets that it does not name.
+    """
 
     def counted(layer: str, dataset: str, events_per_row: str | None) -> DataFrame:
         rows = Table(lake.spark, f"{root or lake.root}/{layer}/{dataset}").read(_COUNTED_COLUMNS)
-        events = F.lit(None) if events_per_row is None else total(F.expr(events_per_row))
-        return rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(dataset).alias("dataset"),
-            F.count("*").alias("row_count"),
-            events.cast("long").alias("event_count"),
+        counts = {"event_count": total(F.expr(events_per_row)) if events_per_row else F.lit(None)}
+        for name, measure in measures.items():
+            applies = dataset in measure
+            counts[name] = F.zeroifnull(F.expr(measure[dataset])) if applies else F.lit(None)
+        return summarise(
+            rows,
+            [],
+            layer=F.lit(layer),
+            dataset=F.lit(dataset),
+            row_count=F.count("*"),
+            **{name: count.cast("long") for name, count in counts.items()},
         )
 
     return reduce(DataFrame.union, (counted(*name, events) for name, events in datasets.items()))
+
+
+def as_of_now(counts: DataFrame) -> DataFrame:
+    """Take an audit's few rows at once, before the next job changes the tables."""
+    return counts.sparkSession.createDataFrame(counts.toArrow())

@@ -4,12 +4,15 @@ import logging
 import time
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from cartlake.functions.times import BY_DAY, calendar
+from cartlake.marts import conversion, hourly, products
 from cartlake.plans import bronze
 from cartlake.plans.audit import BATCH_DATASETS, audit
 from cartlake.plans.gold import (
@@ -19,6 +22,7 @@ from cartlake.plans.gold import (
     Mart,
     MartInputs,
     find_silver,
+    publish,
     publish_all,
     report,
 )
@@ -27,6 +31,7 @@ from cartlake.plans.silver import BATCH, LEAN, WIDE, SilverLoad
 from cartlake.schemas import SESSION_EVENT
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
+from cartlake.sources.summaries import id_index, summary_of
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +42,7 @@ BRONZE_PREVIEW_ROWS = 10
 def run_lean(
     lake: Lake, bronze_format: str = "parquet", settings: LoadSettings = INCREMENTAL_LOAD
 ) -> bool:
-    """Load new Bronze rows into lean Silver, and replace its four marts from all of Silver.
+    """Load new Bronze rows into lean Silver, and bring its four marts up to date.
 
     Returns whether there was anything to load. If not, nothing is written.
     """
@@ -49,11 +54,36 @@ def run_lean(
         load.store_events()
         load.store_sessions()
     with _timed("gold"):
-        publish_all(lake, LEAN_MARTS.values(), MartInputs(load.all_events(), load.all_sessions()))
+        publish_lean(lake, load.all_events(), load.all_sessions())
     load.save_progress()
     return True
 
 
+def publish_lean(lake: Lake, events: DataFrame, sessions: DataFrame) -> None:
+    """Replace the four lean marts, reading the events of changed days only.
+
+    Hours and products come from stored daily summaries, and users and months from the sessions.
+    The id index is brought up to date meanwhile, so that the next load finds it ready.
+    """
+
+    def hours_by_day(days: DataFrame) -> DataFrame:
+        return hourly.lean_hourly_metrics(days).withColumns(calendar("event_date", BY_DAY))
+
+    daily = partial(summary_of, lake.silver_events, events)
+    from_summaries = {
+        "hourly_metrics": lambda _: daily("hours", hours_by_day).drop(*BY_DAY),
+        "product_analytics": lambda _: products.lean_products_from_days(
+            daily("product_audience", products.daily_product_audience)
+        ),
+    }
+    marts = (
+        replace(mart, build=from_summaries.get(name, mart.build))
+        for name, mart in LEAN_MARTS.items()
+    )
+    jobs = [partial(publish, lake, mart, MartInputs(events, sessions)) for mart in marts]
+    side_by_side(lake.spark, lambda job: job(), [*jobs, partial(id_index, lake.silver_events)])
+
+
 def run_wide(
     lake: Lake,
     bronze_format: str = "parquet",
@@ -62,10 +92,11 @@ def run_wide(
 ) -> bool:
     """Load Bronze rows into wide Silver and build its seven marts, under all of the lake's roots.
 
-    An incremental run appends the marts of its own days, marked with `increment_start`, so its
-    cost follows the increment and not the history. If Silver already holds some of those days, as
-    after a crash, a reset or a full load, the marts are replaced from all of Silver instead, so no
-    day is counted twice. Returns whether there was anything to load.
+    An incremental run appends to the six event marts the rows of just the events that it added,
+    under its `increment_no`. So a key may repeat, and distinct counts and RFM scores hold within
+    one increment. With `settings.replace`, and in any other mode, they are rebuilt from all of
+    Silver. The session mart always describes all stored sessions; only its changed months are
+    recomputed. Returns whether there was anything to load.
     """
     raw = bronze.read_events(lake, bronze_format)
     load = SilverLoad(lake, raw, WIDE, settings)
@@ -73,21 +104,28 @@ def run_wide(
         log.info("Bronze has nothing new")
         return False
     raw.show(BRONZE_PREVIEW_ROWS)
-    only_new_days = load.mode == "incremental" and load.events().isEmpty()
     with _timed("silver"):
         load.store_events()
         load.store_sessions()
         load.report()
 
-    events, sessions, start = load.all_events(), load.all_sessions(), None
-    if only_new_days:
-        start = load.period.start.date()
-        events, sessions = load.events(), sessions.where(sessions["session_date"] >= start)
+    appends = load.mode == "incremental" and not settings.replace
     inputs = MartInputs(
-        events, sessions, today=settings.today(), best_is_four=best_is_four, increment_start=start
+        load.added() if appends else load.all_events(),
+        load.all_sessions(),
+        today=settings.today(),
+        best_is_four=best_is_four,
+        increment=load.increment if appends else None,
     )
+
+    def session_days(given: MartInputs) -> DataFrame:
+        summarise = conversion.wide_session_analytics
+        return summary_of(lake.silver_sessions, given.sessions, "days", summarise)
+
+    session_mart = replace(WIDE_MARTS["session_analytics"], build=session_days)
+    marts = WIDE_MARTS | {session_mart.name: session_mart}
     with _timed("gold"):
-        stored = publish_all(lake, WIDE_MARTS.values(), inputs)
+        stored = publish_all(lake, marts.values(), inputs)
         side_by_side(lake.spark, lambda name: report(WIDE_MARTS[name], stored[name]), stored)
     load.save_progress()
     return True

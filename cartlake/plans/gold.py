@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import BY_MONTH, as_utc
 from cartlake.marts import audience, conversion, hourly, products, rfm, users
 from cartlake.marts.hourly import BY_EVENT_MONTH
+from cartlake.operators.events import INCREMENT
 from cartlake.operators.sessions import lean_sessions
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
@@ -18,7 +19,7 @@ from cartlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
-STAMPS = ("generated_at", "increment_start")
+STAMPS = ("generated_at", INCREMENT)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class MartInputs:
         profiles: The user dimension, optional for the batch segments.
         today: The date that recency is measured from.
         best_is_four: The direction of RFM scores; see `marts.rfm`.
-        increment_start: The first day of the inputs if they are only an increment of Silver.
+        increment: The number of the increment, if the events are only those that it added.
     """
 
     events: DataFrame
@@ -41,7 +42,7 @@ class MartInputs:
     profiles: DataFrame | None = None
     today: date = field(default_factory=lambda: as_utc().date())
     best_is_four: bool = True
-    increment_start: date | None = None
+    increment: int | None = None
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,6 @@ class Mart:
         partition_by: The partition columns.
         needs_sessions: Whether `build` reads the Silver sessions.
         stamped: Whether stored rows say when they were generated and which increment they cover.
-            Increments can be appended to such a mart; any other is always replaced.
         preview: The rows to show whenever the mart is published.
         summary: A short report on the mart, for the end of a whole job.
     """
@@ -169,13 +169,18 @@ BATCH_MARTS = _by_name(
 
 
 def publish(lake: Lake, mart: Mart, inputs: MartInputs) -> DataFrame:
-    """Build a mart, store it under every root and return it as read back, without its stamps."""
+    """Build a mart, store it under every root and return it as read back, without its stamps.
+
+    The rows of an increment are appended to a stamped event mart, in place of those of any earlier
+    attempt at it. All else is replaced, since an increment may change earlier sessions.
+    """
     table, rows = lake.gold(mart.name, mart.partition_by), mart.build(inputs)
+    increment = inputs.increment if mart.stamped and not mart.needs_sessions else None
     if mart.stamped:
-        stamps = F.current_timestamp(), F.lit(inputs.increment_start).cast("date")
+        stamps = F.current_timestamp(), F.lit(increment).cast("int")
         rows = rows.withColumns(dict(zip(STAMPS, stamps)))
-    if mart.stamped and inputs.increment_start is not None:
-        table.append(rows)
+    if increment is not None:
+        table.upsert(rows, [INCREMENT])
         stored = table.read(rows.schema).drop(*STAMPS)
     else:
         stored = table.replace(rows).drop(*STAMPS)

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import BY_DAY, as_utc, partition_date, time_of
@@ -35,15 +35,20 @@ class Period:
 
     def of(self, events: DataFrame) -> DataFrame:
         """The events in the period. Of a table partitioned by day, only those days are read."""
+        return events.where(self.covers(events))
+
+    def covers(self, events: DataFrame) -> Column:
+        """Whether a row of the events lies in the period."""
         event_time = time_of(events, "event_timestamp")
         day = partition_date() if set(BY_DAY) <= set(events.columns) else F.to_date(event_time)
+        inside = F.lit(True)
         if self.start is not None:
-            events = events.where(day >= F.lit(self.start.date()))
+            inside &= day >= F.lit(self.start.date())
             if self.start.time() != time.min:
-                events = events.where(event_time >= F.lit(self.start))
+                inside &= event_time >= F.lit(self.start)
         if self.last_day is not None:
-            events = events.where(day <= F.lit(self.last_day))
-        return events
+            inside &= day <= F.lit(self.last_day)
+        return inside
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,8 @@ class LoadSettings:
         lookback_days: Loaded days that `incremental` reads again, to pick up late events.
         cap_progress: Never save a day that has not ended as progress. Without it, one event from
             a clock that runs years ahead makes later incremental loads skip everything.
+        replace: Replace what Silver holds for the period and rebuild the marts, instead of
+            appending to both. `today` and `full` always do.
     """
 
     mode: str = "incremental"
@@ -65,6 +72,7 @@ class LoadSettings:
     hours_back: int = 1
     lookback_days: int = 0
     cap_progress: bool = False
+    replace: bool = False
 
     def today(self) -> date:
         """The current UTC date."""

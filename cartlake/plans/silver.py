@@ -10,18 +10,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import day_number, partition_date
 from cartlake.operators import events, sessions, validation
 from cartlake.operators.decoding import decode_loose_events
+from cartlake.operators.events import INCREMENT, PROCESSING_TIME
 from cartlake.operators.validation import Validation, with_event_time
+from cartlake.plans.merge import require_same_edition
 from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings
+from cartlake.sources import files
 from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows, small_frame
+from cartlake.sources.summaries import days_holding
 from cartlake.sources.table import Table, join_keys
+from cartlake.sources.workspace import snapshots
 
 log = logging.getLogger(__name__)
 
-PROCESSING_TIME = "processing_timestamp"
+STAMPS = (PROCESSING_TIME, INCREMENT)
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,8 @@ class SilverLoad:
     """One run of the Silver loader.
 
     Every step can be repeated without adding rows, and progress is saved last. So a run that
-    fails at any step is simply started again.
+    fails at any step is simply started again. Stored events carry the number of their
+    `increment`, which moves on only when a run ends, so a repeated run still knows what it added.
     """
 
     def __init__(
@@ -97,7 +102,12 @@ class SilverLoad:
         self.progress_before = lake.progress.read()
         self.mode, self.period = settings.resolve(self.progress_before)
         self._raw = self.period.of(bronze)
-        self._built = edition.events(self._raw).withColumn(PROCESSING_TIME, F.current_timestamp())
+        self._counter = f"{lake.state}/last_increment.txt"
+        self.increment = int(files.read_line(lake.spark, self._counter) or 0) + 1
+        stamps = F.current_timestamp(), F.lit(self.increment)
+        self._built = edition.events(self._raw).withColumns(dict(zip(STAMPS, stamps)))
+        # Sessions that have lost an event, noted before they do and until they are recomputed.
+        self._bereft = Table(lake.spark, f"{lake.state}/sessions_to_recompute")
 
     @cached_property
     def has_input(self) -> bool:
@@ -116,27 +126,44 @@ class SilverLoad:
         return self
 
     def store_events(self) -> None:
-        """Replace the table (`full`) or the day (`today`), else append the events it lacks."""
+        """Replace the table or the period, or else append the events that the table lacks."""
         table = self.lake.silver_events
-        if self.mode == "full":
+        if self._replaces_everything:
             table.replace(self._built)
-        elif self.mode == "today":
-            table.replace_partitions(self._built)
+            return
+        require_same_edition(table, self._built.columns)
+        if self._replaces_period:
+            with snapshots(table.spark) as snapshot:
+                built = snapshot(self._built)
+                for copy in table.copies():
+                    self._replace_period(copy, built)
         else:
-            table.append_missing(self._built, self.edition.event_key)
+            table.append_missing(self._built, self.edition.event_key, days_holding)
 
     def store_sessions(self) -> None:
-        """Append new sessions, and recompute those that continue from an earlier load."""
-        table = self.lake.silver_sessions
-        if self.mode == "full":
-            table.replace(self.edition.sessions(self.all_events()))
-        elif not any(copy.exists() for copy in table.copies()):
-            table.append(self.edition.sessions(self.all_events()))
-        else:
-            table.upsert(self._touched_sessions(), self.edition.session_key)
+        """Append new sessions, and recompute those that have gained or lost an event."""
+        table, key = self.lake.silver_sessions, self.edition.session_key
+        table.recover()
+        stored = self.all_events()
+        if self._replaces_everything:
+            table.replace(self.edition.sessions(stored))
+            return
+        if not any(copy.exists() for copy in table.copies()):
+            table.append(self.edition.sessions(stored))
+            return
+        with snapshots(table.spark) as snapshot:
+            in_period = self.period.of(stored).select(*key)
+            touched = snapshot(in_period.union(self._bereft.read(in_period.schema)).distinct())
+            days = days_holding(self.lake.silver_events, touched, "session_id")
+            nearby = stored.where(self.lake.silver_events.in_partitions(days))
+            renewed = self.edition.sessions(join_keys(nearby, touched, key, "left_semi"))
+            table.upsert(renewed, key, touched)
 
     def save_progress(self) -> None:
-        """Record the greatest loaded date. A full load leaves progress alone."""
+        """End the increment and record the greatest loaded date, which a full load leaves alone."""
+        if self._bereft.exists():
+            self._bereft.replace(self._built.select(*self.edition.session_key).limit(0))
+        files.write_line(self.lake.spark, self._counter, str(self.increment))
         if self.mode == "full":
             return
         _, latest = self._extent
@@ -147,8 +174,8 @@ class SilverLoad:
         self.lake.progress.save(latest)
 
     def all_events(self) -> DataFrame:
-        """The whole stored event table, without the processing stamp."""
-        return self.lake.silver_events.read(self._built.schema).drop(PROCESSING_TIME)
+        """The whole stored event table, without its stamps."""
+        return self.lake.silver_events.read(self._built.schema).drop(*STAMPS)
 
     def all_sessions(self) -> DataFrame:
         """The whole stored session table."""
@@ -157,9 +184,11 @@ class SilverLoad:
 
     def events(self) -> DataFrame:
         """The stored events of this run's period."""
-        if not self.has_input:
-            return no_rows(self.lake.spark, self._built.schema).drop(PROCESSING_TIME)
-        return self.period.of(self.all_events())
+        return self._stored_period().drop(*STAMPS)
+
+    def added(self) -> DataFrame:
+        """The events that this run has stored, in this attempt or in one that failed."""
+        return self._stored_period().where(F.col(INCREMENT) == self.increment).drop(*STAMPS)
 
     def report(self) -> LoadStatistics:
         """Count and log the finished run.
@@ -183,15 +212,36 @@ class SilverLoad:
         log.info("Loaded Silver in %s mode: %s", self.mode, statistics)
         return statistics
 
-    def _touched_sessions(self) -> DataFrame:
-        """The whole sessions of this run's events. No day before the oldest one's start is read."""
-        key = self.edition.session_key
-        touched = self.events().select(*key).distinct()
-        continued = join_keys(self.all_sessions(), touched, key, "left_semi")
-        oldest_start = F.least(F.min("session_start"), F.lit(self.period.start))
-        (first_day,) = continued.agg(day_number(oldest_start)).first()
-        recent = self.all_events().where(day_number(partition_date()) >= first_day)
-        return join_keys(self.edition.sessions(recent), touched, key, "left_semi")
+    def _stored_period(self) -> DataFrame:
+        if not self.has_input:
+            return no_rows(self.lake.spark, self._built.schema)
+        return self.period.of(self.lake.silver_events.read(self._built.schema))
+
+    def _replace_period(self, table: Table, built: DataFrame) -> None:
+        """Make these the period's only events, and take their other versions off other days."""
+        key, stored = self.edition.event_key, table.read(built.schema)
+        outside = ~self.period.covers(stored)
+        suspects = stored.where(outside & table.in_partitions(days_holding(table, built, key[0])))
+        stale = self.period.of(stored).union(join_keys(suspects, built, key, "left_semi"))
+        self._bereft.append(stale.select(*self.edition.session_key).distinct())
+        table.edit(
+            table.partitions_of(stale),
+            lambda rows: join_keys(rows.where(outside), built, key, "left_anti"),
+            built,
+        )
+
+    @property
+    def _replaces_period(self) -> bool:
+        return self.mode == "today" or self.settings.replace
+
+    @cached_property
+    def _replaces_everything(self) -> bool:
+        """Whether no stored event can outlast this run, so that none has to be looked at."""
+        self.lake.silver_events.recover()
+        if self.mode == "full" or not self._replaces_period:
+            return self.mode == "full"
+        stored = self.all_events()
+        return stored.where(~self.period.covers(stored)).isEmpty()
 
     @cached_property
     def _extent(self) -> tuple[int, date | None]:

@@ -26,26 +26,17 @@ def load_new_days(
     loaded_through: date = LOADED_THROUGH,
     settings: LoadSettings = INCREMENTAL_LOAD,
 ) -> DataFrame:
-    """Land the raw events in Bronze, and append the days after `loaded_through` to lean Silver."""
+    """Land the raw events in Bronze, append the new days to lean Silver and return what it added.
+
+    `loaded_through` is the progress of a lake that has none yet.
+    """
     lake = Lake.at(spark, lake_root)
     landed = bronze.land(lake.bronze_events, raw_table(spark, source_dir, "user_events"))
-    lake.progress.save(loaded_through)
+    if lake.progress.read() is None:
+        lake.progress.save(loaded_through)
     return _loaded(SilverLoad(lake, landed, LEAN, settings), LEAN_DIGEST)
 
 
-def load_with_lookback(
-    spark: SparkSession,
-    source_dir: str,
-    lake_root: str | None = None,
-    loaded_through: date = LOADED_THROUGH,
-    now: datetime = NOW,
-    lookback_days: int = 3,
-) -> DataFrame:
-    """Like `load_new_days`, but rereading recent days and saving only ended days as progress."""
-    settings = LoadSettings("incremental", now, lookback_days=lookback_days, cap_progress=True)
-    return load_new_days(spark, source_dir, lake_root, loaded_through, settings)
-
-
 def load_today(
     spark: SparkSession, source_dir: str, lake_root: str | None = None, now: datetime = NOW
 ) -> DataFrame:
@@ -110,7 +101,7 @@ def refresh_hourly_metrics(
 def _loaded(load: SilverLoad, columns: Sequence[str]) -> DataFrame:
     load.run(with_sessions=False)
     progress = F.lit(load.lake.progress.read()).cast("date")
-    return load.events().select(*columns, progress.alias("saved_progress"))
+    return load.added().select(*columns, progress.alias("saved_progress"))
 
 
 def _indexed(

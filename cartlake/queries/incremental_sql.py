@@ -21,12 +21,6 @@ SELECT {_IDENTITY}, action, event_date, {_PROGRESS}
 FROM ({lean_events_where("t::DATE > DATE '2024-12-15'")})
 """
 
-DAYS_WITH_LOOKBACK = f"""
-SELECT {_IDENTITY}, action, event_date,
-    least(max(event_date) OVER (), DATE '2025-01-01') AS saved_progress
-FROM ({lean_events_where("t::DATE > DATE '2024-12-12'")})
-"""
-
 TODAYS_EVENTS = f"""
 SELECT {_WIDE_DIGEST} FROM ({wide_events_where("t::DATE = DATE '2025-01-02'")})
 """

@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.plans.periods import INCREMENTAL_LOAD, LoadSettings, Period
 from cartlake.plans.silver import LEAN, WIDE, SilverLoad, clean_json_files
+from cartlake.queries.incremental import load_new_days
 from cartlake.queries.silver import run_statistics
 from tests.support import (
     assert_same,
@@ -108,6 +109,27 @@ def test_refreshing_today_replaces_that_day_only(spark, lake):
     assert stored == [("last year", 23), ("this morning", 9)]
 
 
+def test_an_event_corrected_to_today_leaves_its_old_day_and_session(spark, mirrored_lake):
+    lake, today = mirrored_lake, LoadSettings("today", NOW)
+    stays, moved = event("stays", "2025-01-01"), event("moved", "2025-01-02", session_id="right")
+    wrong = [event("moved", "2025-01-01"), event("withdrawn", "2025-01-02", session_id="gone")]
+    SilverLoad(lake, frame(spark, [stays, *wrong]), LEAN).run()
+    SilverLoad(lake, frame(spark, [moved]), LEAN, today).store_events()
+    SilverLoad(lake, frame(spark, [moved]), LEAN, today).run()
+    for events, sessions in zip(lake.silver_events.copies(), lake.silver_sessions.copies()):
+        assert tuples(events.read(), "event_id", "day") == [("moved", 2), ("stays", 1)]
+        assert tuples(sessions.read(), "session_id", "total_events") == [("right", 1), ("s1", 1)]
+
+
+def test_a_load_returns_what_it_added_and_stamps_it(spark, lake, tmp_path):
+    source = write_tables(tmp_path / "source", user_events=HISTORY)
+    assert load_new_days(spark, source, lake.root).count() == 4
+    assert load_new_days(spark, source, lake.root).isEmpty()
+    assert lake.progress.read() == date(2030, 1, 1)
+    stored = lake.silver_events.read()
+    assert stored.where("processing_timestamp > now() - INTERVAL 1 HOUR").count() == 4
+
+
 def test_statistics_account_for_every_row(spark, tmp_path):
     rows = [*HISTORY, HISTORY[1], event("renamed", "2025-01-02", username="new")]
     *counts, seconds = run_statistics(spark, write_tables(tmp_path, user_events=rows)).first()
