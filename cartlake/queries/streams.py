@@ -14,9 +14,11 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_topic
 from cartlake.streaming import checkouts, ingest, realtime
 from cartlake.streaming.supervisor import Streams
-from cartlake.streaming.windows import EVENT_TIMING, Timing
+from cartlake.streaming.windows import EVENT_TIMING, MAX_CLOCK_LEAD, METRIC_TIMING, Timing
 
 EVENTS, ORDERS, METRICS = "event_messages", "order_messages", "metric_messages"
+# Within one batch no clock can make another message late, so these runs take every time as sent.
+EVENTS_AS_SENT, METRICS_AS_SENT = EVENT_TIMING.trusting_clocks(), METRIC_TIMING.trusting_clocks()
 
 
 def events_to_bronze(
@@ -89,7 +91,7 @@ def progress_monitor(
         streams.wait()
     finally:
         streams.stop()
-    return streams.report()
+    return streams.report().drop("late_rows")
 
 
 def event_type_windows(
@@ -97,7 +99,8 @@ def event_type_windows(
 ) -> DataFrame:
     """Store the closed 30-second windows of the metric topic per event type."""
     with _draining(spark, lake_root) as streams:
-        closed = realtime.store_event_type_windows(streams, _backlog(spark, source_dir, METRICS))
+        messages = _backlog(spark, source_dir, METRICS)
+        closed = realtime.store_event_type_windows(streams, messages, METRICS_AS_SENT)
     return closed.read()
 
 
@@ -107,15 +110,16 @@ def minute_activity(
     """Store the closed minutes of activity, and return the running aggregate of all minutes."""
     with _draining(spark, lake_root) as streams:
         messages = _backlog(spark, source_dir, EVENTS)
-        realtime.store_minute_activity(streams, messages)
-        running = realtime.track_minute_activity(streams, messages)
+        realtime.store_minute_activity(streams, messages, EVENTS_AS_SENT)
+        running = realtime.track_minute_activity(streams, messages, EVENTS_AS_SENT)
     return running.read()
 
 
 def live_metrics(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store traffic, exact audience and conversion of the closed two-minute windows."""
     with _draining(spark, lake_root) as streams:
-        closed = realtime.store_live_metrics(streams, _backlog(spark, source_dir, EVENTS))
+        messages = _backlog(spark, source_dir, EVENTS)
+        closed = realtime.store_live_metrics(streams, messages, EVENTS_AS_SENT)
     return closed.read()
 
 
@@ -123,9 +127,9 @@ def guarded_live_metrics(
     spark: SparkSession,
     source_dir: str,
     lake_root: str | None = None,
-    max_clock_lead: timedelta = timedelta(hours=1),
+    max_clock_lead: timedelta = MAX_CLOCK_LEAD,
 ) -> DataFrame:
-    """Like `live_metrics`, ignoring the clocks that run ahead and would close open windows."""
+    """Like `live_metrics`, quarantining the early messages that would close open windows."""
     timing = Timing(EVENT_TIMING.lateness, max_clock_lead)
     with _draining(spark, lake_root) as streams:
         closed = realtime.store_live_metrics(streams, _backlog(spark, source_dir, EVENTS), timing)
@@ -136,7 +140,7 @@ def live_estimates(spark: SparkSession, source_dir: str, lake_root: str | None =
     """Like `live_metrics`, with an estimated audience whose state does not grow with the users."""
     with _draining(spark, lake_root) as streams:
         messages = _backlog(spark, source_dir, EVENTS)
-        closed = realtime.store_live_metrics(streams, messages, exact=False)
+        closed = realtime.store_live_metrics(streams, messages, EVENTS_AS_SENT, exact=False)
     return closed.read().drop("conversion_rate")
 
 
@@ -164,7 +168,7 @@ def realtime_suite(spark: SparkSession, source_dir: str, lake_root: str | None =
     """Run the whole real-time application, and count the rows and messages in each of its sinks."""
     events, orders = raw_topic(source_dir, EVENTS), raw_topic(source_dir, ORDERS)
     with _draining(spark, lake_root) as streams:
-        outputs = realtime.start_suite(streams, events, orders, batch_limit=None)
+        outputs = realtime.start_suite(streams, events, orders, None, EVENTS_AS_SENT)
 
     def counts(sink: str, messages_per_row: Column | str) -> DataFrame:
         rows, messages = outputs[sink].read(), total(messages_per_row)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,6 @@ from cartlake.schemas import MESSAGE
 MESSAGE_ID = ("topic_partition", "topic_offset")
 
 
-class Topic(Protocol):
-    """A source of messages."""
-
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The messages as a stream that takes up to `batch_limit` of them per batch."""
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A live Kafka topic. Needs the `spark-sql-kafka-0-10` package on the class path.
@@ -76,16 +68,14 @@ class ArchivedTopic:
         reader = spark.read.schema(MESSAGE).option("ignoreMissingFiles", self.expiring)
         return reader.parquet(self.path)
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The messages as a stream, oldest file first.
-
-        A batch takes as many whole files as are sure to fit in `batch_limit`, and at least one.
-        """
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The messages as a stream of whole files, oldest first. `streaming.intake` cuts them."""
         reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", self.expiring)
-        if batch_limit is not None:
-            (largest_file,) = self.read(spark).agg(F.max("_metadata.row_index") + 1).first()
-            files_per_batch = max(1, batch_limit // (largest_file or batch_limit))
+        if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         parent, separator, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{separator}{{{name}}}")
+
+
+Topic = KafkaTopic | ArchivedTopic

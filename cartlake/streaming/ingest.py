@@ -7,16 +7,15 @@ from cartlake.functions.json_text import is_object
 from cartlake.functions.measures import summarise, total
 from cartlake.functions.times import BY_DAY, BY_MONTH, calendar
 from cartlake.operators.decoding import decode_events, decode_metrics, decode_orders
-from cartlake.operators.events import LOAD_TIME, enrich_lean
+from cartlake.operators.events import LOAD_TIME, PROCESSING_TIME, enrich_lean
 from cartlake.operators.validation import LEAN_VALIDATION
 from cartlake.plans.bronze import archive_lines, read_events
 from cartlake.plans.merge import merge_events
 from cartlake.schemas import INT, MESSAGE, TEXT, record
-from cartlake.sources import files
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import MESSAGE_ID, Topic
-from cartlake.sources.workspace import snapshots
 from cartlake.streaming import sinks
+from cartlake.streaming.intake import messages_of
 from cartlake.streaming.sinks import Output
 from cartlake.streaming.supervisor import Streams
 
@@ -42,9 +41,10 @@ def bronze_orders(messages: DataFrame) -> DataFrame:
 
 
 def silver_versions(messages: DataFrame) -> DataFrame:
-    """The valid event messages in lean Silver form, repeats included."""
+    """The valid event messages in lean Silver form and with its stamps, repeats included."""
     events = decode_events(messages.drop("message_key"))
-    return enrich_lean(LEAN_VALIDATION.accepted(events))
+    stamps = dict.fromkeys((LOAD_TIME, PROCESSING_TIME), F.current_timestamp())
+    return enrich_lean(LEAN_VALIDATION.accepted(events)).withColumns(stamps)
 
 
 def land_events(
@@ -67,10 +67,10 @@ def land_events(
         skip_backlog: On the very first start, ignore what the topic already holds.
         name: Names the stream and its checkpoint.
     """
-    if skip_backlog:
-        _skip_backlog(streams, topic, name)
-    table = streams.lake.bronze_events
-    rows = bronze_events(topic.stream(streams.spark, batch_limit))
+    messages = messages_of(
+        streams, topic, name, batch_limit, gather_seconds=trigger_seconds, skip_backlog=skip_backlog
+    )
+    table, rows = streams.lake.bronze_events, bronze_events(messages)
     streams.start(name, sinks.appending(rows, table, rows_per_file), trigger_seconds)
     return Output(table, rows.schema)
 
@@ -83,8 +83,8 @@ def land_orders(
     name: str = "bronze_orders",
 ) -> Output:
     """Append the order topic to Bronze, status updates and repeats included."""
-    table = streams.lake.bronze_orders
-    rows = bronze_orders(topic.stream(streams.spark, batch_limit))
+    messages = messages_of(streams, topic, name, batch_limit, gather_seconds=trigger_seconds)
+    table, rows = streams.lake.bronze_orders, bronze_orders(messages)
     streams.start(name, sinks.appending(rows, table), trigger_seconds)
     return Output(table, rows.schema)
 
@@ -97,9 +97,9 @@ def land_metrics(
     name: str = "bronze_metrics",
 ) -> Output:
     """Append the metric topic to Bronze."""
-    readings = decode_metrics(topic.stream(streams.spark, batch_limit))
+    messages = messages_of(streams, topic, name, batch_limit, gather_seconds=trigger_seconds)
     table = streams.lake.bronze("metrics", BY_DAY)
-    rows = _as_bronze(readings, "event_timestamp", BY_DAY)
+    rows = _as_bronze(decode_metrics(messages), "event_timestamp", BY_DAY)
     streams.start(name, sinks.appending(rows, table), trigger_seconds)
     return Output(table, rows.schema)
 
@@ -130,14 +130,15 @@ def archive_json(
 
     A file is closed when it is full or its batch ends.
     """
-    lake, messages = streams.lake, topic.stream(streams.spark, batch_limit)
+    lake, name = streams.lake, "json_archive"
+    messages = messages_of(streams, topic, name, batch_limit, gather_seconds=trigger_seconds)
     archive = (
         archive_lines(messages)
         .writeStream.format("text")
         .partitionBy("topic_partition")
         .options(path=lake.json_archive, maxRecordsPerFile=records_per_file)
     )
-    streams.start("json_archive", archive, trigger_seconds)
+    streams.start(name, archive, trigger_seconds)
     bad = messages.where(~is_object(F.col("message_value")))
     quarantine = sinks.finished_files(bad, lake.quarantine(BAD_MESSAGES))
     streams.start("json_quarantine", quarantine, trigger_seconds)
@@ -172,28 +173,19 @@ def refine_events(
     """Keep lean Silver events current straight from the topic.
 
     The table itself is the memory of what has been seen, so the stream holds no state and no
-    message is too late to correct an event.
+    message is too late to correct an event. A table of another edition is refused.
     """
-    table = streams.lake.silver_events
-    versions = silver_versions(topic.stream(streams.spark, batch_limit))
+    table, name = streams.lake.silver_events, "silver_events"
+    messages = messages_of(streams, topic, name, batch_limit, gather_seconds=trigger_seconds)
+    versions = silver_versions(messages)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        # A batch that meets stored rows is read twice, but should be fetched and decoded once.
-        with snapshots(streams.spark) as snapshot:
-            merge_events(table, snapshot(batch) if table.exists() else batch, MESSAGE_TIE_BREAKS)
+        merge_events(table, batch, MESSAGE_TIE_BREAKS)
 
-    streams.start("silver_events", versions.writeStream.foreachBatch(upsert), trigger_seconds)
+    streams.start(name, versions.writeStream.foreachBatch(upsert), trigger_seconds)
     return Output(table, versions.schema)
 
 
 def _as_bronze(decoded: DataFrame, time: str, fields: tuple[str, ...]) -> DataFrame:
     added = {LOAD_TIME: F.current_timestamp(), **calendar(time, fields)}
     return decoded.drop("message_key").withColumns(added)
-
-
-def _skip_backlog(streams: Streams, topic: Topic, name: str) -> None:
-    """Move a new checkpoint to the end of the topic, with one batch that reads nothing."""
-    checkpoint = streams.checkpoint(name)
-    if not files.exists(streams.spark, checkpoint):
-        skipper = topic.stream(streams.spark).writeStream.foreachBatch(lambda *_: None)
-        skipper.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

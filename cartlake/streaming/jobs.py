@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from cartlake.sources.topics import Topic
 from cartlake.streaming import checkouts, ingest, realtime
+from cartlake.streaming.intake import messages_of
 from cartlake.streaming.supervisor import Streams
-from cartlake.streaming.windows import EVENT_TIMING, METRIC_TIMING, Timing
+from cartlake.streaming.windows import EVENT_TIMING, MAX_CLOCK_LEAD, METRIC_TIMING, Timing
 
 
 @dataclass(frozen=True)
@@ -23,17 +24,18 @@ class Topics:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """What may be set for any job. Each job has its own default for a value that is `None`.
+    """What may be set for any job.
 
     Attributes:
-        batch_limit: The most messages per batch and topic.
+        batch_limit: The most messages per batch and topic, in place of each job's own.
         rows_per_file: Size Bronze event files by rows instead of bytes.
-        max_clock_lead: Windows ignore messages dated this far past their arrival.
+        max_clock_lead: Windows that close quarantine messages dated further than this past their
+            arrival. `None` trusts every clock.
     """
 
     batch_limit: int | None = None
     rows_per_file: int | None = None
-    max_clock_lead: timedelta | None = None
+    max_clock_lead: timedelta | None = MAX_CLOCK_LEAD
 
     @property
     def landing_limit(self) -> int:
@@ -73,28 +75,28 @@ def _silver(streams: Streams, topics: Topics, given: StreamSettings) -> None:
 
 
 def _metric_windows(streams: Streams, topics: Topics, given: StreamSettings) -> None:
-    messages = realtime.windowed_input(streams, topics.metrics, given.batch_limit)
+    messages = realtime.windowed_input(streams, topics.metrics, "metric_windows", given.batch_limit)
     realtime.store_event_type_windows(streams, messages, given.guarded(METRIC_TIMING))
 
 
 def _metric_totals(streams: Streams, topics: Topics, given: StreamSettings) -> None:
-    messages = topics.metrics.stream(streams.spark, given.batch_limit)
+    messages = messages_of(streams, topics.metrics, "metric_windows", given.batch_limit)
     realtime.track_event_type_windows(streams, messages)
 
 
 def _minute_activity(streams: Streams, topics: Topics, given: StreamSettings) -> None:
-    messages = realtime.windowed_input(streams, topics.events, given.window_limit)
+    messages = realtime.windowed_input(streams, topics.events, "event_windows", given.window_limit)
     realtime.store_minute_activity(streams, messages, given.guarded(EVENT_TIMING))
     realtime.track_minute_activity(streams, messages, given.guarded(EVENT_TIMING))
 
 
 def _live_metrics(streams: Streams, topics: Topics, given: StreamSettings) -> None:
-    messages = realtime.windowed_input(streams, topics.events, given.window_limit)
+    messages = realtime.windowed_input(streams, topics.events, "event_windows", given.window_limit)
     realtime.store_live_metrics(streams, messages, given.guarded(EVENT_TIMING))
 
 
 def _live_estimates(streams: Streams, topics: Topics, given: StreamSettings) -> None:
-    messages = realtime.windowed_input(streams, topics.events, given.window_limit)
+    messages = realtime.windowed_input(streams, topics.events, "event_windows", given.window_limit)
     realtime.store_live_metrics(streams, messages, given.guarded(EVENT_TIMING), exact=False)
 
 
@@ -112,8 +114,8 @@ def _suite(streams: Streams, topics: Topics, given: StreamSettings) -> None:
 
 
 def _events_and_orders(streams: Streams, topics: Topics, given: StreamSettings) -> list[DataFrame]:
-    both = topics.events, topics.orders
-    return [topic.stream(streams.spark, given.window_limit) for topic in both]
+    both = {"event_windows": topics.events, "order_windows": topics.orders}
+    return [messages_of(streams, topic, name, given.window_limit) for name, topic in both.items()]
 
 
 JOBS: dict[str, Callable[[Streams, Topics, StreamSettings], None]] = {

@@ -1,13 +1,24 @@
-"""Streams that store and show window aggregates."""
+"""Streams that store and show window aggregates.
 
-from collections.abc import Sequence
+Nothing is lost silently. Running tables take every message however late it is, closed windows log
+what they drop, and messages that are dated too far ahead to be windowed go to a quarantine.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.measures import summarise, total
+from cartlake.functions.text import folder_name
+from cartlake.operators.decoding import decode_events, decode_metrics
+from cartlake.schemas import MESSAGE
 from cartlake.sources.table import Table
 from cartlake.sources.topics import Topic
 from cartlake.streaming import ingest, sinks, windows
+from cartlake.streaming.intake import messages_of
 from cartlake.streaming.sinks import Output
 from cartlake.streaming.supervisor import Streams
 from cartlake.streaming.windows import EVENT_TIMING, METRIC_TIMING, NEVER_LATE, Counting, Timing
@@ -15,8 +26,7 @@ from cartlake.streaming.windows import EVENT_TIMING, METRIC_TIMING, NEVER_LATE,
 TRIGGER_SECONDS = 30
 CONSOLE_SECONDS = 10
 BATCH_LIMIT = 10_000
-# What an event type must look like to serve as a folder name on any file system.
-FOLDER_NAME = r"\A[ -~]{1,64}\z"
+EARLY_EVENTS, EARLY_METRICS = "early_event_messages", "early_metric_messages"
 
 
 def store_event_type_windows(
@@ -24,15 +34,15 @@ def store_event_type_windows(
 ) -> Output:
     """Append closed 30-second metric windows, and print changing ones.
 
-    The table is partitioned by event type. Types that are empty or unfit for a folder name share
-    the null partition, so the files also hold the exact value, as `sent_event_type`.
+    The table is partitioned by `event_type` in the form of `folder_name`, which changes no ordinary
+    label. The files also hold the exact value, as `sent_event_type`.
     """
+    _quarantine_early(streams, EARLY_METRICS, messages, decode_metrics, timing)
     rows = windows.event_type_windows(messages, timing)
     if show:
         streams.start("event_type_console", sinks.console(rows), CONSOLE_SECONDS, "update")
-    sent = F.col("sent_event_type")
     stored = rows.withColumnRenamed("event_type", "sent_event_type").withColumn(
-        "event_type", F.when(sent.rlike(FOLDER_NAME), sent)
+        "event_type", folder_name(F.col("sent_event_type"))
     )
     table = streams.lake.gold("event_type_windows", ["event_type"])
     streams.start("event_type_windows", sinks.finished_files(stored, table), TRIGGER_SECONDS)
@@ -48,16 +58,20 @@ def track_event_type_windows(streams: Streams, messages: DataFrame) -> Output:
 def store_minute_activity(
     streams: Streams, messages: DataFrame, timing: Timing = EVENT_TIMING
 ) -> Output:
-    """Append each closed minute of activity to Silver."""
+    """Append each closed minute of activity to Silver, stamped with its `processing_time`."""
+    quarantine_early_events(streams, messages, timing)
     rows = windows.minute_activity(messages, Counting.CLOSED, timing)
-    return _store(streams, "minute_activity", rows, streams.lake.silver("minute_activity"))
+    stamped = rows.withColumn("processing_time", F.current_timestamp())
+    stored = _store(streams, "minute_activity", stamped, streams.lake.silver("minute_activity"))
+    return replace(stored, hidden=("processing_time",))
 
 
 def track_minute_activity(
     streams: Streams, messages: DataFrame, timing: Timing = EVENT_TIMING
 ) -> Output:
-    """Publish the running activity of all minutes, open ones included."""
-    rows = windows.minute_activity(messages, Counting.RUNNING, timing)
+    """Publish the running activity of all minutes. The timing's lateness does not apply."""
+    quarantine_early_events(streams, messages, timing)
+    rows = _running_minutes(messages, timing)
     return _track(streams, "running_minute_activity", rows, windows.MINUTE_KEYS)
 
 
@@ -65,6 +79,7 @@ def store_live_metrics(
     streams: Streams, messages: DataFrame, timing: Timing = EVENT_TIMING, exact: bool = True
 ) -> Output:
     """Append each closed two-minute window of traffic and conversion to Gold."""
+    quarantine_early_events(streams, messages, timing)
     counting = Counting.CLOSED if exact else Counting.APPROXIMATE
     rows = windows.live_metrics(messages, counting, timing)
     name = "live_metrics" if exact else "live_metrics_approx"
@@ -91,23 +106,86 @@ def start_suite(
     Events and orders land in Bronze, closed minutes in Silver and closed two-minute metrics in
     Gold, while the running minutes are printed.
     """
-    messages = windowed_input(streams, events, batch_limit)
+    messages = windowed_input(streams, events, "event_windows", batch_limit)
     outputs = {
         "bronze_events": ingest.land_events(streams, events, TRIGGER_SECONDS, batch_limit),
         "bronze_orders": ingest.land_orders(streams, orders, TRIGGER_SECONDS, batch_limit),
         "minute_activity": store_minute_activity(streams, messages, timing),
         "live_metrics": store_live_metrics(streams, messages, timing),
     }
-    running = windows.minute_activity(messages, Counting.RUNNING, timing)
+    running = _running_minutes(messages, timing)
     streams.start("minute_console", sinks.console(running), CONSOLE_SECONDS, "update")
     return outputs
 
 
 def windowed_input(
-    streams: Streams, topic: Topic, batch_limit: int | None = BATCH_LIMIT
+    streams: Streams, topic: Topic, name: str, batch_limit: int | None = BATCH_LIMIT
 ) -> DataFrame:
     """A topic as input for windows. A drained backlog is one batch, so none of it is late."""
-    return topic.stream(streams.spark, None if streams.drain else batch_limit)
+    return messages_of(streams, topic, name, batch_limit, all_at_once=streams.drain)
+
+
+def quarantine_early_events(
+    streams: Streams, messages: DataFrame, timing: Timing = EVENT_TIMING
+) -> Output:
+    """Set aside the event messages that windows leave out as too early, whole and only once."""
+    return _quarantine_early(streams, EARLY_EVENTS, messages, decode_events, timing)
+
+
+def late_loss_audit(
+    running: DataFrame, closed: DataFrame, quarantined: DataFrame, timing: Timing = EVENT_TIMING
+) -> DataFrame:
+    """Per event minute, what the stored minute tables and the quarantine hold.
+
+    `late_events` are those that the running table has and the closed table missed for good.
+    """
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        counts = {f"{name}_rows": F.count("*"), f"{name}_events": total("event_count")}
+        return summarise(rows, ["window_start"], **counts)
+
+    minute = F.date_trunc("minute", "event_timestamp").alias("window_start")
+    parts = (
+        sizes(running, "running"),
+        sizes(closed, "closed"),
+        summarise(quarantined, [minute], quarantined_events=F.count("*")),
+    )
+    minutes = reduce(lambda left, right: left.join(right, "window_start", "full"), parts).fillna(0)
+    is_closed = _closed_behind(running, timing)
+    late = F.when(is_closed, F.col("running_events") - F.col("closed_events")).otherwise(0)
+    return minutes.select(
+        "window_start",
+        is_closed.alias("is_closed"),
+        *minutes.drop("window_start", "quarantined_events").columns,
+        late.alias("late_events"),
+        "quarantined_events",
+    )
+
+
+def _closed_behind(running: DataFrame, timing: Timing) -> Column:
+    """Whether the minute at `window_start` has closed, for a lateness of whole minutes."""
+    (newest,) = running.agg(F.max(F.unix_micros("window_start"))).first()
+    closes = F.col("window_start") + F.expr(f"INTERVAL 1 MINUTE + INTERVAL {timing.lateness}")
+    return F.lit(False) if newest is None else F.unix_micros(closes) <= newest
+
+
+def _running_minutes(messages: DataFrame, timing: Timing) -> DataFrame:
+    return windows.minute_activity(messages, Counting.RUNNING, replace(timing, lateness=None))
+
+
+def _quarantine_early(
+    streams: Streams,
+    name: str,
+    messages: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    timing: Timing,
+) -> Output:
+    timed = decode(messages.withColumn("sent", F.struct(*MESSAGE.names)))
+    whole = timed.select("sent.*", "event_timestamp")
+    table = streams.lake.quarantine(name)
+    if timing.max_clock_lead is not None and not streams.has_started(name):
+        _store(streams, name, whole.where(timing.is_early()), table)
+    return Output(table, whole.schema)
 
 
 def _store(streams: Streams, name: str, rows: DataFrame, table: Table) -> Output:

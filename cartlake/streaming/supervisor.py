@@ -25,7 +25,11 @@ _STARTING = threading.Lock()
 
 @dataclass
 class StreamProgress:
-    """The logged batches of one stream, summed up. Batches without input add only their time."""
+    """The logged batches of one stream, summed up. Batches without input add only their time.
+
+    `late_rows` were dropped behind the watermark. Spark counts the partial aggregates that they
+    had become by then; `realtime.late_loss_audit` gives the number of messages.
+    """
 
     stream_name: str
     input_rows: int = 0
@@ -33,12 +37,16 @@ class StreamProgress:
     largest_batch: int = 0
     total_duration_ms: int = 0
     status: str = "running"
-
-    def record(self, batch_id: int, input_rows: int, duration_ms: int) -> None:
-        """Log a finished batch and add it to the totals."""
-        log.info(
-            "%s: batch %d, %d rows, %d ms", self.stream_name, batch_id, input_rows, duration_ms
+    late_rows: int = 0
+
+    def record(self, batch_id: int, input_rows: int, duration_ms: int, late_rows: int) -> None:
+        """Log a finished batch, as a warning if it dropped anything, and add it to the totals."""
+        log.log(
+            logging.WARNING if late_rows else logging.INFO,
+            "%s: batch %d, %d rows, %d ms, %d dropped as late",
+            *(self.stream_name, batch_id, input_rows, duration_ms, late_rows),
         )
+        self.late_rows += late_rows
         self.input_rows += input_rows
         self.batches += input_rows > 0
         self.largest_batch = max(self.largest_batch, input_rows)
@@ -57,7 +65,8 @@ class _Watched:
             if update.batchId > self.last_batch and "addBatch" in update.durationMs:
                 self.last_batch = update.batchId
                 duration = update.durationMs["triggerExecution"]
-                self.progress.record(update.batchId, update.numInputRows, duration)
+                late = sum(step.numRowsDroppedByWatermark for step in update.stateOperators)
+                self.progress.record(update.batchId, update.numInputRows, duration, late)
 
 
 class Streams:
@@ -109,24 +118,23 @@ class Streams:
         self, name: str, writer: DataStreamWriter, trigger_seconds: float, mode: str = "append"
     ) -> StreamingQuery:
         """Start a stream in the given output mode. The trigger does not apply while draining."""
-        # Names must be unique within a session, which may serve several lakes.
-        writer = writer.queryName(f"{name} in {self.lake.root}").outputMode(mode)
-        writer = writer.option("checkpointLocation", self.checkpoint(name))
-        if self.drain:
-            writer = writer.trigger(availableNow=True)
-        else:
-            seconds = self._trigger_seconds or trigger_seconds
-            writer = writer.trigger(processingTime=f"{seconds} seconds")
-        settings = {
-            "spark.sql.shuffle.partitions": str(self._state_partitions),
-            # A batch without input matters only where it can close windows.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower(),
-        }
-        with _STARTING, overridden(self.spark, settings):
-            query = writer.start()
+        query = self._launch(name, writer, self._trigger_seconds or trigger_seconds, mode)
         self._watched.append(_Watched(query, StreamProgress(name)))
         return query
 
+    def has_started(self, name: str) -> bool:
+        """Whether a stream of this name belongs to the group."""
+        return any(stream.progress.stream_name == name for stream in self._watched)
+
+    def start_upstream(self, name: str, writer: DataStreamWriter, trigger_seconds: float) -> None:
+        """Start a stream that others will read, once. While draining, it ends before they begin."""
+        seconds = min(trigger_seconds, self._trigger_seconds or trigger_seconds)
+        if self.drain:
+            self._launch(name, writer, seconds, "append").awaitTermination()
+        elif not self.has_started(name):
+            query = self._launch(name, writer, seconds, "append")
+            self._watched.append(_Watched(query, StreamProgress(name)))
+
     def wait(self) -> None:
         """Log batches until all streams have ended or one has failed, then stop the rest.
 
@@ -156,9 +164,27 @@ class Streams:
             self.spark,
             [astuple(stream.progress) for stream in self._watched],
             "stream_name string, input_rows long, batches long, largest_batch long,"
-            "total_duration_ms long, status string",
+            "total_duration_ms long, status string, late_rows long",
         )
 
+    def _launch(
+        self, name: str, writer: DataStreamWriter, seconds: float, mode: str
+    ) -> StreamingQuery:
+        # Names must be unique within a session, which may serve several lakes.
+        writer = writer.queryName(f"{name} in {self.lake.root}").outputMode(mode)
+        writer = writer.option("checkpointLocation", self.checkpoint(name))
+        if self.drain:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{seconds} seconds")
+        settings = {
+            "spark.sql.shuffle.partitions": str(self._state_partitions),
+            # A batch without input matters only where it can close windows.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower(),
+        }
+        with _STARTING, overridden(self.spark, settings):
+            return writer.start()
+
     def _watch(self, interrupted: threading.Event) -> None:
         while (running := self._running()) and not self.errors() and not interrupted.is_set():
             try:

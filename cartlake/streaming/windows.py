@@ -33,25 +33,34 @@ class Timing:
     Attributes:
         lateness: How long a window stays open behind the greatest event time. With `None`,
             windows never close and no message is too late.
-        max_clock_lead: Ignore messages dated this far past their arrival. Without it, a single
-            clock that runs years ahead closes every window until then.
+        max_clock_lead: Leave out messages dated further than this past their arrival. Without it,
+            a single clock that runs years ahead closes every window until then.
     """
 
     lateness: str | None
     max_clock_lead: timedelta | None = None
 
+    def is_early(self) -> Column:
+        """Whether a message with a readable time is dated too far ahead."""
+        if self.max_clock_lead is None:
+            return F.lit(False)
+        return F.col("event_timestamp") > F.col("received_at") + self.max_clock_lead
+
+    def trusting_clocks(self) -> "Timing":
+        """The same lateness with no limit on early clocks; safe only for a single batch."""
+        return Timing(self.lateness)
+
     def apply(self, events: DataFrame) -> DataFrame:
         """Keep the events that have an acceptable time, and add their watermarked `clock`."""
         time = F.col("event_timestamp")
-        events = events.where(time.isNotNull())
-        if self.max_clock_lead is not None:
-            events = events.where(time <= F.col("received_at") + self.max_clock_lead)
+        events = events.where(time.isNotNull() & ~self.is_early())
         clocked = events.withColumn("clock", _shifted(time, CLOCK_SHIFT))
         return clocked.withWatermark("clock", self.lateness) if self.lateness else clocked
 
 
-EVENT_TIMING = Timing("5 minutes")
-METRIC_TIMING = Timing("1 minute")
+MAX_CLOCK_LEAD = timedelta(hours=1)
+EVENT_TIMING = Timing("5 minutes", MAX_CLOCK_LEAD)
+METRIC_TIMING = Timing("1 minute", MAX_CLOCK_LEAD)
 NEVER_LATE = Timing(None)
 
 

@@ -2,8 +2,10 @@
 
 import json
 import logging
+import re
 import signal
 import threading
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,18 +13,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cartlake.functions.text import folder_name
+from cartlake.plans.silver import LEAN, WIDE, SilverLoad
 from cartlake.queries import streams as drained
 from cartlake.queries import streams_sql
 from cartlake.sources.topics import ArchivedTopic
 from cartlake.streaming import checkouts, ingest, realtime
+from cartlake.streaming.jobs import JOBS, StreamSettings, Topics
 from cartlake.streaming.supervisor import STOP_SIGNALS, Streams
 from cartlake.streaming.windows import Timing
 from tests.awkward_rows import order_payload, reading
-from tests.support import TOPICS, assert_same, data_files, naive, payload, run_sql, tuples
+from tests.support import (
+    TOPICS,
+    assert_same,
+    data_files,
+    event,
+    frame,
+    naive,
+    payload,
+    run_sql,
+    tuples,
+)
 
 
-def at(time: str) -> str:
-    return f"2024-12-31T{time}"
+def at(clock: str) -> str:
+    return f"2024-12-31T{clock}"
 
 
 def forget_last_commit(streams: Streams, name: str) -> None:
@@ -50,14 +65,32 @@ def test_files_follow_the_size_of_the_batch(lake, feed):
     assert [len(data_files(f"{month}/day={day}")) for day in (30, 31)] == [1, 3]
 
 
-def test_batches_keep_to_the_limit_and_are_logged_once(lake, feed, caplog):
-    for _ in range(3):
-        feed.send("{}", None)
+@pytest.mark.parametrize("file_sizes, limit", [([2, 2, 2], 5), ([250], 100)])
+def test_batches_keep_to_the_limit_and_are_logged_once(lake, feed, caplog, file_sizes, limit):
+    for size in file_sizes:
+        feed.send(*["{}", None] * (size // 2))
     with caplog.at_level(logging.INFO, "cartlake"), Streams(lake, drain=True) as streams:
-        ingest.land_events(streams, feed.topic, batch_limit=5)
-    report = tuples(streams.report(), "input_rows", "batches", "largest_batch", "status")
-    assert report == [(6, 2, 4, "stopped")]
-    assert caplog.text.count("bronze_events: batch") == 2
+        landed = ingest.land_events(streams, feed.topic, batch_limit=limit)
+    report = streams.report().first()
+    assert (report.input_rows, report.status) == (sum(file_sizes), "stopped")
+    assert limit / 2 < report.largest_batch <= limit
+    assert caplog.text.count("bronze_events: batch") == report.batches
+    stamped = landed.read().where("ingestion_timestamp > now() - INTERVAL 1 HOUR")
+    assert tuples(stamped, "topic_offset") == [(offset,) for offset in range(sum(file_sizes))]
+
+
+@pytest.mark.parametrize("expiring, status", [(True, "stopped"), (False, "failed")])
+def test_retention_may_remove_a_file_whose_batch_is_planned(spark, lake, feed, expiring, status):
+    planned = feed.send("{}")
+
+    def expire_then_read(batch, _):
+        planned.unlink()
+        batch.count()
+
+    streams, topic = Streams(lake, drain=True), ArchivedTopic(str(feed.folder), expiring)
+    streams.start("tail", topic.stream(spark).writeStream.foreachBatch(expire_then_read), 1)
+    streams.wait()
+    assert tuples(streams.report(), "status") == [(status,)]
 
 
 def test_a_tail_skips_history_and_outlives_retention(spark, lake, feed):
@@ -130,6 +163,57 @@ def test_streamed_silver_keeps_the_latest_version_in_any_order(lake, feed):
         forget_last_commit(streams, "silver_events")
 
 
+def test_streamed_silver_keeps_the_stored_columns_and_refuses_another_edition(spark, lake, feed):
+    loaded = frame(spark, [event("corrected", at("09:00:00")), event("bystander", at("09:00:00"))])
+    feed.send(payload("corrected", at("10:00:00")))
+    SilverLoad(lake, loaded, WIDE).store_events()
+    with pytest.raises(StreamingQueryException, match="another edition"):
+        with Streams(lake, drain=True) as streams:
+            ingest.refine_events(streams, feed.topic, batch_limit=None)
+
+    SilverLoad(lake, loaded, LEAN).store_events()
+    before = lake.silver_events.read().where("event_id = 'bystander'").toArrow()
+    with Streams(lake, drain=True) as streams:
+        ingest.refine_events(streams, feed.topic, batch_limit=None)
+    after = lake.silver_events.read()
+    assert tuples(after, "event_id", "event_hour") == [("bystander", 9), ("corrected", 10)]
+    assert_same(after.where("event_id = 'bystander'").select(*before.column_names), before)
+
+
+def test_every_event_type_gets_a_partition_of_its_own(spark, lake, feed, capsys):
+    kinds = [None, "", "click", "клик", "a/b", "x" * 65, "x" * 66, "__HIVE_DEFAULT_PARTITION__"]
+    feed.send(*(reading(at("10:00:00"), 1, kind) for kind in kinds), reading(at("11:00:00")))
+    with Streams(lake, drain=True) as streams:
+        closed = realtime.store_event_type_windows(streams, feed.topic.stream(spark))
+    stored = closed.table.read()
+    folders = dict(tuples(stored, "event_type", "sent_event_type"))
+    assert (len(folders), folders[None], folders["click"]) == (len(kinds), None, "click")
+    assert stored.where(F.col("event_type") == folder_name(F.lit("клик"))).count() == 1
+    assert "2024-12-31 11:00:30" in capsys.readouterr().out
+
+
+def test_a_live_job_with_default_settings_loses_nothing_silently(lake, feed, caplog):
+    for sent in ("2031-01-01", at("10:00:00"), at("10:30:00"), at("10:31:00"), at("10:00:30")):
+        feed.send(payload("e", sent))
+    streams = Streams(lake, trigger_seconds=0.1, state_partitions=1)
+    JOBS["minute-activity"](streams, Topics(*[feed.topic] * 3), StreamSettings(batch_limit=1))
+    try:
+        deadline = time.monotonic() + 120
+        while len(data_files(lake.segments)) < 5 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in lake.spark.streams.active * 2:
+            query.processAllAvailable()
+    finally:
+        streams.stop()
+
+    assert tuples(lake.quarantine(realtime.EARLY_EVENTS).read(), "topic_offset") == [(0,)]
+    assert tuples(lake.gold("running_minute_activity").read(), "event_count") == [(1,), (1,), (2,)]
+    closed = lake.silver("minute_activity").read().where("processing_time IS NOT NULL")
+    assert tuples(closed, "window_start", "event_count") == [(naive(at("10:00:00")), 1)]
+    assert re.search(r"WARNING.* minute_activity: batch \d+, 1 rows.* dropped as late", caplog.text)
+    assert tuples(streams.report().where("late_rows > 0"), "stream_name") == [("minute_activity",)]
+
+
 def test_a_message_is_dropped_only_after_its_window_was_stored(spark, lake, feed):
     feed.send(reading(at("10:00:00"), 1), reading(at("10:05:00")))
     feed.send(reading(at("10:00:10"), 2))
@@ -140,8 +224,8 @@ def test_a_message_is_dropped_only_after_its_window_was_stored(spark, lake, feed
 
 
 def test_a_clock_years_ahead_need_not_close_every_window(spark, lake, feed):
-    for time in ("2031-01-01", at("10:00:00"), at("10:00:10"), at("10:05:00")):
-        feed.send(reading(time))
+    for sent in ("2031-01-01", at("10:00:00"), at("10:00:10"), at("10:05:00")):
+        feed.send(reading(sent))
     guarded = Timing("1 minute", max_clock_lead=timedelta(hours=1))
     with Streams(lake, drain=True) as streams:
         messages = feed.topic.stream(spark, 1)
