@@ -12,7 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.times import BY_DAY, as_utc
-from cartlake.plans import bronze, compaction, etl
+from cartlake.plans import bronze, compaction, erasure, etl
 from cartlake.plans.audit import BATCH_DATASETS, LEAN_DATASETS, WIDE_DATASETS, audit
 from cartlake.plans.gold import LEAN_MARTS, WIDE_MARTS
 from cartlake.plans.periods import MODES, LoadSettings
@@ -23,8 +23,10 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_topic
 from cartlake.sources.table import Table
 from cartlake.sources.topics import KafkaTopic, Topic
+from cartlake.streaming.cycle import run_cycle
 from cartlake.streaming.jobs import JOBS, StreamSettings, Topics
 from cartlake.streaming.supervisor import Streams
+from cartlake.streaming.windows import MAX_CLOCK_LEAD
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +54,9 @@ def build_parser() -> Parser:
         ("wide", _wide, (_lake_options, _load_options, _scoring_options)),
         ("gold", _gold, (_lake_options, _gold_options, _date_options, _scoring_options)),
         ("reload", _reload, (_lake_options, _export_options, _date_options, _scoring_options)),
-        ("stream", _stream, (_lake_options, _stream_options)),
+        ("stream", _stream, (_lake_options, _topic_options, _stream_options)),
+        ("cycle", _cycle, (_lake_options, _topic_options, _date_options)),
+        ("erase", _erase, (_lake_options, _erasure_options)),
         ("compact", _compact, (_compaction_options, _date_options)),
         ("audit", _audit, (_lake_options, _audit_options)),
         ("reset", _reset, (_lake_options,)),
@@ -111,13 +115,8 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run streaming jobs side by side until they are interrupted or drained."""
-
-    def topic(name: str) -> Topic:
-        if args.kafka:
-            return KafkaTopic(args.kafka, name, args.starting_offsets)
-        return raw_topic(args.archive, name)
-
-    topics = Topics(*map(topic, (args.event_topic, args.order_topic, args.metric_topic)))
+    names = args.event_topic, args.order_topic, args.metric_topic
+    topics = Topics(*(_topic(args, name) for name in names))
     settings = StreamSettings(args.batch_limit, args.rows_per_file, args.max_clock_lead)
     streams = Streams(_lake(spark, args), args.drain, trigger_seconds=args.trigger_seconds)
     with suppress(KeyboardInterrupt), streams:
@@ -126,15 +125,27 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     streams.report().show()
 
 
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Land the event topic, compact Bronze, and merge what is new into lean Silver and Gold."""
+    run_cycle(_lake(spark, args), _topic(args, args.event_topic), args.today, args.batch_limit)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase all accounts that have no profile from the tables of a lean lake."""
+    erased = erasure.erase_deleted_accounts(_lake(spark, args), spark.read.parquet(args.profiles))
+    log.info("Deleted accounts were erased" if erased else "There was no deleted account")
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite small Bronze files into large ones; by default into a staging folder."""
     table = Table(spark, args.bronze_path, BY_DAY)
+    usual = compaction.WHOLE_TABLE_TARGET_FILES if args.whole else compaction.TARGET_FILES
+    target_files = None if args.by_size else args.target_files or usual
     if args.whole:
-        compaction.compact_whole(table, args.target_files or compaction.WHOLE_TABLE_TARGET_FILES)
+        compaction.compact_whole(table, target_files)
         return
     compact = compaction.compact_in_place if args.in_place else compaction.compact_to_staging
-    period = compaction.recent_days(args.today, args.days_back)
-    compact(table, period, args.target_files or compaction.TARGET_FILES)
+    compact(table, compaction.recent_days(args.today, args.days_back), target_files)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -164,8 +175,16 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.root, *args.mirror)
 
 
+def _topic(args: Arguments, name: str) -> Topic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, name, args.starting_offsets)
+    return raw_topic(args.archive, name)
+
+
 def _load_settings(args: Arguments) -> LoadSettings:
-    return LoadSettings(args.mode, args.now, args.hours_back, args.lookback_days, args.cap_progress)
+    return LoadSettings(
+        args.mode, args.now, args.hours_back, args.lookback_days, args.cap_progress, args.replace
+    )
 
 
 def _positive(text: str) -> int:
@@ -211,6 +230,7 @@ def _load_options(command: Parser) -> None:
     add("--hours-back", type=_positive, default=1, help="the reach of mode last_hours")
     add("--lookback-days", type=_positive, default=0, help="loaded days to read again")
     add("--cap-progress", action="store_true", help="save only days that have ended as progress")
+    add("--replace", action="store_true", help="replace the loaded days and the marts; no append")
 
 
 def _date_options(command: Parser) -> None:
@@ -238,32 +258,50 @@ def _export_options(command: Parser) -> None:
         add(f"--{stage}", action=argparse.BooleanOptionalAction, default=True, help="default: run")
 
 
-def _stream_options(command: Parser) -> None:
+def _topic_options(command: Parser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="the brokers to read from")
     source.add_argument("--archive", metavar="FOLDER", help="a folder of <topic>.parquet messages")
     add = command.add_argument
-    add("jobs", nargs="+", choices=JOBS, metavar="job", help="any of %(choices)s")
     for kind in ("event", "order", "metric"):
         add(f"--{kind}-topic", default=f"{kind}_messages", help="default: %(default)s")
     add("--starting-offsets", default="latest", help="where a new stream joins a Kafka topic")
+    add("--batch-limit", type=_positive, help="most messages per batch (default: each job's own)")
+
+
+def _stream_options(command: Parser) -> None:
+    add = command.add_argument
+    add("jobs", nargs="+", choices=JOBS, metavar="job", help="any of %(choices)s")
     add("--drain", action="store_true", help="process what the topics hold now, and end")
     add("--trigger-seconds", type=_positive, help="time between batches (default: each job's own)")
-    add("--batch-limit", type=_positive, help="most messages per batch (default: each job's own)")
     add("--rows-per-file", type=_positive, help="size Bronze event files by rows, not by bytes")
     add(
         "--max-clock-lead",
         type=_minutes,
         metavar="MINUTES",
-        help="windows ignore messages dated further than this past their arrival",
+        default=MAX_CLOCK_LEAD,
+        help="windows quarantine messages dated further than this past their arrival (default: 60)",
+    )
+    add(
+        "--trust-clocks",
+        dest="max_clock_lead",
+        action="store_const",
+        const=None,
+        help="quarantine nothing, although one early clock can then close every window",
     )
 
 
+def _erasure_options(command: Parser) -> None:
+    command.add_argument("--profiles", required=True, help="all remaining accounts, as Parquet")
+
+
 def _compaction_options(command: Parser) -> None:
     add = command.add_argument
     add("--bronze-path", required=True, help="an event table partitioned by year, month and day")
     add("--days-back", type=int, default=1, help="how many days before today to include")
+    add = command.add_mutually_exclusive_group().add_argument
     add("--target-files", type=_positive, help="most files per day (default: 16; 8 with --whole)")
+    add("--by-size", action="store_true", help="a file and a task per 128 MB, however large a day")
     how = command.add_mutually_exclusive_group()
     how.add_argument("--in-place", action="store_true", help="replace the recent days")
     how.add_argument("--whole", action="store_true", help="replace every day")

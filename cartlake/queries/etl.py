@@ -7,9 +7,17 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.plans import bronze, etl
-from cartlake.plans.audit import LEAN_DATASETS, WIDE_DATASETS, audit
-from cartlake.plans.periods import LoadSettings
+from cartlake.plans import bronze, erasure, etl
+from cartlake.plans.audit import (
+    BRONZE_EVENTS,
+    BRONZE_ORDERS,
+    LEAN_DATASETS,
+    LEAN_USERS,
+    WIDE_DATASETS,
+    as_of_now,
+    audit,
+)
+from cartlake.plans.periods import FULL_LOAD, LoadSettings
 from cartlake.queries.defaults import NOW
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw import raw_table, raw_topic
@@ -46,6 +54,23 @@ def wide(
     return reduce(DataFrame.union, map(counts, lake.roots))
 
 
+def erase_accounts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Erase the accounts without a profile from a lean lake, which is loaded first if it is new."""
+    lake = Lake.at(spark, lake_root)
+    if not lake.silver_events.exists():
+        bronze.land(lake.bronze_events, raw_table(spark, source_dir, "user_events"))
+        orders = raw_table(spark, source_dir, "order_events")
+        bronze.land(lake.bronze_orders, orders, "order_timestamp")
+        etl.run_lean(lake, settings=FULL_LOAD)
+
+    datasets = {**BRONZE_EVENTS, **BRONZE_ORDERS, **LEAN_DATASETS}
+    before = as_of_now(audit(lake, datasets)).withColumnRenamed("row_count", "rows_before")
+    erasure.erase_deleted_accounts(lake, raw_table(spark, source_dir, "user_profiles"))
+    after = audit(lake, datasets, user_count=LEAN_USERS)
+    both = before.drop("event_count").join(after, ["layer", "dataset"])
+    return both.withColumnRenamed("row_count", "rows_after")
+
+
 def _catch_up(lake: Lake, bronze_format: str) -> DataFrame:
     """Load the backlog, then whatever landed meanwhile. With nothing new, nothing is written."""
     if etl.run_lean(lake, bronze_format):

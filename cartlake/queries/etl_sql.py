@@ -1,6 +1,6 @@
 """The audits of the end-to-end jobs in DuckDB SQL, counted straight from the Silver events."""
 
-from cartlake.queries.silver_sql import lean_events_where, wide_events_where
+from cartlake.queries.silver_sql import TIMED_EVENTS, lean_events_where, wide_events_where
 from cartlake.queries.streams_sql import DECODED_EVENTS
 
 _AFTER_DEFAULT_PROGRESS = "t::DATE > DATE '2024-01-01'"
@@ -44,6 +44,38 @@ UNION ALL {audit_row('gold', 'conversion_funnel', 'event_date')}
 """
 _ARCHIVED_EVENTS = f"SELECT *, NULL::TIMESTAMP AS ingestion_timestamp FROM ({DECODED_EVENTS})"
 
+
+def lake_audit(timed: str) -> str:
+    """Rows, events and users of some raw events in Bronze and of a full lean load of them."""
+    hourly = "SELECT count(DISTINCT (event_date, event_hour, user_id)) FROM silver"
+    shown = "SELECT count(DISTINCT (product_id, product_name, category, user_id))"
+    return f"""
+    WITH silver AS ({lean_events_where('true', timed)})
+    SELECT *, CASE dataset WHEN 'hourly_metrics' THEN ({hourly})
+        WHEN 'product_analytics' THEN ({shown} FROM {WITH_PRODUCT})
+        WHEN 'session_analytics' THEN NULL
+        ELSE (SELECT count(DISTINCT user_id) FROM silver) END AS user_count
+    FROM ({_LEAN_DATASETS})
+    UNION ALL SELECT 'bronze', 'events', count(*), count(*), count(DISTINCT user_id) FROM ({timed})
+    """
+
+
+def _with_orders(condition: str) -> str:
+    return f"""
+    FROM ({lake_audit(f'{TIMED_EVENTS} WHERE {condition}')})
+    UNION ALL SELECT 'bronze', 'orders', count(*), NULL, count(DISTINCT user_id)
+    FROM order_events WHERE {condition}
+    """
+
+
+ERASURE_AUDIT = f"""
+SELECT layer, dataset, whole.row_count AS rows_before, rest.row_count AS rows_after,
+    rest.event_count, rest.user_count
+FROM ({_with_orders('true')}) AS whole
+JOIN ({_with_orders('user_id IS NULL OR user_id IN (SELECT user_id FROM user_profiles)')}) AS rest
+USING (layer, dataset)
+"""
+
 LEAN_PARQUET_AUDIT = f"""
 WITH silver AS ({lean_events_where(_AFTER_DEFAULT_PROGRESS)}) {_LEAN_DATASETS}
 """

@@ -15,6 +15,8 @@ EVENTS = [
     payload("a", "2025-01-01T10:00:00", product_id="p1", action="checkout_start"),
     payload("b", "2025-01-01T11:00:00", user_id="u2"),
 ]
+READINGS = [reading("2025-01-01T10:00:00"), reading("2025-01-01T11:00:00")]
+RECEIVED = "2025-01-01T11:00"
 # The table that each streaming job fills, and its rows once the source is drained.
 STREAMED_ROWS = {
     "events": ("bronze/events", 2),
@@ -44,10 +46,11 @@ def source(tmp_path):
         tmp_path / "source",
         user_events=[event("a", "2025-01-01", country=" valdoria")],
         product_catalog=[{"product_id": "p1", "product_name": "Lamp"}],
+        user_profiles=[{"user_id": "u1"}],
         batch_orders=[order("o1")],
-        event_messages=messages(EVENTS),
+        event_messages=messages(EVENTS, received=RECEIVED),
         order_messages=messages([order_payload("o1")]),
-        metric_messages=messages([reading("2025-01-01T10:00:00"), reading("2025-01-01T11:00:00")]),
+        metric_messages=messages(READINGS, received=RECEIVED),
     )
 
 
@@ -65,6 +68,13 @@ def test_a_day_of_landing_compacting_loading_and_auditing(run, source, lake, cap
     assert lake.progress.read() is None
 
 
+def test_a_cycle_fills_the_lake_and_an_erasure_empties_it_of_an_account(run, source, lake):
+    run("cycle", "--archive", source, "--root", lake.root, "--today", "2025-01-02")
+    assert lake.gold("user_activity").count() == 2
+    run("erase", "--root", lake.root, "--profiles", f"{source}/user_profiles.parquet")
+    assert tuples(lake.gold("user_activity").read(), "user_id") == [("u1",)]
+
+
 def test_the_wide_job_reads_the_archive_that_the_stream_wrote(run, source, lake, monkeypatch):
     monkeypatch.setenv("BRONZE_FORMAT", "json")
     run("stream", "archive", "--archive", source, "--root", lake.root, "--drain")
@@ -107,6 +117,7 @@ def test_a_ready_made_query_writes_its_result_and_overwrites_nothing(run, source
         "stream events --root lake",
         "compact --bronze-path events --target-files 0",
         "compact --bronze-path events --in-place --whole",
+        "compact --bronze-path events --by-size --target-files 4",
         "reset --root lake --conf nameless",
     ],
 )

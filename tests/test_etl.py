@@ -1,15 +1,31 @@
 """The end-to-end jobs over several runs."""
 
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cartlake.plans import bronze, etl
 from cartlake.plans.audit import LEAN_DATASETS, audit
-from cartlake.plans.gold import LEAN_MARTS
-from cartlake.plans.silver import LEAN, SilverLoad
+from cartlake.plans.gold import LEAN_MARTS, WIDE_MARTS, MartInputs, publish
+from cartlake.plans.periods import LoadSettings
+from cartlake.plans.silver import LEAN, WIDE, SilverLoad
+from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
-from tests.support import data_files, event, frame, tuples
+from cartlake.streaming.cycle import run_cycle
+from tests.support import (
+    assert_same,
+    data_files,
+    event,
+    frame,
+    make_unreadable,
+    payload,
+    stopping_at,
+    tuples,
+    utc,
+)
 
 TODAY = date(2025, 1, 2)
 DECEMBER = [event("a", "2024-12-31T23:58:00", product_id="p1"), event("b", "2024-12-31T23:59:00")]
@@ -34,17 +50,75 @@ def test_lean_marts_cover_all_history_and_an_idle_run_writes_nothing(spark, lake
     ]
 
 
-def test_wide_marts_are_appended_per_increment_and_count_no_day_twice(spark, lake):
-    def countries():
-        return tuples(lake.gold("geo_analytics").read(), "increment_start", "total_events")
+def inputs_of(spark, edition, rows) -> MartInputs:
+    events = spark.createDataFrame(edition.events(frame(spark, rows)).toArrow())
+    return MartInputs(events, edition.sessions(events), today=TODAY)
+
+
+def assert_marts_hold(lake, marts, whole: MartInputs, *increments: MartInputs) -> None:
+    """Event marts hold the rows of each increment, if any; all others describe `whole`."""
+
+    def check(mart):
+        parts = increments if increments and not mart.needs_sessions else [whole]
+        expected = reduce(DataFrame.union, map(mart.build, parts))
+        assert_same(lake.gold(mart.name).read(expected.schema), expected)
+
+    side_by_side(lake.spark, check, marts.values())
+
+
+def test_a_lean_increment_equals_a_full_load_without_reading_old_days(spark, lake):
+    first = [event("old", "2024-06-01", session_id="over", product_id="p1", price=3.0), *DECEMBER]
+    later = [*JANUARY, event("e", "2025-01-01T10:00:00", product_id="p1", price=4.0)]
+    bronze.land(lake.bronze_events, frame(spark, first))
+    etl.run_lean(lake)
+    bronze.land(lake.bronze_events, frame(spark, first + later))
+    make_unreadable(f"{lake.silver_events.path}/year=2024/month=6")
+    etl.run_lean(lake)
+    assert_marts_hold(lake, LEAN_MARTS, inputs_of(spark, LEAN, first + later))
+
+
+def test_wide_marts_follow_the_setting_through_a_crash_and_a_reset(spark, lake):
+    cart, purchase = {"action": "add_to_cart"}, {"action": "purchase", "product_id": "p1"}
+    first = [DECEMBER[0] | cart, DECEMBER[1], event("ahead", "2030-01-01", session_id="early")]
+    second = [JANUARY[0] | purchase, JANUARY[1], event("late", "2024-12-31", session_id="late")]
+    settings = LoadSettings(now=utc("2025-01-02"), lookback_days=2, cap_progress=True)
+    bronze.land(lake.bronze_events, frame(spark, first))
+    etl.run_wide(lake, settings=settings)
+    bronze.land(lake.bronze_events, frame(spark, first + second))
+    with stopping_at(SilverLoad, "save_progress"):
+        etl.run_wide(lake, settings=settings)
+    etl.run_wide(lake, settings=settings)
+
+    whole, *increments = (inputs_of(spark, WIDE, rows) for rows in (first + second, first, second))
+    assert_marts_hold(lake, WIDE_MARTS, whole, *increments)
+    outcomes = tuples(lake.gold("session_analytics").read(), "total_purchases", "abandoned_carts")
+    assert outcomes == [(0, 0), (0, 0), (1, 0)]
+    assert tuples(lake.gold("geo_analytics").read(), "increment_no") == [(1,), (2,)]
 
-    for landed in (DECEMBER, DECEMBER + JANUARY):
-        bronze.land(lake.bronze_events, frame(spark, landed))
-        assert etl.run_wide(lake)
-    assert countries() == [(date(2024, 1, 2), 2), (date(2025, 1, 1), 2)]
     lake.progress.reset()
-    assert etl.run_wide(lake)
-    assert countries() == [(None, 4)]
+    etl.run_wide(lake, settings=replace(settings, replace=True))
+    assert_marts_hold(lake, WIDE_MARTS, whole)
+
+
+def test_a_wide_mart_is_stamped_and_previewed(spark, lake, capsys):
+    publish(lake, WIDE_MARTS["product_analytics"], inputs_of(spark, WIDE, DECEMBER))
+    assert "interest_score" in capsys.readouterr().out
+    stored = lake.gold("product_analytics").read()
+    assert stored.where("generated_at > now() - INTERVAL 1 HOUR").count() == 1
+
+
+def test_a_stopped_cycle_is_repeated_and_an_idle_one_changes_nothing(lake, feed):
+    feed.send(payload("a", "2025-01-01", user_id="u9"), payload("b", "2025-01-01"))
+    assert run_cycle(lake, feed.topic, TODAY)
+    feed.send(payload("a", "2025-01-01", user_id="u2"), payload("ancient", "1970-01-01"))
+    with stopping_at(etl, "publish_lean"):
+        run_cycle(lake, feed.topic, TODAY)
+    assert run_cycle(lake, feed.topic, TODAY)
+    marts = data_files(f"{lake.root}/gold")
+    assert not run_cycle(lake, feed.topic, TODAY)
+    assert data_files(f"{lake.root}/gold") == marts
+    assert lake.bronze_events.count() == 4
+    assert tuples(lake.gold("user_activity").read(), "user_id", "events") == [("u1", 2), ("u9", 1)]
 
 
 def test_gold_falls_back_to_a_mirror_and_does_without_sessions(spark, mirrored_lake, caplog):

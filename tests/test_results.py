@@ -37,7 +37,6 @@ STATED_IN_SQL = {
     silver.batch_sessions: silver_sql.BATCH_SESSIONS,
     silver.rejected_events: silver_sql.REJECTED_EVENTS,
     incremental.load_new_days: incremental_sql.NEW_DAYS,
-    incremental.load_with_lookback: incremental_sql.DAYS_WITH_LOOKBACK,
     incremental.load_today: incremental_sql.TODAYS_EVENTS,
     incremental.load_last_hours: incremental_sql.LAST_HOURS_EVENTS,
     incremental.upsert_events: incremental_sql.UPSERTED_EVENTS,
@@ -68,6 +67,7 @@ STATED_IN_SQL = {
     etl.lean_from_parquet: etl_sql.LEAN_PARQUET_AUDIT,
     etl.lean_from_json: etl_sql.LEAN_JSON_AUDIT,
     etl.wide: etl_sql.WIDE_AUDIT,
+    etl.erase_accounts: etl_sql.ERASURE_AUDIT,
     streams.events_to_bronze: streams_sql.BRONZE_EVENTS,
     streams.orders_to_bronze: streams_sql.BRONZE_ORDERS,
     streams.realtime_suite: streams_sql.SUITE_SINKS,
@@ -90,6 +90,8 @@ STATED_IN_SQL = {
     behaviour.abandoned_cart_products: behaviour_sql.ABANDONED_CART_PRODUCTS,
     behaviour.linked_accounts: behaviour_sql.LINKED_ACCOUNTS,
     behaviour.navigation_rank: behaviour_sql.NAVIGATION_RANK,
+    behaviour.page_flow: behaviour_sql.PAGE_FLOW,
+    behaviour.user_history: behaviour_sql.USER_HISTORY,
     quality.reconcile_layers: quality_sql.LAYER_RECONCILIATION,
     quality.late_arrivals: quality_sql.LATE_ARRIVALS,
     quality.order_problems: quality_sql.ORDER_PROBLEMS,
@@ -106,11 +108,14 @@ SENSITIVE_TO_NO_ROWS = (
     marts.funnel_overview,
     etl.lean_from_json,
     etl.wide,
+    etl.erase_accounts,
     streams.realtime_suite,
     streams.abandoned_checkouts,
     orders.bought_together,
     behaviour.linked_accounts,
     behaviour.navigation_rank,
+    behaviour.page_flow,
+    behaviour.user_history,
 )
 
 
