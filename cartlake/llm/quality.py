@@ -9,7 +9,7 @@ The labelled sample is cut into two folds that each train a pair of dictionaries
 fitted on every text's advantage under the pair that has not seen it; scoring averages both pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 from io import BytesIO
@@ -31,10 +31,13 @@ GOOD_DICTIONARY_BYTES = 1 << 18
 BAD_DICTIONARY_BYTES = 1 << 14
 # Every text is taken to go on for so many ordinary bytes, so that a few bytes cannot condemn it.
 SMOOTHING_BYTES = 48
+LEAST_USUAL_ADVANTAGE = 0.001
 FOLDS = (0, 1)
 CALIBRATION_STEPS = 100
 DEFAULT_THRESHOLD = 0.3
 
+Values = Column | np.ndarray
+
 
 class Dictionaries(NamedTuple):
     """A pair of zstandard dictionaries. Both are empty if a class had no text."""
@@ -45,7 +48,7 @@ class Dictionaries(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Pairs of dictionaries, and the line from a text's advantage to its log-odds of being good."""
+    """Pairs of dictionaries, the advantage of a usual good text, and the fitted curve."""
 
     pairs: tuple[Dictionaries, ...]
     usual_advantage: float
@@ -55,10 +58,9 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that a text is good. An empty one counts as ordinary."""
         content = utf8(text)
-        advantage = _advantage(
-            _bytes_saved(self.pairs, content), F.length(content), self.usual_advantage
-        )
-        return 1 / (1 + F.exp(-(self.slope * advantage + self.intercept)))
+        saved = _bytes_saved(self.pairs, content)
+        evidence = _evidence(saved, F.length(content), self.usual_advantage, F.atan)
+        return 1 / (1 + F.exp(-(self.slope * evidence + self.intercept)))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> QualityModel:
@@ -84,8 +86,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 800
     )
     points = sorted(reduce(DataFrame.union, unseen).collect())
     saved, sizes, is_good = np.array(points, float).reshape(-1, 3).T
-    usual = float(saved @ is_good / max(sizes @ is_good, 1))
-    return QualityModel(tuple(pairs), usual, *_calibrate(_advantage(saved, sizes, usual), is_good))
+    usual = max(float(saved @ is_good / max(sizes @ is_good, 1)), LEAST_USUAL_ADVANTAGE)
+    slope, intercept = _calibrate(_evidence(saved, sizes, usual, np.arctan), is_good)
+    return QualityModel(tuple(pairs), usual, slope, intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -156,20 +159,20 @@ def _bytes_saved(pairs: Sequence[Dictionaries], content: Column) -> Column:
     return saved(content) / len(pairs)
 
 
-def _advantage(
-    saved: Column | np.ndarray, size: Column | np.ndarray, usual: float
-) -> Column | np.ndarray:
-    return (saved + usual * SMOOTHING_BYTES) / (size + SMOOTHING_BYTES)
+def _evidence(saved: Values, size: Values, usual: float, arctan: Callable) -> Values:
+    """The advantage, flattened below 0 and beyond the usual, where extremes would bend the fit."""
+    share_of_usual = (saved / usual + SMOOTHING_BYTES) / (size + SMOOTHING_BYTES)
+    return arctan(4 * (share_of_usual - 0.5))
 
 
-def _calibrate(advantages: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
+def _calibrate(evidence: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
     """Platt scaling by damped Newton steps. Softened targets keep a perfect split finite."""
     goods, bads = is_good.sum(), (1 - is_good).sum()
-    scale = advantages.std() if goods and bads else 0
+    scale = evidence.std() if goods and bads else 0
     if scale < 1e-9:
         return 0.0, float(np.log((goods + 1) / (bads + 1)))
     targets = np.where(is_good, (goods + 1) / (goods + 2), 1 / (bads + 2))
-    inputs = np.column_stack([advantages / scale, np.ones(len(advantages))])
+    inputs = np.column_stack([evidence / scale, np.ones(len(evidence))])
     line = np.zeros(2)
     for _ in range(CALIBRATION_STEPS):
         chances = (1 + np.tanh(inputs @ line / 2)) / 2
