@@ -29,12 +29,14 @@ class MergedDelivery:
     """The state after a delivery was merged, valid until the next one is.
 
     Attributes:
+        table: Where the events are stored.
         events: All stored events.
         changes: Session and time of the versions that the delivery stored (`is_current`) and of
             those that they replaced. Both are read from the table, so that a run which stopped
             before refreshing its summaries finds the same changes again.
     """
 
+    table: Table
     events: DataFrame
     changes: DataFrame
 
@@ -93,27 +95,25 @@ def merge_delivery(
     delivered = stored.where(in_changed_days & (F.col("winning_delivery") == number))
     places = delivered.select(both.alias("age", "place"))
     changes = places.select("place.*", (F.col("age") == 0).alias("is_current"))
-    return MergedDelivery(stored, changes)
+    return MergedDelivery(events, stored, changes)
 
 
 def refresh_sessions(table: Table, merged: MergedDelivery) -> DataFrame:
     """Insert, update or drop the lean sessions that a delivery touched, and return the table.
 
-    Stored sessions list their `event_days`, so only the days of the touched ones are read again,
-    even where a wrong clock has stretched a session over decades.
+    The id index names the days of those sessions, so no other day is read, even where a wrong
+    clock has stretched a session over decades.
     """
-    everything, key = _dated_sessions(merged.events), list(SESSION_KEY)
+    everything, key = lean_sessions(merged.events), list(SESSION_KEY)
     table.recover()
     if not table.exists():
-        return table.replace(everything).drop("event_days")
-    changed_day = day_number("event_timestamp").alias("changed_day")
+        return table.replace(everything)
     with snapshots(table.spark) as snapshot:
-        touched = snapshot(merged.changes.select(*key, changed_day).distinct())
-        continued = table.read(everything.schema).join(touched, key, "left_semi")
-        days = continued.select(F.explode("event_days")).union(touched.select("changed_day"))
-        nearby = merged.events_on([day for (day,) in days.distinct().collect()])
-        table.upsert(_dated_sessions(nearby.join(touched, key, "left_semi")), key, touched)
-    return table.read(everything.schema).drop("event_days")
+        touched = snapshot(merged.changes.select(*key).distinct())
+        days = days_holding(merged.table, touched, "session_id")
+        nearby = merged.events.where(merged.table.in_partitions(days))
+        table.upsert(lean_sessions(nearby.join(touched, key, "left_semi")), key, touched)
+    return table.read(everything.schema)
 
 
 def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
@@ -133,11 +133,6 @@ def refresh_hours(table: Table, merged: MergedDelivery) -> DataFrame:
     return table.read(hours.schema)
 
 
-def _dated_sessions(events: DataFrame) -> DataFrame:
-    """The calendar bounds a session's set of days, however many events it has."""
-    return lean_sessions(events, event_days=F.collect_set(day_number("event_timestamp")))
-
-
 def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:
     """Let each incoming winner inherit the first delivery of the stored row that it replaces."""
     earlier = rivals.select(*EVENT_KEY, "first_delivery", _whereabouts()).toDF(
@@ -146,11 +141,10 @@ def _with_history(winners: DataFrame, rivals: DataFrame) -> DataFrame:
     # A merge that was cut short may have left an event under two days.
     latest = greatest_per_key(earlier, EVENT_KEY, ["earlier_place"])
     joined = winners.join(latest, EVENT_KEY, "left")
-    is_incoming = F.isnull("first_delivery")
     return joined.withColumns(
         {
-            "first_delivery": F.coalesce("first_delivery", "earlier_delivery", "winning_delivery"),
-            "replaced": F.when(is_incoming, F.col("earlier_place")).otherwise(F.col("replaced")),
+            "first_delivery": F.coalesce("earlier_delivery", "winning_delivery"),
+            "replaced": F.col("earlier_place"),
         }
     ).select(*winners.columns)
 

@@ -1,24 +1,32 @@
 """Erasing deleted accounts from a lean lake."""
 
 import logging
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.plans import bronze, compaction, etl
+from cartlake.plans.merge import require_same_edition
 from cartlake.plans.silver import LEAN, SilverLoad
-from cartlake.schemas import INT, TEXT, record
+from cartlake.schemas import TEXT, USER_EVENT, record
 from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows
+from cartlake.sources.summaries import SUMMARIES_SUFFIX
 from cartlake.sources.table import STAGED_SUFFIX, Table
 
 log = logging.getLogger(__name__)
 
-# What compactions and interrupted edits leave beside a table.
-WORKING_COPIES = (compaction.STAGING_SUFFIX, f"{compaction.COPY_SUFFIX}-*", f"{STAGED_SUFFIX}-*")
+# What interrupted compactions and edits leave beside a table.
+WORKING_COPIES = (
+    f"{compaction.COPY_SUFFIX}-*",
+    f"{STAGED_SUFFIX}-*",
+    f"{SUMMARIES_SUFFIX}/*{STAGED_SUFFIX}-*",
+)
 
 
 def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
@@ -29,11 +37,12 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
     event. The reload is noted as due before anything is removed, so a stopped run is just repeated.
     """
     spark, note = lake.spark, f"{lake.state}/reload_due.txt"
-    raw_tables = lake.bronze_events, lake.bronze_orders
-    tables = (*raw_tables, lake.silver_events, lake.silver_sessions)
-    affected = side_by_side(spark, partial(_affected_partitions, profiles=profiles), tables)
-    for table in tables:
-        _blank_working_copies(table)
+    require_same_edition(lake.silver_events, LEAN.events(no_rows(spark, USER_EVENT)).columns)
+    raw = [lake.bronze_events, lake.bronze_orders]
+    silver = [lake.silver_events, lake.silver_sessions]
+    side_by_side(spark, compaction.recover, raw + silver)
+    edited = [*raw, compaction.staging_table(lake.bronze_events), *_working_copies(raw + silver)]
+    affected = side_by_side(spark, partial(_affected_partitions, profiles), edited + silver)
     for folder in (lake.json_archive, f"{lake.root}/quarantine", lake.segments):
         if files.holds_data(spark, folder):
             log.warning("The undecoded messages in %s are left to their retention", folder)
@@ -45,7 +54,7 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
         return rows.where(F.isnull("user_id")).unionByName(known)
 
     files.write_line(spark, note, "accounts were erased")
-    for table, partitions in zip(raw_tables, affected):
+    for table, partitions in zip(edited, affected):
         table.edit(partitions, remaining)
     load = SilverLoad(lake, bronze.read_events(lake), LEAN)
     load.store_events()
@@ -56,15 +65,14 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
     return True
 
 
-def _affected_partitions(table: Table, profiles: DataFrame) -> set[str]:
-    compaction.recover(table)
-    rows = table.read(record(user_id=TEXT, **dict.fromkeys(table.partition_by, INT)))
+def _affected_partitions(profiles: DataFrame, table: Table) -> set[str]:
+    table.recover()
+    rows = table.read(record(**dict.fromkeys(("user_id", *table.partition_by), TEXT)))
     return table.partitions_of(rows.dropna(subset="user_id").join(profiles, "user_id", "left_anti"))
 
 
-def _blank_working_copies(table: Table) -> None:
-    """Once a table is recovered, its working copies hold nothing that it lacks."""
-    nothing = no_rows(table.spark, record(user_id=TEXT))
-    for copy in table.copies():
-        for folder in files.matching(table.spark, f"{copy.path}{{{','.join(WORKING_COPIES)}}}"):
-            Table(table.spark, folder).replace(nothing)
+def _working_copies(tables: Iterable[Table]) -> Iterator[Table]:
+    for table, pattern in product(tables, WORKING_COPIES):
+        for copy in table.copies():
+            for folder in files.matching(table.spark, copy.path + pattern):
+                yield Table(table.spark, folder, table.partition_by)

@@ -20,7 +20,11 @@ from cartlake.sources.workspace import snapshots
 
 EVENT_KEY = ["event_id"]
 # Columns that say how a row came to be stored. Writers of one edition may differ in them.
-BOOKKEEPING = {LOAD_TIME, PROCESSING_TIME, INCREMENT, "received_at", *MESSAGE_ID}
+BOOKKEEPING = {
+    *(LOAD_TIME, PROCESSING_TIME, INCREMENT, "load_no"),
+    *("received_at", *MESSAGE_ID),
+    *("as_sent", "first_delivery", "winning_delivery", "replaced"),
+}
 
 Annotate = Callable[[DataFrame, DataFrame], DataFrame]
 

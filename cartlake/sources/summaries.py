@@ -17,6 +17,7 @@ from cartlake.schemas import INT, TEXT, record
 from cartlake.sources import files
 from cartlake.sources.table import Table
 
+SUMMARIES_SUFFIX = "_summaries"
 INDEXED_IDS = ("event_id", "session_id")
 
 
@@ -31,7 +32,7 @@ def summary_of(
         name: Tells this summary from others of the table.
         summarise: Must keep the partition columns, and never combine two partitions.
     """
-    summary = Table(table.spark, f"{table.path}_summaries/{name}", table.partition_by)
+    summary = Table(table.spark, f"{table.path}{SUMMARIES_SUFFIX}/{name}", table.partition_by)
     ledger = f"{summary.path}.json"
     now, before = _versions(table, rows), json.loads(files.read_line(table.spark, ledger) or "{}")
     changed = {partition for partition, _ in now.items() ^ before.items()}

@@ -4,6 +4,8 @@ Kafka cuts batches by offset, but a file stream takes whole files of any size. S
 first relayed into small segments by a distributed, exactly-once write, and a batch takes a few.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,8 @@ from cartlake.sources import files
 from cartlake.sources.topics import KafkaTopic, Topic
 from cartlake.streaming.supervisor import Streams
 
+log = logging.getLogger(__name__)
+
 SEGMENTS_PER_BATCH = 8
 RELAY_SECONDS = 1
 
@@ -40,27 +44,43 @@ def messages_of(
         all_at_once: Lift the limit for this run, on a checkpoint that limited runs may share.
     """
     spark = streams.spark
-    if batch_limit is None or isinstance(topic, KafkaTopic):
+    is_live = isinstance(topic, KafkaTopic)
+    if is_live or not _is_relayed(streams, name, batch_limit):
         if skip_backlog:
             unread = topic.stream(spark).writeStream.foreachBatch(lambda *_: None)
             _skip_backlog(streams, name, unread)
-        return topic.stream(spark, None if all_at_once else batch_limit)
+        if batch_limit is None or all_at_once:
+            return topic.stream(spark)
+        return topic.stream(spark, batch_limit if is_live else 1)
 
     relay, folder = f"{name}_segments", f"{streams.lake.segments}/{name}"
-    per_batch = min(SEGMENTS_PER_BATCH, batch_limit)
+    per_batch = min(SEGMENTS_PER_BATCH, batch_limit or 1)
 
     def into_segments(messages: DataFrame) -> DataStreamWriter:
         writer = messages.writeStream.format("parquet")
-        return writer.options(path=folder, maxRecordsPerFile=batch_limit // per_batch)
+        return writer.options(path=folder, maxRecordsPerFile=(batch_limit or 0) // per_batch)
 
     if skip_backlog:
         _skip_backlog(streams, relay, into_segments(topic.stream(spark).where(F.lit(False))))
     arriving = topic.stream(spark, files_per_batch=None if gather_seconds else 1)
     streams.start_upstream(relay, into_segments(arriving), gather_seconds or RELAY_SECONDS)
-    limit = {} if all_at_once else {"maxFilesPerTrigger": per_batch}
+    limit = {} if batch_limit is None or all_at_once else {"maxFilesPerTrigger": per_batch}
     return spark.readStream.schema(MESSAGE).options(**limit).parquet(folder)
 
 
+def _is_relayed(streams: Streams, name: str, batch_limit: int | None) -> bool:
+    """A checkpoint lists the files it has read, so the route is fixed on the very first start."""
+    record = f"{streams.checkpoint(name)}.route"
+    route = files.read_line(streams.spark, record)
+    if not route:
+        is_new = not files.exists(streams.spark, streams.checkpoint(name))
+        route = "segments" if batch_limit and is_new else "archive"
+        files.write_line(streams.spark, record, route)
+    if batch_limit and route == "archive":
+        log.warning("%s began on whole archive files, so it takes one file per batch", name)
+    return route == "segments"
+
+
 def _skip_backlog(streams: Streams, name: str, skipper: DataStreamWriter) -> None:
     """Move a new checkpoint to the end of the topic, with one batch that reads nothing."""
     checkpoint = streams.checkpoint(name)

@@ -1,16 +1,19 @@
 """Erasing deleted accounts leaves no trace of them, and loses nothing else."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from cartlake.plans import bronze, compaction, etl
 from cartlake.plans.erasure import erase_deleted_accounts
 from cartlake.plans.periods import FULL_LOAD, Period
-from cartlake.plans.silver import SilverLoad
+from cartlake.plans.silver import WIDE, SilverLoad
 from cartlake.sources.table import Table
+from cartlake.streaming.cycle import run_cycle
 from tests.awkward_rows import order
-from tests.support import assert_same, data_files, event, frame, stopping_at, tuples
+from tests.support import assert_same, data_files, event, frame, payload, stopping_at, tuples
 
 STAYING = [
     event("shared id", "2024-12-20", product_id="p1"),
@@ -26,8 +29,12 @@ LEAVING = [
 ]
 
 
-def test_an_erasure_that_is_stopped_twice_still_ends_clean(spark, lake):
-    profiles = frame(spark, [{"user_id": "u1"}], "user_profiles")
+@pytest.fixture
+def profiles(spark):
+    return frame(spark, [{"user_id": "u1"}], "user_profiles")
+
+
+def test_an_erasure_that_is_stopped_twice_still_ends_clean(spark, lake, profiles):
     orders = [order("o1"), order("o2") | {"user_id": "deleted", "order_timestamp": None}]
     bronze.land(lake.bronze_events, frame(spark, STAYING + LEAVING))
     bronze.land(lake.bronze_orders, frame(spark, orders, "order_events"), "order_timestamp")
@@ -46,5 +53,21 @@ def test_an_erasure_that_is_stopped_twice_still_ends_clean(spark, lake):
     assert tuples(lake.bronze_orders.read(), "order_id") == [("o1",)]
     assert tuples(lake.silver_events.read(), "event_id", "user_id") == [("shared id", "u1")]
     assert tuples(lake.gold("product_analytics").read(), "product_id") == [("p1",)]
+    assert compaction.staging_table(lake.bronze_events).count() == len(STAYING)
     for name in data_files(lake.root):
         assert "deleted" not in str(pq.ParquetFile(Path(lake.root, name)).read().to_pylist()), name
+
+
+def test_cycles_go_on_after_an_erasure(lake, feed, profiles):
+    feed.send(payload("a", "2024-12-01"), payload("b", "2024-12-01", user_id="deleted"))
+    run_cycle(lake, feed.topic, date(2025, 1, 1))
+    erase_deleted_accounts(lake, profiles)
+    feed.send(payload("c", "2024-12-02"))
+    run_cycle(lake, feed.topic, date(2025, 1, 2))
+    assert tuples(lake.gold("user_activity").read(), "user_id", "events") == [("u1", 2)]
+
+
+def test_a_wide_lake_is_refused(spark, lake, profiles):
+    SilverLoad(lake, frame(spark, LEAVING), WIDE).store_events()
+    with pytest.raises(ValueError, match="another edition"):
+        erase_deleted_accounts(lake, profiles)

@@ -10,6 +10,7 @@ from cartlake.marts.conversion import wide_session_analytics
 from cartlake.marts.hourly import lean_hourly_metrics
 from cartlake.operators.decoding import decode_events
 from cartlake.operators.events import batch_events, lean_events, wide_events
+from cartlake.operators.ranking import with_percent_ranks
 from cartlake.operators.sessions import wide_sessions
 from cartlake.plans import bronze
 from cartlake.plans.periods import Period
@@ -95,3 +96,18 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lak
         table.replace(rows)
     assert len(data_files(f"{table.path}/day=1")) == 4
     assert len(data_files(f"{table.path}/day=2")) == 1
+
+
+def test_without_broadcasts_a_value_that_most_rows_share_is_still_split(spark):
+    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(100_000, numPartitions=4).select(F.xxhash64("id"), value.alias("value"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with overridden(spark, as_if_large):
+        ranked = with_percent_ranks(rows, {"share": F.col("value")})
+        assert ranked.toArrow().num_rows == 100_000
+    assert "skew=true" in physical_plan(ranked)

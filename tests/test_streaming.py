@@ -79,6 +79,15 @@ def test_batches_keep_to_the_limit_and_are_logged_once(lake, feed, caplog, file_
     assert tuples(stamped, "topic_offset") == [(offset,) for offset in range(sum(file_sizes))]
 
 
+@pytest.mark.parametrize("limits", [(None, 10), (10, None)])
+def test_setting_or_lifting_the_limit_on_a_restart_lands_nothing_twice(lake, feed, limits):
+    for limit in limits:
+        feed.send("{}")
+        with Streams(lake, drain=True) as streams:
+            landed = ingest.land_events(streams, feed.topic, batch_limit=limit)
+    assert tuples(landed.read(), "topic_offset") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("expiring, status", [(True, "stopped"), (False, "failed")])
 def test_retention_may_remove_a_file_whose_batch_is_planned(spark, lake, feed, expiring, status):
     planned = feed.send("{}")
