@@ -49,13 +49,9 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
     if not any(affected) and not files.read_line(spark, note):
         return False
 
-    def remaining(rows: DataFrame) -> DataFrame:
-        known = rows.join(profiles, "user_id", "left_semi")
-        return rows.where(F.isnull("user_id")).unionByName(known)
-
     files.write_line(spark, note, "accounts were erased")
     for table, partitions in zip(edited, affected):
-        table.edit(partitions, remaining)
+        table.edit(partitions, partial(_remaining, profiles, table))
     load = SilverLoad(lake, bronze.read_events(lake), LEAN)
     load.store_events()
     load.store_sessions()
@@ -71,6 +67,11 @@ def _affected_partitions(profiles: DataFrame, table: Table) -> set[str]:
     return table.partitions_of(rows.dropna(subset="user_id").join(profiles, "user_id", "left_anti"))
 
 
+def _remaining(profiles: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    known = rows.join(profiles, "user_id", "left_semi")
+    return rows.where(F.isnull("user_id")).unionByName(known).hint("rebalance", *table.partition_by)
+
+
 def _working_copies(tables: Iterable[Table]) -> Iterator[Table]:
     for table, pattern in product(tables, WORKING_COPIES):
         for copy in table.copies():
