@@ -7,6 +7,7 @@ few. Vectors are only compared with vectors of the same length.
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from cartlake.llm.batching import offsets_of, spread
 from cartlake.llm.hnsw import NOBODY, SEARCHES_AT_ONCE, Graph
 from cartlake.llm.runtime import materialize, prepare_workers
 
+SEARCH_BEAM = 192
 # Node i of a shard's graph stands for the equal vectors with ids[id_bounds[i]:id_bounds[i + 1]].
 INDEX = (
     "dimensions int, shard long, shards long, degree int, points array<double>,"
@@ -60,21 +62,26 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, block_rows: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int | None = SEARCH_BEAM,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """For each usable query the `k` nearest rows found, other than those with its own `vec_id`.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `distance`, which is Euclidean and computed in
     double precision on the original vectors. Ties go to the smaller `vec_id`. A wider `beam` raises
-    recall. A repeated id is found once, at its least distance, and asks once, with its least
-    vector. With fewer than `k` other rows all are returned, and none if either input is empty.
+    recall, and `None` compares with every row. A repeated id is found once, at its least distance,
+    and asks once, with its least vector. With fewer than `k` other rows all are returned, and none
+    if either input is empty.
     """
     prepare_workers(index.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visit in batch.to_struct_array():
-                yield from _search_shard(visit, k, max(beam, k + 1))
+                yield from _search_shard(visit, k, beam and max(beam, k + 1))
 
     dealt, n_blocks = _deal(queries, block_rows, "block")
     blocks = dealt.groupBy("dimensions", "block", "blocks").agg(
@@ -93,6 +100,16 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM
+) -> float:
+    """The share of the true `k` nearest that this `beam` finds, by brute force; 1 if none exist."""
+    pair = ["query_id", "vec_id"]
+    found = nearest_neighbours(index, queries, k, beam).select(*pair, F.lit(1).alias("found"))
+    judged = nearest_neighbours(index, queries, k, beam=None).join(found, pair, "left")
+    return judged.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
+
+
 def is_usable(vector: Column) -> Column:
     """Whether a vector is not zero, and all its components are finite numbers."""
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -128,7 +145,7 @@ def _matrix(vectors: pa.ChunkedArray | pa.ListArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
-def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(visit: pa.StructScalar, k: int, beam: int | None) -> Iterator[pa.RecordBatch]:
     """One shard's best `k` for each query of one block, by exact distance among those found."""
     points, neighbours, ids, id_bounds = (
         visit[name].values.to_numpy() for name in ("points", "neighbours", "ids", "id_bounds")
@@ -152,6 +169,7 @@ def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.Reco
     for start in range(0, len(block), SEARCHES_AT_ONCE):
         query_ids, embeddings = block[start : start + SEARCHES_AT_ONCE].flatten()
         queries = _matrix(embeddings)
-        answers = map(best, query_ids.to_pylist(), queries, graph.search(queries, beam))
+        reached = graph.search(queries, beam) if beam else repeat(np.arange(len(points)))
+        answers = map(best, query_ids.to_pylist(), queries, reached)
         columns = [np.concatenate(column) for column in zip(*answers)]
         yield pa.record_batch(columns, names=["query_id", "vec_id", "distance"])

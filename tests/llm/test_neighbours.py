@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import queries
 from cartlake.llm.hnsw import Graph
-from cartlake.llm.neighbours import build_index, nearest_neighbours
+from cartlake.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from cartlake.sources.local import small_frame
 from tests.support import physical_plan, sample_dir, tuples
 
@@ -64,6 +64,16 @@ def test_shards_and_blocks_merge_even_if_a_third_of_the_vectors_are_equal(spark)
     assert [row[2] for row in found[:10]] == list(range(3, 33, 3))
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    points = np.random.default_rng(2).normal(size=(600, 32))
+    vectors = small_frame(spark, enumerate(points.tolist()), VECTORS)
+    sparse, asking = build_index(vectors, degree=3), vectors.where("vec_id % 20 = 0")
+    found = tuples(nearest_neighbours(sparse, asking, beam=11), "query_id", "vec_id")
+    recall = np.mean([pair in found for pair in exact_nearest(points, range(0, 600, 20))])
+    assert measure_recall(sparse, asking, beam=11) == pytest.approx(recall)
+    assert 0 < recall < 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (2, [1, 2]), (1, [1, -2]), (1, [1, -2]), (3, [4, 4]), (4, [1, 2, 3])]
     broken = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
