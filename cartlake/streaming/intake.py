@@ -44,14 +44,14 @@ def messages_of(
         all_at_once: Lift the limit for this run, on a checkpoint that limited runs may share.
     """
     spark = streams.spark
-    is_live = isinstance(topic, KafkaTopic)
-    if is_live or not _is_relayed(streams, name, batch_limit):
+    is_kafka = isinstance(topic, KafkaTopic)
+    if is_kafka or not _is_relayed(streams, name, batch_limit):
         if skip_backlog:
             unread = topic.stream(spark).writeStream.foreachBatch(lambda *_: None)
             _skip_backlog(streams, name, unread)
         if batch_limit is None or all_at_once:
             return topic.stream(spark)
-        return topic.stream(spark, batch_limit if is_live else 1)
+        return topic.stream(spark, batch_limit if is_kafka else 1)
 
     relay, folder = f"{name}_segments", f"{streams.lake.segments}/{name}"
     per_batch = min(SEGMENTS_PER_BATCH, batch_limit or 1)

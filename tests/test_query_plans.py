@@ -61,6 +61,12 @@ def test_a_stream_spreads_copies_by_salt_before_they_meet(spark, shop):
         assert re.search(r"hashpartitioning\(.*salt", physical_plan(stream))
 
 
+def test_the_steps_of_a_huge_session_are_joined_by_salt(spark, shop):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(behaviour.ordered_funnel(spark, shop))
+    assert re.search(r"Left keys.*session_id.*salt", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -68,6 +74,7 @@ def test_a_stream_spreads_copies_by_salt_before_they_meet(spark, shop):
         marts.corrected_user_segments,
         behaviour.ordered_funnel,
         behaviour.visits,
+        behaviour.page_flow,
         behaviour.rolling_active_users,
         orders.bought_together,
         orders.referrer_attribution,
