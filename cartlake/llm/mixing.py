@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.runtime import materialize
@@ -24,6 +24,9 @@ TOPIC_KEYWORDS = {
     "technical": ("api_key", "http://", "https://", "password", "token ="),
 }
 OTHER_TOPIC = "general"
+# Up to so many cells are raked in one task, several sweeps to a job. More are raked with joins.
+MAX_CELLS_PER_TASK = 100_000
+SWEEPS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -59,74 +62,103 @@ def word_count() -> Column:
     return F.regexp_count("text", F.lit(r"\S+"))
 
 
-def plan_mixture(
+@dataclass(frozen=True)
+class Mixture:
+    """The `probability` of each `cell`, and how to apply it. Documents need no shuffle for that.
+
+    The draw is a hash of `doc_id` and `seed`, so a retried task draws alike, and so do rows with
+    a repeated or null id. A null or empty text weighs nothing and shares the probability of its
+    cell. Rows of a cell that was not fitted are left out, and no rows give no rows.
+    """
+
+    probabilities: DataFrame
+    margins: Mapping[str, Margin]
+    tokens: Column
+    seed: int = 0
+
+    def decisions(self, docs: DataFrame) -> DataFrame:
+        """Per row: `doc_id`, its value in each margin, `n_tokens`, `probability` and `sampled`."""
+        values = (F.col("cell")[axis].alias(name) for axis, name in enumerate(self.margins))
+        drawn = self._drawn(docs, self.tokens.alias("n_tokens"))
+        return drawn.select("doc_id", *values, "n_tokens", "probability", "sampled")
+
+    def sample(self, docs: DataFrame) -> DataFrame:
+        """The sampled rows, with all their columns."""
+        return self._drawn(docs, F.struct("*").alias("row")).where("sampled").select("row.*")
+
+    def _drawn(self, docs: DataFrame, carried: Column) -> DataFrame:
+        rows = docs.select("doc_id", _cell(self.margins), carried).join(self.probabilities, "cell")
+        draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(self.seed)), 11) / 2**53
+        return rows.withColumn("sampled", draw < F.col("probability"))
+
+
+def fit_mixture(
     docs: DataFrame,
     margins: Mapping[str, Margin],
     token_share: float,
     tokens: Column | None = None,
-    seed: int = 0,
     tolerance: float = 1e-3,
-    max_sweeps: int = 30,
-) -> DataFrame:
-    """Sample about `token_share` of all tokens so that they meet all margins at once.
-
-    Returns every row's `doc_id`, its value under the name of each margin, `n_tokens` (by default
-    its words), `probability` and `sampled`. Fitting ends when a sweep moves less than `tolerance`
-    of the budget. A value with too few tokens for its target is taken whole and never repeated.
+    max_sweeps: int = 40,
+) -> Mixture:
+    """The probabilities that sample `token_share` of all tokens and meet all margins at once.
 
-    The draw is a hash of `doc_id` and `seed`, so a retried task draws alike, and so do rows with
-    a repeated or null id. A null or empty text weighs nothing and shares the probability of its
-    cell. No rows give no rows.
+    `tokens` defaults to a text's words. Fitting ends when a sweep moves less than `tolerance` of
+    the budget. A value with too few tokens for its target is taken whole and never repeated; the
+    others make up for it.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
     prepare(docs.sparkSession)
     weight = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
-    values = F.array(*(_as_column(margin.values).cast("string") for margin in margins.values()))
-    rows = materialize(docs.select("doc_id", values.alias("cell"), weight.alias("n_tokens")))
-    cells = _store_cells(rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")))
+    cells = materialize(docs.groupBy(_cell(margins)).agg(F.sum(weight).alias("tokens")))
     fitted = _rake(cells, list(margins.values()), token_share, tolerance, max_sweeps)
-
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
-    return rows.join(fitted, "cell").select(
-        "doc_id",
-        *(F.col("cell")[axis].alias(name) for axis, name in enumerate(margins)),
-        "n_tokens",
-        "probability",
-        (draw < F.col("probability")).alias("sampled"),
-    )
+    return Mixture(fitted, margins, weight)
 
 
-def sampled_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows whose id `plan_mixture` has sampled, with all their columns; none without an id."""
-    chosen = plan.where("sampled").select("doc_id")
-    return docs.join(chosen, docs["doc_id"] == chosen["doc_id"], "left_semi")
+def _cell(margins: Mapping[str, Margin]) -> Column:
+    values = (_as_column(margin.values).cast("string") for margin in margins.values())
+    return F.array(*values).alias("cell")
 
 
 def _rake(
     cells: DataFrame, margins: list[Margin], token_share: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
     """The `probability` of each `cell`."""
-    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    for axis, margin in enumerate(margins):
-        cells = _join_margin(cells, axis, _targets(cells, axis, margin, budget))
-    cells = _store_cells(cells.withColumn("weight", F.lit(float(token_share))))
-
+    count, tokens = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+    budget, are_few = token_share * tokens, count <= MAX_CELLS_PER_TASK
     probability = F.least("weight", F.lit(1.0))
     expected = F.col("tokens") * probability
-    for _ in range(max_sweeps):
-        cells = cells.withColumn("before", expected)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(1)).coalesce(1) if are_few else materialize(rows)
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("before", expected)
         for axis in range(len(margins)):
-            reached = _join_margin(cells, axis, _totals(cells, axis, expected))
+            if are_few:
+                same_value = Window.partitionBy(F.col("cell")[axis])
+                rows = rows.withColumn("total", F.sum(expected).over(same_value))
+            else:
+                rows = _join_margin(rows, axis, _totals(rows, axis, expected))
             factor = F.coalesce(F.try_divide(f"target_{axis}", "total"), F.lit(1.0))
-            cells = reached.withColumn("weight", F.col("weight") * factor).drop("total")
-        cells = _store_cells(cells)
-        moved = cells.agg(F.sum(F.abs(expected - F.col("before")))).first()[0] or 0
+            rows = rows.withColumn("weight", F.col("weight") * factor).drop("total")
+        return rows
+
+    cells = fitted = stored(cells.withColumn("weight", F.lit(float(token_share))))
+    for axis, margin in enumerate(margins):
+        fitted = _join_margin(fitted, axis, _targets(cells, axis, margin, budget))
+    fitted = stored(fitted)
+    for done in range(1, max_sweeps + 1):
+        fitted = sweep(fitted)
+        if are_few and done % SWEEPS_PER_TASK:
+            continue
+        fitted = stored(fitted)
+        (moved,) = fitted.agg(F.zeroifnull(F.sum(F.abs(expected - F.col("before"))))).first()
         if moved <= tolerance * budget:
             break
     else:
-        log.warning("Raking has not settled after %d sweeps; only the last margin holds", max_sweeps)
-    return cells.select("cell", probability.alias("probability"))
+        log.warning("Raking has not settled in %d sweeps; only the last margin holds", max_sweeps)
+    return materialize(fitted.select("cell", probability.alias("probability")))
 
 
 def _targets(cells: DataFrame, axis: int, margin: Margin, budget: float) -> DataFrame:
@@ -151,9 +183,5 @@ def _join_margin(cells: DataFrame, axis: int, by_value: DataFrame) -> DataFrame:
     return cells.join(by_value, same_value, "left").drop("value")
 
 
-def _store_cells(cells: DataFrame) -> DataFrame:
-    return materialize(cells.hint("rebalance"))
-
-
 def _as_column(values: Column | str) -> Column:
     return F.col(values) if isinstance(values, str) else values

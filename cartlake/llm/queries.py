@@ -53,7 +53,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's chance to be in the training mixture, and whether it is."""
-    return training_mixture(_table(spark, sf_dir, "documents"))
+    docs = _table(spark, sf_dir, "documents")
+    return training_mixture(docs).decisions(docs)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,14 +118,14 @@ def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(_table(spark, sf_dir, "documents"), labels)
 
 
-def training_mixture(docs: DataFrame) -> DataFrame:
-    """Plan a mixture that is half English, damps large sources and lifts rare topics a little."""
+def training_mixture(docs: DataFrame) -> mixing.Mixture:
+    """Fit a mixture that is half English, damps large sources and lifts rare topics a little."""
     margins = {
         "source": Margin("source", exponent=0.5),
         "lang": Margin("lang", shares={"en": 0.5}, exponent=0.7),
         "topic": Margin(mixing.keyword_topic(), exponent=0.9),
     }
-    return mixing.plan_mixture(docs, margins, MIXTURE_TOKEN_SHARE)
+    return mixing.fit_mixture(docs, margins, MIXTURE_TOKEN_SHARE)
 
 
 def training_ids(docs: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.llm import queries
-from cartlake.llm.mixing import Margin, plan_mixture, sampled_documents
+from cartlake.llm import mixing, queries
+from cartlake.llm.mixing import Margin, fit_mixture
 from cartlake.sources.local import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import physical_plan, sample_dir, tuples
@@ -23,20 +24,24 @@ def shares(plan: pd.DataFrame, column: str, weight: str) -> dict:
     return (tokens / tokens.sum()).to_dict()
 
 
-def test_raking_meets_all_margins_of_a_skewed_corpus(spark):
+@pytest.mark.parametrize("cells_per_task", [0, 100])
+def test_raking_meets_all_margins_of_a_skewed_corpus(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "MAX_CELLS_PER_TASK", cells_per_task)
     draw, count = np.random.default_rng(0), 40_000
     source = draw.choice(["web", "books", "code"], count, p=[0.7, 0.15, 0.15])
+    usual = np.where(source == "web", 0.8, 0.5)
     corpus = pd.DataFrame(
         {
             "doc_id": range(count),
             "source": source,
-            "lang": np.where(draw.random(count) < np.where(source == "web", 0.8, 0.5), "en", "de"),
-            "topic": np.where(draw.random(count) < 0.5 + 0.3 * (source == "web"), "news", "science"),
+            "lang": np.where(draw.random(count) < usual, "en", "de"),
+            "topic": np.where(draw.random(count) < usual, "news", "science"),
             "n_tokens": draw.integers(1, 100, count),
         }
     )
     margins = {name: Margin(name, wanted) for name, wanted in TARGETS.items()}
-    planned = plan_mixture(spark.createDataFrame(corpus), margins, 0.25, F.col("n_tokens"))
+    docs = spark.createDataFrame(pa.table(corpus))
+    planned = fit_mixture(docs, margins, 0.25, F.col("n_tokens")).decisions(docs)
     assert not any(word in physical_plan(planned) for word in ("Python", "Pandas", "Arrow"))
     plan = planned.orderBy("doc_id").toPandas()
 
@@ -54,7 +59,7 @@ def test_a_source_that_is_too_small_is_taken_whole(spark):
     rows = [(number, "w " * 10, "rare" if number < 5 else None) for number in range(100)]
     docs = small_frame(spark, rows, "doc_id long, text string, source string")
     margins = {"source": Margin("source", {"rare": 0.4, "absent": 0.2})}
-    found = dict(tuples(plan_mixture(docs, margins, 0.38), "source", "probability"))
+    found = dict(tuples(fit_mixture(docs, margins, 0.38).decisions(docs), "source", "probability"))
     assert found == {"rare": 1.0, None: pytest.approx(0.2)}
 
 
@@ -71,18 +76,21 @@ def test_odd_rows_all_get_a_decision(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "MIT License"), (4, "a"), (20, prose(0, 100_000))]
     nothing = F.lit(None).cast("string")
     docs = documents(spark, rows).withColumns({"source": nothing, "lang": nothing})
-    plan = queries.training_mixture(docs)
+    mixture = queries.training_mixture(docs)
+    plan = mixture.decisions(docs)
     words = [(doc_id, len((text or "").encode().split())) for doc_id, text in rows]
     assert sorted(tuples(plan, "doc_id", "n_tokens"), key=str) == sorted(words, key=str)
     assert set(tuples(plan, "topic")) == {("general",), ("legal",)}
-    kept = sampled_documents(docs, plan)
+    kept = mixture.sample(docs)
+    assert "hashpartitioning" not in physical_plan(kept)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id") == tuples(plan.where("sampled AND doc_id >= 0"), "doc_id")
+    assert tuples(kept, "doc_id") == tuples(plan.where("sampled"), "doc_id")
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_tokens_keeps_the_plain_share(spark, rows):
-    plan = plan_mixture(documents(spark, rows), {"topic": Margin("topic")}, 0.5)
+    docs = documents(spark, rows)
+    plan = fit_mixture(docs, {"topic": Margin("topic")}, 0.5).decisions(docs)
     assert tuples(plan, "probability") == [(0.5,)] * len(rows)
 
 
@@ -90,4 +98,4 @@ def test_impossible_targets_are_refused(spark):
     with pytest.raises(ValueError, match="add up"):
         Margin("source", {"web": 0.7, "books": 0.7})
     with pytest.raises(ValueError, match="token_share"):
-        plan_mixture(documents(spark, []), {}, 1.5)
+        fit_mixture(documents(spark, []), {}, 1.5)
