@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.llm import exact_dedup, mixing, quality, queries, simhash
+from cartlake.llm import exact_dedup, quality, queries, simhash
 from cartlake.llm.runtime import materialize
 from cartlake.session import create_session
 
@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the training mixture. Null is a source or language like any other."""
-    return mixing.sampled_documents(docs, queries.training_mixture(docs))
+    """Keep the training mixture. Null is a label like any other; equal ids draw alike."""
+    return queries.training_mixture(docs).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
