@@ -41,10 +41,11 @@ class Timing:
     max_clock_lead: timedelta | None = None
 
     def is_early(self) -> Column:
-        """Whether a message with a readable time is dated too far ahead."""
+        """Whether a message is dated too far ahead. Never null."""
         if self.max_clock_lead is None:
             return F.lit(False)
-        return F.col("event_timestamp") > F.col("received_at") + self.max_clock_lead
+        latest_credible = F.col("received_at") + self.max_clock_lead
+        return F.coalesce(F.col("event_timestamp") > latest_credible, F.lit(False))
 
     def trusting_clocks(self) -> "Timing":
         """The same lateness with no limit on early clocks; safe only for a single batch."""
