@@ -29,6 +29,7 @@ from cartlake.llm.suffix_array import common_prefixes, suffix_array
 SEGMENT_KEY = ["anchor", "digest"]
 # Grams as shares of the window, level by level. At the last, only equal windows share an anchor.
 GRAM_SHARES = (0.25, 0.9, 1)
+WITNESSES = "anchor long, digest long, crowded boolean, content binary"
 WITNESSES_PER_SHARD = 400
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 REMAINDER = pa.struct({"removed": SPANS, "kept": pa.binary()})
@@ -61,8 +62,7 @@ def remove_repeated_passages(
     texts = keyed_bytes(docs)
     grams = sorted({max(round(share * min_bytes), segments.SHORTEST_GRAM) for share in GRAM_SHARES})
     repeats = _repeats(texts, min_bytes, grams, anchor_limit)
-    spans = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cleaned = texts.join(spans, DOCUMENT_KEY, "left").select(
+    cleaned = texts.join(_spans_per(DOCUMENT_KEY, repeats), DOCUMENT_KEY, "left").select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         remainder("content", "spans").alias("remainder"),
@@ -84,15 +84,21 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], limit: int) ->
     sharded = witnesses.where(~crowded).repartition("anchor").sortWithinPartitions("anchor")
     found = sharded.mapInArrow(search, "anchor long, digest long, start int, end int")
     if not witnesses.where(crowded).isEmpty():
+        # The key of a segment serves as its document key on the next level.
         as_texts = witnesses.where(crowded).select(*SEGMENT_KEY, "content").toDF(*texts.columns)
         found = found.union(_repeats(as_texts, window, longer_grams, limit))
 
-    findings = found.groupBy(*SEGMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("all"))
-    handed_on = copies.join(materialize(findings), SEGMENT_KEY).withColumn("span", F.explode("all"))
+    findings = materialize(_spans_per(SEGMENT_KEY, found))
+    handed_on = copies.join(findings, SEGMENT_KEY).withColumn("span", F.explode("spans"))
     placed = ((F.col("start") + F.col("span")[side]).alias(side) for side in ("start", "end"))
     return handed_on.select(*DOCUMENT_KEY, *placed)
 
 
+def _spans_per(key: Sequence[str], spans: DataFrame) -> DataFrame:
+    """Gather the spans of each text or segment, whose length bounds their number."""
+    return spans.groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
 def _segments_with_shared_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +106,7 @@ def _segments_with_shared_anchors(texts: DataFrame, window: int, gram: int) -> D
 
     every = materialize(texts.mapInArrow(cut, segments.SEGMENTS))
     shared = every.groupBy("anchor").agg(F.sum("turns").alias("turns")).where(F.col("turns") > 1)
-    return materialize(every.drop("turns").join(shared, "anchor", "left_semi"))
+    return materialize(every.drop("turns").join(materialize(shared), "anchor", "left_semi"))
 
 
 def _witnesses(texts: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
@@ -108,15 +114,25 @@ def _witnesses(texts: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
     place = F.struct(*DOCUMENT_KEY, "start", "length")
     ends = F.array_distinct(F.array(F.min(place), F.max(place)))
     different = materialize(copies.groupBy(*SEGMENT_KEY).agg(ends.alias("places")))
-    crowded = different.groupBy("anchor").count().where(F.col("count") > limit)
+    crowded = materialize(different.groupBy("anchor").count().where(F.col("count") > limit))
     places = different.join(crowded, "anchor", "left").select(
         *SEGMENT_KEY, F.isnotnull("count").alias("crowded"), F.inline("places")
     )
     request = F.struct(*SEGMENT_KEY, "crowded", "start", "length")
     wanted = places.groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("requests"))
-    located = texts.join(wanted, DOCUMENT_KEY).select("content", F.inline("requests"))
-    content = F.substring("content", F.col("start") + 1, F.col("length"))
-    return materialize(located.select(*SEGMENT_KEY, "crowded", content.alias("content")))
+    located = texts.join(wanted, DOCUMENT_KEY).select("content", "requests")
+    return materialize(located.mapInArrow(_fetch, WITNESSES))
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the requests out of each text. Spark's `substring` would copy the whole text for each."""
+    for batch in batches:
+        requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
+        texts, rows = batch["content"].to_pylist(), batch["requests"].value_parent_indices()
+        places = zip(*(own.to_pylist() for own in (rows, requests["start"], requests["length"])))
+        contents = (texts[row][start : start + length] for row, start, length in places)
+        fetched = requests.drop_columns(["start", "length"])
+        yield fetched.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _search_shard(witnesses: pa.Table, window: int) -> pa.Table:
