@@ -32,35 +32,37 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model.value)
-        groups = by_size(
-            texts.to_pylist(), CHARS_PER_STEP, lambda text: min(len(text), chunk_chars)
-        )
-        ids = [own for group in groups for own in _stream(encoder, group, chunk_chars)]
-        return pa.ListArray.from_arrays(offsets_of([len(own) for own in ids]), np.concatenate(ids))
+        return _encode(_encoder(model.value), texts, chunk_chars)
 
     return docs.select("doc_id", encoded(valid_text()).alias("ids"))
 
 
-def decoded_text(
-    spark: SparkSession, ids: Column | str, tokenizer_path: str, chunk_ids: int = CHUNK_LENGTH
-) -> Column:
+def decoded_text(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
     """The text of an array of ids, with special tokens spelled out; empty for a null array."""
     model = _share_model(spark, tokenizer_path)
 
     @F.arrow_udf("string")
     def decoded(sequences: pa.Array) -> pa.Array:
-        decoder = Decoder(_encoder(model.value).merges)
+        return _decode(Decoder(_encoder(model.value).merges), sequences)
+
+    return decoded(ids)
 
-        def text_of(tokens: np.ndarray) -> str:
-            chunks = (tokens[at : at + chunk_ids] for at in range(0, len(tokens), chunk_ids))
-            return "".join(map(decoder.step, chunks)) + decoder.finish()
 
-        bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-        flat = sequences.flatten().fill_null(-1).to_numpy()
-        return pa.array(map(text_of, np.split(flat, bounds[1:-1])), pa.string())
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode_documents`, with the text that the ids decode to as `decoded`.
 
-    return decoded(ids)
+    Both run in one Python worker. Chained as two functions, Spark would encode every text twice.
+    """
+    model = _share_model(docs.sparkSession, tokenizer_path)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(model.value)
+        ids = _encode(encoder, texts, CHUNK_LENGTH)
+        decoded = _decode(Decoder(encoder.merges), ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return docs.select("doc_id", both(valid_text()).alias("both")).select("doc_id", "both.*")
 
 
 def _share_model(spark: SparkSession, tokenizer_path: str) -> Broadcast:
@@ -72,6 +74,12 @@ def _encoder(model_file: bytes) -> Encoder:
     return Encoder(MergeList(model_file))
 
 
+def _encode(encoder: Encoder, texts: pa.Array, chunk_chars: int) -> pa.ListArray:
+    groups = by_size(texts.to_pylist(), CHARS_PER_STEP, lambda text: min(len(text), chunk_chars))
+    ids = [own for group in groups for own in _stream(encoder, group, chunk_chars)]
+    return pa.ListArray.from_arrays(offsets_of([len(own) for own in ids]), np.concatenate(ids))
+
+
 def _stream(encoder: Encoder, texts: list[str], chunk_chars: int) -> Iterator[np.ndarray]:
     """Run all texts through the transducer side by side, each until its last chunk."""
     emitted: list[list[np.ndarray]] = [[] for _ in texts]
@@ -85,3 +93,13 @@ def _stream(encoder: Encoder, texts: list[str], chunk_chars: int) -> Iterator[np
             emitted[row].append(stable)
         held = {row: rest for row, rest, ended in zip(held, rests, is_last) if not ended}
     return map(np.concatenate, emitted)
+
+
+def _decode(decoder: Decoder, sequences: pa.ListArray) -> pa.StringArray:
+    def text_of(tokens: np.ndarray) -> str:
+        chunks = (tokens[at : at + CHUNK_LENGTH] for at in range(0, len(tokens), CHUNK_LENGTH))
+        return "".join(map(decoder.step, chunks)) + decoder.finish()
+
+    bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
+    flat = sequences.flatten().fill_null(-1).to_numpy()
+    return pa.array(map(text_of, np.split(flat, bounds[1:-1])), pa.string())

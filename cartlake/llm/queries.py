@@ -130,12 +130,11 @@ def training_mixture(docs: DataFrame) -> mixing.Mixture:
 
 def training_ids(docs: DataFrame) -> DataFrame:
     """Every row's `ids` for training, with their count and digest and that of their decoding."""
-    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
-    return bpe.encode_documents(docs, tokenizer).select(
+    return bpe.encode_and_decode(docs, tokenizer_file(TRAINING_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
-        _sha256(bpe.decoded_text(docs.sparkSession, "ids", tokenizer)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
         "ids",
     )
 
