@@ -54,8 +54,13 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def stretches(data: bytes | memoryview | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each two bounds, without copying them."""
+    layout = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, layout)
+
+
 def joined(values: pa.BinaryArray, bounds: np.ndarray) -> pa.BinaryArray:
     """Concatenate the values between each two bounds, without copying their bytes."""
     _, offsets, data = values.buffers()
-    cuts = np.frombuffer(offsets, np.int32)[values.offset + bounds]
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+    return stretches(data, np.frombuffer(offsets, np.int32)[values.offset + bounds])

@@ -10,11 +10,10 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cartlake.llm.batching import joined, offsets_of
+from cartlake.llm.batching import joined, offsets_of, stretches
 from cartlake.llm.bpe_merges import MergeList
 
 # Pieces are the matches of this pattern, found here by comparing the kinds of neighbours:
@@ -44,8 +43,7 @@ class Encoder:
         buffers = [rest + chunk.encode() for rest, chunk in zip(held, chunks)]
         data, bounds = b"".join(buffers), offsets_of([len(buffer) for buffer in buffers])
         cuts = self._piece_bounds(data, bounds)
-        layout = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
-        pieces = pc.dictionary_encode(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, layout))
+        pieces = pc.dictionary_encode(stretches(data, cuts))
         tokens = self.merges.apply(pieces.dictionary).take(pieces.indices).flatten().to_numpy()
 
         begins, ends = bounds[:-1], bounds[1:]

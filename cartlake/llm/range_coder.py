@@ -33,14 +33,15 @@ class _Guesses:
     def look_up(self, contexts: np.ndarray) -> None:
         self.contexts = contexts.astype(np.intp)
         entries = self.table.take(self.contexts)
-        self.guess, self.trust = entries >> 2, entries & MAX_TRUST
+        self.guess, self.trust = entries >> 2, entries.astype(np.uint8) & MAX_TRUST
 
     def learn(self, symbols: np.ndarray) -> np.ndarray:
-        hit = (symbols == self.guess).astype(np.int32)
-        trust = np.maximum(np.minimum(self.trust + 2 * hit - 1, MAX_TRUST), 0)
-        guess = self.guess + (self.trust == 0) * (symbols - self.guess)
-        self.table.put(self.contexts, guess << 2 | trust)
-        return hit
+        hit = symbols == self.guess
+        trust = self.trust + (hit & (self.trust < MAX_TRUST)).view(np.uint8)
+        trust -= (~hit & (self.trust > 0)).view(np.uint8)
+        guess = self.guess + (trust == 0) * (symbols - self.guess)
+        self.table[self.contexts] = guess << 2 | trust
+        return hit.view(np.uint8)
 
 
 class _Model:
@@ -62,7 +63,7 @@ class _Model:
         one.look_up(self.last)
         two.look_up((self.before_last * 0x2545F491 + self.last) * 0x9E3779B1 >> (32 - ORDER2_BITS))
         agree = one.guess == two.guess
-        self.situation = (one.trust << 3 | two.trust << 1 | agree).astype(np.intp)
+        self.situation = one.trust * 8 + two.trust * 2 + agree.view(np.uint8)
         weights = self.weights.take(self.situation)
         weight1, weight2 = weights >> 16, weights & 0xFFFF
         self.weight0 = (1 << WEIGHT_BITS) - weight1 - weight2
@@ -91,8 +92,8 @@ class _Model:
         return self.owners.take(slots).astype(np.int32)
 
     def learn(self, symbols: np.ndarray) -> None:
-        hits = self.order1.learn(symbols) | self.order2.learn(symbols) << 1
-        self.recent_outcomes.append(self.situation << 2 | hits)
+        hits = self.order1.learn(symbols) + self.order2.learn(symbols) * 2
+        self.recent_outcomes.append(self.situation * 4 + hits)
         self.recent_symbols.append(symbols)
         self.before_last, self.last = self.last, symbols.view(np.uint32)
         self.steps += 1

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from cartlake.llm.batching import by_size
 from cartlake.llm.runtime import prepare_workers, utf8, valid_text
+from cartlake.llm.word_cache import load_tokenizer
 
 SPACE_MARK = "▁"
 
@@ -85,9 +85,7 @@ class _WordCounter:
     """Tokenizers: the end of a word before a space is safe if the pre-tokenizer cuts there."""
 
     def __init__(self, model: bytes) -> None:
-        self.tokenizer = Tokenizer.from_buffer(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(model)
         splitter = self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.cuts_words = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import token_blocks
-from cartlake.llm.batching import by_size, offsets_of
+from cartlake.llm.batching import by_size, offsets_of, stretches
 from cartlake.llm.runtime import FREE_SHUFFLE_FILES, prepare_workers, valid_text
 from cartlake.llm.token_blocks import ID_TYPE, Block
 from cartlake.llm.word_cache import word_cache
@@ -26,6 +26,7 @@ from cartlake.sources.local import small_frame
 BLOCKS = "shard int, start_in_shard long, n_tokens long, first_id long, last_id long, block binary"
 SHARDS = "shard int, start long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+TEXT_BYTES_AT_ONCE = 20 << 20
 # A block is megabytes of noise: keep row groups short and leave the bytes alone.
 FILE_OPTIONS = {
     "compression": "none",
@@ -51,9 +52,10 @@ def write_token_store(
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_cache(model.value).encode
+        groups = by_size(batches, TEXT_BYTES_AT_ONCE, lambda batch: batch.nbytes)
         documents = (
             (doc_id, ids + ending)
-            for batch in batches
+            for batch in map(pa.concat_batches, groups)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist())
         )
         written = 0
@@ -103,7 +105,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": block.doc_ids,
                     "start": shard_starts[stored["shard"]] + stored["start_in_shard"] + bounds[:-1],
                     "n_tokens": block.lengths,
-                    "ids": [ids.tobytes() for ids in np.split(block.ids, bounds[1:-1])],
+                    "ids": stretches(block.ids.data, bounds * ID_TYPE.itemsize),
                 }
             )
 

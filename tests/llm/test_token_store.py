@@ -58,7 +58,7 @@ def test_a_damaged_block_is_refused():
 
 
 def test_a_full_word_cache_still_gives_the_library_ids(monkeypatch):
-    monkeypatch.setattr(word_cache, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(word_cache, "REMEMBERED_BYTES", 1000)
     with open(tokenizer_file(queries.STORE_TOKENIZER), "rb") as model:
         cache = word_cache.WordCache(model.read())
     texts = [*ODD_TEXTS[1:], prose(1, 300), prose(2, 300).title() + "!?", "x" * 5000]
@@ -66,7 +66,7 @@ def test_a_full_word_cache_still_gives_the_library_ids(monkeypatch):
         packed = cache.encode(pa.array(texts)).to_pylist()
         found = [np.frombuffer(ids, "<u4").tolist() for ids in packed]
         assert found == library_ids(queries.STORE_TOKENIZER, texts)
-        assert 0 < len(cache.known) <= 50
+        assert 0 < cache.known.nbytes <= 1000
 
 
 @pytest.mark.parametrize("tokenizer", [queries.STORE_TOKENIZER, queries.TRAINING_TOKENIZER])
