@@ -44,9 +44,10 @@ def as_one_line(text: Column) -> Column:
 
 def _quote_numbers(text: Column, schema: StructType) -> Column:
     """Quote the numbers in text fields, which Spark would otherwise respell: `1.50` as `1.5`."""
-    names = "|".join(map(re.escape, _text_fields(schema)))
-    bare_number = rf':(?=\s*-?\d)(?<="(?:{names})"\s{{0,8}}:)(\s*)({JSON_NUMBER})(?=\s*[,}}])'
-    return F.regexp_replace(text, bare_number, ':$1"$2"') if names else text
+    after_name = "|".join(f'(?<="{re.escape(name)}")' for name in _text_fields(schema))
+    # Names are compared only once a number is known to follow, which few of them have.
+    bare_number = rf'"(?=\s*+:\s*+[-\d])(?:{after_name})(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    return F.regexp_replace(text, bare_number, '"$1"$2"') if after_name else text
 
 
 def _text_fields(kind: DataType) -> Iterator[str]:
