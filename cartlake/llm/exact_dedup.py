@@ -22,6 +22,7 @@ MODULUS = 2**62 - 10565
 CHUNK_BYTES = 1 << 16
 MEMBERS_PER_SALT = 64
 GROUP = ["n_bytes", "fingerprint"]
+MEMBER = [*DOCUMENT_KEY, *GROUP, "n_rows"]
 
 
 def find_exact_copies(
@@ -31,8 +32,9 @@ def find_exact_copies(
 
     Returns `doc_id`, `variant`, `keep_id`, `group_size` and `kept` per document. Neither
     `chunk_bytes` nor `modulus` changes the result. Null and empty texts are one group. Rows that
-    repeat both id and text are one document; different texts under one id are documents of their
-    own, told apart by `variant`. Rows without an id are left out, and no rows give no rows.
+    repeat both id and text are one document, though each counts in `group_size`. Different texts
+    under one id are documents of their own, told apart by `variant`. Rows without an id are left
+    out, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
     texts = keyed_bytes(docs)
@@ -44,7 +46,7 @@ def find_exact_copies(
         if strangers.isEmpty():
             break
         confirmed = members.join(strangers, DOCUMENT_KEY, "left_anti")
-        settled.append(_with_leaders(confirmed.select(*DOCUMENT_KEY, *GROUP)))
+        settled.append(_with_leaders(confirmed.select(*MEMBER)))
         unsettled = strangers
     return reduce(DataFrame.unionByName, settled, members).select(
         *DOCUMENT_KEY, F.col("leader.doc_id").alias("keep_id"), "group_size", _leads().alias("kept")
@@ -57,7 +59,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
-    """The `n_bytes` and `fingerprint` of each lower-cased text of `keyed_bytes`."""
+    """The `n_bytes`, lower-cased `fingerprint` and `n_rows` of each document of `keyed_bytes`."""
 
     @F.arrow_udf("long")
     def shifted_hash(chunks: pa.Array, bytes_after: pa.Array) -> pa.Array:
@@ -66,12 +68,15 @@ def fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
         return pa.array([own * shift % modulus for own, shift in zip(hashes, shifts)], pa.int64())
 
     huge = F.length("content") > chunk_bytes
-    dealt_out = _chunks(texts.where(huge), chunk_bytes).repartition("doc_id", "offset")
+    dealt_out = _chunks(texts.where(huge), chunk_bytes).hint("rebalance", "doc_id", "offset")
     chunks = _chunks(texts.where(~huge), chunk_bytes).unionByName(dealt_out)
     term = shifted_hash("chunk", F.col("n_bytes") - F.col("offset") - F.length("chunk"))
-    terms = chunks.select(*DOCUMENT_KEY, "n_bytes", "offset", term.alias("term")).distinct()
+    hashed = chunks.select(*DOCUMENT_KEY, "n_bytes", "offset", term.alias("term"))
+    terms = hashed.groupBy(*hashed.columns).count()
     total = F.sum(F.col("term").cast("decimal(28, 0)")) % modulus
-    return terms.groupBy(*DOCUMENT_KEY, "n_bytes").agg(total.cast("long").alias("fingerprint"))
+    return terms.groupBy(*DOCUMENT_KEY, "n_bytes").agg(
+        total.cast("long").alias("fingerprint"), F.max("count").alias("n_rows")
+    )
 
 
 def lower_ascii(content: Column | str) -> Column:
@@ -98,7 +103,7 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
 def _with_leaders(documents: DataFrame) -> DataFrame:
     groups = documents.groupBy(*GROUP).agg(
-        F.max(F.struct(*DOCUMENT_KEY)).alias("leader"), F.count("*").alias("group_size")
+        F.max(F.struct(*DOCUMENT_KEY)).alias("leader"), F.sum("n_rows").alias("group_size")
     )
     return documents.join(materialize(groups), GROUP)
 
@@ -112,10 +117,13 @@ def _unlike_their_leader(members: DataFrame, texts: DataFrame, chunk_bytes: int)
 
     A leader's chunks are repeated once per salt, so that a large group is compared in many tasks.
     """
-    contested = texts.join(members.where(F.col("group_size") > 1), DOCUMENT_KEY)
+    contested = texts.join(members.where(F.col("group_size") > F.col("n_rows")), DOCUMENT_KEY)
     chunks = materialize(_chunks(contested, chunk_bytes).withColumn("chunk", lower_ascii("chunk")))
     salts = F.ceil(F.col("group_size") / MEMBERS_PER_SALT)
-    expected = chunks.where(_leads()).select(
+    # The chunks of a repeated leader are taken once, or each repeat would meet every follower.
+    leading, is_repeated = chunks.where(_leads()), F.col("n_rows") > 1
+    leading = leading.where(~is_repeated).union(leading.where(is_repeated).distinct())
+    expected = leading.select(
         "leader",
         "offset",
         F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
@@ -124,4 +132,4 @@ def _unlike_their_leader(members: DataFrame, texts: DataFrame, chunk_bytes: int)
     followers = chunks.where(~_leads()).withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
     compared = followers.join(expected, ["leader", "offset", "salt"])
     differing = compared.where(F.col("chunk") != F.col("expected"))
-    return differing.select(*DOCUMENT_KEY, *GROUP).distinct()
+    return differing.select(*MEMBER).distinct()

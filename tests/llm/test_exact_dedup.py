@@ -47,6 +47,16 @@ def test_huge_texts_and_large_groups_equal_their_sql(spark, tmp_path):
     assert_same(found, stated.to_arrow_table())
 
 
+def test_repeated_rows_count_in_their_group_as_in_the_sql(spark, tmp_path):
+    huge = prose(0, 20_000)
+    rows = [*[(9, "Copy")] * 200, *[(1, "copy")] * 3, (2, "COPY"), *[(3, huge)] * 2, (3, "other")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    stated = duckdb.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").query(
+        "documents", queries_sql.EXACT_COPIES
+    )
+    assert_same(queries.exact_copies(spark, str(tmp_path)), stated.to_arrow_table())
+
+
 def test_the_filter_keeps_one_row_per_text_with_all_columns(spark):
     staying = [(2, "SAME"), (4, ""), (5, "one id"), (5, "two texts")]
     docs = documents(spark, [*staying, (1, "same"), (2, "SAME"), (3, None), (None, "no id")])
