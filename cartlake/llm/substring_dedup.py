@@ -25,6 +25,7 @@ from cartlake.llm import segments
 from cartlake.llm.batching import offsets_of, spread, whole_groups
 from cartlake.llm.runtime import DOCUMENT_KEY, keyed_bytes, materialize, prepare_workers
 from cartlake.llm.suffix_array import common_prefixes, suffix_array
+from cartlake.operators.top import top_per_key
 
 SEGMENT_KEY = ["anchor", "digest"]
 # Grams as shares of the window, level by level. At the last, only equal windows share an anchor.
@@ -61,8 +62,8 @@ def remove_repeated_passages(
 
     texts = keyed_bytes(docs)
     grams = sorted({max(round(share * min_bytes), segments.SHORTEST_GRAM) for share in GRAM_SHARES})
-    repeats = _repeats(texts, min_bytes, grams, anchor_limit)
-    cleaned = texts.join(_spans_per(DOCUMENT_KEY, repeats), DOCUMENT_KEY, "left").select(
+    repeats = materialize(_spans_per(DOCUMENT_KEY, _repeats(texts, min_bytes, grams, anchor_limit)))
+    cleaned = texts.join(repeats, DOCUMENT_KEY, "left").select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         remainder("content", "spans").alias("remainder"),
@@ -120,7 +121,9 @@ def _witnesses(texts: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
     )
     request = F.struct(*SEGMENT_KEY, "crowded", "start", "length")
     wanted = places.groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("requests"))
-    located = texts.join(wanted, DOCUMENT_KEY).select("content", "requests")
+    # Repeated rows share a place. Two of them prove the repeat, and no more are shuffled.
+    at_most_twice = top_per_key(texts, DOCUMENT_KEY, ["doc_id"], 2)
+    located = at_most_twice.join(wanted, DOCUMENT_KEY).select("content", "requests")
     return materialize(located.mapInArrow(_fetch, WITNESSES))
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlake.llm import queries
+from cartlake.llm import queries, substring_dedup
 from cartlake.llm.substring_dedup import remove_repeated_passages
 from cartlake.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
@@ -83,6 +83,20 @@ def test_splitting_crowded_anchors_changes_nothing(spark, min_bytes, anchor_limi
     assert sorted(found, key=str) == sorted(by_brute_force(rows, min_bytes), key=str)
 
 
+def test_a_row_that_is_repeated_many_times_sends_two_witnesses(spark, monkeypatch):
+    fetch, fetched = substring_dedup._witnesses, []
+
+    def recording(*arguments):
+        fetched.append(fetch(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(substring_dedup, "_witnesses", recording)
+    rows = [*[(1, prose(1, 60))] * 300, (2, prose(2, 60))]
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    assert sorted(found, key=str) == sorted(by_brute_force(rows, 200), key=str)
+    assert set(tuples(fetched[0].groupBy("digest").count(), "count")) == {(2,)}
+
+
 def test_no_documents_give_no_rows_and_tiny_windows_are_refused(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least"):
