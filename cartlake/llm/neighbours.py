@@ -1,6 +1,6 @@
 """Approximate nearest neighbours: one small-world graph per shard, and their answers merged.
 
-Rows are dealt to shards by a hash of their id, so shards are equally large however the vectors
+Different rows are dealt to shards by their hash, so shards are equally large however vectors or ids
 cluster or repeat. A shard is one row of flat arrays, and an index can be stored like any table.
 Queries are packed into blocks, and every block visits every shard, which answers with its best
 few. Vectors are only compared with vectors of the same length.
@@ -56,7 +56,7 @@ def build_index(
             | {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
         )
 
-    dealt, total = _deal(vectors, shard_rows, "shard")
+    dealt, total = _deal(_usable(vectors).distinct(), shard_rows, "shard")
     shards = dealt.repartition(_tasks_for(total), "dimensions", "shard")
     return materialize(shards.groupBy("dimensions", "shard").applyInArrow(build, INDEX))
 
@@ -83,7 +83,8 @@ def nearest_neighbours(
             for visit in batch.to_struct_array():
                 yield from _search_shard(visit, k, beam and max(beam, k + 1))
 
-    dealt, n_blocks = _deal(queries, block_rows, "block")
+    asking = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    dealt, n_blocks = _deal(asking, block_rows, "block")
     blocks = dealt.groupBy("dimensions", "block", "blocks").agg(
         F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries")
     )
@@ -95,8 +96,10 @@ def nearest_neighbours(
         search, "query_id long, vec_id long, distance double"
     )
 
+    pairs = answers.repartition("query_id").groupBy("query_id", "vec_id")
+    nearest = pairs.agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    ranked = nearest.select("query_id", rank.alias("rank"), "vec_id", "distance")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -116,14 +119,17 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    usable = vectors.where(F.isnotnull("vec_id") & is_usable(F.col("embedding")))
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
+
+
 def _deal(vectors: DataFrame, size: int, part: str) -> tuple[DataFrame, int]:
-    """Deal the usable vectors of each length into parts of `size`; also count all the parts."""
-    usable = vectors.where(F.isnotnull("vec_id") & is_usable(F.col("embedding"))).select(
-        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions")
-    )
-    parts = f"{part}s"
-    counts = materialize(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias(parts)))
-    dealt = usable.join(counts, "dimensions").withColumn(part, F.pmod(F.xxhash64("vec_id"), parts))
+    """Deal the different vectors of each length into parts of `size`; also count all the parts."""
+    rows = materialize(vectors.withColumn("dimensions", F.size("embedding")))
+    parts, draw = f"{part}s", F.xxhash64("vec_id", "embedding")
+    counts = materialize(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias(parts)))
+    dealt = rows.join(counts, "dimensions").withColumn(part, F.pmod(draw, parts))
     return dealt, counts.agg(F.sum(parts)).first()[0] or 0
 
 
@@ -165,7 +171,6 @@ def _search_shard(visit: pa.StructScalar, k: int, beam: int | None) -> Iterator[
         return np.full(len(order), query_id), found[order], distances[order]
 
     block = visit["queries"].values
-    block = block.take(np.unique(block.field("vec_id"), return_index=True)[1])
     for start in range(0, len(block), SEARCHES_AT_ONCE):
         query_ids, embeddings = block[start : start + SEARCHES_AT_ONCE].flatten()
         queries = _matrix(embeddings)

@@ -64,6 +64,21 @@ def test_shards_and_blocks_merge_even_if_a_third_of_the_vectors_are_equal(spark)
     assert [row[2] for row in found[:10]] == list(range(3, 33, 3))
 
 
+def test_an_id_that_half_of_the_rows_claim_is_spread_and_found_once(spark):
+    points = np.random.default_rng(3).normal(size=(600, 8))
+    ids = [*range(300), *[999] * 300]
+    rows = [*zip(ids, points.tolist()), *[(7, points[7].tolist())] * 600]
+    vectors = small_frame(spark, rows, VECTORS)
+    index = build_index(vectors, shard_rows=150)
+    sizes = [size for (size,) in tuples(index.select(F.size("ids")))]
+    assert len(sizes) == 4 and sum(sizes) == 600 and max(sizes) < 200
+
+    by_distance = np.linalg.norm(points - points[7], axis=1).argsort()[1:]
+    expected = list(dict.fromkeys(ids[row] for row in by_distance))[:10]
+    found = nearest_neighbours(index, vectors.where("vec_id = 7"))
+    assert tuples(found, "rank", "vec_id") == list(enumerate(expected, start=1))
+
+
 def test_measured_recall_is_that_against_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(600, 32))
     vectors = small_frame(spark, enumerate(points.tolist()), VECTORS)
