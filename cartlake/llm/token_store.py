@@ -3,7 +3,7 @@
 Each task sorts one range of ids, its *shard*, and packs it into checksummed blocks (see
 `token_blocks`). Spark writes the blocks as uncompressed Parquet values under `blocks/`, so a store
 can live on any file system and a retried task leaves no trace. `shards/` is written last and says
-how many ids precede each shard.
+how many ids precede each shard and how many it holds, so a lost file does not go unnoticed.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from cartlake.llm import token_blocks
 from cartlake.llm.batching import by_size, offsets_of, stretches
 from cartlake.llm.runtime import FREE_SHUFFLE_FILES, prepare_workers, valid_text
-from cartlake.llm.token_blocks import ID_TYPE, Block
+from cartlake.llm.token_blocks import ID_TYPE, Block, DamagedBlock
 from cartlake.llm.word_cache import word_cache
 from cartlake.session import overridden
 from cartlake.sources.local import small_frame
 
 BLOCKS = "shard int, start_in_shard long, n_tokens long, first_id long, last_id long, block binary"
-SHARDS = "shard int, start long"
+SHARDS = "shard int, start long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 TEXT_BYTES_AT_ONCE = 20 << 20
 # A block is megabytes of noise: keep row groups short and leave the bytes alone.
@@ -83,18 +83,25 @@ def write_token_store(
     with overridden(spark, FREE_SHUFFLE_FILES):
         blocks.write.options(**FILE_OPTIONS).parquet(f"{path}/blocks")
 
-    sizes = sorted(_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())
-    starts = zip((shard for shard, _ in sizes), offsets_of([size for _, size in sizes]).tolist())
-    small_frame(spark, starts, SHARDS).coalesce(1).write.parquet(f"{path}/shards")
+    sizes = _shard_sizes(_blocks(spark, path))
+    shards = zip(sizes, offsets_of(list(sizes.values())).tolist(), sizes.values())
+    small_frame(spark, shards, SHARDS).coalesce(1).write.parquet(f"{path}/shards")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """Per stored document: `doc_id`, `start` (the ids before it), `n_tokens` and `ids`.
 
-    `ids` holds little-endian uint32, ready for `numpy.frombuffer`. A damaged block fails the read.
+    `ids` holds little-endian uint32, ready for `numpy.frombuffer`. `between` gives the least and
+    greatest `doc_id` wanted; only their blocks are decoded. A damaged or lost block fails the read.
     """
     prepare_workers(spark)
-    shard_starts = dict(spark.read.schema(SHARDS).parquet(f"{path}/shards").collect())
+    blocks = _blocks(spark, path)
+    shards = spark.read.schema(SHARDS).parquet(f"{path}/shards").collect()
+    if _shard_sizes(blocks) != {shard: size for shard, _, size in shards}:
+        raise DamagedBlock(f"{path} has lost or gained blocks since it was written")
+    shard_starts = {shard: start for shard, start, _ in shards}
 
     def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (row for batch in batches for row in batch.to_pylist()):
@@ -109,8 +116,17 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 }
             )
 
-    return _blocks(spark, path).mapInArrow(unpack_blocks, DOCUMENTS)
+    if between is None:
+        return blocks.mapInArrow(unpack_blocks, DOCUMENTS)
+    least, greatest = between
+    needed = blocks.where((F.col("last_id") >= least) & (F.col("first_id") <= greatest))
+    return needed.mapInArrow(unpack_blocks, DOCUMENTS).where(F.col("doc_id").between(*between))
 
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+
+
+def _shard_sizes(blocks: DataFrame) -> dict[int, int]:
+    """The ids in each shard, in order. There is at most one shard for each task that wrote."""
+    return dict(sorted(blocks.groupBy("shard").sum("n_tokens").collect()))

@@ -16,7 +16,7 @@ from cartlake.llm.token_blocks import Block, DamagedBlock, pack, unpack
 from cartlake.llm.token_store import read_token_store, write_token_store
 from cartlake.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
-from tests.support import tuples
+from tests.support import data_files, physical_plan, tuples
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -88,6 +88,27 @@ def test_a_store_of_many_shards_and_blocks_is_in_id_order(spark, tmp_path, token
     assert blocks.count() > blocks.select("shard").distinct().count() > 1
 
 
+@pytest.fixture
+def small_store(spark, tmp_path):
+    docs = documents(spark, [(seed, prose(seed, 40)) for seed in range(40)])
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        vocabulary = tokenizer_file(queries.STORE_TOKENIZER)
+        write_token_store(docs, str(tmp_path), vocabulary, end_id=1, block_ids=400)
+    return tmp_path
+
+
+def test_a_range_of_documents_is_read_with_its_place_in_the_whole(spark, small_store):
+    some = read_token_store(spark, str(small_store), between=(9, 21))
+    assert tuples(some) == tuples(read_token_store(spark, str(small_store)))[9:22]
+    assert "GreaterThanOrEqual(last_id,9)" in physical_plan(some)
+
+
+def test_a_store_that_has_lost_a_file_is_refused(spark, small_store):
+    (small_store / "blocks" / max(data_files(small_store / "blocks"))).unlink()
+    with pytest.raises(DamagedBlock, match="lost"):
+        read_token_store(spark, str(small_store))
+
+
 def test_a_store_may_be_empty(spark, tmp_path):
     store = str(tmp_path / "store")
     write_token_store(documents(spark, []), store, tokenizer_file(queries.STORE_TOKENIZER), 1)
