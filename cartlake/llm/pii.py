@@ -220,12 +220,45 @@ def find_personal_data(
 
     @F.arrow_udf(from_arrow_type(SPANS))
     def spans(texts: pa.Array) -> pa.Array:
-        found: list[list[Span]] = [[] for _ in range(len(texts))]
-        for recogniser in recognisers:
-            promising = pc.indices_nonzero(pc.match_substring_regex(texts, recogniser.clue))
-            for row in promising.to_pylist():
-                proposed = recogniser.spans(texts[row].as_py())
-                found[row] += (span for span in proposed if span.score >= min_score)
-        return pa.array([sorted(own, key=lambda span: span.start) for own in found], SPANS)
+        return pa.array(_search(texts, min_score, recognisers), SPANS)
 
     return docs.select("doc_id", spans(valid_text()).alias("spans"))
+
+
+def mask_personal_data(
+    docs: DataFrame, min_score: float = 0.5, recognisers: Sequence[Recogniser] = RECOGNISERS
+) -> DataFrame:
+    """All rows and columns, with each span of `find_personal_data` replaced by a tag in `text`.
+
+    The tag names the kind, as in `<EMAIL>`. Overlapping spans are masked as one, under the kind of
+    the first. Null and empty texts stay as they are, and no rows give no rows.
+    """
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        found = _search(texts, min_score, recognisers)
+        return pa.array(map(_mask, texts.to_pylist(), found), pa.string())
+
+    return docs.withColumn("text", F.when(F.isnotnull("text"), masked(valid_text())))
+
+
+def _search(
+    texts: pa.Array, min_score: float, recognisers: Sequence[Recogniser]
+) -> list[list[Span]]:
+    found: list[list[Span]] = [[] for _ in range(len(texts))]
+    for recogniser in recognisers:
+        promising = pc.indices_nonzero(pc.match_substring_regex(texts, recogniser.clue))
+        for row in promising.to_pylist():
+            proposed = recogniser.spans(texts[row].as_py())
+            found[row] += (span for span in proposed if span.score >= min_score)
+    return [sorted(own, key=lambda span: span.start) for own in found]
+
+
+def _mask(text: str, spans: Sequence[Span]) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span.start >= done:
+            parts += text[done : span.start], f"<{span.kind.upper()}>"
+        done = max(done, span.end)
+    return "".join(parts) + text[done:]

@@ -5,7 +5,7 @@ import re
 from hashlib import sha256
 
 from cartlake.llm import queries
-from cartlake.llm.pii import find_personal_data
+from cartlake.llm.pii import find_personal_data, mask_personal_data
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
 from tests.support import records, tuples
 
@@ -98,6 +98,19 @@ def test_huge_runs_take_linear_time_and_the_end_of_a_text_is_reached(spark):
         assert [text for _, text, _ in spans] == ["x@y.z", "1.2.3.4"]
 
 
+def test_masking_hides_every_span_and_keeps_all_else(spark):
+    changed = {
+        "😀 a@b.c, 4111 1111 1111 1111 or 1.2.3.256": "😀 <EMAIL>, <CARD> or 1.2.3.256",
+        "root@10.0.0.1 too": "<EMAIL> too",
+        "call +1 202 555 0143@x.y": "call <PHONE>",
+    }
+    unchanged = [*enumerate(ODD_TEXTS), (None, "a"), (4, "a")]
+    masked = mask_personal_data(documents(spark, [*unchanged, *enumerate(changed, start=20)]))
+    expected = documents(spark, [*unchanged, *enumerate(changed.values(), start=20)])
+    assert tuples(masked) == tuples(expected)
+    assert mask_personal_data(documents(spark, [])).isEmpty()
+
+
 def test_odd_ids_and_no_rows_pass_through(spark):
     docs = documents(spark, [(None, None), (1, ""), (1, "")])
     assert tuples(find_personal_data(docs)) == [(None, []), (1, []), (1, [])]
