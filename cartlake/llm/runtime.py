@@ -1,6 +1,8 @@
 """What the corpus operators share on the Spark side: settings, columns and stored results."""
 
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,11 +48,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows"
-    with overridden(spark, FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+    _store(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def resumable(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run has finished in `folder`, or else those computed and stored now.
+
+    Every attempt writes a folder of its own, and `_finished` names it only once it is complete.
+    """
+    record = f"{folder}/_finished"
+    if not (attempt := files.read_line(spark, record)):
+        attempt = uuid.uuid4().hex
+        _store(compute(), f"{folder}/{attempt}")
+        files.write_line(spark, record, attempt)
+    return spark.read.parquet(f"{folder}/{attempt}")
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+
+
 def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
