@@ -8,11 +8,13 @@ as empty, texts of any length are read whole, and no documents give no documents
 """
 
 import argparse
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.llm import exact_dedup, quality, queries, simhash
-from cartlake.llm.runtime import materialize
+from cartlake.llm.runtime import materialize, resumable
 from cartlake.session import create_session
 
 
@@ -50,11 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, each to the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, each to the stored result of the one before.
+
+    With a `work_dir` these results outlive the application, and another run on the same corpus
+    folder goes on after the last finished stage. Take a new `work_dir` when the corpus changes.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    corpus = sha256(sf_dir.encode()).hexdigest()[:16]
+    for number, (_, stage) in enumerate(STAGES, start=1):
+        compute = partial(stage, spark, docs, sf_dir)
+        if work_dir:
+            docs = resumable(spark, f"{work_dir}/{corpus}/stage-{number}", compute)
+        else:
+            docs = materialize(compute())
     return docs
 
 
@@ -62,5 +73,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training ids.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="keep each stage here, so that a failed run can resume")
     arguments = parser.parse_args()
-    run(create_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+    encoded = run(create_session("corpus pipeline"), arguments.corpus, arguments.work_dir)
+    encoded.write.parquet(arguments.output)
