@@ -54,3 +54,25 @@ def test_a_run_ends_with_ids_that_decode_to_distinct_input_texts(spark):
     digests = tuples(texts.select("decoded_sha256", F.sha2("text", 256)))
     assert 50 < len(set(digests)) == len(digests) < 150
     assert all(decoded == original for decoded, original in digests)
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append("halve")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        survives = F.assert_true(F.lit(calls.count("fail_once") > 1), "a made-up outage")
+        return docs.where(F.isnull(survives)).select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail_once)])
+    with pytest.raises(Exception, match="a made-up outage"):
+        corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path))
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path))
+        assert tuples(resumed) == list(zip(range(0, 200, 2)))
+    assert calls == ["halve", "fail_once", "fail_once"]
+    assert corpus_pipeline.run(spark, sample_dir("sf0.01"), str(tmp_path)).count() == 500
