@@ -48,7 +48,7 @@ def recommend(training: DataFrame, count: int = 10) -> DataFrame:
     )
     placements = cut_lineage(_placements(history))
     shelves = with_positions(placements, "shelf", [F.desc("users"), "product_id"])
-    shelf_sizes = summarise(placements, ["shelf"], shelf_users=F.sum("users"))
+    shelf_sizes = cut_lineage(summarise(placements, ["shelf"], shelf_users=F.sum("users")))
     all_users = history.count()
 
     tastes = summarise(

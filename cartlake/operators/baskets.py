@@ -23,7 +23,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int = 2, tile: int = TILE) -
     (baskets_all,) = kinds.agg(F.sum("count")).first()
 
     members = F.explode("items").alias("item")
-    support = (
+    support = cut_lineage(
         kinds.select(members, "count")
         .groupBy("item")
         .agg(F.sum("count").alias("baskets"))

@@ -7,6 +7,7 @@ from cartlake.sources.workspace import cut_lineage
 
 ITERATIONS_PER_CHECKPOINT = 5
 HUB = "hub"
+HUB_FLOWS_PER_SALT = 10_000
 NODE_PREFIX = "node:"
 
 
@@ -58,6 +59,7 @@ def page_rank(
 
     `edges` has one row per `source` and `target`, with a positive `weight`. A node without
     outgoing edges passes its score evenly to all nodes. Both inputs are read more than once.
+    The hub, which flows to every node, is salted. That also lets Spark split other hot sources.
     """
     count = nodes.count()
     if count == 0:
@@ -66,14 +68,17 @@ def page_rank(
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
     nodes = cut_lineage(nodes.select("node").join(outgoing, "node", "left"))
     dead_end_share = nodes.where(F.isnull("outgoing")).count() / count
-    flows = cut_lineage(_flows(nodes, edges, count, dead_end_share, damping))
+    salts = F.when(F.col("source") == HUB, 1 + count // HUB_FLOWS_PER_SALT).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    flows = _flows(nodes, edges, count, dead_end_share, damping)
+    flows = cut_lineage(flows.withColumn("salt", F.pmod(F.hash("target"), salts)))
 
     start = F.when(F.col("target") == HUB, dead_end_share).otherwise(1 / count)
     scores = flows.where(F.col("source") == HUB).select("target", start).toDF("source", "score")
     for done in range(1, iterations + 1):
         received = F.sum(F.col("score") * F.col("share") + F.col("base"))
-        passed_on = flows.join(scores, "source").groupBy("target").agg(received)
-        scores = passed_on.toDF("source", "score")
+        passed_on = flows.join(scores.withColumn("salt", every_salt), ["source", "salt"])
+        scores = passed_on.groupBy("target").agg(received).toDF("source", "score")
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = cut_lineage(scores)
     node = F.substr("source", F.lit(len(NODE_PREFIX) + 1))

@@ -37,7 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and go on from a reliable checkpoint of them."""
+    """Compute the rows now and go on from a reliable checkpoint of them.
+
+    Do this to an aggregate before joining on its keys. Otherwise the join reuses its partitioning,
+    and Spark cannot split a key that is hot on the other side.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -181,7 +181,9 @@ def test_components_follow_chains_of_any_length(spark):
     assert sorted((set(nodes) for _, nodes in groups.collect()), key=len) == expected
 
 
-def test_page_rank_equals_the_plain_iteration(spark):
+@pytest.mark.parametrize("flows_per_salt", [2, 100])
+def test_page_rank_equals_the_plain_iteration(spark, monkeypatch, flows_per_salt):
+    monkeypatch.setattr(graph, "HUB_FLOWS_PER_SALT", flows_per_salt)
     nodes = ["a", "b", "hub", "dead end", "alone"]
     edges = [("a", "b", 3), ("a", "dead end", 1), ("b", "hub", 1), ("hub", "a", 2)]
     scores = dict.fromkeys(nodes, 1 / len(nodes))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from cartlake.marts.conversion import wide_session_analytics
 from cartlake.marts.hourly import lean_hourly_metrics
+from cartlake.models.recommendations import recommend
+from cartlake.operators.baskets import frequent_pairs
 from cartlake.operators.decoding import decode_events
 from cartlake.operators.events import batch_events, lean_events, wide_events
+from cartlake.operators.graph import page_rank
 from cartlake.operators.ranking import with_percent_ranks
 from cartlake.operators.sessions import wide_sessions
 from cartlake.plans import bronze
@@ -105,16 +108,57 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lak
     assert len(data_files(f"{table.path}/day=2")) == 1
 
 
-def test_without_broadcasts_a_value_that_most_rows_share_is_still_split(spark):
-    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(100_000, numPartitions=4).select(F.xxhash64("id"), value.alias("value"))
-    as_if_large = {
+@pytest.fixture
+def as_if_large(spark):
+    """No broadcasts, no merged partitions, and a small size from which one counts as skewed."""
+    settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with overridden(spark, as_if_large):
-        ranked = with_percent_ranks(rows, {"share": F.col("value")})
-        assert ranked.toArrow().num_rows == 100_000
+    with overridden(spark, settings):
+        yield
+
+
+def split_keys(result) -> list[str]:
+    """The keys of each join in which Spark has split a hot partition."""
+    joins = r"^\(\d+\) \w+Join\(skew=true\).*\nLeft keys \[\d+\]: \[(.*)\]"
+    return re.findall(joins, re.sub(r"#\d+L?", "", physical_plan(result)), re.MULTILINE)
+
+
+def test_without_broadcasts_a_value_that_most_rows_share_is_still_split(spark, as_if_large):
+    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(100_000, numPartitions=4).select(F.xxhash64("id"), value.alias("value"))
+    ranked = with_percent_ranks(rows, {"share": F.col("value")})
+    assert ranked.toArrow().num_rows == 100_000
     assert "skew=true" in physical_plan(ranked)
+
+
+def test_a_page_that_links_to_most_others_is_split_in_every_iteration(spark, as_if_large):
+    edges = spark.range(60_000, numPartitions=4).selectExpr(
+        "md5(string(if(id % 3 > 0, 0, id))) AS source", "md5(string(id)) AS target", "1 AS weight"
+    )
+    ranked = page_rank(edges.selectExpr("target AS node"), edges, iterations=3)
+    assert ranked.toArrow()["score"].to_numpy().sum() == pytest.approx(1)
+    assert split_keys(ranked) == ["source, salt"] * 3
+
+
+def test_the_shelf_that_every_user_shares_is_split(spark, as_if_large):
+    views = spark.range(30_000, numPartitions=4).selectExpr(
+        "md5(string(id)) AS user_id",
+        "string(id % 50) AS product_id",
+        "string(id % 50) AS category",
+        "'product_view' AS action",
+    )
+    suggested = recommend(views, count=1)
+    assert suggested.toArrow().num_rows == 30_000
+    assert "shelf" in split_keys(suggested)
+
+
+def test_a_product_that_lies_in_every_basket_is_split(spark, as_if_large):
+    baskets = spark.range(30_000, numPartitions=4).selectExpr("array('!', md5(string(id))) items")
+    pairs = frequent_pairs(baskets, min_baskets=1)
+    assert pairs.toArrow().num_rows == 30_000
+    assert "item_a" in split_keys(pairs)
