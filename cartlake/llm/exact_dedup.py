@@ -9,6 +9,7 @@ leader in a join. Members that differ form a new group, so a collision never mer
 """
 
 from functools import reduce
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -79,7 +80,18 @@ def fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
     )
 
 
-def lower_ascii(content: Column | str) -> Column:
+def normalised_sha256(content: Column | str) -> Column:
+    """The hexadecimal SHA-256 of bytes with A-Z lower-cased. No text comes back from the worker."""
+
+    @F.arrow_udf("string")
+    def digests(values: pa.Array) -> pa.Array:
+        lowered = (value.as_py().lower() for value in values)
+        return pa.array([sha256(text).hexdigest() for text in lowered], pa.string())
+
+    return digests(content)
+
+
+def _lower_ascii(content: Column | str) -> Column:
     """Bytes with A-Z lower-cased and all others as they are."""
 
     @F.arrow_udf("binary")
@@ -118,7 +130,7 @@ def _unlike_their_leader(members: DataFrame, texts: DataFrame, chunk_bytes: int)
     A leader's chunks are repeated once per salt, so that a large group is compared in many tasks.
     """
     contested = texts.join(members.where(F.col("group_size") > F.col("n_rows")), DOCUMENT_KEY)
-    chunks = materialize(_chunks(contested, chunk_bytes).withColumn("chunk", lower_ascii("chunk")))
+    chunks = materialize(_chunks(contested, chunk_bytes).withColumn("chunk", _lower_ascii("chunk")))
     salts = F.ceil(F.col("group_size") / MEMBERS_PER_SALT)
     # The chunks of a repeated leader are taken once, or each repeat would meet every follower.
     leading, is_repeated = chunks.where(_leads()), F.col("n_rows") > 1

@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the copy of it that stays, and the digest of its lower-cased text."""
     docs = _table(prepare_workers(spark), sf_dir, "documents")
-    digest = _sha256(exact_dedup.lower_ascii(utf8()))
+    digest = exact_dedup.normalised_sha256(utf8())
     digests = docs.select("doc_id", variant().alias("variant"), digest.alias("text_sha256"))
     groups = exact_dedup.find_exact_copies(docs).join(digests, ["doc_id", "variant"])
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
