@@ -57,6 +57,17 @@ def test_a_replayed_batch_lands_no_message_twice(lake, feed, rows_per_file):
     assert stored == [(None, None), ("a", 31), ("a", 31), ("b", 31)]
 
 
+def test_a_stream_publishes_metrics_and_forgets_old_batches(spark, lake, feed):
+    for number in range(8):
+        feed.send(payload(f"e{number}", at("10:00:00")))
+    with Streams(lake, drain=True) as streams:
+        one_by_one = feed.topic.stream(spark, files_per_batch=1).writeStream.format("noop")
+        streams.start("idle", one_by_one, ingest.TRIGGER_SECONDS)
+    commits = Path(streams.checkpoint("idle"), "commits").glob("[0-9]*")
+    assert sorted(int(commit.name) for commit in commits) == [2, 3, 4, 5, 6, 7]
+    assert spark.conf.get("spark.sql.streaming.metricsEnabled") == "true"
+
+
 def test_files_follow_the_size_of_the_batch(lake, feed):
     feed.send(*[payload("busy", at("10:00:00"))] * 350, payload("quiet", "2024-12-30"))
     with Streams(lake, drain=True) as streams:
