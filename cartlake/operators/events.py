@@ -120,8 +120,12 @@ def enrich_lean(valid: DataFrame) -> DataFrame:
 
 def wide_events(raw: DataFrame) -> DataFrame:
     """Like `lean_events` for the years 2020 to 2030, with flags, categories and defaults."""
-    events = _normalised(_latest_versions(raw, WIDE_VALIDATION), WIDE_LABELS)
-    enriched = events.withColumns(
+    return enrich_wide(_latest_versions(raw, WIDE_VALIDATION))
+
+
+def enrich_wide(valid: DataFrame) -> DataFrame:
+    """Normalise rows accepted by a `Validation` and add the wide edition's fields and defaults."""
+    enriched = _normalised(valid, WIDE_LABELS).withColumns(
         {
             **calendar("event_timestamp", WIDE_CALENDAR),
             "is_weekend": _is_weekend(),
@@ -174,13 +178,19 @@ def event_fields(through: str | None = None) -> list[str]:
     return names if through is None else names[: names.index(through) + 1]
 
 
+def valid_versions(raw: DataFrame, validation: Validation, through: str | None = None) -> DataFrame:
+    """The event fields, `event_time` and any load time of each valid row."""
+    load_time = [LOAD_TIME] if LOAD_TIME in raw.columns else []
+    return validation.accepted(raw).select(*event_fields(through), "event_time", *load_time)
+
+
 def _latest_versions(
     raw: DataFrame, validation: Validation, through: str | None = None
 ) -> DataFrame:
     """Per event id, the valid row with the latest time, then load time, then raw values."""
     fields = event_fields(through)
     load_time = [LOAD_TIME] if LOAD_TIME in raw.columns else []
-    valid = validation.accepted(raw).select(*fields, "event_time", *load_time)
+    valid = valid_versions(raw, validation, through)
     return greatest_per_key(valid, ["event_id"], ["event_time", *load_time, *fields[1:]])
 
 

@@ -20,12 +20,18 @@ log = logging.getLogger(__name__)
 
 BRONZE_FORMATS = ("parquet", "json")
 EXPORTED_EVENT = with_fields(SESSION_EVENT, ingestion_timestamp=TIMESTAMP)
+# Landing shuffles a partition only if its files would otherwise hold fewer rows on average.
+MIN_ROWS_PER_FILE = 10_000
 
 
 def land(table: Table, rows: DataFrame, time: str = "event_timestamp") -> DataFrame:
     """Replace a table with raw rows, partitioned by their time. Unreadable times share a folder."""
-    dated = with_time(rows, time, "_time").withColumns(calendar("_time", table.partition_by))
-    return table.replace(dated.drop("_time"))
+    return table.replace(_laid_out(table, _dated(table, rows, time)), gather=False)
+
+
+def land_more(table: Table, rows: DataFrame, time: str = "event_timestamp") -> None:
+    """Like `land`, but add the rows to those that the table holds."""
+    table.append(_laid_out(table, _dated(table, rows, time)), gather=False)
 
 
 def load_event_files(table: Table, path: str, schema: StructType = SESSION_EVENT) -> DataFrame:
@@ -36,7 +42,7 @@ def load_event_files(table: Table, path: str, schema: StructType = SESSION_EVENT
     events = read_files(table.spark, path, "json", schema)
     stamp = {} if LOAD_TIME in schema.names else {LOAD_TIME: F.current_timestamp()}
     traced = events.withColumns({**stamp, "source_file": F.col("_metadata.file_path")})
-    return _reported(table, land(table, traced))
+    return _reported(table, table.replace(_dated(table, traced, "event_timestamp")))
 
 
 def load_orders(table: Table, orders: DataFrame) -> DataFrame:
@@ -76,6 +82,21 @@ def read_events(
     return read_files(lake.spark, path, bronze_format, None if is_table else json_schema)
 
 
+def _dated(table: Table, rows: DataFrame, time: str) -> DataFrame:
+    dated = with_time(rows, time, "_time").withColumns(calendar("_time", table.partition_by))
+    return dated.drop("_time")
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather the partitions that are spread thinly over the input, and leave the others be."""
+    tasks = rows.select(*table.partition_by, F.spark_partition_id().alias("_task"))
+    shares = tasks.groupBy(*tasks.columns).count()
+    means = shares.groupBy(*table.partition_by).agg(F.avg("count").alias("rows_per_file"))
+    dense = table.partitions_of(means.where(F.col("rows_per_file") >= MIN_ROWS_PER_FILE))
+    stays = table.in_partitions(dense)
+    return rows.where(stays).union(table.gathered(rows.where(~stays)))
+
+
 def _reported(table: Table, stored: DataFrame) -> DataFrame:
     log.info("Loaded %d rows into %s", stored.count(), table.path)
     return stored

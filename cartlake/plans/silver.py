@@ -10,9 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import BY_DAY
 from cartlake.operators import events, sessions, validation
 from cartlake.operators.decoding import decode_loose_events
 from cartlake.operators.events import INCREMENT, PROCESSING_TIME
+from cartlake.operators.sieve import sieve_of, sieve_of_repeats, sift
 from cartlake.operators.validation import Validation, with_event_time
 from cartlake.plans.merge import require_same_edition
 from cartlake.plans.periods import FULL_LOAD, ONE_DAY, LoadSettings
@@ -21,7 +23,7 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.summaries import days_holding
 from cartlake.sources.table import Table, join_keys
-from cartlake.sources.workspace import snapshots
+from cartlake.sources.workspace import Snapshot, snapshots
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +32,17 @@ STAMPS = (PROCESSING_TIME, INCREMENT)
 
 @dataclass(frozen=True)
 class Edition:
-    """One set of Silver rules. A lake holds a single edition."""
+    """One set of Silver rules. A lake holds a single edition.
+
+    Where events have an id, `enrich` is what `events` does to the version that it has chosen.
+    """
 
     validation: Validation
     events: Callable[[DataFrame], DataFrame]
     event_key: tuple[str, ...]
     sessions: Callable[[DataFrame], DataFrame]
     session_key: tuple[str, ...]
+    enrich: Callable[[DataFrame], DataFrame] | None = None
 
 
 LEAN = Edition(
@@ -45,6 +51,7 @@ LEAN = Edition(
     ("event_id",),
     sessions.lean_sessions,
     sessions.SESSION_KEY,
+    events.enrich_lean,
 )
 WIDE = Edition(
     validation.WIDE_VALIDATION,
@@ -52,6 +59,7 @@ WIDE = Edition(
     ("event_id",),
     sessions.wide_sessions,
     sessions.WIDE_SESSION_KEY,
+    events.enrich_wide,
 )
 BATCH = Edition(
     validation.BATCH_VALIDATION,
@@ -104,8 +112,8 @@ class SilverLoad:
         self._raw = self.period.of(bronze)
         self._counter = f"{lake.state}/last_increment.txt"
         self.increment = int(files.read_line(lake.spark, self._counter) or 0) + 1
-        stamps = F.current_timestamp(), F.lit(self.increment)
-        self._built = edition.events(self._raw).withColumns(dict(zip(STAMPS, stamps)))
+        self._stamps = dict(zip(STAMPS, (F.current_timestamp(), F.lit(self.increment))))
+        self._built = edition.events(self._raw).withColumns(self._stamps)
         # Sessions that have lost an event, noted before they do and until they are recomputed.
         self._bereft = Table(lake.spark, f"{lake.state}/sessions_to_recompute")
 
@@ -128,17 +136,18 @@ class SilverLoad:
     def store_events(self) -> None:
         """Replace the table or the period, or else append the events that the table lacks."""
         table = self.lake.silver_events
-        if self._replaces_everything:
-            table.replace(self._built)
-            return
-        require_same_edition(table, self._built.columns)
-        if self._replaces_period:
-            with snapshots(table.spark) as snapshot:
-                built = snapshot(self._built)
+        if not self._replaces_everything:
+            require_same_edition(table, self._built.columns)
+        with snapshots(table.spark) as snapshot:
+            built, gather = self._build_events(snapshot)
+            if self._replaces_everything:
+                table.replace(built, gather)
+            elif self._replaces_period:
+                built = snapshot(built)
                 for copy in table.copies():
                     self._replace_period(copy, built)
-        else:
-            table.append_missing(self._built, self.edition.event_key, days_holding)
+            else:
+                table.append_missing(built, self.edition.event_key, days_holding, gather)
 
     def store_sessions(self) -> None:
         """Append new sessions, and recompute those that have gained or lost an event."""
@@ -156,7 +165,8 @@ class SilverLoad:
             touched = snapshot(in_period.union(self._bereft.read(in_period.schema)).distinct())
             days = days_holding(self.lake.silver_events, touched, "session_id")
             nearby = stored.where(self.lake.silver_events.in_partitions(days))
-            renewed = self.edition.sessions(join_keys(nearby, touched, key, "left_semi"))
+            caught, _ = sift(nearby, F.xxhash64(*key), sieve_of(touched, F.xxhash64(*key)))
+            renewed = join_keys(self.edition.sessions(caught), touched, key, "left_semi")
             table.upsert(renewed, key, touched)
 
     def save_progress(self) -> None:
@@ -212,6 +222,23 @@ class SilverLoad:
         log.info("Loaded Silver in %s mode: %s", self.mode, statistics)
         return statistics
 
+    def _build_events(self, snapshot: Snapshot) -> tuple[DataFrame, bool]:
+        """The period's events, and whether they have yet to be gathered by day.
+
+        An id that comes once has no rival, so only the rows of the other ids are ranked. From a
+        Bronze table with day folders, no further row is shuffled at all.
+        """
+        edition = self.edition
+        if edition.enrich is None:
+            return self._built, True
+        id_hash = F.xxhash64(*edition.event_key)
+        repeated, single = sift(self._raw, id_hash, snapshot(sieve_of_repeats(self._raw, id_hash)))
+        unopposed = edition.enrich(events.valid_versions(single, edition.validation))
+        winners = edition.events(repeated)
+        if in_days := set(BY_DAY) <= set(self._raw.columns):
+            winners = self.lake.silver_events.gathered(winners)
+        return unopposed.unionByName(winners).withColumns(self._stamps), not in_days
+
     def _stored_period(self) -> DataFrame:
         if not self.has_input:
             return no_rows(self.lake.spark, self._built.schema)

@@ -22,7 +22,11 @@ INDEXED_IDS = ("event_id", "session_id")
 
 
 def summary_of(
-    table: Table, rows: DataFrame, name: str, summarise: Callable[[DataFrame], DataFrame]
+    table: Table,
+    rows: DataFrame,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    gather: bool = True,
 ) -> DataFrame:
     """`summarise(rows)`, computed only for the partitions that have changed since the last call.
 
@@ -31,6 +35,7 @@ def summary_of(
         rows: That table as it was just read.
         name: Tells this summary from others of the table.
         summarise: Must keep the partition columns, and never combine two partitions.
+        gather: Not needed if `summarise` shuffles nothing; see `Table`.
     """
     summary = Table(table.spark, f"{table.path}{SUMMARIES_SUFFIX}/{name}", table.partition_by)
     ledger = f"{summary.path}.json"
@@ -39,7 +44,7 @@ def summary_of(
     result = summarise(rows)
     if changed:
         if changed >= now.keys():
-            summary.replace(result)
+            summary.replace(result, gather)
         else:
             renewed = summarise(rows.where(table.in_partitions(changed)))
             summary.edit(changed, lambda stale: stale.limit(0), renewed)
@@ -51,7 +56,8 @@ def id_index(events: Table) -> DataFrame:
     """The partition of each stored event, with 8-byte hashes of its `INDEXED_IDS`."""
     schema = record(**dict.fromkeys(INDEXED_IDS, TEXT), **dict.fromkeys(events.partition_by, INT))
     hashes = {name: F.xxhash64(name) for name in INDEXED_IDS}
-    return summary_of(events, events.read(schema), "ids", lambda rows: rows.withColumns(hashes))
+    stored = events.read(schema)
+    return summary_of(events, stored, "ids", lambda rows: rows.withColumns(hashes), gather=False)
 
 
 def days_holding(events: Table, wanted: DataFrame, column: str) -> set[str]:

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.operators.sieve import sieve_of, sift
 from cartlake.session import overridden, prepare
 from cartlake.sources import files
 from cartlake.sources.local import no_rows, small_frame
-from cartlake.sources.workspace import own_folder, snapshots
+from cartlake.sources.workspace import PARQUET_OPTIONS, own_folder, snapshots
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGED_SUFFIX = "_staged"
@@ -31,6 +32,9 @@ class Table:
     """A folder of Parquet files, with optional mirrors that receive every write.
 
     Partition columns are numbers or dates. A table has one writer at a time.
+
+    New rows are first `gathered` by partition. Pass `gather=False` for rows that already lie
+    together, such as those read from a table with the same partitions.
     """
 
     spark: SparkSession
@@ -58,21 +62,26 @@ class Table:
         """The number of stored rows, from the file footers; 0 if the table is absent."""
         return self.read(StructType()).count() if self.exists() else 0
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Replace the whole table and return it as read back."""
         self.recover()
-        self._write_first_and_copy(rows, "replace")
+        self._write_first_and_copy(rows, "replace", gather)
         return self.read(rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add the rows."""
-        self._change(rows, lambda copy, new: copy._write(copy._clustered(new), "append"))
+
+        def change(copy: Table, new: DataFrame) -> None:
+            copy._write(copy.gathered(new) if gather else new, "append")
+
+        self._change(rows, change, gather=gather)
 
     def append_missing(
         self,
         rows: DataFrame,
         key: Sequence[str],
         locate: Callable[["Table", DataFrame, str], Set[str]] | None = None,
+        gather: bool = True,
     ) -> None:
         """Add the rows whose key is not stored under any partition, so a rerun adds nothing.
 
@@ -87,7 +96,7 @@ class Table:
             known = stored.select(*key).join(new, list(key), "left_semi")
             copy.append(new.join(known, list(key), "left_anti").select(*new.columns))
 
-        self._change(rows, change, rereads=True)
+        self._change(rows, change, rereads=True, gather=gather)
 
     def write_packed(
         self, rows: DataFrame, plan: Mapping[str, int], spread: Column, mode: WriteMode
@@ -158,7 +167,7 @@ class Table:
             return
         content = keep(self._with_all_columns(losing))
         if added is not None:
-            joining = self._clustered(added.where(self.in_partitions(losing)))
+            joining = self.gathered(added.where(self.in_partitions(losing)))
             content = content.unionByName(joining, allowMissingColumns=True)
         with own_folder(self.spark, self.path + STAGED_SUFFIX) as folder:
             Table(self.spark, folder, self.partition_by)._write(content, "append")
@@ -199,6 +208,10 @@ class Table:
         """A filter that reads only the named partitions."""
         return self.partition().isin(list(names))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, while Spark splits hot partitions and packs small ones."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _journal(self) -> str:
         """Beside the table, whose own folder may be gone in the middle of a swap."""
         parent, separator, name = self.path.rstrip("/").rpartition("/")
@@ -212,21 +225,40 @@ class Table:
         return rows.withColumns({name: F.col(name).cast("string") for name in untyped})
 
     def _upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame) -> None:
+        if set(self.partition_by) - set(key):
+            self._upsert_scattered(rows, key, cleared)
+            return
         stale = cleared
-        if not (self.partition_by and set(self.partition_by) <= set(key)):
+        if not self.partition_by:
             stale = join_keys(self.read(rows.schema), cleared, key, "left_semi")
         self.edit(
             self.partitions_of(stale), lambda old: join_keys(old, cleared, key, "left_anti"), rows
         )
 
+    def _upsert_scattered(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame) -> None:
+        """For keys that may lie in any partition. The rows of other keys stay out of the joins."""
+        key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+        sieve = sieve_of(cleared, key_hash)
+
+        def keep(old: DataFrame) -> DataFrame:
+            caught, others = sift(old, key_hash, sieve)
+            return others.unionByName(self.gathered(join_keys(caught, cleared, key, "left_anti")))
+
+        suspects, _ = sift(self.read(rows.schema), key_hash, sieve)
+        self.edit(self.partitions_of(join_keys(suspects, cleared, key, "left_semi")), keep, rows)
+
     def _change(
-        self, rows: DataFrame, change: Callable[["Table", DataFrame], None], rereads: bool = False
+        self,
+        rows: DataFrame,
+        change: Callable[["Table", DataFrame], None],
+        rereads: bool = False,
+        gather: bool = True,
     ) -> None:
         """Apply a change to each copy by itself, so that a rerun repairs one that fell behind."""
         self.recover()
         copies = self.copies()
         if not any(copy.exists() for copy in copies):
-            self._write_first_and_copy(rows, "append")
+            self._write_first_and_copy(rows, "append", gather)
         elif not (self.mirrors or rereads):
             change(self, rows)
         else:
@@ -235,20 +267,16 @@ class Table:
                 for copy in copies:
                     change(copy, frozen)
 
-    def _write_first_and_copy(self, rows: DataFrame, mode: WriteMode) -> None:
+    def _write_first_and_copy(self, rows: DataFrame, mode: WriteMode, gather: bool) -> None:
         """Compute the rows once; the mirrors are filled from the written files, unshuffled."""
-        self._write(self._clustered(rows), mode)
+        self._write(self.gathered(rows) if gather else rows, mode)
         for mirror in self.copies()[1:]:
             mirror._write(self.read(rows.schema), mode)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, while Spark splits hot partitions and packs small ones."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def _write(self, rows: DataFrame, mode: WriteMode) -> None:
         writer = rows.write.mode("append" if mode == "append" else "overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic" if mode == "swap" else "static")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).parquet(self.path)
 
 
 def join_keys(

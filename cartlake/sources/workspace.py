@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Unlike Snappy, Zstandard shrinks random ids. Small row groups keep the denser files splittable.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20)}
+
+Snapshot = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +61,7 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 
 @contextmanager
-def snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def snapshots(spark: SparkSession) -> Iterator[Snapshot]:
     """Yield a function that freezes a DataFrame as Parquet until the block ends.
 
     Unlike a cached frame, a snapshot is never recomputed, so it stays right while the tables
@@ -67,7 +71,7 @@ def snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
         def snapshot(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield snapshot

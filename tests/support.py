@@ -179,6 +179,21 @@ def stopping_at(owner: object, step: str, when=lambda *_: True) -> Iterator[None
         yield
 
 
+@contextlib.contextmanager
+def rows_entering(owner: object, step: str, when=lambda *_: True) -> Iterator[list[int]]:
+    """Count, for each call of a step within the block, the rows of the frame that it acts on."""
+    original, counts = getattr(owner, step), []
+
+    def count(rows, *arguments):
+        if when(rows, *arguments):
+            counts.append(rows.count())
+        return original(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, step, count)
+        yield counts
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
