@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.sieve import sieve_of, sift
 from cartlake.plans import bronze, compaction, etl
 from cartlake.plans.merge import require_same_edition
 from cartlake.plans.silver import LEAN, SilverLoad
@@ -18,6 +19,7 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.local import no_rows
 from cartlake.sources.summaries import SUMMARIES_SUFFIX
 from cartlake.sources.table import STAGED_SUFFIX, Table
+from cartlake.sources.workspace import Snapshot, snapshots
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +52,9 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
         return False
 
     files.write_line(spark, note, "accounts were erased")
-    for table, partitions in zip(edited, affected):
-        table.edit(partitions, partial(_remaining, profiles, table))
+    with snapshots(spark) as snapshot:
+        for table, partitions in zip(edited, affected):
+            table.edit(partitions, partial(_remaining, profiles, table, snapshot))
     load = SilverLoad(lake, bronze.read_events(lake), LEAN)
     load.store_events()
     load.store_sessions()
@@ -64,12 +67,20 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
 def _affected_partitions(profiles: DataFrame, table: Table) -> set[str]:
     table.recover()
     rows = table.read(record(**dict.fromkeys(("user_id", *table.partition_by), TEXT)))
-    return table.partitions_of(rows.dropna(subset="user_id").join(profiles, "user_id", "left_anti"))
+    return table.partitions_of(_deleted(profiles, rows))
 
 
-def _remaining(profiles: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
-    known = rows.join(profiles, "user_id", "left_semi")
-    return rows.where(F.isnull("user_id")).unionByName(known).hint("rebalance", *table.partition_by)
+def _deleted(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
+    return accounts.dropna(subset="user_id").distinct().join(profiles, "user_id", "left_anti")
+
+
+def _remaining(profiles: DataFrame, table: Table, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows that stay. Only those that may be a deleted account's are shuffled."""
+    user_hash = F.xxhash64("user_id")
+    deleted = snapshot(sieve_of(_deleted(profiles, rows.select("user_id")), user_hash))
+    suspects, others = sift(rows, user_hash, deleted)
+    erased = _deleted(profiles, suspects.select("user_id"))
+    return others.unionByName(table.gathered(suspects.join(erased, "user_id", "left_anti")))
 
 
 def _working_copies(tables: Iterable[Table]) -> Iterator[Table]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.operators import sieve
 from cartlake.plans import bronze, compaction, etl
 from cartlake.plans.erasure import erase_deleted_accounts
 from cartlake.plans.periods import FULL_LOAD, Period
@@ -13,7 +14,16 @@ from cartlake.plans.silver import WIDE, SilverLoad
 from cartlake.sources.table import Table
 from cartlake.streaming.cycle import run_cycle
 from tests.awkward_rows import order
-from tests.support import assert_same, data_files, event, frame, payload, stopping_at, tuples
+from tests.support import (
+    assert_same,
+    data_files,
+    event,
+    frame,
+    payload,
+    rows_entering,
+    stopping_at,
+    tuples,
+)
 
 STAYING = [
     event("shared id", "2024-12-20", product_id="p1"),
@@ -71,3 +81,21 @@ def test_a_wide_lake_is_refused(spark, lake, profiles):
     SilverLoad(lake, frame(spark, LEAVING), WIDE).store_events()
     with pytest.raises(ValueError, match="another edition"):
         erase_deleted_accounts(lake, profiles)
+
+
+def test_the_rows_of_other_accounts_are_copied_unshuffled(spark, lake, profiles):
+    staying = [event(f"e{n}", "2024-12-21") for n in range(50)]
+    bronze.land(lake.bronze_events, frame(spark, staying + LEAVING))
+    with rows_entering(type(profiles), "hint", lambda rows, *_: "action" in rows.columns) as moved:
+        erase_deleted_accounts(lake, profiles)
+    assert sum(moved) == 0
+    assert lake.bronze_events.count() == lake.silver_events.count() == 50
+
+
+def test_rows_that_are_mistaken_for_a_deleted_account_stay(spark, lake, profiles, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    leaving = [event(f"e{n}", "2024-12-21", user_id=f"deleted {n}") for n in range(200)]
+    bronze.land(lake.bronze_events, frame(spark, STAYING + LEAVING + leaving))
+    erase_deleted_accounts(lake, profiles)
+    staying = frame(spark, STAYING)
+    assert_same(lake.bronze_events.read(staying.schema), staying)
