@@ -1,8 +1,8 @@
 """Merging new versions of events into a table that holds one row per `event_id`.
 
 A correction may move an event to any other day, so the id index is asked for the days at stake.
-Only the stored rows of arriving ids are ranked. A day is rewritten only if it loses a row, and
-its other rows are then copied without a shuffle.
+Only ids with several versions, arriving or stored, are ranked. A day is rewritten only if it loses
+a row, and its other rows are then copied without a shuffle.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.events import INCREMENT, LOAD_TIME, PROCESSING_TIME
+from cartlake.operators.sieve import sieve_of, sieve_of_repeats, sift
 from cartlake.operators.top import greatest_per_key
-from cartlake.sources.local import no_rows
-from cartlake.sources.summaries import days_holding
+from cartlake.sources.summaries import days_holding, id_index
 from cartlake.sources.table import Table, join_keys
 from cartlake.sources.topics import MESSAGE_ID
 from cartlake.sources.workspace import snapshots
@@ -48,16 +48,24 @@ def merge_events(
         A filter for the partitions in which the incoming ids now lie.
     """
     order = ["event_timestamp", *tie_breaks]
-    arrivals = greatest_per_key(versions, EVENT_KEY, order)
     events.recover()
-    if not any(copy.exists() for copy in events.copies()):
-        events.append(annotate(arrivals, no_rows(events.spark, versions.schema)))
-        return F.lit(True)
     require_same_edition(events, versions.columns)
     with snapshots(events.spark) as snapshot:
-        arrivals = snapshot(arrivals)
+        versions = snapshot(versions)
+        ids = versions.select(_id_hash().alias("event_id"))
+        if not any(copy.exists() for copy in events.copies()):
+            contested = snapshot(sieve_of_repeats(ids, F.col("event_id")))
+            repeated, single = sift(versions, _id_hash(), contested)
+            arrivals = single.unionByName(greatest_per_key(repeated, EVENT_KEY, order))
+            events.append(annotate(arrivals, versions.limit(0)))
+            return F.lit(True)
         for copy in events.copies():
-            homes = _settle(copy, snapshot(contest(copy, arrivals, order)), annotate)
+            all_ids = ids.union(id_index(copy).select("event_id"))
+            contested = snapshot(sieve_of_repeats(all_ids, F.col("event_id")))
+            repeated, single = sift(versions, _id_hash(), contested)
+            arrivals = snapshot(greatest_per_key(repeated, EVENT_KEY, order))
+            ranked = snapshot(contest(copy, arrivals, order))
+            homes = _settle(copy, ranked, single, contested, annotate)
     return events.in_partitions(homes)
 
 
@@ -71,7 +79,9 @@ def require_same_edition(events: Table, columns: Iterable[str]) -> None:
 def contest(events: Table, arrivals: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The arrivals and the stored rows of their ids, marked `is_stored` and `wins`."""
     days = events.in_partitions(days_holding(events, arrivals, "event_id"))
-    rivals = events.read(arrivals.schema).where(days).join(arrivals, EVENT_KEY, "left_semi")
+    nearby = events.read(arrivals.schema).where(days)
+    suspects, _ = sift(nearby, _id_hash(), sieve_of(arrivals, _id_hash()))
+    rivals = suspects.join(arrivals, EVENT_KEY, "left_semi")
     both = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
         rivals.withColumn("is_stored", F.lit(True))
     )
@@ -79,15 +89,31 @@ def contest(events: Table, arrivals: DataFrame, order: Sequence[Column | str]) -
     return both.withColumn("wins", F.row_number().over(best_first) == 1)
 
 
-def _settle(events: Table, ranked: DataFrame, annotate: Annotate) -> set[str]:
-    """Store the outcome of a contest, and return the partitions of all its winners."""
+def _settle(
+    events: Table, ranked: DataFrame, single: DataFrame, contested: DataFrame, annotate: Annotate
+) -> set[str]:
+    """Store the outcome of a contest and the `single` rows that passed the `contested` sieve.
+
+    Returns the partitions of these rows and of all winners.
+    """
     fates = ranked.select(events.partition(), "is_stored", "wins").distinct().collect()
     winners = ranked.where("wins AND NOT is_stored").drop("is_stored", "wins")
     beaten = ranked.where("is_stored AND NOT wins")
-    if any(is_stored != wins for _, is_stored, wins in fates):
+    new_days = events.partitions_of(single)
+
+    def unbeaten(rows: DataFrame) -> DataFrame:
+        suspects, others = sift(rows, _id_hash(), contested)
+        spared = join_keys(suspects, beaten, [*EVENT_KEY, *events.partition_by], "left_anti")
+        return others.unionByName(events.gathered(spared))
+
+    if new_days or any(is_stored != wins for _, is_stored, wins in fates):
         events.edit(
             {day for day, is_stored, wins in fates if is_stored and not wins},
-            lambda rows: join_keys(rows, beaten, [*EVENT_KEY, *events.partition_by], "left_anti"),
-            annotate(winners, beaten),
+            unbeaten,
+            annotate(single, beaten.limit(0)).unionByName(annotate(winners, beaten)),
         )
-    return {day for day, _, wins in fates if wins}
+    return new_days | {day for day, _, wins in fates if wins}
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(*EVENT_KEY)

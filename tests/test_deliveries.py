@@ -3,6 +3,7 @@
 import re
 
 from cartlake.marts.hourly import BY_EVENT_MONTH, lean_hourly_metrics
+from cartlake.operators import sieve
 from cartlake.operators.events import lean_events
 from cartlake.operators.sessions import lean_sessions
 from cartlake.plans import deliveries, merge
@@ -14,6 +15,7 @@ from tests.support import (
     frame,
     make_unreadable,
     physical_plan,
+    rows_entering,
     stopping_at,
     tuples,
     utc,
@@ -121,3 +123,25 @@ def test_appending_keeps_the_first_version_and_a_rerun_adds_nothing(spark, lake)
         ("opener", 11, 1),
         ("quiet", 9, 1),
     ]
+
+
+def test_arrivals_without_a_rival_are_not_ranked(spark, lake):
+    first, second = ([event(f"{kind}{n}", "2024-12-01") for n in range(50)] for kind in "ab")
+    with rows_entering(merge, "greatest_per_key") as ranked:
+        deliveries.merge_delivery(lake.silver_events, frame(spark, first + first[:1]), 1)
+        second.append(event("a7", "2024-12-02"))
+        merged = deliveries.merge_delivery(lake.silver_events, frame(spark, second), 2)
+    assert ranked == [2, 1]
+    histories = merged.events.groupBy("first_delivery", "winning_delivery").count()
+    assert tuples(histories) == [(1, 1, 49), (1, 2, 1), (2, 2, 50)]
+    assert merged.changes.count() == 52
+
+
+def test_merging_through_an_overfull_sieve_equals_a_full_reload(spark, lake, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    first = [event(f"e{n}", "2024-12-02") for n in range(100)]
+    second = [event(f"e{n}", f"2024-12-0{1 + n % 3}") for n in range(80, 180)]
+    deliveries.merge_delivery(lake.silver_events, frame(spark, first), 1)
+    merged = deliveries.merge_delivery(lake.silver_events, frame(spark, second), 2)
+    reloaded = lean_events(frame(spark, first + second))
+    assert_same(merged.events.select(*reloaded.columns), reloaded)
