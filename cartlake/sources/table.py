@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.operators.sieve import sieve_of, sift
+from cartlake.operators.sieve import sieve_of, sieve_of_repeats, sift
 from cartlake.session import overridden, prepare
 from cartlake.sources import files
 from cartlake.sources.local import no_rows, small_frame
-from cartlake.sources.workspace import PARQUET_OPTIONS, own_folder, snapshots
+from cartlake.sources.workspace import PARQUET_OPTIONS, Snapshot, own_folder, snapshots
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGED_SUFFIX = "_staged"
@@ -85,16 +85,18 @@ class Table:
     ) -> None:
         """Add the rows whose key is not stored under any partition, so a rerun adds nothing.
 
-        Keys must not be null. Stored keys are first narrowed to the arriving ones, so they need no
-        shuffle if few arrive. `locate` names the partitions worth reading for the first key column.
+        Keys must not be null. They are compared apart from their rows, whether most are new or most
+        are stored. `locate` names the partitions worth reading for the first key column.
         """
 
         def change(copy: Table, new: DataFrame) -> None:
             stored = copy.read(new.schema)
             if locate is not None:
                 stored = stored.where(copy.in_partitions(locate(copy, new, key[0])))
-            known = stored.select(*key).join(new, list(key), "left_semi")
-            copy.append(new.join(known, list(key), "left_anti").select(*new.columns))
+            with snapshots(self.spark) as snapshot:
+                plain, checked = _missing(new, stored.select(*key), snapshot)
+                checked = checked if gather else copy.gathered(checked)
+                copy.append(plain.unionByName(checked), gather)
 
         self._change(rows, change, rereads=True, gather=gather)
 
@@ -285,3 +287,19 @@ def join_keys(
     """The rows whose key is, or is not, among those of another frame. Nulls are equal."""
     keys = listed.select(*(F.col(name).alias(f"_listed_{name}") for name in key))
     return rows.join(keys, [F.equal_null(name, f"_listed_{name}") for name in key], how)
+
+
+def _missing(rows: DataFrame, stored: DataFrame, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among the `stored` keys: those left in place, and those joined.
+
+    One sieve holds the keys that come twice, and a second the new keys that the first catches all
+    the same. Only a row that both catch can be either new or stored.
+    """
+    key, key_hash = stored.columns, F.xxhash64(*stored.columns)
+    repeats = snapshot(sieve_of_repeats(rows.select(*key).union(stored), key_hash))
+    suspects, plain = sift(rows, key_hash, repeats)
+    rivals, _ = sift(stored, key_hash, repeats)
+    mistakes = snapshot(sieve_of(suspects.join(rivals, key, "left_anti"), key_hash))
+    doubtful, _ = sift(suspects, key_hash, mistakes)
+    rivals, _ = sift(stored, key_hash, mistakes)
+    return plain, doubtful.join(rivals, key, "left_anti")
