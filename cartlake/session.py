@@ -20,6 +20,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Judged by compressed file size alone, millions of ids look small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Otherwise a task sorts all its rows by partition before it writes, even those of a single day.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -162,3 +162,13 @@ def test_a_product_that_lies_in_every_basket_is_split(spark, as_if_large):
     pairs = frequent_pairs(baskets, min_baskets=1)
     assert pairs.toArrow().num_rows == 30_000
     assert "item_a" in split_keys(pairs)
+
+
+def test_a_task_does_not_sort_its_rows_to_write_them_by_day(spark, lake):
+    rows = "SELECT id, int(id % 2) AS day FROM range(9)"
+    table = lake.bronze("days", ["day"])
+    table.replace(spark.sql(rows))
+    table.read().createOrReplaceTempView("days")
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO days {rows}").first()
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
