@@ -1,6 +1,6 @@
 """Building blocks for aggregations."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,24 @@ def summarise(rows: DataFrame, keys: Iterable[Column | str], /, **measures: Colu
     return rows.groupBy(*keys).agg(*named(measures))
 
 
+def summarise_apart(
+    rows: DataFrame, key: Sequence[str], apart: Collection[str], /, **measures: Column
+) -> DataFrame:
+    """`summarise` by text columns, with the measures named in `apart` aggregated by themselves.
+
+    The two halves are joined without a further shuffle, and not at all if the second is unused.
+    """
+    # Only a plain equality reuses the partitions of the groups, so nulls are spelled out.
+    texts = {f"_{name}": F.ifnull(name, F.lit("")) for name in key}
+    spelled = texts | {f"_has_{name}": F.isnotnull(name) for name in key}
+    keyed = rows.withColumns(spelled)
+    others = {name: measure for name, measure in measures.items() if name not in apart}
+    second = summarise(keyed, spelled, **{name: measures[name] for name in apart})
+    both = summarise(keyed, spelled, **others).join(second, list(spelled), "left")
+    restored = (F.when(F.col(f"_has_{name}"), F.col(f"_{name}")).alias(name) for name in key)
+    return both.select(*restored, *measures)
+
+
 def count_action(action: str) -> Column:
     """Aggregate: the number of events with this action."""
     return F.count_if(F.col("action") == action)
@@ -38,6 +56,15 @@ def count_device_types() -> Column:
     return sum((flag.cast("long") for flag in seen), F.lit(0))
 
 
+def count_kinds(column: str) -> Column:
+    """Aggregate: the distinct values of a column whose range does not grow with the traffic.
+
+    Each task sends one set per group instead of one row per value. That suits actions, days and
+    products; count users and sessions with `count_distinct`, which can spill.
+    """
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def total(column: Column | str) -> Column:
     """Aggregate: a sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import category_counts, count_device_types, summarise
+from cartlake.functions.measures import (
+    category_counts,
+    count_device_types,
+    count_kinds,
+    summarise,
+    summarise_apart,
+)
 from cartlake.functions.numbers import exact_mean, exact_sum, percentage, ratio
 from cartlake.operators.timeline import Running, with_earlier
 
@@ -26,17 +32,18 @@ def lean_user_activity(sessions: DataFrame) -> DataFrame:
 
 def wide_user_activity(events: DataFrame) -> DataFrame:
     """Rich activity measures. A user who changed country or level has a row for each."""
-    users = summarise(
+    users = summarise_apart(
         events,
         WIDE_USER_KEY,
+        ["total_sessions"],
         total_sessions=F.count_distinct("session_id"),
         total_events=F.count("*"),
         first_activity=F.min("event_timestamp"),
         last_activity=F.max("event_timestamp"),
-        active_days=F.count_distinct("event_date"),
+        active_days=count_kinds("event_date"),
         **category_counts(),
         product_interactions=F.count_if("has_product"),
-        unique_products_viewed=F.count_distinct("product_id"),
+        unique_products_viewed=count_kinds("product_id"),
         total_price_exposure=exact_sum("price", decimals=2),
         avg_price_viewed=exact_mean("price"),
         max_price_viewed=F.max("price"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import count_action, summarise
+from cartlake.functions.measures import count_action, count_kinds, summarise, summarise_apart
 from cartlake.functions.numbers import ratio, weighted_sum
 from cartlake.functions.times import BY_DAY, BY_MONTH, calendar
 
@@ -118,22 +118,16 @@ def _per_session(events: DataFrame, key: Sequence[str], **measures: Column) -> D
     """Aggregate measures that include a first event and the `_variety` counts.
 
     Finding a first event makes Spark sort, which is fastest with the most varied id leading. The
-    distinct counts would triple the sorted rows, so they are taken apart and joined on. Spark drops
-    that join if no later step uses them.
+    distinct counts are taken apart and joined on, which takes no further shuffle. Spark drops that
+    join if no later step uses them.
     """
-    variety = _variety()
-    others = {name: measure for name, measure in measures.items() if name not in variety}
-    # Unlike bare columns, structs are equal if they hold the same nulls.
-    whole_key = F.struct(*reversed(key))
-    counts = summarise(events, [whole_key.alias("_key")], **variety)
-    sessions = summarise(events, reversed(key), **others)
-    return sessions.join(counts, whole_key == F.col("_key"), "left").select(*key, *measures)
+    return summarise_apart(events, key[::-1], _variety(), **measures).select(*key, *measures)
 
 
 def _variety() -> dict[str, Column]:
     return {
-        "unique_actions": F.count_distinct("action"),
-        "unique_products": F.count_distinct("product_id"),
+        "unique_actions": count_kinds("action"),
+        "unique_products": count_kinds("product_id"),
     }
 
 
