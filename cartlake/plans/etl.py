wide_etl_second_increment: aggregate one row group per task

Symptom: Building the wide sessions and marts spills to disk once Silver fills Spark's default scan splits.
Evidence: Finding first events and product sets sorts every event a task reads; with 16 MB splits that sort is already the wide job's largest task, at 71 MB.
Fix: While it builds sessions and marts, the wide job lowers scan splits to one row group per task, and then restores the session's setting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4341 -> 4229 s, shuffle 6.59 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 12.74 -> 12.95 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 839 -> 252 MB; at 6 GB of input CPU 15341 -> 15191 s, shuffle 41.25 -> 40.66 GB, spill 1.83 -> 0.00 GB, read 73.72 -> 74.69 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 906 -> 554 MB; with hot keys, at 1 GB of input CPU 4668 -> 4812 s, shuffle 8.89 -> 9.00 GB, spill 0.12 -> 0.00 GB, read 13.40 -> 13.61 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 872 -> 252 MB.

@@ -3,12 +3,12 @@
 import logging
 import time
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.functions.times import BY_DAY, calendar
@@ -29,9 +29,10 @@ from cartlake.plans.gold import (
 from cartlake.plans.periods import INCREMENTAL_LOAD, LoadSettings
 from cartlake.plans.silver import BATCH, LEAN, WIDE, SilverLoad
 from cartlake.schemas import SESSION_EVENT
-from cartlake.session import side_by_side
+from cartlake.session import overridden, side_by_side
 from cartlake.sources.lake import Lake
 from cartlake.sources.summaries import id_index, summary_of
+from cartlake.sources.workspace import PARQUET_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,8 @@ def run_wide(
     raw.show(BRONZE_PREVIEW_ROWS)
     with _timed("silver"):
         load.store_events()
-        load.store_sessions()
+        with _one_row_group_per_task(lake.spark):
+            load.store_sessions()
         load.report()
 
     appends = load.mode == "incremental" and not settings.replace
@@ -124,7 +126,7 @@ def run_wide(
 
     session_mart = replace(WIDE_MARTS["session_analytics"], build=session_days)
     marts = WIDE_MARTS | {session_mart.name: session_mart}
-    with _timed("gold"):
+    with _timed("gold"), _one_row_group_per_task(lake.spark):
         stored = publish_all(lake, marts.values(), inputs)
         side_by_side(lake.spark, lambda name: report(WIDE_MARTS[name], stored[name]), stored)
     load.save_progress()
@@ -203,6 +205,18 @@ def _load_export(lake: Lake, export: Export) -> None:
     side_by_side(lake.spark, lambda load: load(), loads)
 
 
+def _one_row_group_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, give a scan task at most one full row group. Smaller splits stay as set.
+
+    To find first events and sets of products, a task sorts all events that it reads, at many times
+    their compressed size. A row group goes to the split that holds its middle, so a split of half
+    its size never gets two.
+    """
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split = min(configured, int(PARQUET_OPTIONS["parquet.block.size"]) // 2)
+    return overridden(spark, {"spark.sql.files.maxPartitionBytes": str(split)})
+
+
 @contextmanager
 def _timed(stage: str) -> Iterator[None]:
     started = time.monotonic()
