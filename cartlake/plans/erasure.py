@@ -16,9 +16,9 @@ from cartlake.schemas import TEXT, USER_EVENT, record
 from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.lake import Lake
-from cartlake.sources.local import no_rows
+from cartlake.sources.local import no_rows, small_frame
 from cartlake.sources.summaries import SUMMARIES_SUFFIX
-from cartlake.sources.table import STAGED_SUFFIX, Table
+from cartlake.sources.table import STAGED_SUFFIX, Table, join_keys
 from cartlake.sources.workspace import Snapshot, snapshots
 
 log = logging.getLogger(__name__)
@@ -44,17 +44,19 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
     silver = [lake.silver_events, lake.silver_sessions]
     side_by_side(spark, compaction.recover, raw + silver)
     edited = [*raw, compaction.staging_table(lake.bronze_events), *_working_copies(raw + silver)]
-    affected = side_by_side(spark, partial(_affected_partitions, profiles), edited + silver)
     for folder in (lake.json_archive, f"{lake.root}/quarantine", lake.segments):
         if files.holds_data(spark, folder):
             log.warning("The undecoded messages in %s are left to their retention", folder)
-    if not any(affected) and not files.read_line(spark, note):
-        return False
 
-    files.write_line(spark, note, "accounts were erased")
     with snapshots(spark) as snapshot:
-        for table, partitions in zip(edited, affected):
-            table.edit(partitions, partial(_remaining, profiles, table, snapshot))
+        affected = side_by_side(spark, partial(_affected_partitions, profiles, snapshot), edited)
+        is_due = any(partitions for partitions, _ in affected) or files.read_line(spark, note)
+        # Silver is searched only if nothing else calls for its reload.
+        if not is_due and all(_deleted(profiles, table).isEmpty() for table in silver):
+            return False
+        files.write_line(spark, note, "accounts were erased")
+        for table, (partitions, deleted) in zip(edited, affected):
+            table.edit(partitions, partial(_remaining, profiles, table, deleted))
     load = SilverLoad(lake, bronze.read_events(lake), LEAN)
     load.store_events()
     load.store_sessions()
@@ -64,23 +66,32 @@ def erase_deleted_accounts(lake: Lake, profiles: DataFrame) -> bool:
     return True
 
 
-def _affected_partitions(profiles: DataFrame, table: Table) -> set[str]:
+def _deleted(profiles: DataFrame, table: Table) -> DataFrame:
+    """The `user_hash` of each deleted account, once per partition that holds it.
+
+    The ids themselves are left out, because a stopped run leaves its snapshots behind.
+    """
     table.recover()
     rows = table.read(record(**dict.fromkeys(("user_id", *table.partition_by), TEXT)))
-    return table.partitions_of(_deleted(profiles, rows))
+    deleted = rows.dropna(subset="user_id").distinct().join(profiles, "user_id", "left_anti")
+    return deleted.select(F.xxhash64("user_id").alias("user_hash"), *table.partition_by)
 
 
-def _deleted(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
-    return accounts.dropna(subset="user_id").distinct().join(profiles, "user_id", "left_anti")
+def _affected_partitions(
+    profiles: DataFrame, snapshot: Snapshot, table: Table
+) -> tuple[set[str], DataFrame]:
+    """The partitions to rewrite and the accounts `_deleted` from them, both from one scan."""
+    deleted = snapshot(_deleted(profiles, table))
+    return table.partitions_of(deleted), deleted
 
 
-def _remaining(profiles: DataFrame, table: Table, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+def _remaining(profiles: DataFrame, table: Table, deleted: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows that stay. Only those that may be a deleted account's are shuffled."""
-    user_hash = F.xxhash64("user_id")
-    deleted = snapshot(sieve_of(_deleted(profiles, rows.select("user_id")), user_hash))
-    suspects, others = sift(rows, user_hash, deleted)
-    erased = _deleted(profiles, suspects.select("user_id"))
-    return others.unionByName(table.gathered(suspects.join(erased, "user_id", "left_anti")))
+    suspects, others = sift(rows, F.xxhash64("user_id"), sieve_of(deleted, F.col("user_hash")))
+    nobody = small_frame(table.spark, [(None,)], "user_id string")
+    staying = profiles.select("user_id").union(nobody)
+    mistaken = join_keys(suspects, staying, ["user_id"], "left_semi")
+    return others.unionByName(table.gathered(mistaken))
 
 
 def _working_copies(tables: Iterable[Table]) -> Iterator[Table]:

@@ -1,16 +1,19 @@
 """Erasing deleted accounts leaves no trace of them, and loses nothing else."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlake.operators import sieve
 from cartlake.plans import bronze, compaction, etl
 from cartlake.plans.erasure import erase_deleted_accounts
 from cartlake.plans.periods import FULL_LOAD, Period
 from cartlake.plans.silver import WIDE, SilverLoad
+from cartlake.session import overridden
 from cartlake.sources.table import Table
 from cartlake.streaming.cycle import run_cycle
 from tests.awkward_rows import order
@@ -99,3 +102,45 @@ def test_rows_that_are_mistaken_for_a_deleted_account_stay(spark, lake, profiles
     erase_deleted_accounts(lake, profiles)
     staying = frame(spark, STAYING)
     assert_same(lake.bronze_events.read(staying.schema), staying)
+
+
+def test_bronze_is_searched_once_and_silver_is_left_to_its_reload(
+    spark, lake, profiles, monkeypatch
+):
+    bronze.land(lake.bronze_events, frame(spark, STAYING + LEAVING))
+    etl.run_lean(lake, settings=FULL_LOAD)
+    scans, write, collect = [], DataFrameWriter.parquet, type(profiles).collect
+
+    def note(rows):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        scans.extend(re.findall(r"Location: .*?/(bronze|silver)/events\b", plan))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: note(out._df) or write(out, to))
+    monkeypatch.setattr(type(profiles), "collect", lambda rows: note(rows) or collect(rows))
+    with (
+        overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}),
+        stopping_at(SilverLoad, "store_events"),
+    ):
+        erase_deleted_accounts(lake, profiles)
+    # The search, and the two sides of the sieve.
+    assert scans == ["bronze"] * 3
+
+
+def test_an_account_that_only_silver_still_holds_is_erased(spark, lake, profiles):
+    bronze.land(lake.bronze_events, frame(spark, STAYING + LEAVING))
+    etl.run_lean(lake, settings=FULL_LOAD)
+    bronze.land(lake.bronze_events, frame(spark, STAYING))
+    assert erase_deleted_accounts(lake, profiles)
+    assert tuples(lake.silver_events.read(), "event_id", "user_id") == [("shared id", "u1")]
+
+
+@pytest.mark.parametrize("listed", [[], ["u1", "u1", "", None]])
+def test_odd_profiles_neither_double_nor_drop_a_row(spark, lake, monkeypatch, listed):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    leaving = [event(f"e{n}", "2024-12-21", user_id=f"deleted {n}") for n in range(200)]
+    bronze.land(lake.bronze_events, frame(spark, STAYING + LEAVING + leaving))
+    profiles = frame(spark, [{"user_id": name} for name in listed], "user_profiles")
+    with stopping_at(SilverLoad, "store_events"):
+        erase_deleted_accounts(lake, profiles)
+    staying = frame(spark, [row for row in STAYING + LEAVING if row["user_id"] in (None, *listed)])
+    assert_same(lake.bronze_events.read(staying.schema), staying)
