@@ -49,10 +49,15 @@ def lean_products_from_days(audience: DataFrame) -> DataFrame:
     )
 
 
-def wide_product_analytics(events: DataFrame) -> DataFrame:
-    """Funnel counts, prices, rates and an interest score per product."""
+def wide_product_analytics(events: DataFrame, stored: bool = False) -> DataFrame:
+    """Funnel counts, prices, rates and an interest score per product.
+
+    `stored` events are cheap to read again, so their users and sessions are counted apart, which
+    takes less memory.
+    """
+    interactions = events.dropna(subset="product_id")
     products = summarise(
-        events.dropna(subset="product_id"),
+        interactions,
         SHOWN_PRODUCT,
         total_interactions=F.count("*"),
         views=count_action("product_view"),
@@ -70,6 +75,10 @@ def wide_product_analytics(events: DataFrame) -> DataFrame:
         mobile_views=F.count_if("is_mobile"),
         weekend_views=F.count_if("is_weekend"),
     )
+    if stored:
+        products = _count_apart(
+            products, interactions, unique_users_interested="user_id", unique_sessions="session_id"
+        )
     return products.withColumns(
         {
             **_funnel_rates(carted="cart_adds"),
@@ -110,6 +119,23 @@ def most_popular(products: DataFrame, count: int = 5) -> DataFrame:
     return top(shown, [F.desc("popularity_score"), "product_id", "category"], count)
 
 
+def _count_apart(products: DataFrame, events: DataFrame, **counted: str) -> DataFrame:
+    """Replace the named distinct counts, which Spark then skips, with counts of bare id pairs.
+
+    Within one aggregate, Spark holds room for all other measures beside every counted id. The parts
+    are stacked because joining them would need a sort of each.
+    """
+    stacked = products.drop(*counted)
+    for column in counted.values():
+        pairs = events.select(*SHOWN_PRODUCT, column).distinct()
+        stacked = stacked.unionByName(pairs, allowMissingColumns=True)
+    measures = {
+        name: F.count(counted[name]) if name in counted else F.max(name)
+        for name in products.drop(*SHOWN_PRODUCT).columns
+    }
+    return summarise(stacked, SHOWN_PRODUCT, **measures)
+
+
 def _funnel_rates(carted: str) -> dict[str, Column]:
     return {
         "view_to_cart_rate": percentage(carted, "views"),

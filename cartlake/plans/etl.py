@@ -124,8 +124,12 @@ def run_wide(
         summarise = conversion.wide_session_analytics
         return summary_of(lake.silver_sessions, given.sessions, "days", summarise)
 
+    def stored_products(given: MartInputs) -> DataFrame:
+        return products.wide_product_analytics(given.events, stored=True)
+
     session_mart = replace(WIDE_MARTS["session_analytics"], build=session_days)
-    marts = WIDE_MARTS | {session_mart.name: session_mart}
+    product_mart = replace(WIDE_MARTS["product_analytics"], build=stored_products)
+    marts = WIDE_MARTS | {mart.name: mart for mart in (session_mart, product_mart)}
     with _timed("gold"), _one_row_group_per_task(lake.spark):
         stored = publish_all(lake, marts.values(), inputs)
         side_by_side(lake.spark, lambda name: report(WIDE_MARTS[name], stored[name]), stored)

@@ -1,12 +1,16 @@
-"""Distinct counts per session and per user, taken without multiplying the events."""
+"""Distinct counts per session, user and product, taken without multiplying the events."""
 
 import re
 
+import pytest
+
+from cartlake.marts.products import wide_product_analytics
 from cartlake.marts.users import wide_user_activity
 from cartlake.operators.events import wide_events
 from cartlake.operators.sessions import wide_sessions
+from cartlake.plans import bronze, etl
 from cartlake.session import overridden
-from tests.support import event, frame, physical_plan, tuples
+from tests.support import assert_same, event, frame, physical_plan, stopping_at, tuples
 
 RAW = [
     event("a", "2024-12-01", username=None, product_id="p1"),
@@ -34,3 +38,43 @@ def test_a_null_name_and_an_empty_one_are_counted_apart(spark):
     ]
     per_user = ("username", "total_sessions", "active_days", "unique_products_viewed")
     assert tuples(wide_user_activity(events), *per_user) == [(None, 2, 2, 2), ("", 1, 1, 0)]
+
+
+def test_the_wide_job_holds_a_products_audience_without_its_other_measures(spark, lake):
+    plans = {}
+
+    def note_plan(_, marts, inputs):
+        (mart,) = (mart for mart in marts if mart.name == "product_analytics")
+        return plans.setdefault("products", physical_plan(mart.build(inputs)))
+
+    bronze.land(lake.bronze_events, frame(spark, RAW))
+    with stopping_at(etl, "publish_all", note_plan):
+        etl.run_wide(lake)
+    assert not re.search("Expand|Join|Sort", plans["products"])
+    beside_ids = re.findall(r"Keys .*(?:user|session)_id.*\nFunctions.*: (.*)", plans["products"])
+    assert set(beside_ids) == {"[]"}
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_products_with_null_and_empty_labels_keep_their_own_counts(spark, stored):
+    rows = [
+        ("p1", None, "u1", "s1"),
+        ("p1", None, "u1", "s1"),
+        ("p1", None, "u2", "s1"),
+        ("p1", "", "u1", "s1"),
+        ("p1", "", "u1", "s2"),
+        ("", None, None, None),
+        (None, "toys", "u1", "s1"),
+    ]
+    varied = spark.createDataFrame(
+        rows, "product_id string, category string, user_id string, session_id string"
+    )
+    events = wide_events(frame(spark, RAW[:1])).drop(*varied.columns).crossJoin(varied)
+    counts = ("total_interactions", "unique_users_interested", "unique_sessions")
+    assert tuples(wide_product_analytics(events, stored), "product_id", "category", *counts) == [
+        ("", None, 1, 0, 0),
+        ("p1", None, 3, 2, 1),
+        ("p1", "", 2, 1, 2),
+    ]
+    assert wide_product_analytics(events.limit(0), stored).isEmpty()
+    assert_same(wide_product_analytics(events, stored), wide_product_analytics(events))
